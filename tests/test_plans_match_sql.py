@@ -1,0 +1,16 @@
+"""Every plan that has an SQL statement returns what DuckDB computes from it."""
+
+import pytest
+
+from tests.support import assert_same, expected
+from tickloom.plans.registry import all_plans
+from tickloom.plans.sql import has_sql
+
+PLANS = all_plans()
+STATED_IN_SQL = [name for name in PLANS if has_sql(name)]
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_sample_data(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_same(PLANS[name](spark, data_dir), expected(data_dir, name))
