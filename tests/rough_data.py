@@ -127,7 +127,8 @@ def _topic(rng: random.Random, messages: list[dict]) -> list[dict]:
         partition = rng.randrange(2)
         offsets[partition] += rng.choices([1, 2, 50_000], [300, 3, 1])[0]
         position = {"partition_id": partition, "log_offset": offsets[partition], "topic": "rough"}
-        records.append({**position, "appended_at": moment((appended_ms - MIDNIGHT_MS) / 1000), "msg_value": value})
+        message = {"msg_key": None if appended_ms % 11 == 0 else PAIRS[appended_ms % 7].encode(), "msg_value": value}
+        records.append({**position, "appended_at": moment((appended_ms - MIDNIGHT_MS) / 1000), **message})
     return records
 
 
@@ -161,7 +162,8 @@ def _frames(rng: random.Random) -> list[dict]:
 def _series() -> list[tuple[str, dict, list[float]]]:
     """Each series with the levels (gauges) or growth per second (counters) that it switches between."""
     own = {"job": "containers", metrics.PROJECT_LABEL: metrics.OWN_PROJECT}
-    containers = [{**own, "name": "w", "image": "w:1"}, own, {**own, metrics.PROJECT_LABEL: "marketdata2", "image": "x"}]
+    foreign = {**own, metrics.PROJECT_LABEL: "marketdata2", "image": "x"}
+    containers = [{**own, "name": "w", "image": "w:1"}, own, foreign]
     return [
         *[(metrics.PRICE, {"par": pair, "instance": host}, [1, 2]) for pair in PAIRS[:3] for host in "ab"],
         (metrics.VOLUME_24H, {"par": "KORUSDX"}, [5, 6]),
@@ -195,10 +197,12 @@ def _samples(rng: random.Random) -> list[dict]:
         while second <= end:
             level = rng.choice(levels) if rng.random() < interval / 250 else level
             value = (0 if rng.random() < 0.004 else value + level * interval) if is_counter else level
-            for reported in rng.choices([[value], [value, value], [value, value - 1], [None], [float("nan")]], [90, 3, 3, 1, 1])[0]:
+            reports = [[value], [value, value], [value, value - 1], [None], [float("nan")]]
+            for reported in rng.choices(reports, [90, 3, 3, 1, 1])[0]:
                 entries = [*labels.items(), *[("unset", "")] * rng.randrange(2)]
                 ts = moment(second - rng.choices([0, 15 * 86_400 - 800, 16 * 86_400], [200, 1, 1])[0])
-                rows.append({"metric": metric, "labels": rng.sample(entries, len(entries)), "ts": ts, "value": reported})
+                shuffled = rng.sample(entries, len(entries))
+                rows.append({"metric": metric, "labels": shuffled, "ts": ts, "value": reported})
             second += interval * rng.choices([1, 2, 30], [300, 3, 1])[0]
     return sorted(rows, key=lambda row: row["ts"].timestamp() + rng.choices([0, 700], [50, 1])[0])
 

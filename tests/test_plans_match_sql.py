@@ -4,7 +4,6 @@ import pytest
 
 from tests.support import assert_same, expected
 from tickloom.plans.registry import all_plans
-from tickloom.plans.sql import has_sql
 
 PLANS = all_plans()
 STATED_IN_SQL = [name for name in PLANS if has_sql(name)]

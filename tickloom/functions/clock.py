@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import as_column
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -19,11 +21,6 @@ _LATEST_MS = 253_402_300_799_999
 _RECEIPT_FORMAT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\+00:00\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def floor_to(value: Column | str, width: int | Column) -> Column:
     """The greatest multiple of ``width`` at or below ``value``, also for negative values."""
     return as_column(value) - F.pmod(value, F.lit(width))

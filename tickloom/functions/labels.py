@@ -8,7 +8,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import as_column
+from tickloom.functions.columns import as_column, map_of
 
 
 def label(name: str) -> Column:
@@ -33,6 +33,11 @@ def _sorted_labels() -> Column:
     return F.sort_array(F.map_entries("labels"))
 
 
+def present_labels() -> Column:
+    """The non-empty labels as an array of ``key`` and ``value``, sorted by name."""
+    return F.filter(_sorted_labels(), lambda e: e["value"] != "")
+
+
 def series_name() -> Column:
     """The readable identity of a series: ``name=value`` by name, joined with commas."""
     pairs = F.transform(
@@ -43,7 +48,7 @@ def series_name() -> Column:
 
 def label_set() -> Column:
     """The identity of a series as JSON: it can be grouped and joined on, and parsed back."""
-    return F.to_json(F.map_from_entries(F.filter(_sorted_labels(), lambda e: e["value"] != "")))
+    return F.to_json(F.map_from_entries(present_labels()))
 
 
 def render(template: str, **columns: Column) -> Column:
@@ -58,10 +63,9 @@ def render(template: str, **columns: Column) -> Column:
 
 def sample(metric: Column | str, ts: Column | str, value: Column | str, **labels: Column) -> Column:
     """A struct with the columns of a metric sample."""
-    entries = [part for name, text in labels.items() for part in (F.lit(name), text)]
     return F.struct(
         F.lit(metric).alias("metric"),
-        F.create_map(*entries).cast("map<string,string>").alias("labels"),
+        map_of(labels).cast("map<string,string>").alias("labels"),
         as_column(ts).alias("ts"),
         as_column(value).cast("double").alias("value"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import as_column
+from tickloom.functions.columns import as_column
 
 # A change of more than this many percent, either way, is a pump or a dump.
 PUMP_DUMP_PCT = 3.0
@@ -14,6 +14,11 @@ OVERSOLD = 30
 LOSS_EPSILON = 1e-10
 
 
+def has_pair() -> Column:
+    """Whether ``par`` is neither null nor empty; never null itself."""
+    return F.col("par").isNotNull() & (F.col("par") != "")
+
+
 def percent_change(before: Column | str, after: Column | str) -> Column:
     """The change from ``before`` to ``after`` in percent; null from zero."""
     return F.try_divide(as_column(after) - as_column(before), before) * 100

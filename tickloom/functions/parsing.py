@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import as_column
 from tickloom.schemas import BOOLEAN, record
 
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -20,11 +19,6 @@ def _wrapped(text: Column | str) -> Column:
     return F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses its result."""
-    return F.explode(F.array(expression))
-
-
 def parse_typed(text: Column | str, schema: StructType) -> Column:
     """Parse JSON text against ``schema``; ``typed_body`` extracts the outcome."""
     return F.from_json(_wrapped(text), record(body=schema, complete=BOOLEAN), _STANDARD_JSON)
@@ -55,12 +49,6 @@ def is_object(variant: Column | str) -> Column:
     return F.try_variant_get(variant, "$", "struct<>").isNotNull()
 
 
-def is_finite(value: Column | str) -> Column:
-    """True for ordinary numbers, false for NaN and infinities, null for null; reaches the scan."""
-    value = as_column(value)
-    return (value > float("-inf")) & (value < float("inf"))
-
-
 def decimal_number(text: Column) -> Column:
     """Decimal text as a double; null for anything else, including ``NaN``, ``1,5`` and ``1d``."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.functions.bands import ERROR_BANDS
-from tickloom.functions.clock import SECOND_US, as_column, ceil_to, instant
+from tickloom.functions.clock import SECOND_US, ceil_to, instant
+from tickloom.functions.columns import as_column, looked_up
 from tickloom.functions.labels import label, render, selector, series_name
 from tickloom.operators import indicators, messages, panels, series
 from tickloom.operators.blocks import SlidingWindows
@@ -80,7 +81,7 @@ def _indicator_charts(
         end_ms, now_ms = F.unix_millis("window_start") + windows.size_ms, F.unix_millis(span.now)
         shown = end_ms.between(now_ms - span.seconds * 1000, ceil_to(now_ms + 1, windows.slide_ms))
         points = indicator(rows.where(needed)).where(shown).withColumn("series", F.concat(F.lit("par="), "par"))
-        return _chart(points, panels.pair_legend(F.col("par"), pairs), instant(end_ms), value, band)
+        return _chart(points, looked_up(pairs, F.col("par")), instant(end_ms), value, band)
 
     return {
         "rsi_14": chart(candles, indicators.sliding_strength, indicators.RSI_WINDOWS, "rsi", F.col("band")),

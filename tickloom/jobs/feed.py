@@ -1,27 +1,28 @@
-"""Batch work on the feed's side: reprocessing archived frames and refilling the ticker topic."""
+"""Batch work on the feed's side: reprocessing archived frames and refilling a topic from its history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.datasets import CANDLES, TICKS, Dataset
+from tickloom.functions.market import has_pair
 from tickloom.operators import frames
-from tickloom.operators.messages import encode, has_pair
-from tickloom.schemas import TICKER
+from tickloom.operators.messages import encode
 from tickloom.session import cached
 from tickloom.sinks.append import Commit
 from tickloom.sinks.tables import publish_snapshot
-from tickloom.sources.topics import TICKER_TOPIC, Topic
+from tickloom.sources.topics import Topic
 
-_RECORDS = {"ticker": frames.frame_ticks, "kline": frames.frame_candles}
+_RECORDS = {TICKS.name: frames.frame_ticks, CANDLES.name: frames.frame_candles}
 
 
-def reprocess_frames(archive: DataFrame, tipo: str, output: str) -> DataFrame:
-    """Store the typed records of one message type, and quarantine its events that are unusable."""
-    with cached(frames.classify_frames(archive).where(F.col("tipo") == tipo)) as events:
-        publish_snapshot(frames.unsent_frames(events), f"{output}/quarantine/{tipo}", ["reason"])
-        return publish_snapshot(_RECORDS[tipo](events).drop("received_at"), f"{output}/{tipo}")
+def reprocess_frames(archive: DataFrame, dataset: Dataset, output: str) -> DataFrame:
+    """Store and return the typed records of one dataset, and quarantine its events that are unusable."""
+    with cached(frames.classify_frames(archive).where(F.col("tipo") == dataset.name)) as events:
+        publish_snapshot(frames.unsent_frames(events), f"{output}/quarantine/{dataset.name}", ["reason"])
+        return publish_snapshot(_RECORDS[dataset.name](events).drop("received_at"), f"{output}/{dataset.name}")
 
 
-def republish_ticks(history: DataFrame, topic: Topic) -> None:
-    """Publish every stored tick that has a pair, in storage order; nothing is shuffled."""
+def republish(history: DataFrame, dataset: Dataset, topic: Topic) -> None:
+    """Publish every stored row that has a pair, in storage order; nothing is shuffled."""
     offset, now = F.monotonically_increasing_id(), F.current_timestamp()
-    topic.publish(encode(history.where(has_pair()), TICKER, TICKER_TOPIC, offset, now), Commit.single())
+    topic.publish(encode(history.where(has_pair()), dataset, offset, now), Commit.single())

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.datasets import Dataset
 from tickloom.functions.clock import DAY_MS, HOUR_US, utc_date
+from tickloom.functions.market import has_pair
 from tickloom.operators import messages
 from tickloom.operators.ticks import TICK_KEY, enrich_ticks
 from tickloom.operators.versions import greatest_version
@@ -11,30 +13,33 @@ from tickloom.schemas import INGESTED_TICKER, METRIC_SAMPLE, TICKER, TICKER_HIST
 from tickloom.session import cached, cut_lineage
 from tickloom.sinks.append import read_appended
 from tickloom.sinks.tables import SlicedTable, SnapshotTable, publish_snapshot
-from tickloom.sources.history import HISTORY_LAYOUT, append_history
+from tickloom.sources.history import HISTORY_LAYOUT, append_history, fits_folder_name
 
 RETENTION_HOURS = 15 * 24
 
-# Of a tick's stored versions the latest receipt wins; the other columns only settle ties.
-_RECEIPT_RANKING = ("ts_iso", "precio", "cambio_pct", "volumen", "volumen_q", "open", "high", "low", "tipo")
-
 
 class RowsUnaccountedFor(RuntimeError):
     """What a rewrite kept, removed and quarantined does not add up to its input."""
 
 
-def compact_ticks(history: DataFrame, output: str) -> SnapshotTable:
-    """Rewrite a tick history with one row per pair and event time, in few files per folder.
+def compact_history(history: DataFrame, dataset: Dataset, output: str) -> SnapshotTable:
+    """Rewrite a history with only the valid version of each tick or candle, in few files per folder.
 
-    Rows without that key go to ``output/quarantine``. Each kept row records in ``receipts`` how many
-    it stands for, and the new version of ``output/ticker`` is only published if the written files
-    account for every input row. Until then readers see the previous version.
+    Rows without a whole key go to ``output/quarantine/<dataset>``. Each kept row records in ``receipts``
+    how many it stands for, and the new version of ``output/<dataset>`` is only published if the written
+    files account for every input row. Until then readers see the previous version.
     """
-    spark, keyed = history.sparkSession, messages.has_pair() & F.col("timestamp").isNotNull()
-    quarantined = publish_snapshot(history.where(~keyed).hint("rebalance"), f"{output}/quarantine")
-    further = [name for name in history.columns if name not in (*TICKER_HISTORY.names, "receipts")]
-    kept = greatest_version(history.where(keyed), TICK_KEY, [*_RECEIPT_RANKING, *further], receipts=F.count("*"))
-    compacted = kept.select(*TICKER.names, utc_date("timestamp").alias("fecha"), *further, "receipts")
+    spark = history.sparkSession
+    keyed = has_pair()
+    for name in dataset.key:
+        keyed &= F.col(name).isNotNull()
+    quarantined = publish_snapshot(history.where(~keyed).hint("rebalance"), f"{output}/quarantine/{dataset.name}")
+    columns = [name for name in history.columns if name != "receipts"]
+    further = [name for name in columns if name not in (*dataset.key, *dataset.ranking, "fecha")]
+    # A candle that doesn't say whether it is closed ranks as an open one.
+    versions = history.where(keyed).fillna(False, [name for name in columns if name == "cerrada"])
+    kept = greatest_version(versions, dataset.key, [*dataset.ranking, *further], receipts=F.count("*"))
+    compacted = kept.withColumn("fecha", utc_date("timestamp")).select(*columns, "receipts")
 
     def check(path: str) -> None:
         written = spark.read.schema(compacted.schema).parquet(path)
@@ -43,7 +48,7 @@ def compact_ticks(history: DataFrame, output: str) -> SnapshotTable:
         if receipts + set_aside != total:
             raise RowsUnaccountedFor(f"kept {rows}, removed {receipts - rows}, quarantined {set_aside} of {total}")
 
-    table = SnapshotTable(spark, f"{output}/ticker", compacted.drop("receipts").schema)
+    table = SnapshotTable(spark, f"{output}/{dataset.name}", compacted.drop("receipts").schema)
     table.replace(compacted, partition_by=HISTORY_LAYOUT, check=check)
     return table
 
@@ -54,7 +59,8 @@ def backfill_ticks(records: DataFrame, history_path: str, quarantine_path: str)
     Only the history's keys within the topic's span of event time are read. Stored files are never
     rewritten, so repeating the merge, also after a stop midway, adds only what is still missing.
     """
-    with cached(messages.decode(records, TICKER, need_timestamp=True)) as decoded:
+    faults = {"no_timestamp": F.col("timestamp").isNull(), "bad_pair": ~fits_folder_name("par")}
+    with cached(messages.decode(records, TICKER, **faults)) as decoded:
         publish_snapshot(messages.rejected(decoded), quarantine_path, ["reason"])
         ticks = messages.accepted(decoded)
         first, last = ticks.select(F.min("timestamp"), F.max("timestamp")).first()
@@ -76,7 +82,7 @@ def expire_samples(store: SlicedTable, keep_hours: int = RETENTION_HOURS) -> Non
 
     Older slices are dropped without being read, the cutoff's own slice is rewritten, and later ones
     are not touched. The files of dropped slices are freed by ``store.reclaim`` if this run wrote
-    them, and are otherwise listed by ``store.unreferenced``.
+    them, and are otherwise listed by ``unreferenced_folders``.
     """
     slices = store.slices()
     if not slices:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_MS, floor_to, instant
+from tickloom.functions.columns import is_finite
 from tickloom.functions.moments import population_deviation, summarise_prices
-from tickloom.functions.parsing import is_finite
 from tickloom.operators.ticks import is_priced_tick
 from tickloom.session import cut_lineage
 from tickloom.sinks.tables import publish_snapshot

@@ -1,12 +1,12 @@
 """Storing the standard reports and the quality report."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import quality, reports
 from tickloom.schemas import KLINE_HISTORY, TICKER_HISTORY
+from tickloom.session import run_together
 from tickloom.sinks.tables import publish_snapshot
 from tickloom.sources.history import read_checked
 
@@ -42,11 +42,5 @@ def _histories(spark: SparkSession, ticker_path: str, kline_path: str) -> tuple[
 
 
 def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Submit the writes together, so that one's short last stages don't leave the cluster idle."""
-
-    def publish(name: str) -> DataFrame:
-        return publish_snapshot(results[name], f"{output}/{name}")
-
-    with ThreadPoolExecutor(len(results)) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in results}
-    return {name: write.result() for name, write in writes.items()}
+    writes = [partial(publish_snapshot, rows, f"{output}/{name}") for name, rows in results.items()]
+    return dict(zip(results, run_together(spark, writes)))

@@ -39,6 +39,6 @@ OWN_PROJECT = "marketdata"
 SEND_LATENCY_BOUNDS = (0.001, 0.005, 0.01, 0.05, 0.1, 0.5, 1.0)
 BATCH_DURATION_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
 
-# Seconds between the micro-batches of the two ingest streams.
-TICKER_TRIGGER_S = 10
-KLINE_TRIGGER_S = 30
+# Seconds between the scrapes of a target, by its job and for all others.
+SCRAPE_INTERVALS_S = {"producer": 5, "streaming": 10}
+DEFAULT_SCRAPE_INTERVAL_S = 15

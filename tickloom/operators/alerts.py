@@ -4,6 +4,7 @@ A rule finds the evaluation times at which a series breaches its condition. An u
 breaches is one alert: pending from its first breach, firing once it has lasted the rule's hold.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.functions.clock import HOUR_US, SECOND_US
+from tickloom.functions.columns import as_rows, map_of, named
 from tickloom.functions.labels import label, label_set, render, sample, selector, series_name
 from tickloom.operators import series
 from tickloom.operators.asof import asof_join
@@ -19,104 +21,128 @@ from tickloom.operators.lag import GROUP, LAG_LIMIT
 from tickloom.operators.timeline import Timeline
 from tickloom.schemas import LABELS
 
-# No rule looks at samples older than this.
-LOOKBACK_US = 300 * SECOND_US
-
 
 @dataclass(frozen=True)
 class Rule:
-    """An alert rule.
+    """An alert rule; ``dataclasses.replace`` gives one with another threshold, range or hold.
 
-    ``condition`` turns the samples of ``reads`` into the breaching ``label_set``, ``t`` and ``value``.
-    ``summary`` may name labels in braces.
+    ``measure`` turns the samples of ``reads`` into a ``value`` per ``label_set`` and step ``t``, looking
+    ``range_s`` back at most. A step breaches if ``compare(value, threshold)`` holds. ``summary`` and
+    ``description`` may name labels in braces, and the description also ``{value}``.
     """
 
     name: str
     severity: str
+    reads: tuple[str, ...]
+    measure: Callable[[DataFrame, int], DataFrame]
+    range_s: int
+    threshold: float
     hold_s: int
     summary: str
-    reads: tuple[str, ...]
-    condition: Callable[[DataFrame], DataFrame]
+    description: str
+    compare: Callable[[Column, float], Column] = operator.gt
 
     @property
     def hold_us(self) -> int:
-        return self.hold_s * SECOND_US
+        """The hold in microseconds, rounded up to whole evaluation steps."""
+        return -(-self.hold_s * SECOND_US // series.STEP_US) * series.STEP_US
 
     def breaches(self, samples: DataFrame) -> DataFrame:
-        return self.condition(samples.where(selector(*self.reads))).select("label_set", "t", "value")
+        """The ``label_set``, ``t`` and ``value`` of every breach."""
+        measured = self.measure(samples.where(selector(*self.reads)), self.range_s)
+        return measured.where(self.compare(F.col("value"), self.threshold)).select("label_set", "t", "value")
 
-
-def _growth(samples: DataFrame, seconds: int, value: Column) -> DataFrame:
-    return series.counter_growth(samples, seconds, label_set=label_set()).withColumn("value", value)
+    def annotations(self, value: str) -> dict[str, Column]:
+        """The ``severity``, ``summary`` and ``description`` of alerts that have ``labels`` and the column ``value``."""
+        shown = F.call_function("format_number", F.col(value), F.lit("0.##"))
+        return {
+            "severity": F.lit(self.severity),
+            "summary": render(self.summary),
+            "description": render(self.description, value=shown),
+        }
 
 
 def _own_containers(samples: DataFrame) -> DataFrame:
     return samples.where(label(metrics.PROJECT_LABEL) == metrics.OWN_PROJECT)
 
 
-def _lag_is_high(samples: DataFrame) -> DataFrame:
-    return series.current_values(samples, label_set=label_set()).where(F.col("value") > LAG_LIMIT)
-
+def _gauge(samples: DataFrame, range_s: int) -> DataFrame:
+    return series.current_values(samples, range_s, label_set=label_set())
 
-def _alert_counter_grew(samples: DataFrame) -> DataFrame:
-    return _growth(samples, 300, F.col("increase")).where(F.col("value") > 0)
 
+def _increase(samples: DataFrame, range_s: int) -> DataFrame:
+    return series.counter_growth(samples, range_s, label_set=label_set()).withColumnRenamed("increase", "value")
 
-def _message_counter_stood_still(samples: DataFrame) -> DataFrame:
-    return _growth(samples, 120, F.col("increase")).where(F.col("value") == 0)
 
+def _cpu_percent(samples: DataFrame, range_s: int) -> DataFrame:
+    growth = series.counter_growth(_own_containers(samples), range_s, label_set=label_set())
+    return growth.withColumn("value", F.round(F.col("rate") * 100, 6))
 
-def _cpu_is_high(samples: DataFrame) -> DataFrame:
-    return _growth(_own_containers(samples), 60, F.col("rate") * 100).where(F.round("value", 6) > 80)
 
-
-def _memory_is_high(samples: DataFrame) -> DataFrame:
+def _share_of_memory_limit(samples: DataFrame, _range_s: int) -> DataFrame:
+    """A limit of 0 means unlimited and gives no share."""
     usage = series.matched(
         _own_containers(samples), metrics.CONTAINER_MEMORY, metrics.CONTAINER_MEMORY_LIMIT, label_set=label_set()
     )
-    limited = usage.where(F.col("right") > 0).withColumn("value", F.try_divide("left", "right"))
-    return limited.where(F.col("value") > 0.9)
+    return usage.where(F.col("right") > 0).withColumn("value", F.try_divide("left", "right"))
 
 
+# The platform's rules. Their texts are in Spanish, like the stored column names.
 CONSUMER_LAG = Rule(
     name="consumer_lag",
     severity="critical",
-    hold_s=120,
-    summary="Lag de Kafka supera 1000 mensajes",
     reads=(metrics.CONSUMER_LAG,),
-    condition=_lag_is_high,
+    measure=_gauge,
+    range_s=series.STALE_AFTER_S,
+    threshold=LAG_LIMIT,
+    hold_s=120,
+    summary="Lag alto en el grupo {group_name}",
+    description="El grupo {group_name} del sitio {site_id} acumula {value} mensajes pendientes.",
 )
 PUMP_DUMP = Rule(
     name="pump_dump",
     severity="warning",
+    reads=(metrics.PUMP_DUMP_ALERTS,),
+    measure=_increase,
+    range_s=300,
+    threshold=0,
     hold_s=0,
     summary="Pump o Dump detectado en {par}",
-    reads=(metrics.PUMP_DUMP_ALERTS,),
-    condition=_alert_counter_grew,
+    description="{par} suma {value} avisos nuevos de {tipo}.",
 )
 PRODUCER_SILENT = Rule(
     name="producer_silent",
     severity="critical",
-    hold_s=120,
-    summary="El productor no envía mensajes a Kafka",
     reads=(metrics.MESSAGES_SENT,),
-    condition=_message_counter_stood_still,
+    measure=_increase,
+    range_s=120,
+    compare=operator.eq,
+    threshold=0,
+    hold_s=120,
+    summary="Productor en silencio para {par}",
+    description="{instance} ha dejado de publicar {par} en {topic}.",
 )
 CONTAINER_CPU = Rule(
     name="container_cpu",
     severity="warning",
+    reads=(metrics.CONTAINER_CPU,),
+    measure=_cpu_percent,
+    range_s=60,
+    threshold=80,
     hold_s=300,
     summary="CPU alta en contenedor {name}",
-    reads=(metrics.CONTAINER_CPU,),
-    condition=_cpu_is_high,
+    description="{name} usa el {value} % de una CPU.",
 )
 CONTAINER_MEMORY = Rule(
     name="container_memory",
     severity="warning",
+    reads=(metrics.CONTAINER_MEMORY, metrics.CONTAINER_MEMORY_LIMIT),
+    measure=_share_of_memory_limit,
+    range_s=series.STEP_S,
+    threshold=0.9,
     hold_s=180,
     summary="Memoria alta en contenedor {name}",
-    reads=(metrics.CONTAINER_MEMORY, metrics.CONTAINER_MEMORY_LIMIT),
-    condition=_memory_is_high,
+    description="{name} ocupa {value} veces la memoria que tiene permitida.",
 )
 RULES = (CONSUMER_LAG, PUMP_DUMP, PRODUCER_SILENT, CONTAINER_CPU, CONTAINER_MEMORY)
 
@@ -136,22 +162,25 @@ def fired_alerts(samples: DataFrame, rule: Rule) -> DataFrame:
     return _described(fired.withColumn("labels", F.from_json("label_set", LABELS)), rule)
 
 
-def fired_lag_alerts(lag: DataFrame) -> DataFrame:
+def fired_lag_alerts(lag: DataFrame, rule: Rule = CONSUMER_LAG) -> DataFrame:
     """Every time that the lag rule fired, judged at the broker's own polls however far apart they are."""
-    polls = lag.select(*GROUP, F.unix_micros("polled_at").alias("t"), "lag", "breach")
+    breach = rule.compare(F.col("lag"), rule.threshold).alias("breach")
+    polls = lag.select(*GROUP, F.unix_micros("polled_at").alias("t"), "lag", breach)
     runs = Timeline.of(GROUP, "t", HOUR_US).runs(polls, {"peak": (F.max, F.col("lag"))}, same=["breach"])
-    due = F.col("run_first") + CONSUMER_LAG.hold_us
+    due = F.col("run_first") + rule.hold_s * SECOND_US
     lasting = runs.where(F.col("breach") & (due <= F.col("run_last")))
     breaching = polls.where("breach").select(*GROUP, F.col("t").alias("fired"))
     fired = asof_join(lasting, breaching, GROUP, due, F.col("fired"), HOUR_US, forward=True)
-    labels = F.create_map(*[part for name in GROUP for part in (F.lit(name), F.col(name).cast("string"))])
-    return _described(fired.withColumn("labels", labels), CONSUMER_LAG)
+    return _described(fired.withColumn("labels", map_of(_group_labels())), rule)
 
 
 def lag_samples(lag: DataFrame) -> DataFrame:
     """Consumer lag as the gauge that the lag rule reads."""
-    labels = {name: F.col(name).cast("string") for name in GROUP}
-    return lag.select(sample(metrics.CONSUMER_LAG, "polled_at", "lag", **labels).alias("gauge")).select("gauge.*")
+    return lag.select(as_rows(sample(metrics.CONSUMER_LAG, "polled_at", "lag", **_group_labels())))
+
+
+def _group_labels() -> dict[str, Column]:
+    return {name: F.col(name).cast("string") for name in GROUP}
 
 
 def _described(fired: DataFrame, rule: Rule) -> DataFrame:
@@ -159,8 +188,7 @@ def _described(fired: DataFrame, rule: Rule) -> DataFrame:
         F.lit(rule.name).alias("rule"),
         "labels",
         series_name().alias("series"),
-        F.lit(rule.severity).alias("severity"),
-        render(rule.summary).alias("summary"),
+        *named(rule.annotations("peak")),
         F.timestamp_micros("run_first").alias("active_since"),
         F.timestamp_micros("fired").alias("fired_at"),
         F.timestamp_micros("run_last").alias("last_at"),

@@ -5,13 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.datasets import CANDLES
 from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant
-from tickloom.functions.market import percent_change
-from tickloom.operators.messages import has_pair
+from tickloom.functions.columns import as_rows
+from tickloom.functions.market import has_pair, percent_change
+from tickloom.operators.ticks import ticks_to_candles
 from tickloom.operators.timeline import Timeline
 from tickloom.operators.versions import greatest_version
 
-CANDLE_KEY = ("par", "intervalo", "open_time")
+CANDLE_KEY = CANDLES.key
 FIGURES = ("open", "high", "low", "close", "volumen", "num_trades")
 
 # A later message supersedes an earlier one; the figures only settle ties.
@@ -57,7 +59,7 @@ def closed_candles(candles: DataFrame) -> DataFrame:
 def current_candles(candles: DataFrame) -> DataFrame:
     """The current version of every candle: the last closed one, else its newest update."""
     keyed = candles.where(has_pair()).dropna(subset=CANDLE_KEY).fillna(False, ["cerrada"])
-    return greatest_version(keyed, CANDLE_KEY, ["cerrada", *RECENCY, *OTHER_FIGURES])
+    return greatest_version(keyed, CANDLE_KEY, CANDLES.ranking)
 
 
 def candle_gaps(candles: DataFrame) -> DataFrame:
@@ -86,6 +88,22 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
     )
 
 
+def filled_from_ticks(candles: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The final one-minute candles, with one built from ticks for each minute that lacks it.
+
+    ``source`` is ``feed`` or ``ticks``. Ticks carry no traded volume, so a stand-in has none.
+    """
+    key, prices = ["par", "open_time"], ("open", "high", "low", "close")
+    received = final_minute_candles(candles, *OTHER_FIGURES).select(*key, "volumen", F.struct(*prices).alias("feed"))
+    built = ticks_to_candles(ticks).select(*key, F.struct(*prices).alias("ticks"))
+    return (
+        received.join(built, key, "full")
+        .withColumn("chosen", F.coalesce("feed", "ticks"))
+        .withColumn("source", F.when(F.col("feed").isNotNull(), "feed").otherwise("ticks"))
+        .select(*key, "chosen.*", "volumen", "source")
+    )
+
+
 def roll_up(candles: DataFrame, periods: Mapping[str, int] = ROLLUP_PERIODS) -> DataFrame:
     """Longer candles from one-minute ones, for period lengths that all divide the longest.
 
@@ -100,7 +118,7 @@ def roll_up(candles: DataFrame, periods: Mapping[str, int] = ROLLUP_PERIODS) ->
         .withColumnRenamed("open_time", "minute")
         .withColumn("span", floor_to("minute", longest))
         .repartition("par", "span")
-        .select("*", F.inline(F.array(*lengths)))
+        .select("*", as_rows(*lengths))
         .groupBy("par", "span", "intervalo", "length", floor_to("minute", F.col("length")).alias("open_time"))
         .agg(
             F.min_by("open", "minute").alias("open"),

@@ -1,19 +1,19 @@
 """The health of the path from the socket to storage: sends, topic offsets and micro-batches."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import metrics
+from tickloom.datasets import CANDLES, TICKS
 from tickloom.functions.clock import HOUR_US, SECOND_US, floor_to, hour_start
+from tickloom.functions.columns import is_finite, sums
 from tickloom.functions.labels import sample
-from tickloom.functions.parsing import is_finite
 from tickloom.operators.frames import classify_frames, frame_ticks
 from tickloom.operators.quantiles import nearest_rank, value_ranks
 from tickloom.operators.series import cumulative_histogram
 from tickloom.operators.timeline import Timeline
 from tickloom.operators.versions import greatest_version
 
-PRODUCER_SCRAPE_S = 5
 OFFSETS_PER_CHUNK = 2**14
 
 STREAM = ("site_id", "query_name")
@@ -46,7 +46,7 @@ def producer_samples(frames: DataFrame, sends: DataFrame) -> DataFrame:
     return quotes.select(F.inline(gauges)).unionByName(counters)
 
 
-def send_counters(sends: DataFrame, step_s: int = PRODUCER_SCRAPE_S) -> DataFrame:
+def send_counters(sends: DataFrame, step_s: int = metrics.SCRAPE_INTERVALS_S["producer"]) -> DataFrame:
     """Sent and failed messages per topic, pair and step, and the running total of those sent."""
     step = floor_to(F.unix_micros("sent_at"), step_s * SECOND_US).alias("step")
     steps = sends.groupBy("topic", "par", step).agg(
@@ -103,6 +103,28 @@ def decode_outcomes(decoded: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(records: DataFrame) -> DataFrame:
+    """Each partition's share of a topic's records, its keys, and the share that its busiest key takes.
+
+    Messages are keyed by pair, so a hot pair cannot be spread by adding partitions. Records without
+    a key count for their partition but for no key. Of equally busy keys the least is named.
+    """
+    keyed, size = F.col("msg_key").isNotNull(), F.sum("count")
+    busiest = F.min(F.when(keyed, F.struct(-F.col("count"), "msg_key", "count")))
+    return (
+        records.groupBy("topic", "partition_id", "msg_key")
+        .count()
+        .groupBy("topic", "partition_id")
+        .agg(
+            size.alias("num_records"),
+            (size / F.sum(size).over(Window.partitionBy("topic"))).alias("share"),
+            F.count_if(keyed).alias("num_keys"),
+            F.make_valid_utf8(busiest["msg_key"].cast("string")).alias("top_key"),
+            (busiest["count"] / size).alias("top_key_share"),
+        )
+    )
+
+
 def _last_attempts(reports: DataFrame) -> DataFrame:
     """Each batch's latest attempt; a batch without rows has no meaningful duration."""
     batches = greatest_version(
@@ -123,14 +145,17 @@ def microbatch_health(reports: DataFrame) -> DataFrame:
     """Per stream and hour: batches, empty and rerun ones, rows, exact p95 duration and trigger overruns."""
     keys = [*STREAM, "hour_start"]
     batches = _last_attempts(reports).withColumn("hour_start", hour_start("started_at"))
-    trigger_s = F.when(F.col("query_name") == "kline", metrics.KLINE_TRIGGER_S).otherwise(metrics.TICKER_TRIGGER_S)
-    counts = batches.groupBy(*keys).agg(
-        F.count("*").alias("batches"),
-        F.count_if(F.col("input_rows") == 0).alias("empty_batches"),
-        F.count_if("rerun").alias("rerun_batches"),
-        F.coalesce(F.sum("input_rows"), F.lit(0)).alias("total_rows"),
-        F.count_if(F.col("duration_s") > trigger_s).alias("overruns"),
+    trigger_s = F.when(F.col("query_name") == CANDLES.name, CANDLES.trigger_seconds).otherwise(TICKS.trigger_seconds)
+    counts = {
+        "batches": F.count("*"),
+        "empty_batches": F.count_if(F.col("input_rows") == 0),
+        "rerun_batches": F.count_if("rerun"),
+        "total_rows": F.sum(F.zeroifnull("input_rows")),
+    }
+    duration = F.col("duration_s")
+    overruns = F.sum(F.when(duration > trigger_s, F.col("occurrences")).otherwise(0))
+    return (
+        value_ranks(batches, keys, "duration_s", F.rint(duration * 10), **counts)
+        .groupBy(*keys)
+        .agg(*sums(*counts), nearest_rank("duration_s", 95).alias("p95_s"), overruns.alias("overruns"))
     )
-    ranks = value_ranks(batches.where(F.col("duration_s").isNotNull()), keys, "duration_s", F.rint("duration_s"))
-    tails = ranks.groupBy(*keys).agg(nearest_rank("duration_s", 95).alias("p95_s"))
-    return counts.join(tails, keys, "left").select(*counts.columns[:-1], "p95_s", "overruns")

@@ -1,18 +1,14 @@
 """From the feed's raw socket frames to typed ticks and candles."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import hour_start, receipt_text
-from tickloom.functions.market import percent_change
-from tickloom.functions.parsing import (
-    decimal_number,
-    evaluated_once,
-    is_object,
-    member,
-    parse_untyped,
-    untyped_body,
-)
+from tickloom.functions.columns import looked_up, with_columns_once
+from tickloom.functions.market import has_pair, percent_change
+from tickloom.functions.parsing import decimal_number, is_object, member, parse_untyped, untyped_body
 from tickloom.schemas import KLINE, LONG, STRING, TICKER, TIMESTAMP, record
 
 # The feed's event types, and the message types they become.
@@ -26,66 +22,75 @@ SENT = "sent"
 QUARANTINED_FRAME = record(frame_id=LONG, received_at=TIMESTAMP, payload=STRING, reason=STRING)
 
 
-def _number(holder: str, name: str) -> Column:
-    """A quoted or bare decimal member: null if it is missing, NaN if it is there but unreadable."""
-    value = F.coalesce(decimal_number(member(holder, name, "string")), F.lit(float("nan")))
-    return F.when(member(holder, name).isNotNull(), value)
+def _number_text(holder: str, name: str) -> Column:
+    """A quoted or bare member as text: null if it is missing, empty if it is a JSON null."""
+    return F.coalesce(member(holder, name, "string"), F.when(member(holder, name).isNotNull(), ""))
 
 
-def _or_if_missing(holder: str, name: str, kind: str, default: object) -> Column:
-    return F.when(member(holder, name).isNull(), default).otherwise(member(holder, name, kind))
+def _number(text: str) -> Column:
+    """The value of a ``_number_text``: null if it is missing, NaN if it is there but unreadable."""
+    return F.when(F.col(text).isNotNull(), F.coalesce(decimal_number(F.col(text)), F.lit(float("nan"))))
 
 
-def classify_frames(frames: DataFrame) -> DataFrame:
-    """Parse every frame that has a payload, once, and decide its ``outcome``.
+def _or_if_missing(holder: str, name: str, kind: str, default: object) -> Column:
+    return F.coalesce(member(holder, name, kind), F.when(member(holder, name).isNull(), default))
 
-    The event is the payload's member ``data``, or the payload itself without one. The outcome is
-    ``bad_json``, ``ignored`` (another event type), ``no_pair``, ``bad_number`` or ``sent``. ``tipo``
-    is the message type, missing numbers are null, and only unsent frames keep their payload.
-    """
+
+def _events(frames: DataFrame) -> DataFrame:
+    """The members of each frame's event, its numbers still as text."""
     envelope = untyped_body(F.col("parsed"))
-    types = F.create_map(*[F.lit(text) for entry in EVENT_TYPES.items() for text in entry])
     is_tick, is_candle = F.col("tipo") == "ticker", F.col("tipo") == "kline"
     events = (
         frames.where(F.col("payload").isNotNull())
-        .withColumn("parsed", evaluated_once(parse_untyped("payload")))
+        .transform(with_columns_once, parsed=parse_untyped("payload"))
         .withColumn("event", F.coalesce(member(envelope, "data"), envelope))
-        .withColumn("tipo", F.try_element_at(types, member("event", "e", "string")))
-        .withColumn("prices", F.when(is_candle, member("event", "k")).when(is_tick, F.col("event")))
+        .withColumn("tipo", looked_up(EVENT_TYPES, member("event", "e", "string")))
+        .withColumn("candle", F.when(is_candle, member("event", "k")))
+        .withColumn("prices", F.when(is_tick, F.col("event")).otherwise(F.col("candle")))
     )
-    fields = {
-        "is_object": is_object("event"),
-        "tipo": F.col("tipo"),
+    members = {
+        "is_object": F.col("tipo").isNotNull() | is_object("event"),
         "par": F.upper(member("event", "s", "string")),
-        "event_ms": _number("event", "E"),
-        **{name: _number("prices", short) for name, short in SHARED_NUMBERS.items()},
-        **{name: F.when(is_tick, _number("prices", short)) for name, short in TICKER_NUMBERS.items()},
-        "intervalo": member("prices", "i", "string"),
-        "open_time": member("prices", "t", "bigint"),
-        "close_time": member("prices", "T", "bigint"),
-        "cerrada": _or_if_missing("prices", "x", "boolean", False),
-        "num_trades": _or_if_missing("prices", "n", "bigint", 0),
+        "event_ms": _number_text("event", "E"),
+        **{name: _number_text("prices", short) for name, short in SHARED_NUMBERS.items()},
+        **{name: F.when(is_tick, _number_text("prices", short)) for name, short in TICKER_NUMBERS.items()},
+        "intervalo": member("candle", "i", "string"),
+        "open_time": member("candle", "t", "bigint"),
+        "close_time": member("candle", "T", "bigint"),
+        "cerrada": _or_if_missing("candle", "x", "boolean", False),
+        "num_trades": _or_if_missing("candle", "n", "bigint", 0),
     }
-    extracted = F.struct(*[value.alias(name) for name, value in fields.items()])
-    typed = events.select("frame_id", "received_at", "payload", F.inline(F.array(extracted)))
+    return with_columns_once(events, **members).select("frame_id", "received_at", "payload", "tipo", *members)
 
+
+def classify_frames(frames: DataFrame, pairs: Collection[str] | None = None) -> DataFrame:
+    """Parse every frame that has a payload, once, and decide its ``outcome``.
+
+    The event is the payload's member ``data``, or the payload itself without one. The outcome is
+    ``bad_json``, ``ignored`` (another event type), ``no_pair``, ``unwatched`` (not among ``pairs``, if
+    those are given), ``bad_number`` or ``sent``. ``tipo`` is the message type, missing numbers are
+    null, and only unsent frames keep their payload.
+    """
+    # Converted in a step of their own: together with the extraction, the generated method would
+    # outgrow what the JVM compiles, and run four times slower.
+    numbers = {name: _number(name) for name in ("event_ms", *SHARED_NUMBERS, *TICKER_NUMBERS)}
     event_ms = F.col("event_ms").try_cast("bigint")
     unreadable = F.isnan(F.greatest(*SHARED_NUMBERS, *TICKER_NUMBERS))
     outcome = (
         F.when(~F.col("is_object"), "bad_json")
         .when(F.col("tipo").isNull(), "ignored")
-        .when(F.coalesce("par", F.lit("")) == "", "no_pair")
+        .when(~has_pair(), "no_pair")
+        .when(F.lit(False) if pairs is None else ~F.col("par").isin(*pairs), "unwatched")
         .when(unreadable | (F.col("event_ms").isNotNull() & event_ms.isNull()), "bad_number")
         .otherwise(SENT)
     )
-    return typed.withColumns(
-        {
-            "outcome": outcome,
-            "payload": F.when(outcome != SENT, F.col("payload")),
-            "timestamp": F.coalesce(event_ms, F.unix_millis("received_at")),
-            "ts_iso": receipt_text("received_at"),
-        }
-    ).drop("is_object", "event_ms")
+    stamps = {
+        "payload": F.when(F.col("outcome") != SENT, F.col("payload")),
+        "timestamp": F.coalesce(event_ms, F.unix_millis("received_at")),
+        "ts_iso": receipt_text("received_at"),
+    }
+    typed = with_columns_once(_events(frames), **numbers)
+    return typed.withColumn("outcome", outcome).withColumns(stamps).drop("is_object", "event_ms")
 
 
 def _accepted(classified: DataFrame, tipo: str) -> DataFrame:

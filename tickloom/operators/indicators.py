@@ -1,7 +1,7 @@
 """Moving averages and relative strength.
 
 The two time-window indicators come in three steps, so that streams can keep them up to date:
-mergeable summaries per window, the aggregates that merge those, and the published columns.
+aggregates that summarise a window, aggregates that merge such summaries, and the published columns.
 """
 
 import math
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.bands import RSI_BANDS
 from tickloom.functions.clock import MINUTE_MS, SECOND_MS, floor_to, instant, on_calendar
+from tickloom.functions.columns import sums
 from tickloom.functions.market import OVERBOUGHT, OVERSOLD, relative_strength, rise, strength_index
 from tickloom.functions.moments import PRICE_SUMMARY, merge_price_summaries, sample_deviation, summarise_prices
 from tickloom.operators.blocks import SlidingWindows
@@ -30,27 +31,29 @@ RSI_SUMMARY = record(WINDOW_KEY, gains=DOUBLE, losses=DOUBLE, num_candles=LONG,
 _SIDE_TOLERANCE = 1e-9
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def _timed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("par").isNotNull() & on_calendar("timestamp"))
 
 
+def summarise_ticks() -> list[Column]:
+    """Aggregates that turn ticks into the figures of ``SMA_SUMMARY``."""
+    volumes = (F.sum("volumen").alias("volume_sum"), F.count("volumen").alias("volumes"))
+    return [*summarise_prices(), *volumes, F.count("*").alias("num_ticks")]
+
+
 def merge_sma_summaries() -> list[Column]:
-    return [*merge_price_summaries(), *_sums("volume_sum", "volumes", "num_ticks")]
+    """Aggregates that turn several such summaries into that of all their ticks."""
+    return [*merge_price_summaries(), *sums("volume_sum", "volumes", "num_ticks")]
 
 
 def sma_summaries(ticks: DataFrame, windows: SlidingWindows = SMA_WINDOWS) -> DataFrame:
     """``SMA_SUMMARY`` rows for every pair and window that holds a tick."""
-    panes = _timed(ticks).groupBy("par", windows.pane())
-    measures = (F.sum("volumen").alias("volume_sum"), F.count("volumen").alias("volumes"))
-    summaries = panes.agg(*summarise_prices(), *measures, F.count("*").alias("num_ticks"))
-    return windows.combine(summaries, ["par"], merge_sma_summaries())
+    panes = _timed(ticks).groupBy("par", windows.pane()).agg(*summarise_ticks())
+    return windows.combine(panes, ["par"], merge_sma_summaries())
 
 
 def sma_columns(summaries: DataFrame, windows: SlidingWindows = SMA_WINDOWS) -> DataFrame:
+    """``SMA_SUMMARY`` rows as they are published."""
     return summaries.select(
         "par",
         instant("start_ms").alias("window_start"),
@@ -69,24 +72,30 @@ def sliding_average(ticks: DataFrame, windows: SlidingWindows = SMA_WINDOWS) ->
     return sma_columns(sma_summaries(ticks, windows), windows)
 
 
-def merge_rsi_summaries() -> list[Column]:
-    return _sums("gains", "losses", "num_candles", "close_sum", "closes")
-
-
-def rsi_summaries(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS) -> DataFrame:
-    """``RSI_SUMMARY`` rows for every pair and window that holds the event time of a closed candle."""
-    panes = _timed(candles).where(is_closed()).groupBy("par", windows.pane())
-    summaries = panes.agg(
+def summarise_candles() -> list[Column]:
+    """Aggregates that turn closed candles into the figures of ``RSI_SUMMARY``."""
+    return [
         F.sum(rise("open", "close")).alias("gains"),
         F.sum(rise("close", "open")).alias("losses"),
         F.count("*").alias("num_candles"),
         F.sum("close").alias("close_sum"),
         F.count("close").alias("closes"),
-    )
-    return windows.combine(summaries, ["par"], merge_rsi_summaries())
+    ]
+
+
+def merge_rsi_summaries() -> list[Column]:
+    """Aggregates that turn several such summaries into that of all their candles."""
+    return sums("gains", "losses", "num_candles", "close_sum", "closes")
+
+
+def rsi_summaries(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS) -> DataFrame:
+    """``RSI_SUMMARY`` rows for every pair and window that holds the event time of a closed candle."""
+    panes = _timed(candles).where(is_closed()).groupBy("par", windows.pane()).agg(*summarise_candles())
+    return windows.combine(panes, ["par"], merge_rsi_summaries())
 
 
 def rsi_columns(summaries: DataFrame) -> DataFrame:
+    """``RSI_SUMMARY`` rows as they are published."""
     gain, loss = F.col("gains") / F.col("num_candles"), F.col("losses") / F.col("num_candles")
     index = strength_index(gain, loss)
     return summaries.select(
@@ -182,7 +191,7 @@ def _smooth(moves: DataFrame, names: list[str], period: int) -> DataFrame:
     terms = moves.withColumn("block", floor_to("step", width)).withColumns({n: F.col(n) * weight for n in names})
     carried = (
         terms.groupBy("par", "block")
-        .agg(*_sums(*names))
+        .agg(*sums(*names))
         .withColumn("ahead", F.explode(F.sequence(F.lit(width), F.lit(reach * width), F.lit(width))))
         .select(
             "par",

@@ -18,11 +18,11 @@ def distinct_commits(commits: DataFrame) -> DataFrame:
     return valid.groupBy(*GROUP_PARTITION, "committed_at").agg(F.max("committed_offset").alias("committed_offset"))
 
 
-def consumer_lag(offsets: DataFrame, commits: DataFrame, limit: int = LAG_LIMIT) -> DataFrame:
-    """The messages that each group has still to process, at every poll of its site's end offsets.
+def group_positions(offsets: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every poll of a partition, once for each group that follows its topic, with the ``committed_offset`` then.
 
-    A group follows a topic from its first commit on it. Its position in a partition is its latest
-    commit at or before the poll, even after a rewind, or else the oldest record kept.
+    A group follows a topic from its first commit on it. Its latest commit at or before the poll counts,
+    even after a rewind; the offset is null if it has none in that partition yet.
     """
     polls = offsets.where(F.col("end_offset").isNotNull()).distinct()
     followed = (
@@ -31,7 +31,7 @@ def consumer_lag(offsets: DataFrame, commits: DataFrame, limit: int = LAG_LIMIT)
         .agg(F.min("committed_at").alias("followed_since"))
     )
     watched = polls.join(followed, ["site_id", "topic"]).where(F.col("polled_at") >= F.col("followed_since"))
-    positions = asof_join(
+    return asof_join(
         watched.drop("followed_since"),
         distinct_commits(commits),
         GROUP_PARTITION,
@@ -39,9 +39,17 @@ def consumer_lag(offsets: DataFrame, commits: DataFrame, limit: int = LAG_LIMIT)
         F.unix_micros("committed_at"),
         HOUR_US,
     )
+
+
+def consumer_lag(offsets: DataFrame, commits: DataFrame, limit: int = LAG_LIMIT) -> DataFrame:
+    """The messages that each group has still to process, at every poll of its site's end offsets.
+
+    In a partition without a commit, the group stands at the oldest record kept.
+    """
     behind = F.greatest(F.col("end_offset") - F.coalesce("committed_offset", "begin_offset"), F.lit(0))
     return (
-        positions.groupBy(*GROUP, "polled_at")
+        group_positions(offsets, commits)
+        .groupBy(*GROUP, "polled_at")
         .agg(
             F.sum(behind).alias("lag"),
             F.count("*").alias("num_partitions"),
@@ -49,3 +57,24 @@ def consumer_lag(offsets: DataFrame, commits: DataFrame, limit: int = LAG_LIMIT)
         )
         .withColumn("breach", F.col("lag") > limit)
     )
+
+
+def retention_headroom(offsets: DataFrame, commits: DataFrame) -> DataFrame:
+    """How near each group came, per partition, to losing records to the broker's retention.
+
+    The headroom is the distance from the oldest record kept to the group's commit. Where it is negative,
+    that many records expired unread, which streams that tolerate lost data skip without a word.
+    """
+    headroom = F.col("committed_offset") - F.col("begin_offset")
+    tightest = F.min(F.struct(headroom.alias("headroom"), "polled_at"))
+    return (
+        group_positions(offsets, commits)
+        .where(F.col("committed_offset").isNotNull())
+        .groupBy(*GROUP_PARTITION)
+        .agg(
+            F.count("*").alias("num_polls"),
+            tightest["headroom"].alias("least_headroom"),
+            tightest["polled_at"].alias("least_at"),
+            F.count_if(headroom < 0).alias("overtaken_polls"),
+        )
+    )

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.parsing import evaluated_once, parse_typed, typed_body
+from tickloom.datasets import Dataset
+from tickloom.functions.columns import with_columns_once
+from tickloom.functions.market import has_pair
+from tickloom.functions.parsing import parse_typed, typed_body
 from tickloom.schemas import KLINE, STRING, TICKER, TOPIC_RECORD, record, subset
 
 QUARANTINED_RECORD = record(TOPIC_RECORD, reason=STRING)
@@ -14,44 +17,34 @@ QUARANTINED_RECORD = record(TOPIC_RECORD, reason=STRING)
 TOPIC_PARTITIONS = 2
 
 
-def has_pair() -> Column:
-    """Whether ``par`` is neither null nor empty; never null itself."""
-    return F.col("par").isNotNull() & (F.col("par") != "")
-
-
 def encode(
-    rows: DataFrame,
-    schema: StructType,
-    topic: str,
-    offset: Column,
-    appended_at: Column,
-    partitions: int = TOPIC_PARTITIONS,
+    rows: DataFrame, dataset: Dataset, offset: Column, appended_at: Column, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Topic records with the ``schema`` columns as UTF-8 JSON, keyed and partitioned by pair."""
+    """Topic records with the dataset's message as UTF-8 JSON, keyed and partitioned by pair."""
     return rows.select(
         F.pmod(F.xxhash64("par"), F.lit(partitions)).alias("partition_id"),
         offset.alias("log_offset"),
-        F.lit(topic).alias("topic"),
+        F.lit(dataset.topic).alias("topic"),
         appended_at.alias("appended_at"),
         F.col("par").cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
+        F.to_json(F.struct(*dataset.message.names), {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
     )
 
 
-def decode(records: DataFrame, schema: StructType, need_timestamp: bool = False) -> DataFrame:
+def decode(records: DataFrame, schema: StructType, **faults: Column) -> DataFrame:
     """Add the message's ``schema`` columns to each record, and the ``reason`` if it is unusable.
 
-    The reason is ``bad_json``, ``no_pair`` or, if one is needed, ``no_timestamp``. Unknown members are
-    ignored; missing ones and those of the wrong type, such as quoted numbers, are null. Only
-    unusable records keep their raw value.
+    The reason is ``bad_json``, ``no_pair`` or the name of the first of ``faults`` that holds. Unknown
+    members are ignored; missing ones and those of the wrong type, such as quoted numbers, are null.
+    Only unusable records keep their raw value.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     message = typed_body(F.col("parsed"))
     reason = F.when(message.isNull(), "bad_json").when(~has_pair(), "no_pair")
-    if need_timestamp:
-        reason = reason.when(F.col("timestamp").isNull(), "no_timestamp")
+    for name, holds in faults.items():
+        reason = reason.when(holds, name)
     return (
-        records.withColumn("parsed", evaluated_once(parse_typed(text, schema)))
+        with_columns_once(records, parsed=parse_typed(text, schema))
         .select("*", "parsed.body.*")
         .withColumn("reason", reason)
         .withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
@@ -59,6 +52,11 @@ def decode(records: DataFrame, schema: StructType, need_timestamp: bool = False)
     )
 
 
+def decode_timed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``decode``, for work that has no use for a message without an event time."""
+    return decode(records, schema, no_timestamp=F.col("timestamp").isNull())
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The usable messages, with their position and ``appended_at``."""
     return decoded.where(F.col("reason").isNull()).drop("reason", "topic", "msg_key", "msg_value")
@@ -70,7 +68,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def _usable(records: DataFrame, schema: StructType, fields: tuple[str, ...], need_timestamp: bool) -> DataFrame:
-    return accepted(decode(records, subset(schema, "par", "timestamp", *fields), need_timestamp))
+    decoder = decode_timed if need_timestamp else decode
+    return accepted(decoder(records, subset(schema, "par", "timestamp", *fields)))
 
 
 def ticks(records: DataFrame, *fields: str, need_timestamp: bool = True) -> DataFrame:
@@ -87,4 +86,5 @@ def first_copies(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the whole message that the broker received first."""
     arrival = ["appended_at", "partition_id", "log_offset"]
     rest = [name for name in usable.columns if name not in (*keys, *arrival)]
-    return usable.groupBy(*keys).agg(F.min(F.struct(*arrival, *rest)).alias("first")).select(*keys, "first.*")
+    firsts = usable.groupBy(*reversed(keys)).agg(F.min(F.struct(*arrival, *rest)).alias("first"))
+    return firsts.select(*keys, "first.*")

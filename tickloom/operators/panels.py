@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom import metrics
 from tickloom.functions.bands import CPU_BANDS, DISK_BANDS, ERROR_BANDS
 from tickloom.functions.clock import SECOND_US
+from tickloom.functions.columns import looked_up
 from tickloom.functions.labels import label, label_matches, render, selector, series_name
 from tickloom.operators import series
 
@@ -32,11 +33,6 @@ def _per_minute(samples: DataFrame, value: Column, **identity: Column) -> DataFr
     return series.counter_growth(samples, RATE_RANGE_S, **identity).select(*identity, _step_time(), value)
 
 
-def pair_legend(pair: Column, pairs: Mapping[str, str]) -> Column:
-    """The legend of a pair; null unless it is one of ``pairs``."""
-    return F.try_element_at(F.create_map(*[F.lit(text) for entry in pairs.items() for text in entry]), pair)
-
-
 def latest_values(samples: DataFrame) -> DataFrame:
     """Each series' newest sample, whether that is ``stale``, and the colour of the socket errors."""
     newest = series.latest(samples, metric=F.col("metric"), series=series_name())
@@ -53,7 +49,7 @@ def on_common_grid(samples: DataFrame) -> DataFrame:
 def price_trend(samples: DataFrame, now: Column | None = None, pairs: Mapping[str, str] = LEAD_PAIRS) -> DataFrame:
     """The price samples of ``pairs`` in the last 30 minutes, under their legends."""
     prices = series.recent(samples, MARKET_SPAN_S, now).where(selector(metrics.PRICE) & label("par").isin(*pairs))
-    return series.distinct_samples(prices, legend=pair_legend(label("par"), pairs), series=series_name())
+    return series.distinct_samples(prices, legend=looked_up(pairs, label("par")), series=series_name())
 
 
 def pump_dump_increase(samples: DataFrame) -> DataFrame:

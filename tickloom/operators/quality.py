@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, on_calendar, receipt_ms, utc_date
-from tickloom.operators.messages import has_pair
+from tickloom.functions.market import has_pair
 from tickloom.operators.quantiles import nearest_rank, value_ranks
 from tickloom.operators.unions import stack
 from tickloom.operators.versions import collapse_copies

@@ -5,31 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
-    """One row per non-null keys and distinct ``value``, with where it stands in its group.
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band: Column, **extra: Column) -> DataFrame:
+    """One row per keys and distinct ``value``, with where it stands among its group's non-null values.
 
     ``occurrences`` counts the value, ``rank`` the values up to it and ``total`` all of the group.
-    ``band`` must not decrease as ``value`` grows. Values are sorted band by band and only the
-    bands' sizes meet in one task, whereas Spark's ``percentile`` holds a whole group in memory.
+    ``extra`` names further aggregates over the rows of a value. ``band`` must not decrease as ``value``
+    grows. Values are sorted band by band and only the bands' sizes meet in one task, whereas Spark's
+    ``percentile`` holds a whole group in memory.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences")).withColumn("_band", band)
-    group = Window.partitionBy(*keys).orderBy("_band")
-    bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("occurrences").alias("_size"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("_size").over(group) - F.col("_size")).alias("_below"),
-            F.sum("_size")
-            .over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            .alias("total"),
-        )
+    counts = rows.groupBy(*keys, value).agg(F.count(value).alias("occurrences"), *named(extra))
+    counts = counts.withColumn("_band", band)
+    group, size = Window.partitionBy(*keys), F.sum("occurrences")
+    bands = counts.groupBy(*keys, "_band").agg(
+        (F.sum(size).over(group.orderBy("_band")) - size).alias("_below"), F.sum(size).over(group).alias("total")
+    )
+    # Each band is led by the row that says how many values lie below it.
+    so_far = (
+        Window.partitionBy(*keys, "_band")
+        .orderBy(F.asc_nulls_last("_below"), value)
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    within_band = F.sum("occurrences").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    ranked = counts.join(bands, [*keys, "_band"]).withColumn("rank", F.col("_below") + within_band)
-    return ranked.drop("_band", "_below")
+    ranks = {"rank": F.sum(F.coalesce("_below", "occurrences")).over(so_far), "total": F.max("total").over(so_far)}
+    ranked = counts.unionByName(bands, allowMissingColumns=True).withColumns(ranks)
+    return ranked.where(F.col("_below").isNull()).drop("_band", "_below")
 
 
 def nearest_rank(value: str, percent: int) -> Column:

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_US, SECOND_US, ceil_to
-from tickloom.functions.labels import label
-from tickloom.functions.parsing import decimal_number, is_finite
+from tickloom.functions.columns import is_finite, named
+from tickloom.functions.labels import label, label_set
+from tickloom.functions.parsing import decimal_number
 from tickloom.operators.blocks import BLOCK, copy_to_blocks, steps_in_block
+from tickloom.schemas import LABELS
 
 # Panels and alert rules are evaluated at every epoch multiple of this step.
-STEP_US = 15 * SECOND_US
+STEP_S = 15
+STEP_US = STEP_S * SECOND_US
 
 # A series without a sample for this long no longer has a current value.
 STALE_AFTER_S = 300
@@ -26,8 +29,7 @@ _INFINITY = float("inf")
 
 
 def _points(samples: DataFrame, identity: dict[str, Column]) -> DataFrame:
-    names = [value.alias(name) for name, value in identity.items()]
-    return samples.where(is_finite("value")).select(*names, F.unix_micros("ts").alias("at"), "value")
+    return samples.where(is_finite("value")).select(*named(identity), F.unix_micros("ts").alias("at"), "value")
 
 
 def _distinct_points(samples: DataFrame, identity: dict[str, Column]) -> DataFrame:
@@ -57,10 +59,23 @@ def latest(samples: DataFrame, **identity: Column) -> DataFrame:
     return newest.select(*identity, F.timestamp_micros("newest.at").alias("ts"), "newest.value")
 
 
+def newest_samples(samples: DataFrame) -> DataFrame:
+    """The newest sample of each series, still in the form of a metric sample."""
+    newest = latest(samples, metric=F.col("metric"), labels=label_set())
+    return newest.withColumn("labels", F.from_json("labels", LABELS))
+
+
 def resample(samples: DataFrame, step_us: int = STEP_US, **identity: Column) -> DataFrame:
-    """Per series and step ``t``, the newest ``value`` in ``(t - step, t]`` and ``num_samples`` there."""
-    steps = _points(samples, identity).groupBy(*identity, ceil_to("at", step_us).alias("t"))
-    return steps.agg(_newest()["value"].alias("value"), F.size(F.collect_set("at")).cast("long").alias("num_samples"))
+    """Per series and step ``t``, the newest ``value`` in ``(t - step, t]`` and ``num_samples`` there.
+
+    The set that is counted holds one step's distinct instants, however many copies each has.
+    """
+    return (
+        _points(samples, identity)
+        .groupBy(ceil_to("at", step_us).alias("t"), *identity)
+        .agg(_newest()["value"].alias("value"), F.size(F.collect_set("at")).cast("long").alias("num_samples"))
+        .select(*identity, "t", "value", "num_samples")
+    )
 
 
 def matched(samples: DataFrame, left: str, right: str, **identity: Column) -> DataFrame:
@@ -71,16 +86,16 @@ def matched(samples: DataFrame, left: str, right: str, **identity: Column) -> Da
     both = samples.where(F.col("metric").isin(left, right))
     points = _points(both, {**identity, "is_left": F.col("metric") == left})
     return (
-        points.groupBy(*identity, ceil_to("at", STEP_US).alias("t"))
+        points.groupBy(ceil_to("at", STEP_US).alias("t"), *identity)
         .agg(_newest(F.col("is_left"))["value"].alias("left"), _newest(~F.col("is_left"))["value"].alias("right"))
         .dropna(subset=["left", "right"])
     )
 
 
-def current_values(samples: DataFrame, **identity: Column) -> DataFrame:
+def current_values(samples: DataFrame, stale_after_s: int = STALE_AFTER_S, **identity: Column) -> DataFrame:
     """A gauge's ``value`` at every step ``t``: each sample holds until the next or until it is stale."""
     at = F.col("at")
-    expires = at + (STALE_AFTER_S * SECOND_US - 1)
+    expires = at + (stale_after_s * SECOND_US - 1)
     copies = copy_to_blocks(_distinct_points(samples, identity), at, expires, HOUR_US)
     superseded = F.lead(at).over(Window.partitionBy(*identity, BLOCK).orderBy(at)) - 1
     return copies.withColumn("until", F.least(superseded, expires)).select(
@@ -103,10 +118,11 @@ def _growth(samples: DataFrame, seconds: int, identity: dict[str, Column], toget
     at, value, reach = F.col("at"), F.col("value"), seconds * SECOND_US
     in_order = Window.partitionBy(*identity, BLOCK).orderBy(at)
     before = F.lag(value).over(in_order)
+    rise = F.when(value < before, value).otherwise(value - before)
     return (
         copy_to_blocks(_distinct_points(samples, identity), at, at + reach, HOUR_US)
         .repartition(*together, BLOCK)
-        .withColumns({"since": F.lag(at).over(in_order), "rise": F.when(value < before, value).otherwise(value - before)})
+        .withColumns({"since": F.lag(at).over(in_order), "rise": rise})
         .where(F.col("since").isNotNull())
         .withColumn("t", steps_in_block(ceil_to(at, STEP_US), F.col("since") + reach, STEP_US, HOUR_US))
         .groupBy(*identity, BLOCK, "t")

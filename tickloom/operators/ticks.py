@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.datasets import TICKS
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, instant, utc_date
+from tickloom.functions.columns import is_finite
 from tickloom.functions.market import PUMP_DUMP_PCT, is_pump_or_dump, percent_change
-from tickloom.functions.parsing import is_finite
 from tickloom.operators.timeline import Timeline
 from tickloom.operators.versions import greatest_version
 
-TICK_KEY = ("par", "timestamp")
+TICK_KEY = TICKS.key
 
 
 def is_priced_tick() -> Column:

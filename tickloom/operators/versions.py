@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
+
 _COPIES_PER_LOT = 4096
 
 
@@ -14,8 +16,8 @@ def greatest_version(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     The winner is taken whole. It is an aggregation, so copies collapse before the shuffle however
     many a key has. ``extra`` names further aggregates over all of a key's rows.
     """
-    aggregates = [value.alias(name) for name, value in extra.items()]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"), *aggregates)
+    # Spark sorts for this aggregate. The last key is the finest, so leading with it settles most comparisons at once.
+    winners = rows.groupBy(*reversed(keys)).agg(F.max(F.struct(*ranking)).alias("_winner"), *named(extra))
     return winners.select(*keys, "_winner.*", *extra)
 
 

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.market import is_pump_or_dump
 
+_BLANKS = " \t\r\n"
+
+
+def parse_watchlist(text: str) -> list[str]:
+    """The distinct entries of one list, trimmed and upper-cased."""
+    return sorted({entry.strip(_BLANKS).upper() for entry in text.split(",")} - {""})
+
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     """One row per list and distinct entry, trimmed and upper-cased, as ``par``."""
     typed = watchlists.select("list_id", F.explode(F.split("pairs", ",")).alias("entry"))
-    entries = typed.select("list_id", F.upper(F.btrim("entry", F.lit(" \t\r\n"))).alias("par"))
+    entries = typed.select("list_id", F.upper(F.btrim("entry", F.lit(_BLANKS))).alias("par"))
     return entries.where(F.col("par") != "").distinct()
 
 

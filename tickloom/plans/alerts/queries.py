@@ -27,8 +27,8 @@ def _fired(spark: SparkSession, data_dir: str, rule: alerts.Rule, *labels: str)
 def alert_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical: a consumer group stayed more than 1000 messages behind for two minutes."""
     lag = consumer_lag(read_table(spark, data_dir, "log_offsets"), read_table(spark, data_dir, "group_commits"))
-    fired = _stored(alerts.fired_lag_alerts(lag), "site_id", "group_name")
-    return fired.select(F.col("site_id").cast("long"), "group_name", *_TIMES, F.col("peak").alias("max_lag"), "severity")
+    fired = _stored(alerts.fired_lag_alerts(lag), "site_id", "group_name").withColumnRenamed("peak", "max_lag")
+    return fired.select(F.col("site_id").cast("long"), "group_name", *_TIMES, "max_lag", "severity")
 
 
 def alert_pump_dump(spark: SparkSession, data_dir: str) -> DataFrame:

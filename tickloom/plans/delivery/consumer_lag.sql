@@ -1,16 +1,5 @@
-WITH commits AS (
-    SELECT site_id, group_name, topic, partition_id, committed_at, max(committed_offset) AS committed_offset
-    FROM group_commits WHERE group_commits.committed_offset IS NOT NULL GROUP BY ALL
-), followed AS (
-    SELECT site_id, group_name, topic, min(committed_at) AS since FROM commits GROUP BY ALL
-), watched AS (
-    SELECT DISTINCT * FROM log_offsets JOIN followed USING (site_id, topic)
-    WHERE end_offset IS NOT NULL AND polled_at >= since
-)
-SELECT w.site_id, w.group_name, make_timestamp(epoch_us(w.polled_at)) AS polled_at,
+SELECT site_id, group_name, make_timestamp(epoch_us(p.polled_at)) AS polled_at,
        sum(greatest(0, end_offset - coalesce(committed_offset, begin_offset)))::BIGINT AS lag,
        count(*) AS num_partitions, count(*) - count(committed_offset) AS "uncommitted", lag > 1000 AS breach
-FROM watched w ASOF LEFT JOIN commits c
-    ON c.site_id = w.site_id AND c.group_name = w.group_name AND c.topic = w.topic
-   AND c.partition_id = w.partition_id AND c.committed_at <= w.polled_at
-GROUP BY w.site_id, w.group_name, w.polled_at
+FROM ${group_positions} p
+GROUP BY site_id, group_name, p.polled_at

@@ -42,6 +42,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.consumer_lag(read_table(spark, data_dir, "log_offsets"), read_table(spark, data_dir, "group_commits"))
 
 
+def consumer_retention_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each consumer group came, per partition, to records expiring before it read them."""
+    offsets, commits = read_table(spark, data_dir, "log_offsets"), read_table(spark, data_dir, "group_commits")
+    return lag.retention_headroom(offsets, commits)
+
+
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly keying by pair spreads each topic over its partitions, and which pair dominates each."""
+    return delivery.partition_balance(DataFrame.unionByName(*_topics(spark, data_dir).values()))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that the streams skipped silently, because they tolerate lost data."""
     return stack({name: delivery.offset_gaps(records) for name, records in _topics(spark, data_dir).items()}, "dataset")
@@ -51,6 +62,6 @@ def topic_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each topic partition decode, and why the others don't."""
 
     def outcomes(records: DataFrame) -> DataFrame:
-        return delivery.decode_outcomes(messages.decode(records, subset(TICKER, "par", "timestamp"), need_timestamp=True))
+        return delivery.decode_outcomes(messages.decode_timed(records, subset(TICKER, "par", "timestamp")))
 
     return stack({name: outcomes(records) for name, records in _topics(spark, data_dir).items()}, "dataset")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.datasets import CANDLES, TICKS
+from tickloom.functions.columns import as_rows
 from tickloom.functions.labels import label
-from tickloom.jobs.feed import reprocess_frames, republish_ticks
+from tickloom.jobs.feed import reprocess_frames, republish
 from tickloom.operators import frames, reports
 from tickloom.operators.delivery import producer_samples
 from tickloom.operators.watchlists import watchlist_activity
@@ -50,12 +52,12 @@ def feed_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_ticker_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ticks from archived frames, with the 24-hour change derived where the feed left it out."""
-    return reprocess_frames(read_table(spark, data_dir, "feed_frames"), "ticker", new_workspace(spark, "reprocessed"))
+    return reprocess_frames(read_table(spark, data_dir, "feed_frames"), TICKS, new_workspace(spark, "reprocessed"))
 
 
 def normalize_kline_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, flat candles from archived frames."""
-    return reprocess_frames(read_table(spark, data_dir, "feed_frames"), "kline", new_workspace(spark, "reprocessed"))
+    return reprocess_frames(read_table(spark, data_dir, "feed_frames"), CANDLES, new_workspace(spark, "reprocessed"))
 
 
 def watchlist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def watchlist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the tick history into a new ticker topic and show the messages that it then holds."""
     topic = FolderTopic(new_workspace(spark, "ticker_topic"))
-    republish_ticks(read_table(spark, data_dir, "ticker_history"), topic)
+    republish(read_table(spark, data_dir, "ticker_history"), TICKS, topic)
     return _published(spark, topic, subset(TICKER, "timestamp", "precio", "ts_iso")).drop("log_offset")
 
 
@@ -74,4 +76,4 @@ def _published(spark: SparkSession, topic: FolderTopic, members: StructType) ->
     """A topic's messages as text, with some of their members decoded."""
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     records = topic.read(spark).select("log_offset", "topic", *texts)
-    return records.select("*", F.inline(F.array(F.from_json("msg_value", members))))
+    return records.select("*", as_rows(F.from_json("msg_value", members)))

@@ -2,16 +2,18 @@
 
 import datetime
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.maintenance import backfill_ticks, compact_ticks
+from tickloom.datasets import CANDLES, DATASETS, TICKS
+from tickloom.jobs.maintenance import backfill_ticks, compact_history
 from tickloom.jobs.reports import check_quality
 from tickloom.operators import candles, quality
 from tickloom.operators.unions import stack
 from tickloom.schemas import TICKER_HISTORY
-from tickloom.session import new_workspace, no_rows
+from tickloom.session import new_workspace, no_rows, run_together
 from tickloom.sinks.append import read_appended
 from tickloom.sources.catalog import register_history
 from tickloom.sources.history import append_history, read_pair_day
@@ -24,14 +26,18 @@ def history_catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     Each history's latest date is written after the registration, as by a running ingest, and is
     found by registering again.
     """
-    root, suffix, tables = new_workspace(spark, "histories"), uuid.uuid4().hex, {}
-    for dataset in ("ticker", "kline"):
+    root, suffix = new_workspace(spark, "histories"), uuid.uuid4().hex
+
+    def registered(dataset: str) -> DataFrame:
         rows, path = read_table(spark, data_dir, f"{dataset}_history"), f"{root}/{dataset}"
         is_latest = F.col("fecha").eqNullSafe(rows.select(F.max("fecha")).first()[0])
-        for arriving in (rows.where(~is_latest), rows.where(is_latest)):
-            append_history(arriving, path)
-            tables[dataset] = register_history(spark, f"{dataset}_{suffix}", path, rows.schema)
-    return quality.partition_inventory(tables).drop("first_timestamp")
+        append_history(rows.where(~is_latest), path)
+        register_history(spark, f"{dataset}_{suffix}", path, rows.schema)
+        append_history(rows.where(is_latest), path)
+        return register_history(spark, f"{dataset}_{suffix}", path, rows.schema)
+
+    tables = run_together(spark, [partial(registered, dataset) for dataset in DATASETS])
+    return quality.partition_inventory(dict(zip(DATASETS, tables))).drop("first_timestamp")
 
 
 def history_pair_day_scan(spark: SparkSession, data_dir: str, pair: str = "KORUSDX") -> DataFrame:
@@ -46,7 +52,14 @@ def history_pair_day_scan(spark: SparkSession, data_dir: str, pair: str = "KORUS
 
 def ticker_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick history rewritten into few files, without the duplicates that replays left."""
-    return compact_ticks(read_table(spark, data_dir, "ticker_history"), new_workspace(spark, "compacted")).read()
+    history = read_table(spark, data_dir, "ticker_history")
+    return compact_history(history, TICKS, new_workspace(spark, "compacted")).read()
+
+
+def kline_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle history rewritten into few files, without duplicates and superseded updates."""
+    history = read_table(spark, data_dir, "kline_history")
+    return compact_history(history, CANDLES, new_workspace(spark, "compacted")).read()
 
 
 def ticker_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:

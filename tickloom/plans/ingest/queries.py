@@ -35,7 +35,7 @@ def market_stream_service(spark: SparkSession, data_dir: str) -> DataFrame:
         output=f"{root}/output",
         checkpoint=f"{root}/checkpoint",
     )
-    return partition_inventory({job.dataset: job.history() for job in run_ingest_service(spark, settings)})
+    return partition_inventory({job.dataset.name: job.history() for job in run_ingest_service(spark, settings)})
 
 
 def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

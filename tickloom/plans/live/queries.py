@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.tables import stream_table
 from tickloom.streaming.candle_averages import CandleAverages
-from tickloom.streaming.finalized import FinalizedAverages
+from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength
 from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
@@ -43,7 +43,13 @@ def stream_pump_dump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sma_finalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute averages that are final with one minute of lateness allowed, each published once."""
     job = FinalizedAverages.in_workspace(spark, wait_for_broker=False)
-    return job.run(_ticker(spark, data_dir)).windows.read()
+    windows = job.run(_ticker(spark, data_dir)).windows.read()
+    return windows.select("par", "window_start", "window_end", "sma_5m", "num_ticks")
+
+
+def stream_rsi_finalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strength index windows that are final with one minute of lateness allowed, each published once."""
+    return FinalizedStrength.in_workspace(spark, wait_for_broker=False).run(_kline(spark, data_dir)).windows.read()
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.market import has_pair
 from tickloom.jobs.jump_model import train_jump_model
 from tickloom.jobs.regimes import learn_regimes
 from tickloom.operators import candles, correlation, indicators, moves, ticks
-from tickloom.operators.messages import has_pair
 from tickloom.session import new_workspace
 from tickloom.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def ticks_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.ticks_to_candles(_ticks(spark, data_dir))
 
 
+def candles_filled_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed one-minute candles, with a stand-in built from ticks wherever the feed left a gap."""
+    return candles.filled_from_ticks(_candles(spark, data_dir), _ticks(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's daily median price and usual band, which bad ticks distort less than the extremes."""
     return ticks.daily_price_band(_ticks(spark, data_dir))

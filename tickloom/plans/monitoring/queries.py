@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
+from tickloom.functions.labels import series_name
 from tickloom.jobs import dashboards
 from tickloom.jobs.maintenance import daily_sample_store, expire_samples
-from tickloom.operators import panels
+from tickloom.operators import panels, scrapes, series
 from tickloom.operators.unions import stack
 from tickloom.session import new_workspace
+from tickloom.sources.scrapes import read_sample_text, write_sample_text
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.metric_ingest import MetricIngest
 
@@ -41,6 +43,18 @@ def metric_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.latest_values(_samples(spark, data_dir))
 
 
+def metric_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every series' current value in the Prometheus text format, and show what the files hold."""
+    path = new_workspace(spark, "metric_text")
+    write_sample_text(series.newest_samples(_samples(spark, data_dir)), path)
+    return read_sample_text(spark, path).select("metric", series_name().alias("series"), "ts", "value")
+
+
+def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in which a target missed two or more scrapes, and so the alert rules were blind to it."""
+    return scrapes.scrape_outages(_samples(spark, data_dir))
+
+
 def metric_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series, scraped at different intervals, on one 15-second grid."""
     return panels.on_common_grid(_samples(spark, data_dir))

@@ -5,10 +5,8 @@ a new folder and takes effect when a small manifest naming it appears. The manif
 last batch of each stream, which makes a replayed batch a no-op. A table takes one writer at a time.
 """
 
-import json
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,8 @@ from pyspark.sql.types import StructType
 from tickloom.functions.clock import HOUR_MS, floor_to, utc_date
 from tickloom.session import cached, no_rows
 from tickloom.sinks.append import Commit, write_partitioned
-from tickloom.sources.storage import Location, OwnFolder
+from tickloom.sinks.manifests import Manifest, Manifests
+from tickloom.sources.storage import Location, OwnLocation
 
 # Replaced data stays this many versions longer, for readers that started before the replacement.
 GRACE_VERSIONS = 30
@@ -26,53 +25,40 @@ GRACE_VERSIONS = 30
 OPEN_SLICE = 2**63 - 1
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table: its data folders, each stream's last batch and the writer's notes."""
-
-    number: int = 0
-    parts: dict[str, str] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-    last_written: str = ""
-
-
 class _VersionedTable:
+    """What both kinds of table share: publishing a version, recognising replays and freeing old data."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
         self.location = Location(spark, path)
-        self._manifests = self.location / "_manifests"
-        self._known = Manifest()
-        self._written: dict[str, OwnFolder] = {}
+        self._manifests = Manifests(self.location)
+        self._own_manifests: deque[OwnLocation] = deque()
+        self._own_parts: dict[str, OwnLocation] = {}
         self._replaced: deque[set[str]] = deque()
 
     def manifest(self) -> Manifest:
-        """The newest version, found by doubling and halving steps instead of listing them all."""
-        number, stride = self._known.number, 1
-        while stride:
-            if (self._manifests / f"{number + stride}.json").exists():
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number != self._known.number:
-            self._known = Manifest(**json.loads((self._manifests / f"{number}.json").read_text()))
-        return self._known
+        """The version in force."""
+        return self._manifests.current()
 
     def has_applied(self, commit: Commit | None) -> bool:
+        """Whether the table already reflects this batch of a stream."""
         return commit is not None and self.manifest().batches.get(commit.writer, -1) >= commit.batch
 
     def is_empty(self) -> bool:
+        """Whether the table has no data folders."""
         return not self.manifest().parts
 
     def reclaim(self, grace: int = 0) -> None:
-        """Remove data that this object wrote and that was replaced at least ``grace`` versions ago."""
+        """Remove what this object wrote and what was replaced at least ``grace`` versions ago."""
+        while len(self._own_manifests) > grace + 1:
+            self._own_manifests.popleft().remove()
         while len(self._replaced) > grace:
-            for part in self._replaced.popleft() & self._written.keys():
-                folder = self._written.pop(part)
-                folder.remove(part.partition("/")[2] if folder in self._written.values() else "")
+            for part in self._replaced.popleft() & self._own_parts.keys():
+                folder = self._own_parts.pop(part)
+                folder.remove(part.partition("/")[2] if folder in self._own_parts.values() else "")
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnLocation:
         folder = self.location.new_folder("data")
         write_partitioned(rows, folder.path, partition_by)
         return folder
@@ -84,16 +70,21 @@ class _VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _publish(
-        self, base: Manifest, folder: OwnFolder, parts: dict[str, str], commit: Commit | None, notes: dict | None
+        self, base: Manifest, folder: OwnLocation, parts: dict[str, str], commit: Commit | None, notes: dict | None
     ) -> None:
-        batches = {**base.batches, commit.writer: commit.batch} if commit else base.batches
-        manifest = Manifest(base.number + 1, parts, batches, {**base.notes, **(notes or {})}, folder.name)
-        self._manifests.create_file(f"{manifest.number}.json", json.dumps(asdict(manifest)))
-        self._known = manifest
+        manifest = Manifest(
+            number=base.number + 1,
+            schema=self.schema.jsonValue(),
+            parts=parts,
+            batches={**base.batches, commit.writer: commit.batch} if commit else base.batches,
+            notes={**base.notes, **(notes or {})},
+            last_written=folder.name,
+        )
+        self._own_manifests.append(self._manifests.add(manifest))
         before, after = set(base.parts.values()), set(parts.values())
         if after <= before:
             folder.remove()
-        self._written.update(dict.fromkeys(after - before, folder))
+        self._own_parts.update(dict.fromkeys(after - before, folder))
         self._replaced.append(before - after)
         self.reclaim(GRACE_VERSIONS)
 
@@ -102,6 +93,7 @@ class SnapshotTable(_VersionedTable):
     """A table that is always replaced as a whole."""
 
     def read(self) -> DataFrame:
+        """The current contents; no rows before the first write."""
         return self._scan(self.manifest().parts.values())
 
     def current_path(self) -> str | None:
@@ -126,11 +118,6 @@ class SnapshotTable(_VersionedTable):
             check(folder.path)
         self._publish(base, folder, {"all": folder.name}, commit, notes)
 
-    def unreferenced(self) -> list[str]:
-        """Folders that the current version does not use, which an operator may reclaim."""
-        current = self.manifest().parts.values()
-        return [f"{self.location.path}/{name}" for name in self.location.children() if name not in current]
-
 
 class SlicedTable(_VersionedTable):
     """A table partitioned by date and by slices of time, which are read and replaced separately.
@@ -145,6 +132,8 @@ class SlicedTable(_VersionedTable):
         super().__init__(spark, path, schema)
         self.slice_ms = slice_ms
         self._slice = F.coalesce(floor_to(time_ms, slice_ms), F.lit(OPEN_SLICE))
+        if (stored := self.manifest().notes.get("slice_ms", slice_ms)) != slice_ms:
+            raise ValueError(f"{path} is cut into slices of {stored} ms, not {slice_ms} ms")
 
     def slices(self, since_ms: int | None = None) -> list[int]:
         """The starts of the stored slices, or of those that reach ``since_ms`` or later."""
@@ -156,6 +145,7 @@ class SlicedTable(_VersionedTable):
         return [row[0] for row in rows.select(self._slice).distinct().collect()]
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
+        """The rows of some slices, by default of all; no other folder is listed."""
         parts = self.manifest().parts
         wanted = parts if slices is None else map(str, slices)
         return self._scan([parts[start] for start in wanted if start in parts])
@@ -179,7 +169,7 @@ class SlicedTable(_VersionedTable):
         kept = {start: part for start, part in base.parts.items() if start not in dropped}
         if clashes := kept.keys() & written.keys():
             raise ValueError(f"rows fall in slices that are not being replaced: {sorted(clashes)}")
-        self._publish(base, folder, kept | written, commit, notes)
+        self._publish(base, folder, kept | written, commit, {"slice_ms": self.slice_ms, **(notes or {})})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], commit: Commit) -> None:
         """Upsert ``changes``, one row per key; ``combine`` reduces a key's old and new row to one."""
@@ -192,12 +182,6 @@ class SlicedTable(_VersionedTable):
             if touched := self.slices_of(changes):
                 self.replace(touched, combine(self.read(touched).unionByName(changes)), commit)
 
-    def unreferenced(self) -> list[str]:
-        """Folders that the current version does not use, which an operator may reclaim."""
-        current = set(self.manifest().parts.values())
-        stored = [part for name in self.location.children() for part in self._parts_in(name)]
-        return [f"{self.location.path}/{part}" for part in stored if part not in current]
-
     def _parts_in(self, name: str) -> list[str]:
         folder = self.location / name
         return [f"{name}/{day}/{part}" for day in folder.children() for part in (folder / day).children()]
@@ -208,3 +192,33 @@ def publish_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = (
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.replace(rows, partition_by=partition_by)
     return table.read()
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows at ``path`` under their own schema, be it a table of this module or plain Parquet."""
+    manifest = Manifests(Location(spark, path)).current()
+    if not manifest.number:
+        return spark.read.parquet(path)
+    return SnapshotTable(spark, path, StructType.fromJson(manifest.schema)).read()
+
+
+def unreferenced_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that its current version does not use.
+
+    A run frees only what it wrote itself. What earlier runs left is listed here, for an operator to
+    remove while no job is writing to the table.
+    """
+    table = Location(spark, path)
+    manifest = Manifests(table).current()
+    if not manifest.number:
+        raise FileNotFoundError(f"no table was published at {path}")
+    used = {f"{table.path}/{part}" for part in manifest.parts.values()}
+
+    def unused_in(folder: Location) -> Iterator[str]:
+        for child in (folder / name for name in folder.children()):
+            if any(part.startswith(f"{child.path}/") for part in used):
+                yield from unused_in(child)
+            elif child.path not in used:
+                yield child.path
+
+    return list(unused_in(table))

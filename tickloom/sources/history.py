@@ -1,20 +1,31 @@
 """The stored histories: Parquet in folders ``par=<pair>/fecha=<date>``."""
 
 import datetime
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import conform
 from tickloom.session import no_rows
 from tickloom.sinks.append import Commit, append_once
+from tickloom.sinks.tables import read_stored
 from tickloom.sources.storage import Location
 
 HISTORY_LAYOUT = ("par", "fecha")
 
 # Besides control characters, these are percent-encoded in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"
+_LONGEST_FOLDER_NAME = 255
+
+
+def fits_folder_name(name: str) -> Column:
+    """Whether the text column ``name`` can be a partition folder, whose name file systems limit."""
+    room = _LONGEST_FOLDER_NAME - len(f"{name}=")
+    escaped = F.regexp_count(name, F.lit(f"[\\x01-\\x1f{re.escape(_ESCAPED_IN_FOLDER_NAMES)}]"))
+    size = F.octet_length(name)
+    return ((3 * size <= room) | (size + 2 * escaped <= room)) & ~F.col(name).contains("\0")
 
 
 def append_history(rows: DataFrame, path: str, commit: Commit | None = None) -> None:
@@ -23,8 +34,8 @@ def append_history(rows: DataFrame, path: str, commit: Commit | None = None) ->
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a history by its files' own schema and fail early unless that has the declared columns."""
-    return conform(spark.read.parquet(path), schema, path)
+    """Read stored rows by their own schema and fail early unless that has the declared columns."""
+    return conform(read_stored(spark, path), schema, path)
 
 
 def read_pair_day(spark: SparkSession, path: str, schema: StructType, pair: str, day: datetime.date) -> DataFrame:

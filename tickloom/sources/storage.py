@@ -11,7 +11,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._new_path = parent._new_path if parent else spark._jvm.org.apache.hadoop.fs.Path
+        self.name = self.path.rpartition("/")[2]
+        self._new_path = parent._new_path if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(self.path)
         self._files = parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,7 +35,13 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching the others."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def move_to(self, target: "Location") -> None:
+        """Rename; atomic on HDFS and local disks, a copy on most object stores."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
@@ -45,9 +52,9 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, text: str) -> "OwnLocation":
         """Add a file to this folder that appears whole or not at all; it must not exist yet."""
-        target, draft = self / name, self / f".draft-{uuid.uuid4().hex}"
+        target, draft = OwnLocation(self.spark, f"{self.path}/{name}", self), self / f".draft-{uuid.uuid4().hex}"
         if target.exists():
             raise FileExistsError(target.path)
         stream = self._files.create(draft._path, False)
@@ -56,19 +63,16 @@ class Location:
         finally:
             stream.close()
         draft.move_to(target)
+        return target
 
-    def new_folder(self, prefix: str) -> "OwnFolder":
+    def new_folder(self, prefix: str) -> "OwnLocation":
         """An unused path in this folder, which the caller may fill and remove again."""
-        return OwnFolder(self, prefix)
-
+        return OwnLocation(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}", self)
 
-class OwnFolder(Location):
-    """A folder under a name invented by this process: the only kind that the library ever removes."""
 
-    def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent)
+class OwnLocation(Location):
+    """A file or folder that this process made: the only kind that the library ever removes."""
 
     def remove(self, part: str = "") -> None:
-        """Remove the folder, or only its subfolder ``part``."""
+        """Remove it, or only its subfolder ``part``."""
         self._files.delete((self / part)._path, True)

@@ -13,9 +13,6 @@ from tickloom.sinks.append import Commit, append_once, read_appended
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import stream_parquet
 
-TICKER_TOPIC = "market.ticker"
-KLINE_TOPIC = "market.kline"
-
 _BROKER_SCHEME = "kafka://"
 
 

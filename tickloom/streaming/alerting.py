@@ -1,21 +1,22 @@
 """Evaluating alert rules on live streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import DAY_MS, HOUR_US, floor_to
-from tickloom.functions.labels import render, selector, series_name
-from tickloom.functions.parsing import is_finite
-from tickloom.operators.alerts import LOOKBACK_US, RULES, Rule, breach_runs, lag_samples
+from tickloom.functions.clock import DAY_MS, HOUR_US, SECOND_MS, floor_to
+from tickloom.functions.columns import as_rows, is_finite, named
+from tickloom.functions.labels import selector, series_name
+from tickloom.operators.alerts import RULES, Rule, breach_runs, lag_samples
 from tickloom.operators.lag import GROUP_PARTITION, consumer_lag, distinct_commits
-from tickloom.operators.series import STEP_US
+from tickloom.operators.series import STEP_S, STEP_US
 from tickloom.operators.timeline import Timeline
 from tickloom.operators.unions import stack
 from tickloom.schemas import DOUBLE, LABELS, LONG, METRIC_SAMPLE, STRING, TIMESTAMP, record
-from tickloom.session import cached
+from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import Journal
 from tickloom.sinks.tables import SlicedTable
@@ -28,6 +29,7 @@ _ALERT = record(
     series=STRING,
     severity=STRING,
     summary=STRING,
+    description=STRING,
     state=STRING,
     active_since=TIMESTAMP,
     fired_at=TIMESTAMP,
@@ -46,7 +48,8 @@ class AlertTracker(StreamJob):
     filed under their end, which keeps the active ones at hand and older ones out of the way.
     """
 
-    trigger_seconds = 15
+    reads = ("metric_samples",)
+    trigger_seconds = STEP_S
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, rules: Sequence[Rule] = RULES):
         super().__init__(spark, output, checkpoint)
@@ -68,7 +71,7 @@ class AlertTracker(StreamJob):
             if newest is None:
                 return
             if earliest is not None:
-                self._keep_inputs(batch, earliest, commit)
+                run_together(self.spark, self._input_writes(batch, earliest, commit))
         if not self.table.has_applied(commit):
             self._evaluate(earliest, newest, commit)
         revised_since = self.table.manifest().notes["revised_since_ms"]
@@ -82,10 +85,12 @@ class AlertTracker(StreamJob):
         """One row per alert and state that it entered."""
         return self.changes.read().drop("ended_at")
 
-    def _keep_inputs(self, batch: DataFrame, earliest_us: int, commit: Commit) -> None:
-        self.samples.append(_unpacked(batch, "sample"), commit)
+    def _input_writes(self, batch: DataFrame, earliest_us: int, commit: Commit) -> list[Callable[[], None]]:
+        """The writes that keep a batch for this evaluation and later ones."""
+        return [partial(self.samples.append, _unpacked(batch, "sample"), commit)]
 
     def _inputs(self, since_ms: int | None) -> DataFrame:
+        """The kept samples from ``since_ms`` on."""
         return self.samples.read_since(since_ms)
 
     def _evaluate(self, earliest: int | None, newest: int, commit: Commit) -> None:
@@ -99,7 +104,8 @@ class AlertTracker(StreamJob):
             unchanged_until = previous if earliest is None else min(previous, earliest - 1)
             anchor = unchanged_until - unchanged_until % STEP_US
             since_ms = anchor // 1000
-            fresh = self._runs(self._inputs((anchor - LOOKBACK_US) // 1000), F.col("t").between(anchor, clock))
+            lookback_ms = max(rule.range_s for rule in self.rules) * SECOND_MS
+            fresh = self._runs(self._inputs(since_ms - lookback_ms), F.col("t").between(anchor, clock))
             runs = _continued(self.table.read(self.table.slices(since_ms)).select(*_RUN.names), fresh, anchor)
         notes = {"clock_us": clock, "revised_since_ms": since_ms}
         self.table.replace(self.table.slices(since_ms), self._described(runs, clock), commit, notes)
@@ -109,22 +115,21 @@ class AlertTracker(StreamJob):
         return breach_runs(breaches.where(in_scope)).select(*_RUN.names)
 
     def _described(self, runs: DataFrame, clock: int) -> DataFrame:
-        def of_rule(attribute) -> Column:
+        def of_rule(attribute: Callable[[Rule], Column | int]) -> Column:
             return F.coalesce(*[F.when(F.col("rule") == rule.name, attribute(rule)) for rule in self.rules])
 
         due, end = F.col("run_first") + of_rule(lambda rule: rule.hold_us), F.col("run_last") + STEP_US
         fired, ended = due <= F.col("run_last"), end <= clock
         state = F.when(ended & fired, "resolved").when(ended, "cancelled").when(fired, "firing").otherwise("pending")
-        return runs.withColumn("labels", F.from_json("label_set", LABELS)).withColumns(
-            {
-                "series": series_name(),
-                "severity": of_rule(lambda rule: rule.severity),
-                "summary": of_rule(lambda rule: render(rule.summary)),
-                "state": state,
-                "active_since": F.timestamp_micros("run_first"),
-                "fired_at": F.when(fired, F.timestamp_micros(due)),
-                "ended_at": F.when(ended, F.timestamp_micros(end)),
-            }
+        annotations = of_rule(lambda rule: F.struct(*named(rule.annotations("last_value"))))
+        return runs.withColumn("labels", F.from_json("label_set", LABELS)).select(
+            "*",
+            series_name().alias("series"),
+            as_rows(annotations),
+            state.alias("state"),
+            F.timestamp_micros("run_first").alias("active_since"),
+            F.when(fired, F.timestamp_micros(due)).alias("fired_at"),
+            F.when(ended, F.timestamp_micros(end)).alias("ended_at"),
         )
 
 
@@ -134,8 +139,10 @@ class AlertService(AlertTracker):
     A commit is filed under the time of the next one, so a stalled group's position stays at hand.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
+    reads = ("metric_samples", "log_offsets", "group_commits")
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, rules: Sequence[Rule] = RULES):
+        super().__init__(spark, output, checkpoint, rules)
         self.polls = Journal(spark, f"{output}/polls", schemas.LOG_OFFSETS, F.unix_millis("polled_at"))
         positions = record(schemas.GROUP_COMMITS, superseded_at=TIMESTAMP)
         self.positions = SlicedTable(spark, f"{output}/positions", positions, F.unix_millis("superseded_at"))
@@ -146,11 +153,16 @@ class AlertService(AlertTracker):
         samples = super().prepare(metric_samples)
         return samples.unionByName(polls, allowMissingColumns=True).unionByName(commits, allowMissingColumns=True)
 
-    def _keep_inputs(self, batch: DataFrame, earliest_us: int, commit: Commit) -> None:
-        super()._keep_inputs(batch, earliest_us, commit)
-        self.polls.append(_unpacked(batch, "poll"), commit)
+    def _input_writes(self, batch: DataFrame, earliest_us: int, commit: Commit) -> list[Callable[[], None]]:
+        return [
+            *super()._input_writes(batch, earliest_us, commit),
+            partial(self.polls.append, _unpacked(batch, "poll"), commit),
+            partial(self._merge_positions, _unpacked(batch, "position"), earliest_us, commit),
+        ]
+
+    def _merge_positions(self, arrived: DataFrame, earliest_us: int, commit: Commit) -> None:
         affected = self.positions.slices(earliest_us // 1000)
-        known = self.positions.read(affected).drop("superseded_at").unionByName(_unpacked(batch, "position"))
+        known = self.positions.read(affected).drop("superseded_at").unionByName(arrived)
         timeline = Timeline(GROUP_PARTITION, ["committed_at"], floor_to(F.unix_micros("committed_at"), HOUR_US))
         chained = timeline.sliding(
             distinct_commits(known), lambda window: {"superseded_at": F.lead("committed_at").over(window)}, ahead=1

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.metrics import KLINE_TRIGGER_S
+from tickloom.datasets import CANDLES
 from tickloom.operators import messages
 from tickloom.operators.candles import RECENCY, candle_timeline, final_minute_candles
 from tickloom.operators.indicators import SMA_CANDLES, candle_average_columns
@@ -26,7 +26,8 @@ class CandleAverages(StreamJob):
     and the 19 candles before those, however long a pair was halted in between.
     """
 
-    trigger_seconds = KLINE_TRIGGER_S
+    reads = ("kline_topic",)
+    trigger_seconds = CANDLES.trigger_seconds
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)

@@ -1,33 +1,42 @@
-"""Moving averages that are published once and for good, on state that a watermark keeps bounded."""
+"""Indicator windows that are published once and for good, on state that a watermark keeps bounded."""
 
-from collections.abc import Iterator
+from abc import abstractmethod
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tickloom.datasets import CANDLES, TICKS, Dataset
 from tickloom.functions.clock import instant
-from tickloom.operators import messages
-from tickloom.operators.indicators import SMA_WINDOWS
-from tickloom.schemas import DOUBLE, LONG, POSITION, STRING, TICKER, TIMESTAMP, record
-from tickloom.session import cached
+from tickloom.operators import indicators, messages
+from tickloom.operators.blocks import SlidingWindows
+from tickloom.operators.candles import is_closed
+from tickloom.schemas import POSITION, TIMESTAMP, record, subset
+from tickloom.session import cached, no_rows
 from tickloom.sinks.append import Commit, read_appended
 from tickloom.sinks.journal import Journal
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.ticks import ALLOWED_LATENESS_MS
 
 
-class FinalizedAverages(StreamJob):
-    """Appends each five-minute average when its window can no longer change, and sets late ticks aside.
+class FinalizedWindows(StreamJob):
+    """Appends each of a pair's sliding windows when it can no longer change, and sets late messages aside.
 
-    A tick is late if the broker got it more than ``allowance_ms`` after its event time. That is a
+    A message is late if the broker got it more than ``allowance_ms`` after its event time. That is a
     property of the record, so it does not depend on how the stream is cut into batches.
 
     An event time can run ahead of the broker's clock, and must not close a window that on-time
-    ticks can still reach. With ``wait_for_broker`` the watermark therefore follows the slower of
-    the two clocks. Turn it off only for a finished log, which has no ticks left to wait for.
+    messages can still reach. With ``wait_for_broker`` the watermark therefore follows the slower of
+    the two clocks. Turn it off only for a finished log, which has nothing left to wait for.
     """
 
+    dataset: Dataset
+    sliding: SlidingWindows
+    summary: StructType
+    fields: tuple[str, ...]
+
     def __init__(
         self,
         spark: SparkSession,
@@ -39,36 +48,43 @@ class FinalizedAverages(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.allowance_ms = allowance_ms
         self.wait_for_broker = wait_for_broker
-        schema = record(par=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, sma_5m=DOUBLE, num_ticks=LONG)
+        schema = self._published(no_rows(spark, self.summary)).schema
         self.windows = Journal(spark, f"{output}/final_windows", schema, F.unix_millis("window_start"))
-        self.late_path = f"{output}/late_ticks"
-        self.late_schema = record(POSITION, TICKER, appended_at=TIMESTAMP)
+        self.late_path = f"{output}/late"
+        self.late_schema = record(POSITION, self.dataset.message, appended_at=TIMESTAMP)
+
+    @abstractmethod
+    def _summarise(self) -> list[Column]:
+        """The aggregates that give a window's ``summary``."""
+
+    @abstractmethod
+    def _published(self, summaries: DataFrame) -> DataFrame:
+        """The summaries as they are stored."""
 
-    def queries(self, ticker_topic: DataFrame, live: bool = False) -> Iterator[StreamingQuery]:
-        late = messages.ticks(ticker_topic, *TICKER.names).where(~self._is_on_time())
+    def _is_counted(self) -> Column:
+        return self._is_on_time()
+
+    def queries(self, topic: DataFrame, live: bool = False) -> Iterator[StreamingQuery]:
+        late = self._messages(topic, self.dataset.message.names).where(~self._is_on_time())
         late_writer = late.select(*self.late_schema.names).writeStream.format("parquet").option("path", self.late_path)
-        yield self._store_batches(self.prepare(ticker_topic), f"{self.checkpoint}/windows", live)
+        yield self._store_batches(self.prepare(topic), f"{self.checkpoint}/windows", live)
         yield self._launch(late_writer, f"{self.checkpoint}/late", live)
 
-    def prepare(self, ticker_topic: DataFrame) -> DataFrame:
+    def prepare(self, topic: DataFrame) -> DataFrame:
         delay = f"{self.allowance_ms} milliseconds"
         counted = (
-            messages.ticks(ticker_topic, "precio")
-            .where(self._is_on_time())
-            .select("par", "precio", instant("timestamp").alias("event_time"))
+            self._messages(topic, self.fields)
+            .where(self._is_counted())
+            .select("par", *self.fields, instant("timestamp").alias("event_time"))
             .withWatermark("event_time", delay)
         )
         if self.wait_for_broker:
             # Spark uses the least of a query's watermarks. This branch adds one but passes on no row.
-            clock = ticker_topic.select(F.col("appended_at").alias("event_time")).withWatermark("event_time", delay)
+            clock = topic.select(F.col("appended_at").alias("event_time")).withWatermark("event_time", delay)
             counted = counted.unionByName(clock.where(F.col("event_time").isNull()), allowMissingColumns=True)
-        window = F.window("event_time", f"{SMA_WINDOWS.size_ms} milliseconds", f"{SMA_WINDOWS.slide_ms} milliseconds")
-        return (
-            counted.groupBy("par", window)
-            .agg(F.avg("precio").alias("sma_5m"), F.count("*").alias("num_ticks"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
-        )
+        size, slide = f"{self.sliding.size_ms} milliseconds", f"{self.sliding.slide_ms} milliseconds"
+        summaries = counted.groupBy("par", F.window("event_time", size, slide)).agg(*self._summarise())
+        return self._published(summaries.withColumn("start_ms", F.unix_millis("window.start")))
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         # Counting runs the whole batch, which saves Spark's state even when the append is a repeat.
@@ -77,8 +93,48 @@ class FinalizedAverages(StreamJob):
                 self.windows.append(batch, commit)
 
     def late(self) -> DataFrame:
+        """The messages that came too late to count."""
         return read_appended(self.spark, self.late_path, self.late_schema)
 
+    def _messages(self, topic: DataFrame, fields: Sequence[str]) -> DataFrame:
+        schema = subset(self.dataset.message, "par", "timestamp", *fields)
+        return messages.accepted(messages.decode_timed(topic, schema))
+
     def _is_on_time(self) -> Column:
         delay_us = F.unix_micros("appended_at") - F.unix_micros(instant("timestamp"))
         return F.coalesce(delay_us <= self.allowance_ms * 1000, F.lit(False))
+
+
+class FinalizedAverages(FinalizedWindows):
+    """The final five-minute average, range, mean volume and volatility of every pair."""
+
+    dataset = TICKS
+    sliding = indicators.SMA_WINDOWS
+    summary = indicators.SMA_SUMMARY
+    fields = ("precio", "volumen")
+
+    def _summarise(self) -> list[Column]:
+        return indicators.summarise_ticks()
+
+    def _published(self, summaries: DataFrame) -> DataFrame:
+        return indicators.sma_columns(summaries, self.sliding)
+
+
+class FinalizedStrength(FinalizedWindows):
+    """The final 14-minute relative strength index of every pair."""
+
+    reads = ("kline_topic",)
+    trigger_seconds = CANDLES.trigger_seconds
+    dataset = CANDLES
+    sliding = indicators.RSI_WINDOWS
+    summary = indicators.RSI_SUMMARY
+    fields = ("cerrada", "open", "close")
+
+    def _is_counted(self) -> Column:
+        return self._is_on_time() & is_closed()
+
+    def _summarise(self) -> list[Column]:
+        return indicators.summarise_candles()
+
+    def _published(self, summaries: DataFrame) -> DataFrame:
+        return indicators.rsi_columns(summaries)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.functions.clock import instant, on_calendar
+from tickloom.functions.columns import as_rows
 from tickloom.functions.labels import sample
 from tickloom.functions.market import PUMP_DUMP_PCT, rise, strength_index
 from tickloom.operators import messages
-from tickloom.operators.candles import is_closed
 from tickloom.operators.blocks import SlidingWindows
+from tickloom.operators.candles import is_closed
 from tickloom.operators.indicators import RSI_WINDOWS, SMA_WINDOWS
 from tickloom.operators.series import bound_text
 from tickloom.schemas import DOUBLE, LONG, STRING, record
@@ -89,6 +90,8 @@ class IndicatorGauges(StreamJob):
     That window only moves forward, so just its 10 or 14 panes are kept per pair and gauge.
     """
 
+    reads = ("ticker_topic", "kline_topic")
+
     _SERIES = ("metric", "par")
     _PANE = (*_SERIES, "end_ms", "window_ms")
     _SUMS = ("records", "prices", "gains", "losses")
@@ -126,7 +129,7 @@ class IndicatorGauges(StreamJob):
             self.panes.replace(current.drop("start_ms").hint("rebalance"), commit)
         changed = self._gauges().where(F.col("version") == self.panes.manifest().number)
         gauge = sample(F.col("metric"), F.current_timestamp(), "value", par=F.col("par"))
-        self.samples.append(changed.select(F.inline(F.array(gauge))), commit)
+        self.samples.append(changed.select(as_rows(gauge)), commit)
 
     def gauges(self) -> DataFrame:
         return self._gauges().drop("version")

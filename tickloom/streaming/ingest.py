@@ -1,68 +1,77 @@
 """From the two topics into the two histories."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom import schemas
+from tickloom.datasets import CANDLES, TICKS, Dataset
 from tickloom.functions.clock import utc_date
-from tickloom.metrics import KLINE_TRIGGER_S
 from tickloom.operators import messages
 from tickloom.operators.ticks import enrich_ticks
-from tickloom.session import cached
+from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit, append_once, read_appended
-from tickloom.sources.history import append_history
+from tickloom.sources.history import append_history, fits_folder_name
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import StreamJob, supervise
 
 
 class HistoryIngest(StreamJob):
-    """Stores every record of a topic exactly once, with its position: in the history or in quarantine."""
+    """Stores every record of a topic exactly once, with its position: in the history or in quarantine.
 
-    dataset: str
-    stored_schema: StructType
+    Besides records that don't decode, those whose pair cannot name a folder are quarantined, as
+    ``bad_pair``: writing them would fail, and fail again after every restart.
+    """
+
+    dataset: Dataset
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.history_path = f"{output}/{self.dataset}"
-        self.quarantine_path = f"{output}/quarantine/{self.dataset}"
+        self.history_path = f"{output}/{self.dataset.name}"
+        self.quarantine_path = f"{output}/quarantine/{self.dataset.name}"
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
             records, unusable = batch.select(F.count("*"), F.count("reason")).first()
+            writes = []
             if records > unusable:
-                append_history(messages.accepted(batch).select(*self.stored_schema.names), self.history_path, commit)
+                usable = messages.accepted(batch).select(*self.dataset.ingested.names)
+                writes.append(partial(append_history, usable, self.history_path, commit))
             if unusable:
-                append_once(messages.rejected(batch), self.quarantine_path, commit, ["reason"])
+                writes.append(partial(append_once, messages.rejected(batch), self.quarantine_path, commit, ["reason"]))
+            run_together(self.spark, writes)
 
     def history(self) -> DataFrame:
-        return read_appended(self.spark, self.history_path, self.stored_schema)
+        """The stored messages."""
+        return read_appended(self.spark, self.history_path, self.dataset.ingested)
 
     def quarantine(self) -> DataFrame:
+        """The rejected records, with their position, raw value and the reason."""
         return read_appended(self.spark, self.quarantine_path, messages.QUARANTINED_RECORD)
 
+    def _decoded(self, topic: DataFrame) -> DataFrame:
+        return messages.decode(topic, self.dataset.message, bad_pair=~fits_folder_name("par"))
+
 
 class TickerIngest(HistoryIngest):
     """Stores ticks with their event time, date and pump or dump flag."""
 
-    dataset = "ticker"
-    stored_schema = schemas.INGESTED_TICKER
+    dataset = TICKS
 
     def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        return enrich_ticks(messages.decode(ticker_topic, schemas.TICKER))
+        return enrich_ticks(self._decoded(ticker_topic))
 
 
 class KlineIngest(HistoryIngest):
     """Stores open and closed candles under the date of their event time."""
 
-    dataset = "kline"
-    stored_schema = schemas.INGESTED_KLINE
-    trigger_seconds = KLINE_TRIGGER_S
+    dataset = CANDLES
+    reads = ("kline_topic",)
+    trigger_seconds = CANDLES.trigger_seconds
 
     def prepare(self, kline_topic: DataFrame) -> DataFrame:
-        return messages.decode(kline_topic, schemas.KLINE).withColumn("fecha", utc_date("timestamp"))
+        return self._decoded(kline_topic).withColumn("fecha", utc_date("timestamp"))
 
 
 @dataclass(frozen=True)

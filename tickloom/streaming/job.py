@@ -1,5 +1,7 @@
 """What all stream jobs share: their folders, their trigger, and how they are run and awaited."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from typing import Self
@@ -7,21 +9,25 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.metrics import TICKER_TRIGGER_S
+from tickloom.datasets import TICKS
 from tickloom.session import new_workspace
 from tickloom.sinks.append import Commit
 from tickloom.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.2
 
 
 class StreamJob(ABC):
     """A streaming plan (``prepare``) and the storing of each of its micro-batches (``store``).
 
-    ``store`` must have the same effect however often it is called with one commit.
+    ``store`` must have the same effect however often it is called with one commit. ``reads`` names
+    the tables (see ``sources.tables``) whose streams ``prepare`` takes, in that order.
     """
 
-    trigger_seconds = TICKER_TRIGGER_S
+    reads: tuple[str, ...] = ("ticker_topic",)
+    trigger_seconds = TICKS.trigger_seconds
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
@@ -56,7 +62,9 @@ class StreamJob(ABC):
         def store(batch: DataFrame, batch_id: int) -> None:
             # The query's id lives as long as its checkpoint, and so as long as its batch numbers.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            started = time.monotonic()
             self.store(batch, Commit(query_id, batch_id))
+            log.info("%s stored batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
         return self._launch(stream.writeStream.outputMode(self.output_mode).foreachBatch(store), checkpoint, live)
 

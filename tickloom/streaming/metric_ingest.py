@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.functions.clock import MINUTE_MS, utc_date
+from tickloom.functions.columns import is_finite
 from tickloom.functions.labels import label, label_matches, series_name
-from tickloom.functions.parsing import is_finite
+from tickloom.jobs.maintenance import expire_samples
 from tickloom.schemas import METRIC_SAMPLE, STRING, record
 from tickloom.session import cached
 from tickloom.sinks.append import Commit
@@ -19,11 +20,13 @@ class MetricIngest(StreamJob):
     """Upserts samples into a store with one per series and instant: the greatest, whenever it comes.
 
     Of the container samples, only those whose project label wholly matches ``projects`` are kept.
-    Samples without a finite value are quarantined. A batch rewrites the slices that it touches,
-    so the more series there are, the shorter ``slice_ms`` should be.
+    Samples without a finite value are quarantined. A batch rewrites the slices that it touches, so the
+    more series there are, the shorter ``slice_ms`` should be. With ``keep_hours``, the job also enforces
+    the store's retention, which nothing else may do while it runs.
     """
 
-    trigger_seconds = 15
+    reads = ("metric_samples",)
+    trigger_seconds = metrics.DEFAULT_SCRAPE_INTERVAL_S
 
     def __init__(
         self,
@@ -32,11 +35,13 @@ class MetricIngest(StreamJob):
         checkpoint: str,
         projects: str = metrics.OWN_PROJECT,
         slice_ms: int = 15 * MINUTE_MS,
+        keep_hours: int | None = None,
     ):
         super().__init__(spark, output, checkpoint)
         self.projects = projects
-        sampled_ms = F.unix_millis("ts")
-        self.table = SlicedTable(spark, f"{output}/metric_store", record(METRIC_SAMPLE, series=STRING), sampled_ms, slice_ms)
+        self.keep_hours = keep_hours
+        schema, sampled_ms = record(METRIC_SAMPLE, series=STRING), F.unix_millis("ts")
+        self.table = SlicedTable(spark, f"{output}/metric_store", schema, sampled_ms, slice_ms)
         self.quarantine = Journal(spark, f"{output}/quarantine/samples", METRIC_SAMPLE, sampled_ms)
 
     def prepare(self, metric_samples: DataFrame) -> DataFrame:
@@ -48,6 +53,8 @@ class MetricIngest(StreamJob):
         with cached(batch):
             self.quarantine.append(batch.where(~usable), commit)
             self.table.merge(_greatest(batch.where(usable).withColumn("series", series_name())), _greatest, commit)
+        if self.keep_hours is not None:
+            expire_samples(self.table, self.keep_hours)
 
     def daily_inventory(self) -> DataFrame:
         """What the store holds of each series and day."""
@@ -65,5 +72,5 @@ class MetricIngest(StreamJob):
 
 
 def _greatest(samples: DataFrame) -> DataFrame:
-    instants = samples.groupBy("metric", "series", "ts")
+    instants = samples.groupBy("ts", "metric", "series")
     return instants.agg(F.any_value("labels").alias("labels"), F.max("value").alias("value"))

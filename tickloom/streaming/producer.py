@@ -1,14 +1,17 @@
 """The producer: raw feed frames in, keyed messages on two topics out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.datasets import CANDLES, TICKS, Dataset
 from tickloom.operators import frames
 from tickloom.operators.messages import encode
-from tickloom.schemas import KLINE, TICKER
-from tickloom.session import cached
+from tickloom.operators.watchlists import parse_watchlist
+from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit, append_once, read_appended
-from tickloom.sources.topics import KLINE_TOPIC, TICKER_TOPIC, FolderTopic, Topic
+from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.streaming.job import StreamJob
 
 
@@ -16,9 +19,11 @@ class Producer(StreamJob):
     """Publishes every valid tick and candle, and quarantines the other frames with the reason.
 
     The topics default to folders under ``output``. There a message's offset is its ``frame_id``,
-    which traces it back to the frame.
+    which traces it back to the frame. With a comma-separated ``watchlist``, only its pairs are published.
     """
 
+    reads = ("feed_frames",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -26,30 +31,34 @@ class Producer(StreamJob):
         checkpoint: str,
         ticker_topic: Topic | None = None,
         kline_topic: Topic | None = None,
+        watchlist: str | None = None,
     ):
         super().__init__(spark, output, checkpoint)
-        self.ticker_topic = ticker_topic or FolderTopic(f"{output}/{TICKER_TOPIC}")
-        self.kline_topic = kline_topic or FolderTopic(f"{output}/{KLINE_TOPIC}")
+        self.ticker_topic = ticker_topic or FolderTopic(f"{output}/{TICKS.topic}")
+        self.kline_topic = kline_topic or FolderTopic(f"{output}/{CANDLES.topic}")
+        self.pairs = None if watchlist is None else parse_watchlist(watchlist)
         self.quarantine_path = f"{output}/quarantine/frames"
         for topic in (self.ticker_topic, self.kline_topic):
             if isinstance(topic, FolderTopic):
                 topic.create(spark)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return frames.classify_frames(feed)
+    def prepare(self, feed_frames: DataFrame) -> DataFrame:
+        return frames.classify_frames(feed_frames, self.pairs)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
+        def publish(rows: DataFrame, dataset: Dataset, topic: Topic) -> None:
+            topic.publish(encode(rows, dataset, F.col("frame_id"), F.col("received_at")), commit)
+
         with cached(batch):
-            routes = (
-                (frames.frame_ticks(batch), TICKER, TICKER_TOPIC, self.ticker_topic),
-                (frames.frame_candles(batch), KLINE, KLINE_TOPIC, self.kline_topic),
-            )
-            unsent = frames.unsent_frames(batch)
-            if unsent.count():
-                append_once(unsent, self.quarantine_path, commit, ["reason"])
-            for rows, schema, name, topic in routes:
-                if not rows.isEmpty():
-                    topic.publish(encode(rows, schema, name, F.col("frame_id"), F.col("received_at")), commit)
+            writes = {
+                TICKS.name: partial(publish, frames.frame_ticks(batch), TICKS, self.ticker_topic),
+                CANDLES.name: partial(publish, frames.frame_candles(batch), CANDLES, self.kline_topic),
+                "unsent": partial(append_once, frames.unsent_frames(batch), self.quarantine_path, commit, ["reason"]),
+            }
+            route = F.when(F.col("outcome") == frames.SENT, F.col("tipo")).otherwise("unsent")
+            counts = batch.select(*[F.count_if(route == name).alias(name) for name in writes]).first()
+            run_together(self.spark, [write for name, write in writes.items() if counts[name]])
 
     def quarantine(self) -> DataFrame:
+        """The frames that were not published, with their payload and the reason."""
         return read_appended(self.spark, self.quarantine_path, frames.QUARANTINED_FRAME)

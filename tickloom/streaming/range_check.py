@@ -27,6 +27,8 @@ class RangeCheck(StreamJob):
     the state of a stream-stream join. A tick and a candle meet once, in the batch of the later one.
     """
 
+    reads = ("ticker_topic", "kline_topic")
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         self.ticks = Journal(spark, f"{output}/checked_ticks", _TICK, F.col("timestamp"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, floor_to
+from tickloom.functions.columns import as_rows
 from tickloom.operators import messages
 from tickloom.operators.timeline import Timeline
 from tickloom.schemas import LONG, STRING, record
@@ -69,7 +70,7 @@ class PairSilences(StreamJob):
         placed = Timeline.of(["par"], "period", DAY_MS).sliding(spells, neighbours, behind=1, ahead=1)
         preceding = F.struct(F.col("before").alias("since"), F.col("first").alias("until"))
         final = F.struct(F.col("last").alias("since"), F.when(F.col("after").isNull(), _FOR_NOW).alias("until"))
-        return placed.select("par", F.inline(F.array(preceding, final))).where(self._is_long())
+        return placed.select("par", as_rows(preceding, final)).where(self._is_long())
 
     def _overlaps(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """Every overlap starts with a gap of one side and lasts until the current gap of either side ends.
@@ -77,7 +78,8 @@ class PairSilences(StreamJob):
         A side without the pair has no say. A stored pair gets an empty first gap, because its real
         one may lie in a slice that was not read.
         """
-        known = stored.where(F.col("until") == _FOR_NOW).withColumns(dict.fromkeys(("since", "until"), F.lit(_EVER_SINCE)))
+        empty = {"since": F.lit(_EVER_SINCE), "until": F.lit(_EVER_SINCE)}
+        known = stored.where(F.col("until") == _FOR_NOW).withColumns(empty)
         sides = stored.unionByName(known).withColumnRenamed("until", "stored")
         starts = (
             sides.unionByName(fresh.withColumnRenamed("until", "fresh"), allowMissingColumns=True)

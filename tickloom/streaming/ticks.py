@@ -72,6 +72,8 @@ class LateTicks(StreamJob):
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
+            if not batch.count():
+                return
             # A stored mark has no offset, so it sorts before its partition's ticks.
             known = batch.unionByName(self.marks.read(), allowMissingColumns=True)
             judged = (

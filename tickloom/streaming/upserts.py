@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import metrics
+from tickloom.datasets import CANDLES
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, floor_to, instant, on_calendar, utc_date
+from tickloom.functions.columns import as_rows
 from tickloom.functions.labels import sample
 from tickloom.functions.market import is_pump_or_dump, move_kind
 from tickloom.functions.moments import PRICE_SUMMARY, merge_price_summaries, summarise_prices
@@ -46,7 +48,8 @@ class SlidingAverages(StreamJob):
 class SlidingStrength(StreamJob):
     """The 14-minute relative strength index of every pair."""
 
-    trigger_seconds = metrics.KLINE_TRIGGER_S
+    reads = ("kline_topic",)
+    trigger_seconds = CANDLES.trigger_seconds
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
@@ -94,7 +97,8 @@ class DailyStatistics(StreamJob):
 class CurrentCandles(StreamJob):
     """The current version of every candle; an update of an open candle never replaces a closed one."""
 
-    trigger_seconds = metrics.KLINE_TRIGGER_S
+    reads = ("kline_topic",)
+    trigger_seconds = CANDLES.trigger_seconds
     columns = (*candles.CANDLE_KEY, *candles.FIGURES, "timestamp", "cerrada", "ts_iso")
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
@@ -148,7 +152,7 @@ class AlertCounts(StreamJob):
             changed = self.table.read_last_written().where(F.col("version") == self.table.manifest().number)
             labels = {"par": F.col("par"), "tipo": F.col("tipo")}
             count = sample(metrics.PUMP_DUMP_ALERTS_PER_MINUTE, instant("start_ms"), "num_alerts", **labels)
-            self.samples.append(changed.select(F.inline(F.array(count))), commit)
+            self.samples.append(changed.select(as_rows(count)), commit)
 
     def counts(self) -> DataFrame:
         window_start = instant("start_ms").alias("window_start")
