@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.rough_data import rough_tables
+from tests.support import write_tables
 from tickloom.session import build_session
 
 
@@ -10,7 +13,8 @@ from tickloom.session import build_session
 def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the session's time zone shows."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -25,3 +29,31 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def rough() -> dict[str, list[dict]]:
+    return rough_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory, rough) -> str:
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start ``work(**parameters)`` for all selected cases of a parametrised test, several at a time.
+
+    On small data a Spark job mostly waits for its own planning, so this makes the suite several times
+    faster. Returns a function from a case's parameters to its result.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, work):
+        cases = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
+        running = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+        return lambda **case: running[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)

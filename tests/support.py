@@ -1,8 +1,11 @@
 """Building small inputs, and comparing results with those of DuckDB."""
 
+import contextlib
 import datetime
+import io
 import json
 import math
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -53,6 +56,40 @@ def topic_record(offset: int, message: dict | bytes | None, partition: int = 0,
     }
 
 
+def tick(second: float, precio: float | None = 1.0, par: str | None = "A", **columns) -> dict:
+    """A stored tick ``second`` seconds after ``MIDNIGHT_MS``."""
+    timestamp = MIDNIGHT_MS + round(second * 1000)
+    return {"par": par, "precio": precio, "timestamp": timestamp, "fecha": moment(second).date(), **columns}
+
+
+def candle(minute: int, close: float | None = 1.0, par: str | None = "A", **columns) -> dict:
+    """A stored, closed one-minute candle that opens ``minute`` minutes after ``MIDNIGHT_MS``."""
+    open_time = MIDNIGHT_MS + minute * 60_000
+    times = {"open_time": open_time, "timestamp": open_time + 60_000, "fecha": moment(minute * 60 + 60).date()}
+    return {"par": par, "intervalo": "1m", "cerrada": True, "close": close, **times, **columns}
+
+
+def as_message(row: dict) -> dict:
+    """A stored tick or candle as it was in its topic."""
+    return {name: value for name, value in row.items() if name != "fecha"}
+
+
+def scraped(metric: str, values: Mapping[float, float | None], **labels: str) -> list[dict]:
+    """The samples of one series, given by their second after ``MIDNIGHT_MS``."""
+    entries = list(labels.items())
+    return [{"metric": metric, "labels": entries, "ts": moment(at), "value": value} for at, value in values.items()]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -1,4 +1,4 @@
-"""Small helpers for building column expressions."""
+"""Small helpers for building column expressions, and for having them evaluated only once."""
 
 from collections.abc import Mapping
 
@@ -50,3 +50,12 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, as_rows(F.struct(*named(columns))))
+
+
+def for_several_readers(rows: DataFrame) -> DataFrame:
+    """The same rows, for a plan that reads them in several places and should compute them only once.
+
+    Spark reuses a shuffle only between identical subplans, and pruning columns and pushing filters for
+    each reader makes them differ. Behind a generator they stay as they are.
+    """
+    return rows.select(as_rows(F.struct(*rows.columns)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
+from tickloom.functions.columns import for_several_readers, named
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band: Column, **extra: Column) -> DataFrame:
@@ -17,7 +17,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band: Column,
     ``percentile`` holds a whole group in memory.
     """
     counts = rows.groupBy(*keys, value).agg(F.count(value).alias("occurrences"), *named(extra))
-    counts = counts.withColumn("_band", band)
+    counts = for_several_readers(counts).withColumn("_band", band)
     group, size = Window.partitionBy(*keys), F.sum("occurrences")
     bands = counts.groupBy(*keys, "_band").agg(
         (F.sum(size).over(group.orderBy("_band")) - size).alias("_below"), F.sum(size).over(group).alias("total")

@@ -65,7 +65,7 @@ def ticks_to_candles(ticks: DataFrame, length_ms: int = MINUTE_MS) -> DataFrame:
     """Price candles from ticks; a period without ticks gets none."""
     return (
         final_ticks(ticks)
-        .groupBy("par", floor_to("timestamp", length_ms).alias("open_time"))
+        .groupBy(floor_to("timestamp", length_ms).alias("open_time"), "par")
         .agg(
             F.min_by("precio", "timestamp").alias("open"),
             F.max("precio").alias("high"),

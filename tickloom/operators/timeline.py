@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to
+from tickloom.functions.columns import for_several_readers
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Fold = tuple[Callable[[str], Column], Column]
@@ -71,7 +72,7 @@ class Timeline:
         Each chunk is reduced to one row, those rows are accumulated per key, and every chunk is
         started with a seed row that holds the aggregate of the chunks before it.
         """
-        inputs = rows.withColumns({"_chunk": self.chunk, **{name: value for name, (_, value) in folds.items()}})
+        inputs = for_several_readers(rows).withColumns({"_chunk": self.chunk, **_fold_inputs(folds)})
 
         def accumulate(window: WindowSpec, last: int) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, last)
@@ -117,7 +118,7 @@ class Timeline:
 
         local = self._within_chunk()
         pieces = (
-            rows.withColumns({"_chunk": self.chunk, **{name: value for name, (_, value) in folds.items()}})
+            rows.withColumns({"_chunk": self.chunk, **_fold_inputs(folds)})
             .withColumns(
                 {
                     "_opens": F.when(continues(local, position, position), None).otherwise(position),
@@ -142,5 +143,9 @@ class Timeline:
         )
 
 
+def _fold_inputs(folds: Mapping[str, Fold]) -> dict[str, Column]:
+    return {name: value for name, (_, value) in folds.items()}
+
+
 def _folded(folds: Mapping[str, Fold]) -> list[Column]:
     return [fold(name).alias(name) for name, (fold, _) in folds.items()]

@@ -59,10 +59,10 @@ class BrokerTopic:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(startingOffsets="latest", **self._source_options(spark))
+        options = {**self._source_options(spark), "startingOffsets": "latest"}
         if self.max_records_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.max_records_per_batch)
-        return _as_topic_records(reader.load())
+            options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
+        return _as_topic_records(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_topic_records(spark.read.format("kafka").options(**self._source_options(spark)).load())
