@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     as_message,
@@ -6,6 +7,7 @@ from tests.support import (
     data_files,
     expected,
     frame,
+    moment,
     run_sql,
     scraped,
     sorted_tuples,
@@ -72,6 +74,13 @@ def test_retention_rewrites_only_the_cutoffs_day(spark, tmp_path):
     assert (store.manifest().number, len(data_files(tmp_path))) == (2, 3)
 
 
+def test_a_sample_from_the_future_expires_nothing(spark, tmp_path):
+    store = maintenance.daily_sample_store(spark, str(tmp_path))
+    store.replace((), frame(spark, METRIC_SAMPLE, scraped("m", {0: 1, 10**9: 2})))
+    maintenance.expire_samples(store, now=F.lit(moment(60)))
+    assert store.read().count() == 2
+
+
 def test_a_rerun_replaces_the_stored_reports(spark, data_root, rough_dir, tmp_path):
     for data_dir in (str(data_root / "sf0.001"), rough_dir):
         histories = [table_path(data_dir, f"{name}_history") for name in DATASETS]

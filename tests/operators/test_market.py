@@ -10,6 +10,7 @@ from tests.support import assert_same, candle, frame, moment, sorted_tuples, tic
 from tickloom.datasets import DATASETS
 from tickloom.operators import candles, correlation, indicators, moves, reports
 from tickloom.operators.blocks import SlidingWindows
+from tickloom.operators.ranges import ticks_against_ranges
 from tickloom.schemas import KLINE_HISTORY, TICKER_HISTORY
 from tickloom.sources.tables import read_table
 
@@ -103,6 +104,17 @@ def test_an_alert_never_sees_a_minute_that_has_not_ended(spark):
     assert tuples(found.orderBy("timestamp").select("sma_20")) == [(None,), (2.0,), (2.0,), (3.0,)]
 
 
+def test_ticks_outside_every_kind_of_range_are_counted_once(spark):
+    prices, bounds = [1.0, 2.0, 2.0, 3.0, 5.0], [None, 0.5, 2.0, 2.5, 5.0]
+    ticks = tick_history(spark, [tick(59.999, price) for price in prices] + [tick(60, 9.0), tick(1, 9.0, "B")])
+    ranges = list(itertools.product(bounds, bounds))
+    found = ticks_against_ranges(candle_history(spark, [candle(0, low=low, high=high) for low, high in ranges]), ticks)
+    assert set(tuples(found.drop("par", "open_time"))) == {
+        (low, high, 5, 1.0, 5.0, sum(price < (low or 0) or price > (high or 99) for price in prices))
+        for low, high in ranges
+    }
+
+
 @pytest.fixture(scope="module")
 def sectors():
     """Closes of twelve pairs in three sectors that move together, with holes, across a midnight."""

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from tickloom.sinks.journal import Journal
 from tickloom.sources.catalog import register_history
 from tickloom.sources.history import append_history, read_checked, read_pair_day
 from tickloom.sources.storage import Location
+from tickloom.sources.tables import read_table
 
 TICK_ROWS = [tick(second, par=pair) for pair in ("A/B", "007", "a b=%ñ") for second in (-1, 1, 2)]
 
@@ -45,6 +47,13 @@ def test_a_crash_between_moves_is_repaired_by_the_replay(spark, rows, path, monk
     assert_same(read_appended(spark, path, TICKER_HISTORY), rows.union(rows))
 
 
+def test_history_files_are_in_time_order(spark, rough_dir, path):
+    append_history(read_table(spark, rough_dir, "ticker_history").dropna(), path)
+    for file in data_files(path):
+        times = pq.ParquetFile(file).read(["timestamp"])["timestamp"].to_pylist()
+        assert times == sorted(times)
+
+
 @pytest.mark.parametrize("pair", ["A/B", "007", "a b=%ñ"])
 def test_one_pair_and_day_is_read_from_its_folder_alone(spark, rows, path, pair):
     append_history(rows, path)

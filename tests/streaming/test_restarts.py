@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 
 from tests.support import arrow_table, assert_same, expected
 from tickloom.functions.clock import utc_date
+from tickloom.functions.labels import label
 from tickloom.operators import alerts
+from tickloom.operators.series import newest_samples
 from tickloom.sources.tables import TABLES, read_table, stream_parquet
 from tickloom.streaming.alerting import AlertService, AlertTracker
 from tickloom.streaming.candle_averages import CandleAverages
@@ -24,6 +26,7 @@ from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
 from tickloom.streaming.ingest import KlineIngest, TickerIngest
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.metric_ingest import MetricIngest
+from tickloom.streaming.producer_metrics import ProducerMetrics
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
 from tickloom.streaming.ticks import DistinctTicks, LateTicks, PumpDumpAlerts
@@ -45,10 +48,15 @@ class Case:
         return ["in_order"] if self.needs_log_order else ["in_order", "interleaved"]
 
 
+def last_published(job: ProducerMetrics) -> DataFrame:
+    return newest_samples(job.samples.read()).withColumns({"topic": label("topic"), "par": label("par")})
+
+
 CASES = {
     "alert_rules_service": Case(AlertService, AlertService.alerts),
     "ticker_stream_to_history": Case(TickerIngest, TickerIngest.history),
     "kline_stream_to_history": Case(KlineIngest, KlineIngest.history),
+    "stream_producer_metrics": Case(ProducerMetrics, last_published),
     "stream_job_metrics": Case(JobMetrics, lambda job: job.totals.read()),
     "stream_sma_5m": Case(SlidingAverages, SlidingAverages.windows),
     "stream_rsi_14": Case(SlidingStrength, SlidingStrength.windows),

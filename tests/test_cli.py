@@ -5,6 +5,8 @@ import pytest
 from tests.support import assert_same, expected, tuples
 from tickloom.cli.main import main
 from tickloom.datasets import TICKS
+from tickloom.functions.labels import selector
+from tickloom.metrics import MESSAGES_SENT
 from tickloom.plans.registry import all_plans
 from tickloom.sinks.tables import read_stored
 from tickloom.sources.tables import table_path
@@ -55,6 +57,15 @@ def test_sql_over_the_ingested_history(spark, run, data_dir, histories, tmp_path
     assert_same(spark.read.parquet(str(tmp_path / "result")), wanted)
 
 
+def test_the_platform_can_monitor_itself_from_what_its_streams_publish(spark, run, topics, histories, tmp_path):
+    published = topics["ticker_topic"].parent.parent / "producer*" / "metric_samples"
+    run("ingest-metrics", metric_samples=published, output=tmp_path, checkpoint=tmp_path / "progress")
+    counters = read_stored(spark, f"{tmp_path}/metric_store").where(selector(MESSAGES_SENT))
+    run("query", "microbatch_health", data=histories["ticker_history"].parent, save=tmp_path / "health")
+    ingested = spark.read.parquet(str(tmp_path / "health")).groupBy().sum("total_rows").first()[0]
+    assert ingested == counters.groupBy().sum("value").first()[0] > 0
+
+
 def test_a_republished_history_has_nothing_to_backfill(run, histories, tmp_path, capsys):
     history = histories["ticker_history"]
     run("republish", "ticker", history=history, topic=tmp_path / "topic")

@@ -10,7 +10,7 @@ from tickloom.jobs.maintenance import RETENTION_HOURS
 from tickloom.metrics import OWN_PROJECT
 from tickloom.sources.history import read_checked
 from tickloom.sources.scrapes import stream_sample_text
-from tickloom.sources.tables import TABLES, stream_parquet
+from tickloom.sources.tables import TABLES, stream_parquet, table_path
 from tickloom.sources.topics import topic_at
 from tickloom.streaming.alerting import AlertService
 from tickloom.streaming.candle_averages import CandleAverages
@@ -20,6 +20,8 @@ from tickloom.streaming.ingest import IngestSettings, run_ingest_service
 from tickloom.streaming.job import StreamJob, supervise
 from tickloom.streaming.metric_ingest import MetricIngest
 from tickloom.streaming.producer import Producer
+from tickloom.streaming.producer_metrics import ProducerMetrics
+from tickloom.streaming.progress import BatchLog
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
 from tickloom.streaming.ticks import DistinctTicks, LateTicks, PumpDumpAlerts
@@ -48,16 +50,26 @@ _TOPICS = ("ticker_topic", "kline_topic")
 
 
 def produce(spark: SparkSession, options: Namespace) -> None:
-    """Turn raw feed frames into keyed messages on the two topics, and quarantine the bad ones."""
+    """Turn raw feed frames into keyed messages on the two topics, and quarantine the bad ones.
+
+    The producer's metrics go to OUTPUT/metric_samples.
+    """
     topics = {name: topic_at(address) for name in _TOPICS if (address := getattr(options, name))}
-    job = Producer(spark, options.output, options.checkpoint, watchlist=options.pairs, **topics)
-    job.run(_source(spark, options, "feed_frames"), live=options.live)
+    jobs = [
+        Producer(spark, options.output, f"{options.checkpoint}/messages", watchlist=options.pairs, **topics),
+        ProducerMetrics(spark, options.output, f"{options.checkpoint}/metrics", options.pairs),
+    ]
+    _run_side_by_side(spark, options, jobs)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Append both topics to their histories, OUTPUT/ticker and OUTPUT/kline."""
+    """Append both topics to their histories, OUTPUT/ticker and OUTPUT/kline.
+
+    The streams' progress reports go to OUTPUT/batch_log.parquet, where the query microbatch_health finds them.
+    """
     topics = [topic_at(getattr(options, name), options.batch_limit) for name in _TOPICS]
-    run_ingest_service(spark, IngestSettings(*topics, options.output, options.checkpoint, options.live))
+    batch_log = BatchLog(spark, table_path(options.output, "batch_log"), options.site_id)
+    run_ingest_service(spark, IngestSettings(*topics, options.output, options.checkpoint, options.live), batch_log)
 
 
 def ingest_metrics(spark: SparkSession, options: Namespace) -> None:
@@ -85,11 +97,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             job.seed(read_checked(spark, options.ticker_history, TICKS.history))
         if isinstance(job, CurrentCandles) and options.kline_history:
             job.seed(read_checked(spark, options.kline_history, CANDLES.history))
-    supervise(
-        query
-        for job in jobs
-        for query in job.queries(*[_source(spark, options, table) for table in job.reads], live=options.live)
-    )
+    _run_side_by_side(spark, options, jobs)
 
 
 def add_commands(commands) -> None:
@@ -98,7 +106,8 @@ def add_commands(commands) -> None:
     add_locations(parser, *_TOPICS)
     parser.add_argument("--pairs", metavar="LIST", help="comma-separated pairs to publish; all by default")
 
-    _stream_command(commands, "ingest", ingest, *_TOPICS)
+    parser = _stream_command(commands, "ingest", ingest, *_TOPICS)
+    parser.add_argument("--site-id", type=int, default=1, metavar="N", help="this deployment, in the progress reports")
 
     parser = _stream_command(commands, "ingest-metrics", ingest_metrics, "metric_samples")
     parser.add_argument("--text", action="store_true", help="the samples are files in the Prometheus text format")
@@ -117,6 +126,14 @@ def _stream_command(commands, name: str, run, *inputs: str) -> ArgumentParser:
     return parser
 
 
+def _run_side_by_side(spark: SparkSession, options: Namespace, jobs: list[StreamJob]) -> None:
+    supervise(
+        query
+        for job in jobs
+        for query in job.queries(*[_source(spark, options, table) for table in job.reads], live=options.live)
+    )
+
+
 def _source(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     address = getattr(options, table)
     if table in _TOPICS:

@@ -1,6 +1,6 @@
 """Keeping the stores in order: compaction, backfill and retention."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.datasets import Dataset
@@ -13,7 +13,7 @@ from tickloom.schemas import INGESTED_TICKER, METRIC_SAMPLE, TICKER, TICKER_HIST
 from tickloom.session import cached, cut_lineage
 from tickloom.sinks.append import read_appended
 from tickloom.sinks.tables import SlicedTable, SnapshotTable, publish_snapshot
-from tickloom.sources.history import HISTORY_LAYOUT, append_history, fits_folder_name
+from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, append_history, fits_folder_name
 
 RETENTION_HOURS = 15 * 24
 
@@ -49,7 +49,7 @@ def compact_history(history: DataFrame, dataset: Dataset, output: str) -> Snapsh
             raise RowsUnaccountedFor(f"kept {rows}, removed {receipts - rows}, quarantined {set_aside} of {total}")
 
     table = SnapshotTable(spark, f"{output}/{dataset.name}", compacted.drop("receipts").schema)
-    table.replace(compacted, partition_by=HISTORY_LAYOUT, check=check)
+    table.replace(compacted, partition_by=HISTORY_LAYOUT, sort_by=HISTORY_ORDER, check=check)
     return table
 
 
@@ -74,12 +74,15 @@ def backfill_ticks(records: DataFrame, history_path: str, quarantine_path: str)
 
 def daily_sample_store(spark: SparkSession, path: str) -> SlicedTable:
     """A store of metric samples with one slice per UTC date."""
-    return SlicedTable(spark, path, METRIC_SAMPLE, F.unix_millis("ts"), DAY_MS)
+    return SlicedTable(spark, path, METRIC_SAMPLE, F.unix_millis("ts"), DAY_MS, sort_by=["metric"])
 
 
-def expire_samples(store: SlicedTable, keep_hours: int = RETENTION_HOURS) -> None:
+def expire_samples(store: SlicedTable, keep_hours: int = RETENTION_HOURS, now: Column | None = None) -> None:
     """Remove the samples more than ``keep_hours`` older than the newest from a metric store.
 
+    The age is never counted from later than ``now``, so that a sample dated in the future cannot expire
+    all the others.
+
     Older slices are dropped without being read, the cutoff's own slice is rewritten, and later ones
     are not touched. The files of dropped slices are freed by ``store.reclaim`` if this run wrote
     them, and are otherwise listed by ``unreferenced_folders``.
@@ -87,7 +90,8 @@ def expire_samples(store: SlicedTable, keep_hours: int = RETENTION_HOURS) -> Non
     slices = store.slices()
     if not slices:
         return
-    cutoff_us = store.read(slices[-1:]).select(F.unix_micros(F.max("ts"))).first()[0] - keep_hours * HOUR_US
+    newest = F.max("ts") if now is None else F.least(F.max("ts"), now)
+    cutoff_us = store.read(slices[-1:]).select(F.unix_micros(newest)).first()[0] - keep_hours * HOUR_US
     expired = F.col("ts") < F.timestamp_micros(F.lit(cutoff_us))
     boundary = store.slices(since_ms=cutoff_us // 1000)[0]
     affected = [start for start in slices if start < boundary]

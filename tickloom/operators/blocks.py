@@ -16,6 +16,11 @@ from tickloom.functions.clock import floor_to
 BLOCK = "block_start"
 
 
+def block_width(reach: int, step: int) -> int:
+    """A multiple of ``step`` at which about one row in twelve is needed in a second block."""
+    return -(-12 * reach // step) * step
+
+
 def copy_to_blocks(rows: DataFrame, first: Column, last: Column, width: int) -> DataFrame:
     """A copy of each row for every block that overlaps ``[first, last]``, named in ``BLOCK``."""
     blocks = F.sequence(floor_to(first, width), floor_to(last, width), F.lit(width).cast("long"))
@@ -68,7 +73,7 @@ class SlidingWindows:
 
     def combine(self, panes: DataFrame, keys: Sequence[str], merges: Sequence[Column]) -> DataFrame:
         """Aggregate ``merges`` over the panes of each window; its start is ``start_ms``."""
-        width = 12 * self.size_ms
+        width = block_width(self.size_ms, self.slide_ms)
         first, last = F.col("pane") - (self.size_ms - self.slide_ms), F.col("pane")
         return (
             copy_to_blocks(panes, first, last, width)

@@ -15,7 +15,7 @@ from tickloom.functions.clock import HOUR_US, SECOND_US, ceil_to
 from tickloom.functions.columns import is_finite, named
 from tickloom.functions.labels import label, label_set
 from tickloom.functions.parsing import decimal_number
-from tickloom.operators.blocks import BLOCK, copy_to_blocks, steps_in_block
+from tickloom.operators.blocks import BLOCK, block_width, copy_to_blocks, steps_in_block
 from tickloom.schemas import LABELS
 
 # Panels and alert rules are evaluated at every epoch multiple of this step.
@@ -116,15 +116,16 @@ def counter_growth(samples: DataFrame, seconds: int, **identity: Column) -> Data
 def _growth(samples: DataFrame, seconds: int, identity: dict[str, Column], together: Sequence[str]) -> DataFrame:
     """``counter_growth``, left partitioned by the columns ``together`` and the block of time."""
     at, value, reach = F.col("at"), F.col("value"), seconds * SECOND_US
+    width = block_width(reach, STEP_US)
     in_order = Window.partitionBy(*identity, BLOCK).orderBy(at)
     before = F.lag(value).over(in_order)
     rise = F.when(value < before, value).otherwise(value - before)
     return (
-        copy_to_blocks(_distinct_points(samples, identity), at, at + reach, HOUR_US)
+        copy_to_blocks(_distinct_points(samples, identity), at, at + reach, width)
         .repartition(*together, BLOCK)
         .withColumns({"since": F.lag(at).over(in_order), "rise": rise})
         .where(F.col("since").isNotNull())
-        .withColumn("t", steps_in_block(ceil_to(at, STEP_US), F.col("since") + reach, STEP_US, HOUR_US))
+        .withColumn("t", steps_in_block(ceil_to(at, STEP_US), F.col("since") + reach, STEP_US, width))
         .groupBy(*identity, BLOCK, "t")
         .agg(
             F.sum("rise").alias("increase"),

@@ -10,6 +10,7 @@ from tickloom.functions.labels import label
 from tickloom.jobs.feed import reprocess_frames, republish
 from tickloom.operators import frames, reports
 from tickloom.operators.delivery import producer_samples
+from tickloom.operators.series import newest_samples
 from tickloom.operators.watchlists import watchlist_activity
 from tickloom.schemas import KLINE, TICKER, subset
 from tickloom.session import new_workspace
@@ -18,6 +19,7 @@ from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.ingest import TickerIngest
 from tickloom.streaming.producer import Producer
+from tickloom.streaming.producer_metrics import ProducerMetrics
 
 
 def feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,13 @@ def feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the producer's metrics as samples: price and volume per pair, messages sent, socket errors."""
     samples = producer_samples(read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "send_log"))
-    stored = publish_snapshot(samples, new_workspace(spark, "producer_samples"))
-    return stored.select("metric", label("topic").alias("topic"), label("par").alias("par"), "value")
+    return _by_topic_and_pair(publish_snapshot(samples, new_workspace(spark, "producer_samples")))
+
+
+def stream_producer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's metrics kept live from the frames alone, as last published."""
+    job = ProducerMetrics.in_workspace(spark).run(stream_table(spark, data_dir, "feed_frames"))
+    return _by_topic_and_pair(newest_samples(job.samples.read()))
 
 
 def feed_to_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +79,10 @@ def ticker_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, topic, subset(TICKER, "timestamp", "precio", "ts_iso")).drop("log_offset")
 
 
+def _by_topic_and_pair(samples: DataFrame) -> DataFrame:
+    return samples.select("metric", label("topic").alias("topic"), label("par").alias("par"), "value")
+
+
 def _published(spark: SparkSession, topic: FolderTopic, members: StructType) -> DataFrame:
     """A topic's messages as text, with some of their members decoded."""
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]

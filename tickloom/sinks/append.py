@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.session import no_rows
@@ -32,15 +33,29 @@ class Commit:
         return cls(uuid.uuid4().hex, 0)
 
 
-def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
-    """Write a new folder with few files per partition; oversized partitions are split over tasks."""
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write a new folder with few files per partition; oversized partitions are split over tasks.
+
+    Each file is sorted by ``sort_by``, so that filters on those columns can skip most of it.
+    """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        # Empty text is stored in the folder of null, so the two must sort together.
+        texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
+        rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts}).hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     rows.write.partitionBy(*partition_by).options(**options).parquet(path)
 
 
 def append_once(
-    rows: DataFrame, path: str, commit: Commit, partition_by: Sequence[str] = (), **options: str
+    rows: DataFrame,
+    path: str,
+    commit: Commit,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    **options: str,
 ) -> None:
     """Add ``rows`` to the folder at ``path`` unless ``commit`` was added before.
 
@@ -54,7 +69,7 @@ def append_once(
         _publish(target / (receipts / receipt).read_text(), target)
         return
     staged = target.new_folder("_staged")
-    write_partitioned(rows, staged.path, partition_by, **options)
+    write_partitioned(rows, staged.path, partition_by, sort_by, **options)
     receipts.create_file(receipt, staged.name)
     _publish(staged, target)
     staged.remove()

@@ -58,9 +58,9 @@ class _VersionedTable:
                 folder = self._own_parts.pop(part)
                 folder.remove(part.partition("/")[2] if folder in self._own_parts.values() else "")
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnLocation:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> OwnLocation:
         folder = self.location.new_folder("data")
-        write_partitioned(rows, folder.path, partition_by)
+        write_partitioned(rows, folder.path, partition_by, sort_by)
         return folder
 
     def _scan(self, parts: Collection[str]) -> DataFrame:
@@ -106,6 +106,7 @@ class SnapshotTable(_VersionedTable):
         rows: DataFrame,
         commit: Commit | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         check: Callable[[str], None] | None = None,
         notes: dict | None = None,
     ) -> None:
@@ -113,7 +114,7 @@ class SnapshotTable(_VersionedTable):
         if self.has_applied(commit):
             return
         base = self.manifest()
-        folder = self._write(rows, partition_by)
+        folder = self._write(rows, partition_by, sort_by)
         if check:
             check(folder.path)
         self._publish(base, folder, {"all": folder.name}, commit, notes)
@@ -128,9 +129,18 @@ class SlicedTable(_VersionedTable):
     watermark cannot offer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_ms: Column, slice_ms: int = HOUR_MS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time_ms: Column,
+        slice_ms: int = HOUR_MS,
+        sort_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
         self.slice_ms = slice_ms
+        self.sort_by = sort_by
         self._slice = F.coalesce(floor_to(time_ms, slice_ms), F.lit(OPEN_SLICE))
         if (stored := self.manifest().notes.get("slice_ms", slice_ms)) != slice_ms:
             raise ValueError(f"{path} is cut into slices of {stored} ms, not {slice_ms} ms")
@@ -163,7 +173,7 @@ class SlicedTable(_VersionedTable):
             return
         base = self.manifest()
         placed = rows.select(*self.schema.names).withColumn("slice", self._slice)
-        folder = self._write(placed.withColumn("fecha", utc_date("slice")), ("fecha", "slice"))
+        folder = self._write(placed.withColumn("fecha", utc_date("slice")), ("fecha", "slice"), self.sort_by)
         written = {part.rpartition("=")[2]: part for part in self._parts_in(folder.name)}
         dropped = set(map(str, slices))
         kept = {start: part for start, part in base.parts.items() if start not in dropped}

@@ -14,6 +14,7 @@ from tickloom.sinks.tables import read_stored
 from tickloom.sources.storage import Location
 
 HISTORY_LAYOUT = ("par", "fecha")
+HISTORY_ORDER = ("timestamp",)
 
 # Besides control characters, these are percent-encoded in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"
@@ -30,7 +31,7 @@ def fits_folder_name(name: str) -> Column:
 
 def append_history(rows: DataFrame, path: str, commit: Commit | None = None) -> None:
     """Add rows to a history. Folders that get no rows are not touched."""
-    append_once(rows, path, commit or Commit.single(), HISTORY_LAYOUT)
+    append_once(rows, path, commit or Commit.single(), HISTORY_LAYOUT, HISTORY_ORDER)
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

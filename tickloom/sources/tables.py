@@ -22,6 +22,7 @@ TABLES = {
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -38,13 +39,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, oldest first, including those added later."""
+    """The Parquet files at or below ``path``, which may be a pattern, as a stream, oldest first."""
     location = Location(spark, path)
     if location.exists() and not location.is_folder():
         # The file source takes folders and patterns only, so a lone file is given as a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)

@@ -1,10 +1,12 @@
 """From the two topics into the two histories."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.datasets import CANDLES, TICKS, Dataset
 from tickloom.functions.clock import utc_date
@@ -15,6 +17,7 @@ from tickloom.sinks.append import Commit, append_once, read_appended
 from tickloom.sources.history import append_history, fits_folder_name
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import StreamJob, supervise
+from tickloom.streaming.progress import BatchLog
 
 
 class HistoryIngest(StreamJob):
@@ -85,11 +88,24 @@ class IngestSettings:
     live: bool = False
 
 
-def run_ingest_service(spark: SparkSession, settings: IngestSettings) -> list[HistoryIngest]:
+def run_ingest_service(
+    spark: SparkSession, settings: IngestSettings, batch_log: BatchLog | None = None
+) -> list[HistoryIngest]:
     """Run both ingests side by side; when either fails, the other is stopped and the error raised."""
     topics = {
         TickerIngest(spark, settings.output, f"{settings.checkpoint}/ticker"): settings.ticker_topic,
         KlineIngest(spark, settings.output, f"{settings.checkpoint}/kline"): settings.kline_topic,
     }
-    supervise(query for job, topic in topics.items() for query in job.queries(topic.stream(spark), live=settings.live))
+    started: dict[str, StreamingQuery] = {}
+
+    def start() -> Iterator[StreamingQuery]:
+        for job, topic in topics.items():
+            started[job.dataset.name] = next(job.queries(topic.stream(spark), live=settings.live))
+            yield started[job.dataset.name]
+
+    try:
+        supervise(start(), partial(batch_log.flush_if_due, started) if batch_log else None)
+    finally:
+        if batch_log:
+            batch_log.flush(started)
     return list(topics)

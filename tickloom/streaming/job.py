@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,16 +74,19 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def supervise(queries: Iterable[StreamingQuery]) -> None:
+def supervise(queries: Iterable[StreamingQuery], meanwhile: Callable[[], None] | None = None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
     ``queries`` may be a generator that starts them: a failure to start stops the earlier ones too.
+    ``meanwhile`` is called again and again while they run.
     """
     running: list[StreamingQuery] = []
     try:
         for query in queries:
             running.append(query)
         while running:
+            if meanwhile:
+                meanwhile()
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:

@@ -41,7 +41,7 @@ class MetricIngest(StreamJob):
         self.projects = projects
         self.keep_hours = keep_hours
         schema, sampled_ms = record(METRIC_SAMPLE, series=STRING), F.unix_millis("ts")
-        self.table = SlicedTable(spark, f"{output}/metric_store", schema, sampled_ms, slice_ms)
+        self.table = SlicedTable(spark, f"{output}/metric_store", schema, sampled_ms, slice_ms, sort_by=["metric"])
         self.quarantine = Journal(spark, f"{output}/quarantine/samples", METRIC_SAMPLE, sampled_ms)
 
     def prepare(self, metric_samples: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ class MetricIngest(StreamJob):
             self.quarantine.append(batch.where(~usable), commit)
             self.table.merge(_greatest(batch.where(usable).withColumn("series", series_name())), _greatest, commit)
         if self.keep_hours is not None:
-            expire_samples(self.table, self.keep_hours)
+            expire_samples(self.table, self.keep_hours, now=F.current_timestamp())
 
     def daily_inventory(self) -> DataFrame:
         """What the store holds of each series and day."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, on_calendar
+from tickloom.functions.clock import HOUR_MS, MINUTE_MS, on_calendar
 from tickloom.operators import messages
-from tickloom.operators.blocks import BLOCK, copy_to_blocks
 from tickloom.operators.candles import is_closed
+from tickloom.operators.ranges import CANDLE_RANGE, ticks_against_ranges
 from tickloom.schemas import DOUBLE, KLINE, LONG, POSITION, TICKER, record, subset
 from tickloom.session import cached
 from tickloom.sinks.append import Commit
@@ -14,10 +14,10 @@ from tickloom.sinks.journal import Journal
 from tickloom.sinks.tables import SlicedTable
 from tickloom.streaming.job import StreamJob
 
-_RANGE = ("par", "open_time", "low", "high")
 _TICK = subset(TICKER, "par", "timestamp", "precio")
-_CANDLE = record(POSITION, subset(KLINE, *_RANGE))
-_CHECK = record(_CANDLE, num_ticks=LONG, tick_low=DOUBLE, tick_high=DOUBLE, ticks_outside=LONG)
+_CANDLE = record(POSITION, subset(KLINE, *CANDLE_RANGE))
+_FIGURES = record(num_ticks=LONG, tick_low=DOUBLE, tick_high=DOUBLE, ticks_outside=LONG)
+_CHECK = record(_CANDLE, _FIGURES)
 
 
 class RangeCheck(StreamJob):
@@ -36,11 +36,13 @@ class RangeCheck(StreamJob):
 
     def prepare(self, ticker_topic: DataFrame, kline_topic: DataFrame) -> DataFrame:
         ticks = messages.ticks(ticker_topic, "precio").where(F.col("precio").isNotNull() & on_calendar("timestamp"))
-        candles = messages.candles(kline_topic, "cerrada", *_RANGE).where(is_closed() & F.col("open_time").isNotNull())
+        candles = messages.candles(kline_topic, "cerrada", *CANDLE_RANGE).where(is_closed()).dropna(subset="open_time")
         return ticks.select(*_TICK.names).unionByName(candles.select(*_CANDLE.names), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
+            if not batch.count():
+                return
             ticks = batch.where(F.col("open_time").isNull()).select(*_TICK.names)
             if not self.table.has_applied(commit):
                 self._check(ticks, batch.where(F.col("open_time").isNotNull()), commit)
@@ -48,6 +50,7 @@ class RangeCheck(StreamJob):
             self.ticks.append(ticks, commit)
 
     def checks(self) -> DataFrame:
+        """One row per closed candle record, under its position in the topic."""
         return self.table.read().drop("low", "high")
 
     def _check(self, ticks: DataFrame, candles: DataFrame, commit: Commit) -> None:
@@ -64,27 +67,14 @@ class RangeCheck(StreamJob):
 
 
 def _with_ticks(checks: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Add ``ticks`` to the checks. Repeats are collapsed on both sides before they are matched."""
-    price, copies, last_ms = F.col("precio"), F.col("count"), F.col("open_time") + (MINUTE_MS - 1)
-    ranges = checks.where(on_calendar("open_time")).select(*_RANGE).distinct()
-    distinct_ticks = ticks.groupBy(*_TICK.names).count().withColumn(BLOCK, floor_to("timestamp", MINUTE_MS))
-    found = (
-        copy_to_blocks(ranges, F.col("open_time"), last_ms, MINUTE_MS)
-        .join(distinct_ticks, ["par", BLOCK])
-        .where(F.col("timestamp").between(F.col("open_time"), last_ms))
-        .groupBy(F.struct(*_RANGE).alias("range"))
-        .agg(
-            F.sum(copies).alias("inside_minute"),
-            F.min(price).alias("lowest"),
-            F.max(price).alias("highest"),
-            F.sum(F.when((price < F.col("low")) | (price > F.col("high")), copies)).alias("outside_range"),
-        )
-    )
+    """Add ``ticks`` to the figures of the checks."""
+    # As a struct, a range also matches where a bound is null.
+    key = F.struct(*CANDLE_RANGE).alias("range")
+    found = ticks_against_ranges(checks, ticks).select(key, F.struct(*_FIGURES.names).alias("found"))
     totals = {
-        "num_ticks": F.col("num_ticks") + F.zeroifnull("inside_minute"),
-        "tick_low": F.least("tick_low", "lowest"),
-        "tick_high": F.greatest("tick_high", "highest"),
-        "ticks_outside": F.col("ticks_outside") + F.zeroifnull("outside_range"),
+        "num_ticks": F.col("num_ticks") + F.zeroifnull("found.num_ticks"),
+        "tick_low": F.least("tick_low", "found.tick_low"),
+        "tick_high": F.greatest("tick_high", "found.tick_high"),
+        "ticks_outside": F.col("ticks_outside") + F.zeroifnull("found.ticks_outside"),
     }
-    matched = checks.withColumn("range", F.struct(*_RANGE)).join(found, "range", "left")
-    return matched.withColumns(totals).select(*_CHECK.names)
+    return checks.select("*", key).join(found, "range", "left").withColumns(totals).select(*_CHECK.names)

@@ -53,7 +53,8 @@ class DistinctTicks(StreamJob):
             self.ticks.append(firsts, commit)
             return
         with cached(firsts):
-            seen = self.ticks.read_hours(self.ticks.hours_of(firsts))
+            # Narrowed to the batch first: where that is small, the stored keys are scanned but not shuffled.
+            seen = self.ticks.read_hours(self.ticks.hours_of(firsts)).join(firsts, list(TICK_KEY), "left_semi")
             self.ticks.append(firsts.join(seen, list(TICK_KEY), "left_anti"), commit)
 
 
