@@ -90,6 +90,12 @@ def test_a_member_of_the_wrong_type_spoils_only_itself(spark):
     assert tuples(decoded.select("par", "precio", "open", "timestamp", "low")) == [("A", None, None, None, 1.0)]
 
 
+def test_skipping_other_pairs_keeps_escaped_spellings(spark):
+    values = [b'{"par": "A/B"}', b'{"par": "A\\/B"}', b'{"par": "C"}', None]
+    records = frame(spark, TOPIC_RECORD, [topic_record(n, value) for n, value in enumerate(values)])
+    assert tuples(messages.possibly_of(records, ["A/B"]).select("log_offset")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("dataset", DATASETS.values(), ids=list(DATASETS))
 def test_encoding_round_trips_exactly(spark, rough_dir, dataset):
     rows = read_table(spark, rough_dir, f"{dataset.name}_history").where(has_pair()).select(*dataset.message.names)

@@ -25,7 +25,8 @@ def candle_history(spark, rows):
 
 def test_daily_volatility_is_of_the_population_and_sliding_volatility_of_a_sample(spark):
     history = tick_history(spark, [tick(1, 1.0), tick(2, 3.0), tick(3, None)])
-    assert tuples(reports.daily_price_stats(history).select("volatilidad", "num_ticks")) == [(1.0, 3)]
+    daily = reports.daily_price_stats(reports.daily_figures(history))
+    assert tuples(daily.select("volatilidad", "num_ticks")) == [(1.0, 3)]
     windows = tuples(indicators.sliding_average(history).select("volatilidad_5m", "num_ticks"))
     assert windows == [(pytest.approx(2**0.5), 3)] * 10
 
@@ -33,17 +34,18 @@ def test_daily_volatility_is_of_the_population_and_sliding_volatility_of_a_sampl
 def test_a_constant_column_has_no_correlation(spark):
     rows = [tick(n, 0.1, "flat", volumen=float(n)) for n in range(9)] + [tick(0, 1.0, "lone", volumen=1.0)]
     rows += [tick(n, float(n), "opposed", volumen=-2.0 * n) for n in range(9)]
-    found = reports.price_volume_correlation(tick_history(spark, rows)).drop("fecha")
+    found = reports.price_volume_correlation(reports.daily_figures(tick_history(spark, rows))).drop("fecha")
     assert tuples(found) == [("flat", None), ("lone", None), ("opposed", pytest.approx(-1))]
 
 
 def test_reports_come_in_their_order(spark, rough_dir):
     ticks, stored = (read_table(spark, rough_dir, f"{name}_history").dropna() for name in DATASETS)
+    figures = reports.daily_figures(ticks)
     orders = [
-        (reports.daily_price_stats(ticks), lambda row: (row.par, -row.fecha.toordinal())),
+        (reports.daily_price_stats(figures), lambda row: (row.par, -row.fecha.toordinal())),
         (reports.hourly_change(ticks), lambda row: (row.par, row.fecha, row.hora)),
-        (reports.daily_volume(ticks), lambda row: -row.fecha.toordinal()),
-        (reports.price_volume_correlation(ticks), lambda row: -row.fecha.toordinal()),
+        (reports.daily_volume(figures), lambda row: -row.fecha.toordinal()),
+        (reports.price_volume_correlation(figures), lambda row: -row.fecha.toordinal()),
         (reports.busiest_candles(stored, limit=500), lambda row: -row.num_trades),
         (reports.candle_moving_average(stored), lambda row: (row.par, row.tiempo)),
     ]

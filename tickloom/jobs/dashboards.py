@@ -72,12 +72,13 @@ def _indicator_charts(
     ticker_topic: DataFrame, kline_topic: DataFrame, now: datetime.datetime | None, pairs: Mapping[str, str]
 ) -> dict[str, DataFrame]:
     """The indicators of ``pairs``, each window drawn at its end, up to the window that is still filling."""
-    ticks = messages.ticks(ticker_topic, "precio", "volumen")
-    span = _Span.ending(now, panels.MARKET_SPAN_S, ticks, F.least(instant("timestamp"), "appended_at"))
-    candles = messages.candles(kline_topic, "cerrada", "open", "close")
+    ticks = messages.ticks(messages.possibly_of(ticker_topic, pairs), "precio", "volumen")
+    candles = messages.candles(messages.possibly_of(kline_topic, pairs), "cerrada", "open", "close")
+    followed = F.col("par").isin(*pairs)
+    span = _Span.ending(now, panels.MARKET_SPAN_S, ticks.where(followed), F.least(instant("timestamp"), "appended_at"))
 
     def chart(rows: DataFrame, indicator, windows: SlidingWindows, value: str, band: Column | None) -> DataFrame:
-        needed = F.col("par").isin(*pairs) & span.holds(instant("timestamp"), windows.size_ms // 1000)
+        needed = followed & span.holds(instant("timestamp"), windows.size_ms // 1000)
         end_ms, now_ms = F.unix_millis("window_start") + windows.size_ms, F.unix_millis(span.now)
         shown = end_ms.between(now_ms - span.seconds * 1000, ceil_to(now_ms + 1, windows.slide_ms))
         points = indicator(rows.where(needed)).where(shown).withColumn("series", F.concat(F.lit("par="), "par"))
@@ -98,7 +99,7 @@ def market_panels(
 ) -> dict[str, DataFrame]:
     """The market dashboard's panels for the 30 minutes up to ``now``.
 
-    Without ``now``, the metric panels end at the newest sample and the indicators at the newest tick.
+    Without ``now``, the metric panels end at the newest sample and the indicators at the pairs' newest tick.
     """
     span = _Span.ending(now, panels.MARKET_SPAN_S, samples, "ts")
     shown, for_rates = span.samples(samples), span.samples(samples, panels.RATE_RANGE_S)

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import quality, reports
 from tickloom.schemas import KLINE_HISTORY, TICKER_HISTORY
-from tickloom.session import run_together
+from tickloom.session import cached, run_together
 from tickloom.sinks.tables import publish_snapshot
 from tickloom.sources.history import read_checked
 
-TICK_REPORTS = {
-    "daily_price_stats": reports.daily_price_stats,
-    "hourly_change": reports.hourly_change,
-    "latest_pump_dump_events": reports.latest_pump_dump_events,
-    "daily_volume": reports.daily_volume,
-    "price_volume_correlation": reports.price_volume_correlation,
-}
-CANDLE_REPORTS = {"busiest_candles": reports.busiest_candles, "candle_sma20": reports.candle_moving_average}
-
 
 def write_reports(spark: SparkSession, ticker_path: str, kline_path: str, output: str) -> dict[str, DataFrame]:
     """Replace the seven reports, each in its own folder under ``output``, and return them as stored."""
     ticks, candles = _histories(spark, ticker_path, kline_path)
-    results = {name: report(ticks) for name, report in TICK_REPORTS.items()}
-    results |= {name: report(candles) for name, report in CANDLE_REPORTS.items()}
-    return _publish_all(spark, results, output)
+    with cached(reports.daily_figures(ticks)) as figures:
+        results = {
+            "daily_price_stats": reports.daily_price_stats(figures),
+            "daily_volume": reports.daily_volume(figures),
+            "price_volume_correlation": reports.price_volume_correlation(figures),
+            "hourly_change": reports.hourly_change(ticks),
+            "latest_pump_dump_events": reports.latest_pump_dump_events(ticks),
+            "busiest_candles": reports.busiest_candles(candles),
+            "candle_sma20": reports.candle_moving_average(candles),
+        }
+        return _publish_all(spark, results, output)
 
 
 def check_quality(spark: SparkSession, ticker_path: str, kline_path: str, output: str) -> dict[str, DataFrame]:

@@ -1,6 +1,6 @@
 """Encoding ticks and candles as topic records, and decoding them again."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,18 @@ def encode(
     )
 
 
+def possibly_of(records: DataFrame, pairs: Collection[str]) -> DataFrame:
+    """The records without those that cannot be of any of ``pairs``, which saves parsing them.
+
+    A message of a pair either spells its name out or has an escape sequence.
+    """
+    text = F.col("msg_value").cast("string")
+    possible = text.contains("\\")
+    for pair in pairs:
+        possible |= text.contains(pair)
+    return records.where(possible)
+
+
 def decode(records: DataFrame, schema: StructType, **faults: Column) -> DataFrame:
     """Add the message's ``schema`` columns to each record, and the ``reason`` if it is unusable.
 

@@ -1,7 +1,8 @@
 """The seven standard reports over the stored histories.
 
 They take the histories as they stand: repeated rows count each time and nulls form groups of
-their own.
+their own. The three daily reports are views of ``daily_figures``: a job that stores them all
+aggregates once, and for a single one Spark drops the figures that it doesn't show.
 """
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -31,14 +32,38 @@ def price_statistics(summaries: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def daily_price_stats(ticks: DataFrame, with_alerts: bool = False) -> DataFrame:
-    """Lowest, highest and mean price, population standard deviation and ticks per pair and day."""
-    counts = [F.count("*").alias("num_ticks")]
-    if with_alerts:
-        counts.append(F.count_if(is_pump_or_dump()).alias("num_alerts"))
-    summaries = ticks.groupBy(*PAIR_DAY).agg(*summarise_prices(), *counts)
-    report = price_statistics(summaries, "num_alerts") if with_alerts else price_statistics(summaries)
-    return report.orderBy("par", F.desc("fecha"))
+def daily_figures(ticks: DataFrame) -> DataFrame:
+    """Everything that the daily reports show, per pair and day."""
+    both = F.col("precio").isNotNull() & F.col("volumen").isNotNull()
+    price, volume = F.when(both, F.col("precio")), F.when(both, F.col("volumen"))
+    varied = (F.min(price) < F.max(price)) & (F.min(volume) < F.max(volume))
+    correlation = F.try_divide(F.covar_pop(price, volume), F.stddev_pop(price) * F.stddev_pop(volume))
+    return ticks.groupBy(*PAIR_DAY).agg(
+        *summarise_prices(),
+        F.count("*").alias("num_ticks"),
+        F.count_if(is_pump_or_dump()).alias("num_alerts"),
+        F.sum("volumen").alias("volumen_total"),
+        F.sum("volumen_q").alias("volumen_usdt_total"),
+        F.when(varied & ~F.isnan(correlation), correlation).alias("correlacion_precio_volumen"),
+    )
+
+
+def daily_price_stats(figures: DataFrame, *extra: str) -> DataFrame:
+    """Lowest, highest and mean price, population standard deviation and ticks, and any ``extra`` figures."""
+    return price_statistics(figures, *extra).orderBy("par", F.desc("fecha"))
+
+
+def daily_volume(figures: DataFrame) -> DataFrame:
+    """Sums of the reported volumes.
+
+    Every tick reports a rolling 24-hour volume, so the sums measure activity, not traded volume.
+    """
+    return figures.select(*PAIR_DAY, "volumen_total", "volumen_usdt_total").orderBy(F.desc("fecha"), "par")
+
+
+def price_volume_correlation(figures: DataFrame) -> DataFrame:
+    """The Pearson correlation of price and volume; null where either is constant."""
+    return figures.select(*PAIR_DAY, "correlacion_precio_volumen").orderBy(F.desc("fecha"), "par")
 
 
 def hourly_change(ticks: DataFrame) -> DataFrame:
@@ -61,31 +86,6 @@ def latest_pump_dump_events(ticks: DataFrame, limit: int = 50, threshold: float
     )
 
 
-def daily_volume(ticks: DataFrame) -> DataFrame:
-    """Sums of the reported volumes per pair and day.
-
-    Every tick reports a rolling 24-hour volume, so the sums measure activity, not traded volume.
-    """
-    return (
-        ticks.groupBy(*PAIR_DAY)
-        .agg(F.sum("volumen").alias("volumen_total"), F.sum("volumen_q").alias("volumen_usdt_total"))
-        .orderBy(F.desc("fecha"), "par")
-    )
-
-
-def price_volume_correlation(ticks: DataFrame) -> DataFrame:
-    """Pearson correlation of price and volume per pair and day; null where either is constant."""
-    both = F.col("precio").isNotNull() & F.col("volumen").isNotNull()
-    price, volume = F.when(both, F.col("precio")), F.when(both, F.col("volumen"))
-    varied = (F.min(price) < F.max(price)) & (F.min(volume) < F.max(volume))
-    correlation = F.try_divide(F.covar_pop(price, volume), F.stddev_pop(price) * F.stddev_pop(volume))
-    return (
-        ticks.groupBy(*PAIR_DAY)
-        .agg(F.when(varied & ~F.isnan(correlation), correlation).alias("correlacion_precio_volumen"))
-        .orderBy(F.desc("fecha"), "par")
-    )
-
-
 def busiest_candles(candles: DataFrame, limit: int = 20) -> DataFrame:
     """The closed candles with the most trades."""
     figures = ("open", "high", "low", "close", "volumen")

@@ -43,8 +43,14 @@ def _newest(condition: Column | None = None) -> Column:
 
 def recent(samples: DataFrame, seconds: int, now: Column | None = None) -> DataFrame:
     """The samples of the ``seconds`` up to ``now``, both ends included; by default the newest one."""
-    now = samples.select(F.max("ts")).scalar() if now is None else now
-    return samples.where(F.col("ts").between(F.timestamp_micros(F.unix_micros(now) - seconds * SECOND_US), now))
+
+    def start(end: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(end) - seconds * SECOND_US)
+
+    if now is None:
+        # A bare subquery as the bound is pushed to the scan; arithmetic around it would not be.
+        return samples.where(F.col("ts") >= samples.select(start(F.max("ts"))).scalar())
+    return samples.where(F.col("ts").between(start(now), now))
 
 
 def distinct_samples(samples: DataFrame, **identity: Column) -> DataFrame:

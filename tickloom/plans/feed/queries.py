@@ -49,7 +49,7 @@ def feed_to_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: frames to the ticker topic, to the stored history, to the daily price report."""
     producer = Producer.in_workspace(spark).run(stream_table(spark, data_dir, "feed_frames"))
     ingest = TickerIngest.in_workspace(spark).run(producer.ticker_topic.stream(spark))
-    return reports.daily_price_stats(ingest.history(), with_alerts=True)
+    return reports.daily_price_stats(reports.daily_figures(ingest.history()), "num_alerts")
 
 
 def feed_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

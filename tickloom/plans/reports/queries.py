@@ -10,9 +10,13 @@ from tickloom.session import new_workspace
 from tickloom.sources.tables import read_table, table_path
 
 
+def _daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_figures(read_table(spark, data_dir, "ticker_history"))
+
+
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest, highest and mean price, volatility and number of ticks per pair and day."""
-    return reports.daily_price_stats(read_table(spark, data_dir, "ticker_history"))
+    return reports.daily_price_stats(_daily_figures(spark, data_dir))
 
 
 def hourly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +31,12 @@ def latest_pump_dump_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of the reported base and quote volumes per pair and day."""
-    return reports.daily_volume(read_table(spark, data_dir, "ticker_history"))
+    return reports.daily_volume(_daily_figures(spark, data_dir))
 
 
 def price_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of price and volume per pair and day; a rise without volume suggests manipulation."""
-    return reports.price_volume_correlation(read_table(spark, data_dir, "ticker_history"))
+    return reports.price_volume_correlation(_daily_figures(spark, data_dir))
 
 
 def busiest_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     # Unlike the default INT96, this encoding has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.minBatchesToRetain": "5",
+    # Streams that run side by side outgrow the default of 100 and would recompile in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression multiplies the time to build a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
