@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, candle, frame, moment, sorted_tuples, tick, tuples
+from tests.support import assert_same, candle, expected, frame, moment, sorted_tuples, tick, tuples
 from tickloom.datasets import DATASETS
 from tickloom.operators import candles, correlation, indicators, moves, reports
 from tickloom.operators.blocks import SlidingWindows
@@ -54,6 +54,12 @@ def test_reports_come_in_their_order(spark, rough_dir):
         assert len(set(keys)) > 1 and keys == sorted(keys)
 
 
+@pytest.mark.parametrize("chunk_rows", [3, 50])
+def test_the_stored_candles_average_does_not_depend_on_chunks(spark, rough_dir, chunk_rows):
+    averages = reports.candle_moving_average(read_table(spark, rough_dir, "kline_history"), chunk_rows=chunk_rows)
+    assert_same(averages, expected(rough_dir, "candle_sma20"))
+
+
 def test_panes_give_what_sparks_own_sliding_window_gives(spark, rough_dir):
     ticks = read_table(spark, rough_dir, "ticker_history").dropna(subset="par")
     wanted = (

@@ -14,8 +14,8 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.blocks import BLOCK, with_time_frames
 from tickloom.operators.components import component_roots
 from tickloom.operators.quantiles import nearest_rank, value_ranks
-from tickloom.operators.timeline import Timeline
-from tickloom.operators.versions import collapse_copies, greatest_version, restore_copies
+from tickloom.operators.timeline import Timeline, numbered
+from tickloom.operators.versions import greatest_version
 from tickloom.schemas import LONG, STRING, record
 
 POINT = record(key=STRING, at=LONG, value=LONG)
@@ -116,10 +116,12 @@ def test_the_greatest_version_wins_whole(spark):
     assert tuples(greatest_version(frame(spark, POINT, versions), ["key"], ["at", "value"])) == [("a", 2, None)]
 
 
-def test_many_copies_of_a_row_come_back_whole(spark):
-    rows = spark.range(20_001).select(F.least("id", F.lit(2)).alias("n"))
-    restored = restore_copies(collapse_copies(rows))
-    assert sorted_tuples(restored.groupBy("n").count()) == [(0, 1), (1, 1), (2, 19_999)]
+def test_equal_rows_are_numbered_in_order_by_several_tasks(spark):
+    rows = numbered(spark.range(0, 600_000, numPartitions=4).select(F.least("id", F.lit(2)).alias("n")))
+    spans = sorted_tuples(rows.groupBy("n").agg(F.min("position"), F.max("position"), F.count_distinct("position")))
+    assert [size for *_, size in spans] == [1, 1, 599_998]
+    assert all(earlier[2] < later[1] for earlier, later in itertools.pairwise(spans))
+    assert len(rows.inputFiles()) > 1
 
 
 def test_components_of_long_chains_and_separate_graphs(spark):

@@ -1,6 +1,7 @@
 """Small helpers for building column expressions, and for having them evaluated only once."""
 
-from collections.abc import Mapping
+import string
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def is_finite(value: Column | str) -> Column:
     return (value > float("-inf")) & (value < float("inf"))
 
 
+def upper_case(text: Column | str) -> Column:
+    """``upper``, with a short cut for ASCII: the first real one costs an executor seconds of Unicode set-up."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.translate(text, string.ascii_lowercase, string.ascii_uppercase)).otherwise(F.upper(text))
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions such as JSON parsing.
 
@@ -52,10 +59,12 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, as_rows(F.struct(*named(columns))))
 
 
-def for_several_readers(rows: DataFrame) -> DataFrame:
+def for_several_readers(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """The same rows, for a plan that reads them in several places and should compute them only once.
 
     Spark reuses a shuffle only between identical subplans, and pruning columns and pushing filters for
-    each reader makes them differ. Behind a generator they stay as they are.
+    each reader makes them differ. Behind a generator they stay as they are. The columns ``partitioned_by``
+    bypass it, so that the readers can still build on that partitioning.
     """
-    return rows.select(as_rows(F.struct(*rows.columns)))
+    shielded = {name: F.col(name) for name in rows.columns if name not in partitioned_by}
+    return with_columns_once(rows, **shielded).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import hour_start, receipt_text
-from tickloom.functions.columns import looked_up, with_columns_once
+from tickloom.functions.columns import looked_up, upper_case, with_columns_once
 from tickloom.functions.market import has_pair, percent_change
 from tickloom.functions.parsing import decimal_number, is_object, member, parse_untyped, untyped_body
 from tickloom.schemas import KLINE, LONG, STRING, TICKER, TIMESTAMP, record
@@ -50,7 +50,7 @@ def _events(frames: DataFrame) -> DataFrame:
     )
     members = {
         "is_object": F.col("tipo").isNotNull() | is_object("event"),
-        "par": F.upper(member("event", "s", "string")),
+        "par": member("event", "s", "string"),
         "event_ms": _number_text("event", "E"),
         **{name: _number_text("prices", short) for name, short in SHARED_NUMBERS.items()},
         **{name: F.when(is_tick, _number_text("prices", short)) for name, short in TICKER_NUMBERS.items()},
@@ -89,7 +89,7 @@ def classify_frames(frames: DataFrame, pairs: Collection[str] | None = None) ->
         "timestamp": F.coalesce(event_ms, F.unix_millis("received_at")),
         "ts_iso": receipt_text("received_at"),
     }
-    typed = with_columns_once(_events(frames), **numbers)
+    typed = with_columns_once(_events(frames), par=upper_case("par"), **numbers)
     return typed.withColumn("outcome", outcome).withColumns(stamps).drop("is_object", "event_ms")
 
 

@@ -154,12 +154,12 @@ def wilder_strength(candles: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     The averages start as the plain means of the first ``period`` moves and are never restarted.
     """
     closes = final_minute_candles(candles).select("par", "open_time", "close")
-    numbered = candle_timeline().running(
+    counted = candle_timeline().running(
         closes,
         {"step": (F.sum, F.lit(1)), "previous": (F.max, F.struct("open_time", "close"))},
         include_current=False,
     )
-    moves = numbered.where(F.col("step").isNotNull()).select(
+    moves = counted.where(F.col("step").isNotNull()).select(
         "par",
         "open_time",
         "step",

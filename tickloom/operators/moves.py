@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, instant
+from tickloom.functions.columns import for_several_readers
 from tickloom.functions.market import PUMP_DUMP_PCT, is_pump_or_dump, is_sharp_move, move_kind, percent_change
 from tickloom.operators.asof import asof_join
 from tickloom.operators.blocks import SlidingWindows, with_time_frames
 from tickloom.operators.candles import final_minute_candles
 from tickloom.operators.indicators import SMA_WINDOWS, averaged_candles
-from tickloom.operators.ticks import TICK_KEY, final_ticks, tick_timeline
-from tickloom.operators.versions import collapse_copies, restore_copies
+from tickloom.operators.ticks import TICK_KEY, final_ticks, has_tick_key, tick_timeline
 
 MOVE_SPAN_MS = 5 * MINUTE_MS
 
@@ -97,11 +97,21 @@ def volume_confirmation(
 
 
 def alerts_in_context(ticks: DataFrame, candles: DataFrame, threshold: float = PUMP_DUMP_PCT) -> DataFrame:
-    """Every pump or dump tick with the last candle that had ended by then and its 20-candle average."""
-    alerts = ticks.where(is_pump_or_dump(threshold=threshold)).dropna(subset=TICK_KEY)
+    """Every pump or dump tick with the last candle that had ended by then and its 20-candle average.
+
+    Only the distinct times are sorted in among the candles, and the ticks follow by an equi-join. Their
+    input split serves as a salt, so ticks that share one time are never gathered in one task.
+    """
+    key = [*TICK_KEY, "salt"]
+    alerts = for_several_readers(
+        ticks.where(has_tick_key() & is_pump_or_dump(threshold=threshold))
+        .select(*TICK_KEY, "precio", "cambio_pct", F.spark_partition_id().alias("salt"))
+        .repartition(*key),
+        partitioned_by=key,
+    )
     context = averaged_candles(candles).select(
         "par", F.col("open_time").alias("candle_open_time"), F.col("close").alias("candle_close"), "sma_20"
     )
-    distinct_alerts = collapse_copies(alerts.select(*TICK_KEY, "precio", "cambio_pct"))
     ended_at = F.col("candle_open_time") + MINUTE_MS
-    return restore_copies(asof_join(distinct_alerts, context, ["par"], F.col("timestamp"), ended_at, HOUR_MS))
+    by_time = asof_join(alerts.select(*key).distinct(), context, ["par"], F.col("timestamp"), ended_at, HOUR_MS)
+    return alerts.join(by_time, key).drop("salt")

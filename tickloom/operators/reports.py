@@ -5,16 +5,15 @@ their own. The three daily reports are views of ``daily_figures``: a job that st
 aggregates once, and for a single one Spark drops the figures that it doesn't show.
 """
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR_MS, floor_to, utc_hour, utc_text
+from tickloom.functions.clock import utc_hour, utc_text
 from tickloom.functions.market import PUMP_DUMP_PCT, is_pump_or_dump
 from tickloom.functions.moments import population_deviation, summarise_prices
 from tickloom.operators.candles import is_closed
 from tickloom.operators.indicators import SMA_CANDLES
-from tickloom.operators.timeline import Timeline
-from tickloom.operators.versions import collapse_copies, restore_copies
+from tickloom.operators.timeline import Timeline, numbered
 
 PAIR_DAY = ("par", "fecha")
 
@@ -97,23 +96,20 @@ def busiest_candles(candles: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
-def candle_moving_average(candles: DataFrame, length: int = SMA_CANDLES, chunk_ms: int = 4 * HOUR_MS) -> DataFrame:
+def candle_moving_average(candles: DataFrame, length: int = SMA_CANDLES, chunk_rows: int = 8192) -> DataFrame:
     """At every stored closed candle, the mean close of its pair's last ``length`` stored ones.
 
-    Exact copies each count. From the ``length``-th copy on they all have the same average, so only
-    that many enter the window and the last stands for the rest.
+    Copies and corrected versions each count, so any number of rows can share an open time and chunks
+    of time would not bound a task. The rows are numbered first and cut by their numbers.
     """
-    order = ["open_time", "timestamp", "close", "fecha"]
-    closed = collapse_copies(candles.where(is_closed()).select("par", *order))
-    numbered = closed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(length)))))
-    standing_for = F.when(F.col("copy") == length, F.col("copies") - (length - 1)).otherwise(1)
 
-    def average(window: WindowSpec) -> dict:
+    def average(window: WindowSpec) -> dict[str, Column]:
         return {f"sma_{length}": F.avg("close").over(window.rowsBetween(1 - length, 0))}
 
-    undated_chunk = F.when(F.col("open_time").isNull(), floor_to("timestamp", chunk_ms))
-    timeline = Timeline(["par"], [*order, "copy"], F.struct(floor_to("open_time", chunk_ms), undated_chunk))
-    averaged = timeline.sliding(numbered.withColumn("copies", standing_for), average, behind=length - 1)
-    return restore_copies(averaged, ["par", *order, "copy"]).select(
-        *PAIR_DAY, utc_text("open_time").alias("tiempo"), "close", f"sma_{length}"
+    closed = numbered(candles.where(is_closed()).select("par", "open_time", "timestamp", "close", "fecha"))
+    return (
+        Timeline.of(["par"], "position", chunk_rows)
+        .sliding(closed.drop("timestamp"), average, behind=length - 1)
+        .orderBy("position")
+        .select(*PAIR_DAY, utc_text("open_time").alias("tiempo"), "close", f"sma_{length}")
     )

@@ -13,9 +13,14 @@ from tickloom.operators.versions import greatest_version
 TICK_KEY = TICKS.key
 
 
+def has_tick_key() -> Column:
+    """Whether a tick says of which pair and time it is."""
+    return F.col("par").isNotNull() & F.col("timestamp").isNotNull()
+
+
 def is_priced_tick() -> Column:
     """Whether a tick has a key and a real price; the feed's missing numbers are stored as 0."""
-    return F.col("par").isNotNull() & F.col("timestamp").isNotNull() & (F.col("precio") > 0)
+    return has_tick_key() & (F.col("precio") > 0)
 
 
 def tick_timeline() -> Timeline:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to
 from tickloom.functions.columns import for_several_readers
+from tickloom.session import cut_lineage
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Fold = tuple[Callable[[str], Column], Column]
@@ -143,6 +144,17 @@ class Timeline:
         )
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``position`` that increases, with gaps, in the order of all the columns.
+
+    Spark's range sort balances any distribution, and a number from the scan lets it split even equal
+    rows. Its ranges come from sampling, so the result is stored at once and all readers see the same.
+    """
+    position = F.monotonically_increasing_id()
+    in_order = rows.withColumn("position", position).orderBy(*rows.columns, "position")
+    return cut_lineage(in_order.withColumn("position", position))
+
+
 def _fold_inputs(folds: Mapping[str, Fold]) -> dict[str, Column]:
     return {name: value for name, (_, value) in folds.items()}
 

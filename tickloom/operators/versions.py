@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 
-_COPIES_PER_LOT = 4096
-
 
 def greatest_version(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], **extra: Column) -> DataFrame:
     """Per key, the ``ranking`` columns of the row that is greatest in them, nulls lowest.
@@ -24,15 +22,3 @@ def greatest_version(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def restore_copies(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row ``copies`` times, sorted by ``order`` if given.
-
-    Copies travel in lots, so a row with billions of them is expanded by many tasks.
-    """
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_LOT))
-    lots = rows.withColumn("_lot", F.explode(starts))
-    spread = lots.orderBy(*order, "_lot") if order else lots.repartition(*lots.columns)
-    size = F.least(F.col("copies") - F.col("_lot"), F.lit(_COPIES_PER_LOT)).cast("int")
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop("copies", "_lot", "_copy")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import upper_case
 from tickloom.functions.market import is_pump_or_dump
 
 _BLANKS = " \t\r\n"
@@ -16,7 +17,7 @@ def parse_watchlist(text: str) -> list[str]:
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     """One row per list and distinct entry, trimmed and upper-cased, as ``par``."""
     typed = watchlists.select("list_id", F.explode(F.split("pairs", ",")).alias("entry"))
-    entries = typed.select("list_id", F.upper(F.btrim("entry", F.lit(_BLANKS))).alias("par"))
+    entries = typed.select("list_id", upper_case(F.btrim("entry", F.lit(_BLANKS))).alias("par"))
     return entries.where(F.col("par") != "").distinct()
 
 
@@ -30,7 +31,7 @@ def watchlist_activity(watchlists: DataFrame, ticks: DataFrame) -> DataFrame:
         F.count_if(is_pump_or_dump()).alias("num_alerts"),
         F.max("timestamp").alias("last_timestamp"),
     )
-    by_pair = by_spelling.groupBy(F.upper("par").alias("par")).agg(
+    by_pair = by_spelling.groupBy(upper_case("par").alias("par")).agg(
         F.sum("num_ticks").alias("num_ticks"),
         F.sum("num_alerts").alias("num_alerts"),
         F.max("last_timestamp").alias("last_timestamp"),
