@@ -1,13 +1,18 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import MIDNIGHT_MS, assert_same, data_files, frame, moment, tick
+from tests.support import MIDNIGHT_MS, assert_same, data_files, frame, moment, physical_plan, tick
+from tickloom.datasets import TICKS
 from tickloom.schemas import TICKER_HISTORY, SchemaMismatch
 from tickloom.sinks.append import Commit, read_appended
 from tickloom.sinks.journal import Journal
+from tickloom.sinks.tables import read_checked
 from tickloom.sources.catalog import register_history
-from tickloom.sources.history import append_history, read_checked, read_pair_day
+from tickloom.sources.history import Dates, append_history, read_history, read_pair_day
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import read_table
 
@@ -47,6 +52,20 @@ def test_a_crash_between_moves_is_repaired_by_the_replay(spark, rows, path, monk
     assert_same(read_appended(spark, path, TICKER_HISTORY), rows.union(rows))
 
 
+def test_a_failed_write_leaves_nothing_behind(rows, path):
+    with pytest.raises(SparkRuntimeException, match="planned failure"):
+        append_history(rows.withColumn("low", F.raise_error("planned failure").cast("double")), path)
+    assert not list(Path(path).glob("*"))
+
+
+def test_a_range_of_dates_prunes_folders(spark, rows, path):
+    append_history(rows, path)
+    today, yesterday = moment(0).date(), moment(-1).date()
+    for dates, size in ((Dates(since=today), 6), (Dates(until=yesterday), 3), (Dates(yesterday, today), 9)):
+        found = read_history(spark, path, TICKS, dates)
+        assert found.count() == size and "PartitionFilters: [isnotnull(fecha" in physical_plan(found)
+
+
 def test_history_files_are_in_time_order(spark, rough_dir, path):
     append_history(read_table(spark, rough_dir, "ticker_history").dropna(), path)
     for file in data_files(path):

@@ -28,6 +28,7 @@ from tickloom.functions.labels import label, series_name
 from tickloom.operators import panels, series
 from tickloom.schemas import TOPIC_RECORD
 from tickloom.sinks.append import Commit
+from tickloom.sources.storage import Location
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.finalized import FinalizedAverages
@@ -84,6 +85,14 @@ def test_an_empty_batch_writes_nothing(spark, feed):
     assert not any(Path(job.output).iterdir())
 
 
+def test_a_run_keeps_only_the_receipt_of_its_last_batch(spark, feed):
+    for second in range(3):
+        feed.publish(tick(second))
+    job = TickerIngest.in_workspace(spark).run(FolderTopic(feed.topic.path, max_files_per_batch=1).stream(spark))
+    assert job.history().count() == 3
+    assert len(Location(spark, f"{job.history_path}/_receipts").children()) == 1
+
+
 def test_the_live_service_ends_when_one_stream_fails(spark, feed, candle_feed, tmp_path, monkeypatch):
     def fail(job, batch, commit):
         raise OSError("planned failure")

@@ -21,6 +21,7 @@ from tickloom.operators.series import newest_samples
 from tickloom.sources.tables import TABLES, read_table, stream_parquet
 from tickloom.streaming.alerting import AlertService, AlertTracker
 from tickloom.streaming.candle_averages import CandleAverages
+from tickloom.streaming.closed_candles import ClosedCandles
 from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength
 from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
 from tickloom.streaming.ingest import KlineIngest, TickerIngest
@@ -70,6 +71,7 @@ CASES = {
     "metric_ingest": Case(MetricIngest, MetricIngest.daily_inventory),
     "candle_upsert": Case(CurrentCandles, lambda job: job.table.read(), seed="kline_history"),
     "daily_stats_incremental": Case(DailyStatistics, DailyStatistics.statistics, seed="ticker_history"),
+    "stream_closed_candles": Case(ClosedCandles, lambda job: job.candles.read(), needs_log_order=True),
     "stream_late_ticks": Case(LateTicks, LateTicks.late, needs_log_order=True),
     "stream_tick_dedup": Case(
         DistinctTicks, lambda job: job.ticks.read().withColumn("fecha", utc_date("timestamp")), needs_log_order=True

@@ -1,5 +1,7 @@
 """The commands, chained as an operator would: frames to topics to histories to everything else."""
 
+import os
+
 import pytest
 
 from tests.support import assert_same, expected, tuples
@@ -57,6 +59,11 @@ def test_sql_over_the_ingested_history(spark, run, data_dir, histories, tmp_path
     assert_same(spark.read.parquet(str(tmp_path / "result")), wanted)
 
 
+def test_a_history_is_registered_by_a_relative_path(spark, run, histories):
+    run("register", "kline", history=os.path.relpath(histories["kline_history"]), table="registered_candles")
+    assert spark.table("registered_candles").count() == spark.read.parquet(str(histories["kline_history"])).count() > 0
+
+
 def test_the_platform_can_monitor_itself_from_what_its_streams_publish(spark, run, topics, histories, tmp_path):
     published = topics["ticker_topic"].parent.parent / "producer*" / "metric_samples"
     run("ingest-metrics", metric_samples=published, output=tmp_path, checkpoint=tmp_path / "progress")

@@ -1,7 +1,7 @@
 """Commands that run batch jobs."""
 
 import datetime
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,26 +16,30 @@ from tickloom.operators.panels import LEAD_PAIRS
 from tickloom.operators.series import newest_samples
 from tickloom.operators.unions import stack
 from tickloom.operators.watchlists import parse_watchlist
-from tickloom.schemas import FEED_FRAME, METRIC_SAMPLE, conform
-from tickloom.sinks.tables import publish_snapshot, read_stored
-from tickloom.sources.history import read_checked
+from tickloom.schemas import FEED_FRAME, METRIC_SAMPLE
+from tickloom.sinks.tables import publish_snapshot, read_checked
+from tickloom.sources.catalog import register_history
+from tickloom.sources.history import Dates, read_history
 from tickloom.sources.scrapes import write_sample_text
 from tickloom.sources.topics import topic_at
 
 
 def reports(spark: SparkSession, options: Namespace) -> None:
     """Replace the seven standard reports, each in its own folder under OUTPUT."""
-    write_reports(spark, options.ticker_history, options.kline_history, options.output)
+    write_reports(spark, options.ticker_history, options.kline_history, options.output, _dates(options))
 
 
 def quality(spark: SparkSession, options: Namespace) -> None:
     """Validate both histories, store the failing rows and print the counts per rule."""
-    counts = check_quality(spark, options.ticker_history, options.kline_history, options.output)
+    counts = check_quality(spark, options.ticker_history, options.kline_history, options.output, _dates(options))
     stack(counts, "dataset").show(truncate=False)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a history into few files with one version of each tick or candle, as OUTPUT/DATASET."""
+    """Rewrite a history into few files with one version of each tick or candle, as OUTPUT/DATASET.
+
+    That table is replaced as a whole, so give each range of dates an OUTPUT of its own.
+    """
     compact_history(_history(spark, options), DATASETS[options.dataset], options.output)
 
 
@@ -56,6 +60,11 @@ def reprocess(spark: SparkSession, options: Namespace) -> None:
     feed.reprocess_frames(archive, DATASETS[options.dataset], options.output)
 
 
+def register(spark: SparkSession, options: Namespace) -> None:
+    """Create an external table over an ingested history unless it exists, and discover new partitions."""
+    register_history(spark, options.table, options.history, DATASETS[options.dataset].ingested)
+
+
 def market_dashboard(spark: SparkSession, options: Namespace) -> None:
     """Refresh the market dashboard's serving table for the last 30 minutes."""
     topics = [topic_at(address).read(spark) for address in (options.ticker_topic, options.kline_topic)]
@@ -77,37 +86,36 @@ def export_metrics(spark: SparkSession, options: Namespace) -> None:
 
 def train_jumps(spark: SparkSession, options: Namespace) -> None:
     """Learn the early warning of price jumps; store the model, its quality and its scores in a new folder."""
-    scores = train_jump_model(read_checked(spark, options.kline_history, CANDLES.history), options.output)
-    publish_snapshot(scores, f"{options.output}/scores", ["split"])
+    candles = read_history(spark, options.kline_history, CANDLES, _dates(options))
+    publish_snapshot(train_jump_model(candles, options.output), f"{options.output}/scores", ["split"])
 
 
 def train_regimes(spark: SparkSession, options: Namespace) -> None:
     """Learn the market regimes; store the scaling, the centres and the regime of each pair and hour."""
-    hours = learn_regimes(read_checked(spark, options.ticker_history, TICKS.history), options.output)
-    publish_snapshot(hours, f"{options.output}/hours")
+    ticks = read_history(spark, options.ticker_history, TICKS, _dates(options))
+    publish_snapshot(learn_regimes(ticks, options.output), f"{options.output}/hours")
 
 
 def add_commands(commands) -> None:
     """Add this module's commands to the subparsers ``commands``."""
-    add_command(commands, "reports", reports, "ticker_history", "kline_history", "output")
-    add_command(commands, "quality", quality, "ticker_history", "kline_history", "output")
+    histories, topics = ("ticker_history", "kline_history"), ("ticker_topic", "kline_topic")
+    _with_dates(add_command(commands, "reports", reports, *histories, "output"))
+    _with_dates(add_command(commands, "quality", quality, *histories, "output"))
+    _with_dates(_with_dataset(add_command(commands, "compact", compact, "history", "output")))
+    _with_dates(_with_dataset(add_command(commands, "republish", republish, "history", "topic")))
+    _with_dataset(add_command(commands, "reprocess", reprocess, "feed_frames", "output"))
     add_command(commands, "backfill", backfill, "ticker_topic", "ticker_history", "quarantine")
-    for parser in (
-        add_command(commands, "compact", compact, "history", "output"),
-        add_command(commands, "republish", republish, "history", "topic"),
-        add_command(commands, "reprocess", reprocess, "feed_frames", "output"),
-    ):
-        parser.add_argument("dataset", choices=DATASETS)
-    topics = ("ticker_topic", "kline_topic")
-    for parser in (
-        add_command(commands, "market-dashboard", market_dashboard, "metric_samples", *topics, "output"),
-        add_command(commands, "infra-dashboard", infrastructure_dashboard, "metric_samples", "output"),
-    ):
-        parser.add_argument("--now", type=iso_time, metavar="TIME", help="end of the span; default: the newest data")
-    commands.choices["market-dashboard"].add_argument("--pairs", default="", metavar="LIST", help="pairs to follow")
+
+    parser = _with_dataset(add_command(commands, "register", register, "history"))
+    parser.add_argument("--table", required=True, help="the table's name in the session's catalog")
+
+    parser = _with_now(add_command(commands, "market-dashboard", market_dashboard, "metric_samples", *topics, "output"))
+    parser.add_argument("--pairs", default="", metavar="LIST", help="pairs to follow; default: the two lead pairs")
+    _with_now(add_command(commands, "infra-dashboard", infrastructure_dashboard, "metric_samples", "output"))
     add_command(commands, "export-metrics", export_metrics, "metric_samples", "output")
-    add_command(commands, "train-jumps", train_jumps, "kline_history", "output")
-    add_command(commands, "train-regimes", train_regimes, "ticker_history", "output")
+
+    _with_dates(add_command(commands, "train-jumps", train_jumps, "kline_history", "output"))
+    _with_dates(add_command(commands, "train-regimes", train_regimes, "ticker_history", "output"))
 
 
 def iso_time(text: str) -> datetime.datetime:
@@ -116,11 +124,28 @@ def iso_time(text: str) -> datetime.datetime:
     return time if time.tzinfo else time.replace(tzinfo=datetime.UTC)
 
 
+def _with_dataset(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("dataset", choices=DATASETS)
+    return parser
+
+
+def _with_dates(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--since", type=datetime.date.fromisoformat, metavar="DATE", help="first stored date to read")
+    parser.add_argument("--until", type=datetime.date.fromisoformat, metavar="DATE", help="last stored date to read")
+    return parser
+
+
+def _with_now(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--now", type=iso_time, metavar="TIME", help="end of the span; default: the newest data")
+    return parser
+
+
+def _dates(options: Namespace) -> Dates:
+    return Dates(options.since, options.until)
+
+
 def _history(spark: SparkSession, options: Namespace) -> DataFrame:
-    """The history with all its stored columns, once the declared ones are found among them."""
-    rows = read_stored(spark, options.history)
-    conform(rows, DATASETS[options.dataset].history, options.history)
-    return rows
+    return read_history(spark, options.history, DATASETS[options.dataset], _dates(options))
 
 
 def _samples(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -8,7 +8,7 @@ from tickloom.cli.options import add_command, add_locations
 from tickloom.datasets import DATASETS
 from tickloom.plans.registry import all_plans
 from tickloom.sinks.tables import read_stored, unreferenced_folders
-from tickloom.sources.catalog import register_history
+from tickloom.sources.history import read_history
 
 
 def list_queries() -> None:
@@ -23,10 +23,10 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run Spark SQL over the partitioned histories, registered as the external tables ticker and kline."""
+    """Run Spark SQL over the histories, which it knows as ticker and kline."""
     for name, dataset in DATASETS.items():
         if path := getattr(options, f"{name}_history"):
-            register_history(spark, name, path, dataset.ingested)
+            read_history(spark, path, dataset).createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options)
 
 

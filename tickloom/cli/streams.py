@@ -8,12 +8,13 @@ from tickloom.cli.options import add_command, add_locations, flag
 from tickloom.datasets import CANDLES, TICKS
 from tickloom.jobs.maintenance import RETENTION_HOURS
 from tickloom.metrics import OWN_PROJECT
-from tickloom.sources.history import read_checked
+from tickloom.sinks.tables import read_checked
 from tickloom.sources.scrapes import stream_sample_text
 from tickloom.sources.tables import TABLES, stream_parquet, table_path
 from tickloom.sources.topics import topic_at
 from tickloom.streaming.alerting import AlertService
 from tickloom.streaming.candle_averages import CandleAverages
+from tickloom.streaming.closed_candles import ClosedCandles
 from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength
 from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
 from tickloom.streaming.ingest import IngestSettings, run_ingest_service
@@ -39,6 +40,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "gauges": IndicatorGauges,
     "daily_stats": DailyStatistics,
     "candles": CurrentCandles,
+    "closed_candles": ClosedCandles,
     "distinct_ticks": DistinctTicks,
     "late_ticks": LateTicks,
     "silences": PairSilences,

@@ -41,9 +41,11 @@ class _Span:
         return cls(F.timestamp_micros(F.lit(newest).cast("long")), seconds)
 
     def samples(self, samples: DataFrame, lookback_s: int = 0) -> DataFrame:
+        """The samples in the span and in the ``lookback_s`` before it."""
         return series.recent(samples, self.seconds + lookback_s, self.now)
 
     def holds(self, time: Column | str, lookback_s: int = 0) -> Column:
+        """Whether a time lies in the span or in the ``lookback_s`` before it."""
         age = F.unix_micros(self.now) - F.unix_micros(time)
         return age.between(0, (self.seconds + lookback_s) * SECOND_US)
 

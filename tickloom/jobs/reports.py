@@ -4,16 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.datasets import CANDLES, TICKS
 from tickloom.operators import quality, reports
-from tickloom.schemas import KLINE_HISTORY, TICKER_HISTORY
 from tickloom.session import cached, run_together
 from tickloom.sinks.tables import publish_snapshot
-from tickloom.sources.history import read_checked
+from tickloom.sources.history import ALL_DATES, Dates, read_history
 
 
-def write_reports(spark: SparkSession, ticker_path: str, kline_path: str, output: str) -> dict[str, DataFrame]:
+def write_reports(
+    spark: SparkSession, ticker_path: str, kline_path: str, output: str, dates: Dates = ALL_DATES
+) -> dict[str, DataFrame]:
     """Replace the seven reports, each in its own folder under ``output``, and return them as stored."""
-    ticks, candles = _histories(spark, ticker_path, kline_path)
+    ticks, candles = read_history(spark, ticker_path, TICKS, dates), read_history(spark, kline_path, CANDLES, dates)
     with cached(reports.daily_figures(ticks)) as figures:
         results = {
             "daily_price_stats": reports.daily_price_stats(figures),
@@ -27,19 +29,17 @@ def write_reports(spark: SparkSession, ticker_path: str, kline_path: str, output
         return _publish_all(spark, results, output)
 
 
-def check_quality(spark: SparkSession, ticker_path: str, kline_path: str, output: str) -> dict[str, DataFrame]:
+def check_quality(
+    spark: SparkSession, ticker_path: str, kline_path: str, output: str, dates: Dates = ALL_DATES
+) -> dict[str, DataFrame]:
     """Store each history's failing rows under ``output``, and return its counts per rule."""
-    ticks, candles = _histories(spark, ticker_path, kline_path)
+    ticks, candles = read_history(spark, ticker_path, TICKS, dates), read_history(spark, kline_path, CANDLES, dates)
     failing = {"ticker": quality.failing_rows(ticks, "precio"), "kline": quality.failing_rows(candles, "close")}
     stored = _publish_all(spark, failing, output)
     histories = {"ticker": ticks, "kline": candles}
     return {name: quality.failure_counts(history, stored[name]) for name, history in histories.items()}
 
 
-def _histories(spark: SparkSession, ticker_path: str, kline_path: str) -> tuple[DataFrame, DataFrame]:
-    return read_checked(spark, ticker_path, TICKER_HISTORY), read_checked(spark, kline_path, KLINE_HISTORY)
-
-
 def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
     writes = [partial(publish_snapshot, rows, f"{output}/{name}") for name, rows in results.items()]
     return dict(zip(results, run_together(spark, writes)))

@@ -8,6 +8,7 @@ from tickloom.schemas import POSITION
 from tickloom.session import new_workspace
 from tickloom.sources.tables import read_table, stream_table, table_path
 from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.closed_candles import ClosedCandles
 from tickloom.streaming.ingest import IngestSettings, KlineIngest, TickerIngest, run_ingest_service
 from tickloom.streaming.recovery import account_for_records, run_recovery_drill
 from tickloom.streaming.ticks import DistinctTicks, LateTicks
@@ -51,6 +52,11 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.ticks.read().select("par", "timestamp", fecha, *POSITION.names, "precio", "cambio_pct")
 
 
+def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed candles of the candle stream, corrections included, without open updates and retries."""
+    return ClosedCandles.in_workspace(spark).run(stream_table(spark, data_dir, "kline_topic")).candles.read()
+
+
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that arrived more than a minute behind their partition's event time."""
     job = LateTicks.in_workspace(spark).run(stream_table(spark, data_dir, "ticker_topic"))

@@ -13,6 +13,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a statement of this name."""
     return name in _statements()
 
 

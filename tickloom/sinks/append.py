@@ -8,14 +8,14 @@ folders written here are ordinary ones, which catalogs and other engines can rea
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.session import no_rows
-from tickloom.sources.storage import Location
+from tickloom.sources.storage import Location, OwnLocation
 
 _PARALLEL_MOVES = 8
 
@@ -26,12 +26,18 @@ class Commit:
 
     writer: str
     batch: int
+    receipts: list[OwnLocation] = field(default_factory=list, compare=False)
 
     @classmethod
     def single(cls) -> "Commit":
         """The identity of a write that is not part of a stream."""
         return cls(uuid.uuid4().hex, 0)
 
+    def retire(self) -> None:
+        """Remove the receipts made under this object; for when its batch can no longer be replayed."""
+        while self.receipts:
+            self.receipts.pop().remove()
+
 
 def write_partitioned(
     rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), **options: str
@@ -69,8 +75,12 @@ def append_once(
         _publish(target / (receipts / receipt).read_text(), target)
         return
     staged = target.new_folder("_staged")
-    write_partitioned(rows, staged.path, partition_by, sort_by, **options)
-    receipts.create_file(receipt, staged.name)
+    try:
+        write_partitioned(rows, staged.path, partition_by, sort_by, **options)
+    except Exception:
+        staged.remove()
+        raise
+    commit.receipts.append(receipts.create_file(receipt, staged.name))
     _publish(staged, target)
     staged.remove()
 

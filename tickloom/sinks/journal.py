@@ -24,10 +24,12 @@ class Journal:
         self._hour = floor_to(time_ms, HOUR_MS)
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
+        """Add ``rows`` unless ``commit`` was added before."""
         placed = rows.select(*self.schema.names, self._hour.alias("hour_ms"))
         append_once(placed, self.location.path, commit, ["hour_ms"])
 
     def exists(self) -> bool:
+        """Whether anything was appended yet."""
         return self.location.exists()
 
     def hours_of(self, rows: DataFrame) -> list[int]:
@@ -35,6 +37,7 @@ class Journal:
         return [row[0] for row in rows.select(self._hour).distinct().collect()]
 
     def read(self) -> DataFrame:
+        """All rows."""
         return read_appended(self.spark, self.location.path, self.schema)
 
     def read_hours(self, hours: Collection[int]) -> DataFrame:

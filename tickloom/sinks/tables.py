@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import HOUR_MS, floor_to, utc_date
+from tickloom.schemas import conform
 from tickloom.session import cached, no_rows
 from tickloom.sinks.append import Commit, write_partitioned
 from tickloom.sinks.manifests import Manifest, Manifests
@@ -96,11 +97,6 @@ class SnapshotTable(_VersionedTable):
         """The current contents; no rows before the first write."""
         return self._scan(self.manifest().parts.values())
 
-    def current_path(self) -> str | None:
-        """The plain Parquet folder with the current contents."""
-        part = self.manifest().parts.get("all")
-        return part and f"{self.location.path}/{part}"
-
     def replace(
         self,
         rows: DataFrame,
@@ -212,6 +208,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return SnapshotTable(spark, path, StructType.fromJson(manifest.schema)).read()
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of ``read_stored``; fails early if any is missing or of another type."""
+    return conform(read_stored(spark, path), schema, path)
+
+
 def unreferenced_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that its current version does not use.
 

@@ -14,12 +14,14 @@ def register_history(spark: SparkSession, table: str, path: str, schema: StructT
     Call it again to pick up partitions that were written since. The table is external: dropping
     it leaves the files alone.
     """
-    Location(spark, path).make_folder()
+    folder = Location(spark, path)
+    folder.make_folder()
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     spark.sql(
         f"CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(HISTORY_LAYOUT)}) LOCATION :path",
-        args={"table": table, "path": path},
+        # The catalog would take a relative path to be inside its warehouse.
+        args={"table": table, "path": folder.absolute()},
     )
     spark.catalog.recoverPartitions(table)
     return conform(spark.table(table), schema, f"table {table}")

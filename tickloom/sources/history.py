@@ -2,11 +2,13 @@
 
 import datetime
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.datasets import Dataset
 from tickloom.schemas import conform
 from tickloom.session import no_rows
 from tickloom.sinks.append import Commit, append_once
@@ -34,9 +36,29 @@ def append_history(rows: DataFrame, path: str, commit: Commit | None = None) ->
     append_once(rows, path, commit or Commit.single(), HISTORY_LAYOUT, HISTORY_ORDER)
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read stored rows by their own schema and fail early unless that has the declared columns."""
-    return conform(read_stored(spark, path), schema, path)
+@dataclass(frozen=True)
+class Dates:
+    """A range of stored dates, both ends included; an end that is not given is open."""
+
+    since: datetime.date | None = None
+    until: datetime.date | None = None
+
+
+ALL_DATES = Dates()
+
+
+def read_history(spark: SparkSession, path: str, dataset: Dataset, dates: Dates = ALL_DATES) -> DataFrame:
+    """A history with all its stored columns, among which must be the declared ones.
+
+    The files of other dates than ``dates`` are not opened.
+    """
+    rows = read_stored(spark, path)
+    conform(rows, dataset.history, path)
+    if dates.since:
+        rows = rows.where(F.col("fecha") >= dates.since)
+    if dates.until:
+        rows = rows.where(F.col("fecha") <= dates.until)
+    return rows
 
 
 def read_pair_day(spark: SparkSession, path: str, schema: StructType, pair: str, day: datetime.date) -> DataFrame:

@@ -28,12 +28,15 @@ class FolderTopic:
         Location(spark, self.path).make_folder()
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream, from the oldest file on."""
         return stream_parquet(spark, self.path, TOPIC_RECORD, self.max_files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All records."""
         return read_appended(spark, self.path, TOPIC_RECORD)
 
     def publish(self, records: DataFrame, commit: Commit) -> None:
+        """Add ``records`` unless ``commit`` was added before."""
         append_once(records.select(*TOPIC_RECORD.names), self.path, commit, compression="gzip")
 
 
@@ -59,15 +62,18 @@ class BrokerTopic:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream."""
         options = {**self._source_options(spark), "startingOffsets": "latest"}
         if self.max_records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
         return _as_topic_records(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the broker still holds."""
         return _as_topic_records(spark.read.format("kafka").options(**self._source_options(spark)).load())
 
     def publish(self, records: DataFrame, commit: Commit) -> None:
+        """Send the records' keys and values; the broker assigns their positions."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.compression.type": "gzip"}
         messages = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         messages.write.format("kafka").mode("append").options(topic=self.name, **options).save()

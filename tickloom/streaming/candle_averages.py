@@ -49,6 +49,7 @@ class CandleAverages(StreamJob):
                 self.table.replace(affected, _revised(self.table.read(affected), arrived, earliest), commit)
 
     def averages(self) -> DataFrame:
+        """Every candle with its present average and the number of candles in that."""
         return self.table.read().select(*_KEY, "close", *_AVERAGE)
 
 

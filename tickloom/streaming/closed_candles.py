@@ -1,0 +1,41 @@
+"""A stream of finished candles, for consumers that have no use for updates and retries."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.datasets import CANDLES
+from tickloom.operators import messages
+from tickloom.operators.candles import is_closed
+from tickloom.schemas import KLINE
+from tickloom.sinks.append import Commit
+from tickloom.sinks.journal import Journal
+from tickloom.streaming.job import StreamJob, append_stateful
+
+TOPIC_RETENTION_HOURS = 24
+
+
+class ClosedCandles(StreamJob):
+    """Passes on every distinct message of a closed candle once; a correction is a new message.
+
+    Spark's state remembers a message for ``horizon_hours`` by the broker's clock, so it stays bounded
+    and a late event is not dropped. A copy that is published later than that gets through.
+    """
+
+    reads = ("kline_topic",)
+    trigger_seconds = CANDLES.trigger_seconds
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, horizon_hours: int = TOPIC_RETENTION_HOURS):
+        super().__init__(spark, output, checkpoint)
+        self.horizon_hours = horizon_hours
+        self.candles = Journal(spark, f"{output}/closed_candles", KLINE, F.col("open_time"))
+
+    def prepare(self, kline_topic: DataFrame) -> DataFrame:
+        return (
+            messages.candles(kline_topic, *KLINE.names, need_timestamp=False)
+            .where(is_closed())
+            .withWatermark("appended_at", f"{self.horizon_hours} hours")
+            .dropDuplicatesWithinWatermark(KLINE.names)
+        )
+
+    def store(self, batch: DataFrame, commit: Commit) -> None:
+        append_stateful(batch, self.candles, commit)

@@ -14,10 +14,10 @@ from tickloom.operators import indicators, messages
 from tickloom.operators.blocks import SlidingWindows
 from tickloom.operators.candles import is_closed
 from tickloom.schemas import POSITION, TIMESTAMP, record, subset
-from tickloom.session import cached, no_rows
+from tickloom.session import no_rows
 from tickloom.sinks.append import Commit, read_appended
 from tickloom.sinks.journal import Journal
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, append_stateful
 from tickloom.streaming.ticks import ALLOWED_LATENESS_MS
 
 
@@ -87,10 +87,7 @@ class FinalizedWindows(StreamJob):
         return self._published(summaries.withColumn("start_ms", F.unix_millis("window.start")))
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        # Counting runs the whole batch, which saves Spark's state even when the append is a repeat.
-        with cached(batch):
-            if batch.count():
-                self.windows.append(batch, commit)
+        append_stateful(batch, self.windows, commit)
 
     def late(self) -> DataFrame:
         """The messages that came too late to count."""

@@ -132,6 +132,7 @@ class IndicatorGauges(StreamJob):
         self.samples.append(changed.select(as_rows(gauge)), commit)
 
     def gauges(self) -> DataFrame:
+        """The current ``value`` of each gauge and pair, and where its window ends."""
         return self._gauges().drop("version")
 
     def _merged(self) -> list[Column]:

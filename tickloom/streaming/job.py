@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.datasets import TICKS
-from tickloom.session import new_workspace
+from tickloom.session import cached, new_workspace
 from tickloom.sinks.append import Commit
+from tickloom.sinks.journal import Journal
 from tickloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -59,11 +60,18 @@ class StreamJob(ABC):
         return self
 
     def _store_batches(self, stream: DataFrame, checkpoint: str, live: bool) -> StreamingQuery:
+        previous: Commit | None = None
+
         def store(batch: DataFrame, batch_id: int) -> None:
+            nonlocal previous
+            if previous:
+                # Spark starts a batch only when the one before is recorded as done.
+                previous.retire()
             # The query's id lives as long as its checkpoint, and so as long as its batch numbers.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            commit = Commit(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
             started = time.monotonic()
-            self.store(batch, Commit(query_id, batch_id))
+            self.store(batch, commit)
+            previous = commit
             log.info("%s stored batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
         return self._launch(stream.writeStream.outputMode(self.output_mode).foreachBatch(store), checkpoint, live)
@@ -74,6 +82,16 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def append_stateful(rows: DataFrame, journal: Journal, commit: Commit) -> None:
+    """Append the batch of a query that keeps state in Spark.
+
+    Spark saves the state only if the whole batch is computed, which a repeated append would not do.
+    """
+    with cached(rows):
+        if rows.count():
+            journal.append(rows, commit)
+
+
 def supervise(queries: Iterable[StreamingQuery], meanwhile: Callable[[], None] | None = None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 

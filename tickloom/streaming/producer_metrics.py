@@ -9,10 +9,9 @@ from tickloom.functions.columns import looked_up
 from tickloom.functions.labels import sample
 from tickloom.operators import frames
 from tickloom.operators.watchlists import parse_watchlist
-from tickloom.session import cached
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import sample_journal
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, append_stateful
 
 
 class ProducerMetrics(StreamJob):
@@ -52,7 +51,4 @@ class ProducerMetrics(StreamJob):
             .when(topic == TICKS.topic, F.array(sent, price, volume))
             .otherwise(F.array(sent))
         )
-        # Counting runs the whole batch, which saves Spark's state even when the append is a repeat.
-        with cached(batch):
-            if batch.count():
-                self.samples.append(batch.select(F.inline(samples)), commit)
+        append_stateful(batch.select(F.inline(samples)), self.samples, commit)

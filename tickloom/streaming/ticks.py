@@ -88,7 +88,9 @@ class LateTicks(StreamJob):
             self.marks.replace(known.groupBy("partition_id").agg(F.max("timestamp").alias("timestamp")), commit)
 
     def late(self) -> DataFrame:
+        """The ticks that were more than the allowance behind."""
         return read_appended(self.spark, f"{self.ticks_path}/arrival=late", self.schema)
 
     def on_time(self) -> DataFrame:
+        """All other ticks."""
         return read_appended(self.spark, f"{self.ticks_path}/arrival=on_time", self.schema)

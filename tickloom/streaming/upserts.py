@@ -42,6 +42,7 @@ class SlidingAverages(StreamJob):
         self.table.merge(indicators.sma_summaries(batch), combine, commit)
 
     def windows(self) -> DataFrame:
+        """Every window so far, the unfinished ones included."""
         return indicators.sma_columns(self.table.read())
 
 
@@ -65,6 +66,7 @@ class SlidingStrength(StreamJob):
         self.table.merge(indicators.rsi_summaries(batch), combine, commit)
 
     def windows(self) -> DataFrame:
+        """Every window so far, the unfinished ones included."""
         return indicators.rsi_columns(self.table.read())
 
 
@@ -91,6 +93,7 @@ class DailyStatistics(StreamJob):
         self.table.merge(days.agg(*summarise_prices(), F.count("*").alias("num_ticks")), combine, commit)
 
     def statistics(self) -> DataFrame:
+        """The report as it stands."""
         return price_statistics(self.table.read().withColumn("fecha", utc_date("day_ms")))
 
 
@@ -155,5 +158,6 @@ class AlertCounts(StreamJob):
             self.samples.append(changed.select(as_rows(count)), commit)
 
     def counts(self) -> DataFrame:
+        """Every minute's alerts so far, with the largest change among them."""
         window_start = instant("start_ms").alias("window_start")
         return self.table.read().select("par", "tipo", window_start, "num_alerts", "max_variacion_abs")
