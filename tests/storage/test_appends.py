@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import MIDNIGHT_MS, assert_same, data_files, frame, moment, physical_plan, tick
 from tickloom.datasets import TICKS
 from tickloom.schemas import TICKER_HISTORY, SchemaMismatch
-from tickloom.sinks.append import Commit, read_appended
+from tickloom.sinks.append import Commit, abandoned_writes, read_appended
 from tickloom.sinks.journal import Journal
 from tickloom.sinks.tables import read_checked
 from tickloom.sources.catalog import register_history
@@ -48,6 +48,7 @@ def test_a_crash_between_moves_is_repaired_by_the_replay(spark, rows, path, monk
     with monkeypatch.context() as patch, pytest.raises(OSError, match="planned crash"):
         patch.setattr(Location, "move_to", failing_move)
         append_history(rows, path, Commit("query", 1))
+    assert len(abandoned_writes(spark, path)) == (0 if moves_before_crash else 1)
     append_history(rows, path, Commit("query", 1))
     assert_same(read_appended(spark, path, TICKER_HISTORY), rows.union(rows))
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import (
     MIDNIGHT_MS,
@@ -97,12 +98,15 @@ def test_the_live_service_ends_when_one_stream_fails(spark, feed, candle_feed, t
     def fail(job, batch, commit):
         raise OSError("planned failure")
 
+    triggers, trigger = [], DataStreamWriter.trigger
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda self, **by: triggers.append(by) or trigger(self, **by))
     monkeypatch.setattr(KlineIngest, "store", fail)
     candle_feed.publish(candle(0))
     folders = str(tmp_path / "output"), str(tmp_path / "checkpoint")
     with pytest.raises(StreamingQueryException, match="planned failure"):
         run_ingest_service(spark, IngestSettings(feed.topic, candle_feed.topic, *folders, live=True))
     assert not spark.streams.active
+    assert triggers == [{"processingTime": "10 seconds"}, {"processingTime": "30 seconds"}]
 
 
 def test_a_restarted_producer_publishes_no_frame_twice(spark, rough_dir):

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.cli.options import add_command, add_locations
 from tickloom.datasets import DATASETS
 from tickloom.plans.registry import all_plans
+from tickloom.sinks.append import abandoned_writes
+from tickloom.sinks.manifests import Manifests
 from tickloom.sinks.tables import read_stored, unreferenced_folders
 from tickloom.sources.history import read_history
+from tickloom.sources.storage import Location
 
 
 def list_queries() -> None:
@@ -36,8 +39,9 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 
 def unreferenced(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that a replaceable table no longer uses. Nothing is removed."""
-    for folder in unreferenced_folders(spark, options.path):
+    """List the folders that earlier runs left in an output and that it no longer needs. Nothing is removed."""
+    is_replaceable = Manifests(Location(spark, options.path)).current().number > 0
+    for folder in (unreferenced_folders if is_replaceable else abandoned_writes)(spark, options.path):
         print(folder)
 
 

@@ -26,7 +26,9 @@ LOCATIONS = {
 def add_command(commands, name: str, run: Callable, *locations: str) -> argparse.ArgumentParser:
     """Add a command that is described by the docstring of ``run`` and requires ``locations``."""
     text = inspect.getdoc(run) or name
-    parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    parser = commands.add_parser(
+        name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     parser.set_defaults(run=run, needs_spark=True, usage_error=parser.error)
     add_locations(parser, *locations, required=True)
     return parser

@@ -117,7 +117,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--keep-hours", type=int, default=RETENTION_HOURS, metavar="N", help="default: %(default)s")
 
     parser = _stream_command(commands, "stream", stream)
-    parser.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB", help=", ".join(STREAM_JOBS))
+    parser.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB", help="see below")
+    purposes = (f"  {name:16}{job.__doc__.splitlines()[0]}" for name, job in STREAM_JOBS.items())
+    parser.epilog = "\n".join(["jobs:", *purposes])
     add_locations(parser, *_TOPICS, "metric_samples", "log_offsets", "group_commits", "ticker_history", "kline_history")
 
 

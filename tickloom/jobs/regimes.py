@@ -12,7 +12,8 @@ from tickloom.functions.clock import HOUR_MS, floor_to, instant
 from tickloom.functions.columns import is_finite
 from tickloom.functions.moments import population_deviation, summarise_prices
 from tickloom.operators.ticks import is_priced_tick
-from tickloom.session import cut_lineage
+from tickloom.schemas import DOUBLE, INT, record
+from tickloom.session import cut_lineage, few_rows
 from tickloom.sinks.tables import publish_snapshot
 
 REGIMES = 4
@@ -71,9 +72,9 @@ def learn_regimes(ticks: DataFrame, output: str, regimes: int = REGIMES, seed: i
         centres = _settled(scaled, [tuple(centre.tolist()) for centre in model.clusterCenters()], regimes)
     centres.sort()
 
-    schema = "regime int, " + ", ".join(f"{name} double" for name in _SCALED)
-    numbered = [(regime, *centre) for regime, centre in enumerate(centres)]
-    publish_snapshot(ticks.sparkSession.createDataFrame(numbered, schema).coalesce(1), f"{output}/centres")
+    schema = record(regime=INT, **dict.fromkeys(_SCALED, DOUBLE))
+    rows = [(regime, *centre) for regime, centre in enumerate(centres)]
+    publish_snapshot(few_rows(ticks.sparkSession, schema, rows), f"{output}/centres")
     regime = _nearest(centres)["regime"] if centres else F.lit(0)
     return scaled.select(*hours.columns, regime.alias("regime"))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     MapType,
     StringType,
@@ -24,6 +25,7 @@ BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
+INT = IntegerType()
 LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()

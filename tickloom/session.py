@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -90,3 +90,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer removes from unions and joins."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
+def few_rows(spark: SparkSession, schema: StructType, rows: Sequence[Sequence]) -> DataFrame:
+    """A handful of rows as literals in one partition; ``createDataFrame`` would start Python workers."""
+    if not rows:
+        return no_rows(spark, schema)
+    structs = [F.struct(*[F.lit(value) for value in row]).cast(schema) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

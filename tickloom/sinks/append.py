@@ -18,6 +18,8 @@ from tickloom.session import no_rows
 from tickloom.sources.storage import Location, OwnLocation
 
 _PARALLEL_MOVES = 8
+_RECEIPTS = "_receipts"
+_STAGED = "_staged"
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,11 @@ def append_once(
     none has shown readers nothing and starts over. A folder takes one writer at a time.
     """
     target = Location(rows.sparkSession, path)
-    receipts, receipt = target / "_receipts", f"{commit.writer}-{commit.batch}"
+    receipts, receipt = target / _RECEIPTS, f"{commit.writer}-{commit.batch}"
     if (receipts / receipt).exists():
         _publish(target / (receipts / receipt).read_text(), target)
         return
-    staged = target.new_folder("_staged")
+    staged = target.new_folder(_STAGED)
     try:
         write_partitioned(rows, staged.path, partition_by, sort_by, **options)
     except Exception:
@@ -95,6 +97,15 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def abandoned_writes(spark: SparkSession, path: str) -> list[str]:
+    """The hidden folders of appends whose process was killed before their receipt; no replay needs them."""
+    target = Location(spark, path)
+    receipts = target / _RECEIPTS
+    needed = {(receipts / name).read_text() for name in receipts.children()}
+    staged = (name for name in target.children(hidden=True) if name.startswith(_STAGED))
+    return [(target / name).path for name in staged if name not in needed]
+
+
 def _publish(staged: Location, target: Location) -> None:
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(lambda name: _merge(staged / name, target / name), staged.children()))

@@ -32,12 +32,12 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def children(self) -> list[str]:
-        """Sorted names of the entries that Spark would read; none if the folder is missing."""
+    def children(self, hidden: bool = False) -> list[str]:
+        """Sorted names of the entries that Spark would read, or of the others; none if the folder is missing."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern, without fetching the others."""

@@ -4,11 +4,11 @@ import datetime
 import time
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.schemas import BATCH_LOG
+from tickloom.session import few_rows
 from tickloom.sinks.append import Commit, append_once
 
 
@@ -33,22 +33,14 @@ class BatchLog:
 
     def flush(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Write the batches that the named queries have finished since the last call."""
-        rows = [
-            {
-                "site_id": self.site_id,
-                "query_name": name,
-                "batch_id": report.batchId,
-                "started_at": datetime.datetime.fromisoformat(report.timestamp),
-                "input_rows": report.numInputRows,
-                "duration_s": report.batchDuration / 1000,
-            }
-            for name, query in queries.items()
-            for report in query.recentProgress
-            # An idle query also reports, under the number of the batch that it has yet to run.
-            if "addBatch" in report.durationMs and report.batchId > self._last_batch.get(name, -1)
-        ]
+        rows = []
+        for name, query in queries.items():
+            for report in query.recentProgress:
+                # An idle query also reports, under the number of the batch that it has yet to run.
+                if "addBatch" in report.durationMs and report.batchId > self._last_batch.get(name, -1):
+                    started_at, seconds = datetime.datetime.fromisoformat(report.timestamp), report.batchDuration / 1000
+                    rows.append((self.site_id, name, report.batchId, started_at, report.numInputRows, seconds))
+                    self._last_batch[name] = report.batchId
         if rows:
-            reports = self.spark.createDataFrame(pa.Table.from_pylist(rows), BATCH_LOG)
-            append_once(reports.coalesce(1), self.path, Commit.single())
-        self._last_batch |= {row["query_name"]: row["batch_id"] for row in rows}
+            append_once(few_rows(self.spark, BATCH_LOG, rows), self.path, Commit.single())
         self._flushed_at = time.monotonic()

@@ -20,7 +20,7 @@ _EVER_SINCE, _FOR_NOW = -(2**61), 2**61
 
 
 class PairSilences(StreamJob):
-    """Keeps the stretches longer than ``limit_ms`` in which a pair had no tick.
+    """Keeps the stretches in which a pair had no tick for longer than a limit, by default two minutes.
 
     The table holds only these gaps, along with the endless ones before and after each pair's ticks.
     The gaps of two sets of ticks together are the overlaps of the gaps of each, so a batch is merged
