@@ -1,10 +1,14 @@
 """Every plan that has an SQL statement returns what DuckDB computes from it."""
 
+import json
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_same, expected, write_tables
+from tests.support import as_message, assert_same, expected, tuples, write_tables
 from tickloom.plans.registry import all_plans
 from tickloom.plans.sql import has_sql
+from tickloom.schemas import TICKER
 
 PLANS = all_plans()
 
@@ -26,3 +30,13 @@ def test_plan_matches_its_sql(result, folders, name, data):
     rows = result(name=name, data=data)
     assert_same(rows, expected(folders[data], name))
     assert rows.num_rows or data != "rough", "the rough data no longer exercises this plan"
+
+
+def test_republished_messages_decode_to_exactly_the_stored_ticks(spark, rough, rough_dir):
+    decoded = Counter()
+    for topic, key, value, *shown in tuples(PLANS["ticker_republish"](spark, rough_dir)):
+        message = json.loads(value)
+        assert (topic, key, list(message)) == ("market.ticker", message["par"], TICKER.names)
+        assert shown == [message[name] for name in ("timestamp", "precio", "ts_iso")]
+        decoded[tuple(message.values())] += 1
+    assert decoded == Counter(tuple(as_message(row).values()) for row in rough["ticker_history"] if row["par"])

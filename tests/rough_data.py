@@ -51,6 +51,7 @@ def _ticks(rng: random.Random) -> list[dict]:
     rows = []
     for pair in [*PAIRS, ""]:
         time, price, change = MIDNIGHT_MS - 1_200_000, rng.choice([0.00001, 1.0, 9000.0]), 0.0
+        opened = price
         for _ in range(rng.randint(60, 160)):
             time += rng.choices([1, 10_000, 29_999, 120_000, 120_001, 300_000, 5_000_000], [9, 60, 9, 2, 2, 2, 1])[0]
             price *= rng.choice([1, 1, 1.00001, 0.9999, 1.03, 0.96])
@@ -60,7 +61,7 @@ def _ticks(rng: random.Random) -> list[dict]:
                     "tipo": "ticker",
                     "par": pair,
                     "precio": 0.0 if rng.random() < 0.02 else price * (1 + version / 100),
-                    "open": price,
+                    "open": opened,
                     "high": price * 1.005,
                     "low": price * 0.9,
                     "volumen": 5.0 if pair == "007" else rng.uniform(-1, 100),

@@ -25,8 +25,9 @@ from tests.support import (
 )
 from tickloom import metrics
 from tickloom.datasets import DATASETS
-from tickloom.functions.labels import label, series_name
+from tickloom.functions.labels import label, selector, series_name
 from tickloom.operators import panels, series
+from tickloom.operators.alerts import PRODUCER_SILENT
 from tickloom.schemas import TOPIC_RECORD
 from tickloom.sinks.append import Commit
 from tickloom.sources.storage import Location
@@ -37,6 +38,7 @@ from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
 from tickloom.streaming.ingest import IngestSettings, KlineIngest, TickerIngest, run_ingest_service
 from tickloom.streaming.metric_ingest import MetricIngest
 from tickloom.streaming.producer import Producer
+from tickloom.streaming.producer_metrics import ProducerMetrics
 from tickloom.streaming.silence import PairSilences
 from tickloom.streaming.ticks import LateTicks
 from tickloom.streaming.upserts import AlertCounts
@@ -128,6 +130,27 @@ def test_a_restarted_producer_publishes_no_frame_twice(spark, rough_dir):
         assert (topic, key.decode(), list(message)) == (dataset.topic, message["par"], dataset.message.names)
 
 
+def test_with_a_heartbeat_a_stopped_feed_shows_as_a_counter_that_stands_still(spark, tmp_path):
+    class Crashing(ProducerMetrics):
+        trigger_seconds = 1
+
+        def store(self, batch, commit):
+            super().store(batch, commit)
+            if commit.batch == 2:
+                raise InterruptedError("planned crash")
+
+    frames = [{"frame_id": 1, "received_at": moment(0), "payload": '{"e": "kline", "s": "A"}'}]
+    stream = stream_table(spark, write_tables(tmp_path, feed_frames=frames), "feed_frames")
+    first = Crashing.in_workspace(spark, heartbeat=True)
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        first.run(stream, live=True)
+    job = ProducerMetrics(spark, first.output, first.checkpoint, heartbeat=True).run(stream).run(stream)
+    counted = tuples(job.samples.read().where(selector(metrics.MESSAGES_SENT)).select("value"))
+    assert len(counted) > 3 and set(counted) == {(1.0,)}
+    assert not PRODUCER_SILENT.breaches(job.samples.read()).isEmpty()
+    assert current_values(job.samples.read())[metrics.SOCKET_ERRORS, ""] == 0
+
+
 def test_job_metrics_are_sampled_after_each_non_empty_batch(spark, feed):
     job = JobMetrics.in_workspace(spark).run(feed.publish(tick(9, 5.0, cambio_pct=4.0)))
     job.run(feed.publish(tick(10, par="")))

@@ -59,7 +59,7 @@ def produce(spark: SparkSession, options: Namespace) -> None:
     topics = {name: topic_at(address) for name in _TOPICS if (address := getattr(options, name))}
     jobs = [
         Producer(spark, options.output, f"{options.checkpoint}/messages", watchlist=options.pairs, **topics),
-        ProducerMetrics(spark, options.output, f"{options.checkpoint}/metrics", options.pairs),
+        ProducerMetrics(spark, options.output, f"{options.checkpoint}/metrics", options.pairs, heartbeat=True),
     ]
     _run_side_by_side(spark, options, jobs)
 

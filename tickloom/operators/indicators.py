@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.bands import RSI_BANDS
-from tickloom.functions.clock import MINUTE_MS, SECOND_MS, floor_to, instant, on_calendar
+from tickloom.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, instant, on_calendar
 from tickloom.functions.columns import sums
 from tickloom.functions.market import OVERBOUGHT, OVERSOLD, relative_strength, rise, strength_index
 from tickloom.functions.moments import PRICE_SUMMARY, merge_price_summaries, sample_deviation, summarise_prices
 from tickloom.operators.blocks import SlidingWindows
 from tickloom.operators.candles import candle_timeline, final_minute_candles, is_closed
+from tickloom.operators.timeline import Timeline
 from tickloom.schemas import DOUBLE, LONG, STRING, record
 
 SMA_CANDLES = 20
@@ -120,6 +121,20 @@ def sliding_strength(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS)
     return rsi_columns(rsi_summaries(candles, windows)).withColumn("band", RSI_BANDS.colour(F.col("rsi")))
 
 
+def strength_extremes(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS) -> DataFrame:
+    """The unbroken stretches of windows in which a pair was overbought or oversold, and how far it went."""
+    zone = F.when(F.col("sobrecompra"), "overbought").when(F.col("sobreventa"), "oversold")
+    extreme = (
+        sliding_strength(candles, windows)
+        .select("par", F.unix_millis("window_start").alias("start_ms"), "rsi", zone.alias("zone"))
+        .dropna(subset="zone")
+    )
+    folds = {"num_windows": (F.sum, F.lit(1)), "min_rsi": (F.min, F.col("rsi")), "max_rsi": (F.max, F.col("rsi"))}
+    runs = Timeline.of(["par", "zone"], "start_ms", DAY_MS).runs(extreme, folds, max_gap=windows.slide_ms)
+    starts = (instant("run_first").alias("first_window_start"), instant("run_last").alias("last_window_start"))
+    return runs.select("par", "zone", *starts, *folds)
+
+
 def candle_average_columns(window: WindowSpec) -> dict[str, Column]:
     """The mean close of a candle and its 19 predecessors, or as many as exist, and their number."""
     frame = window.rowsBetween(1 - SMA_CANDLES, 0)

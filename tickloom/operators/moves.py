@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, instant
+from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, instant, utc_date
 from tickloom.functions.columns import for_several_readers
 from tickloom.functions.market import PUMP_DUMP_PCT, is_pump_or_dump, is_sharp_move, move_kind, percent_change
 from tickloom.operators.asof import asof_join
 from tickloom.operators.blocks import SlidingWindows, with_time_frames
 from tickloom.operators.candles import final_minute_candles
 from tickloom.operators.indicators import SMA_WINDOWS, averaged_candles
-from tickloom.operators.ticks import TICK_KEY, final_ticks, has_tick_key, tick_timeline
+from tickloom.operators.ticks import TICK_KEY, final_ticks, has_tick_key, is_priced_tick, tick_timeline
 
 MOVE_SPAN_MS = 5 * MINUTE_MS
 
@@ -22,6 +22,25 @@ def alert_lines(ticks: DataFrame, threshold: float = PUMP_DUMP_PCT) -> DataFrame
     return ticks.where(is_pump_or_dump(threshold=threshold)).withColumns({"tipo": move_kind(), "message": message})
 
 
+def missed_alerts(ticks: DataFrame, threshold: float = PUMP_DUMP_PCT) -> DataFrame:
+    """Per pair and UTC day, the pumps and dumps that raised no alert because the feed sent no change.
+
+    A missing change is stored as 0 or null, so here it is derived from the 24-hour open and the price.
+    Each stored row counts, as each would have raised an alert.
+    """
+    unreported = F.col("cambio_pct").isNull() | (F.col("cambio_pct") == 0)
+    change = percent_change("open", "precio")
+    return (
+        ticks.where(is_priced_tick() & (F.col("open") > 0) & unreported & is_sharp_move(change, threshold))
+        .groupBy("par", utc_date("timestamp").alias("fecha"), move_kind(change).alias("tipo"))
+        .agg(
+            F.count("*").alias("missed_alerts"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max(F.abs(change)).alias("max_variacion_abs"),
+        )
+    )
+
+
 def sudden_moves(
     ticks: DataFrame, windows: SlidingWindows = SMA_WINDOWS, threshold: float = PUMP_DUMP_PCT
 ) -> DataFrame:

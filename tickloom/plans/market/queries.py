@@ -63,6 +63,11 @@ def rsi_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.sliding_strength(_candles(spark, data_dir)).drop("rs")
 
 
+def rsi_extreme_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each pair was overbought or oversold, instead of one flag per window."""
+    return indicators.strength_extremes(_candles(spark, data_dir))
+
+
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conventional 14-period strength index: close to close, smoothed recursively."""
     return indicators.wilder_strength(_candles(spark, data_dir))
@@ -79,6 +84,11 @@ def pump_dump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("par", "timestamp", "precio", "cambio_pct", "tipo", "message")
 
 
+def missed_pump_dump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pumps and dumps that went unnoticed because the feed left out the 24-hour change."""
+    return moves.missed_alerts(_ticks(spark, data_dir))
+
+
 def window_pump_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden moves: the five-minute windows in which a pair's price changed by more than 3 percent."""
     return moves.sudden_moves(_ticks(spark, data_dir))

@@ -202,7 +202,8 @@ def publish_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = (
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows at ``path`` under their own schema, be it a table of this module or plain Parquet."""
-    manifest = Manifests(Location(spark, path)).current()
+    location = Location(spark, path)
+    manifest = Manifests(location).current() if location.is_folder() else Manifest()
     if not manifest.number:
         return spark.read.parquet(path)
     return SnapshotTable(spark, path, StructType.fromJson(manifest.schema)).read()

@@ -29,15 +29,15 @@ class HistoryIngest(StreamJob):
 
     dataset: Dataset
 
+    # A small batch costs a file per pair rather than bytes, so it is worth spreading over many tasks.
+    batch_settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         self.history_path = f"{output}/{self.dataset.name}"
         self.quarantine_path = f"{output}/quarantine/{self.dataset.name}"
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        # A small batch costs a file per pair rather than bytes, so it is worth spreading over many tasks.
-        # The setting stays within the session that Spark made for this stream.
-        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
         with cached(batch):
             records, unusable = batch.select(F.count("*"), F.count("reason")).first()
             writes = []

@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,14 @@ class StreamJob(ABC):
     """A streaming plan (``prepare``) and the storing of each of its micro-batches (``store``).
 
     ``store`` must have the same effect however often it is called with one commit. ``reads`` names
-    the tables (see ``sources.tables``) whose streams ``prepare`` takes, in that order.
+    the tables (see ``sources.tables``) whose streams ``prepare`` takes, in that order. ``batch_settings``
+    apply within the session that Spark makes for the stream, not to the caller's.
     """
 
     reads: tuple[str, ...] = ("ticker_topic",)
     trigger_seconds = TICKS.trigger_seconds
     output_mode = "append"
+    batch_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         self.spark = spark
@@ -67,6 +69,8 @@ class StreamJob(ABC):
             if previous:
                 # Spark starts a batch only when the one before is recorded as done.
                 previous.retire()
+            for name, value in self.batch_settings.items():
+                batch.sparkSession.conf.set(name, value)
             # The query's id lives as long as its checkpoint, and so as long as its batch numbers.
             commit = Commit(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
             started = time.monotonic()

@@ -19,13 +19,20 @@ class ProducerMetrics(StreamJob):
 
     Spark's state holds one row per topic and pair, and one without either for the errors. Like a
     scrape, every batch samples all of them. Give the job the same ``watchlist`` as the producer.
+
+    Spark runs no batch without input, so a feed that stops would stop the samples too, and the rule that
+    watches for a counter standing still would see nothing. With ``heartbeat`` every trigger has a batch.
+    That setting must stay the same for a checkpoint.
     """
 
     reads = ("feed_frames",)
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, watchlist: str | None = None):
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, watchlist: str | None = None, heartbeat: bool = False
+    ):
         super().__init__(spark, output, checkpoint)
+        self.heartbeat = heartbeat
         self.pairs = None if watchlist is None else parse_watchlist(watchlist)
         self.samples = sample_journal(spark, output)
 
@@ -39,7 +46,11 @@ class ProducerMetrics(StreamJob):
         )
         errors = feed_frames.where(F.col("socket_error").isNotNull()).select("socket_error")
         events = messages.unionByName(errors, allowMissingColumns=True)
-        return events.groupBy("topic", "par").agg(F.count("*").alias("total"), F.max("quote").alias("quote"))
+        if self.heartbeat:
+            beats = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select("value")
+            events = events.unionByName(beats, allowMissingColumns=True)
+        total = F.count("quote") + F.count("socket_error")
+        return events.groupBy("topic", "par").agg(total.alias("total"), F.max("quote").alias("quote"))
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         now, topic, par = F.current_timestamp(), F.col("topic"), F.col("par")
