@@ -23,8 +23,8 @@ from tickloom.jobs.reports import check_quality, write_reports
 from tickloom.operators.versions import greatest_version
 from tickloom.plans.sql import load_sql
 from tickloom.schemas import METRIC_SAMPLE, TICKER_HISTORY, TOPIC_RECORD
+from tickloom.sinks.history import append_history
 from tickloom.sinks.tables import read_stored
-from tickloom.sources.history import append_history
 from tickloom.sources.tables import read_table, table_path
 
 

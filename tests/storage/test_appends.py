@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import MIDNIGHT_MS, assert_same, data_files, frame, moment, physical_plan, tick
 from tickloom.datasets import TICKS
-from tickloom.schemas import TICKER_HISTORY, SchemaMismatch
+from tickloom.schemas import INGESTED_TICKER, TICKER_HISTORY, SchemaMismatch
 from tickloom.sinks.append import Commit, abandoned_writes, read_appended
+from tickloom.sinks.history import append_batch, append_history
 from tickloom.sinks.journal import Journal
 from tickloom.sinks.tables import read_checked
 from tickloom.sources.catalog import register_history
-from tickloom.sources.history import Dates, append_history, read_history, read_pair_day
+from tickloom.sources.history import HISTORY_LAYOUT, Dates, read_history, read_pair_day
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import read_table
 
@@ -53,6 +54,24 @@ def test_a_crash_between_moves_is_repaired_by_the_replay(spark, rows, path, monk
     assert_same(read_appended(spark, path, TICKER_HISTORY), rows.union(rows))
 
 
+@pytest.mark.parametrize(("published", "left_by_tasks"), [(0, 0), (2, 0), (2, 3), (7, 0)])
+def test_a_replayed_batch_adds_only_what_the_killed_attempt_did_not(spark, path, published, left_by_tasks):
+    ticks = [{"par": "undated"}, *TICK_ROWS]
+    batch = frame(spark, INGESTED_TICKER, [{**row, "partition_id": 0, "log_offset": n} for n, row in enumerate(ticks)])
+    earlier = batch.withColumn("partition_id", F.lit(1).cast("long"))
+    append_batch(earlier, path, Commit("query", 0))
+
+    # What a kill during Spark's job commit leaves: some files in place, some still in a finished task's folder.
+    Commit("query", 1).leave_receipt(Location(spark, path))
+    unmoved = f"{path}/_temporary/0/task_202503010000_0001_m_000000"
+    for folder, first, count in ((path, 0, published), (unmoved, published, left_by_tasks)):
+        part = batch.where(F.col("log_offset").between(first, first + count - 1))
+        part.write.mode("append").partitionBy(*HISTORY_LAYOUT).parquet(folder)
+
+    append_batch(batch, path, Commit("query", 1))
+    assert_same(read_appended(spark, path, INGESTED_TICKER), earlier.union(batch))
+
+
 def test_a_failed_write_leaves_nothing_behind(rows, path):
     with pytest.raises(SparkRuntimeException, match="planned failure"):
         append_history(rows.withColumn("low", F.raise_error("planned failure").cast("double")), path)

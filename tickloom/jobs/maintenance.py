@@ -12,8 +12,9 @@ from tickloom.operators.versions import greatest_version
 from tickloom.schemas import INGESTED_TICKER, METRIC_SAMPLE, TICKER, TICKER_HISTORY
 from tickloom.session import cached, cut_lineage
 from tickloom.sinks.append import read_appended
+from tickloom.sinks.history import append_history
 from tickloom.sinks.tables import SlicedTable, SnapshotTable, publish_snapshot
-from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, append_history, fits_folder_name
+from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, fits_folder_name
 
 RETENTION_HOURS = 15 * 24
 

@@ -15,8 +15,9 @@ from tickloom.operators.unions import stack
 from tickloom.schemas import TICKER_HISTORY
 from tickloom.session import new_workspace, no_rows, run_together
 from tickloom.sinks.append import read_appended
+from tickloom.sinks.history import append_history
 from tickloom.sources.catalog import register_history
-from tickloom.sources.history import append_history, read_pair_day
+from tickloom.sources.history import read_pair_day
 from tickloom.sources.tables import read_table, table_path
 
 

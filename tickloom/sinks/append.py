@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,16 +35,22 @@ class Commit:
         """The identity of a write that is not part of a stream."""
         return cls(uuid.uuid4().hex, 0)
 
+    def receipt_in(self, target: Location) -> Location:
+        """Where an output folder keeps the receipt of this write."""
+        return target / _RECEIPTS / f"{self.writer}-{self.batch}"
+
+    def leave_receipt(self, target: Location, text: str = "") -> None:
+        """Create that receipt, by which a replay knows that this write got so far."""
+        self.receipts.append((target / _RECEIPTS).create_file(self.receipt_in(target).name, text))
+
     def retire(self) -> None:
         """Remove the receipts made under this object; for when its batch can no longer be replayed."""
         while self.receipts:
             self.receipts.pop().remove()
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), **options: str
-) -> None:
-    """Write a new folder with few files per partition; oversized partitions are split over tasks.
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of few files per partition; oversized partitions are split over tasks.
 
     Each file is sorted by ``sort_by``, so that filters on those columns can skip most of it.
     """
@@ -54,7 +60,7 @@ def write_partitioned(
         rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts}).hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.partitionBy(*partition_by).options(**options).parquet(path)
+    return rows.write.partitionBy(*partition_by)
 
 
 def append_once(
@@ -69,20 +75,20 @@ def append_once(
 
     The rows are written to a hidden folder, a receipt naming that folder is created, and the files
     are moved into place. A repeat that finds the receipt only finishes the moves; one that finds
-    none has shown readers nothing and starts over. A folder takes one writer at a time.
+    none has shown readers nothing and starts over. The moves cost a few calls per partition, so a
+    stream that writes to thousands uses ``sinks.history.append_batch`` instead.
     """
     target = Location(rows.sparkSession, path)
-    receipts, receipt = target / _RECEIPTS, f"{commit.writer}-{commit.batch}"
-    if (receipts / receipt).exists():
-        _publish(target / (receipts / receipt).read_text(), target)
+    if (receipt := commit.receipt_in(target)).exists():
+        _publish(target / receipt.read_text(), target)
         return
     staged = target.new_folder(_STAGED)
     try:
-        write_partitioned(rows, staged.path, partition_by, sort_by, **options)
+        partitioned_writer(rows, partition_by, sort_by).options(**options).parquet(staged.path)
     except Exception:
         staged.remove()
         raise
-    commit.receipts.append(receipts.create_file(receipt, staged.name))
+    commit.leave_receipt(target, staged.name)
     _publish(staged, target)
     staged.remove()
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.clock import HOUR_MS, floor_to, utc_date
 from tickloom.schemas import conform
 from tickloom.session import cached, no_rows
-from tickloom.sinks.append import Commit, write_partitioned
+from tickloom.sinks.append import Commit, partitioned_writer
 from tickloom.sinks.manifests import Manifest, Manifests
 from tickloom.sources.storage import Location, OwnLocation
 
@@ -61,7 +61,7 @@ class _VersionedTable:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> OwnLocation:
         folder = self.location.new_folder("data")
-        write_partitioned(rows, folder.path, partition_by, sort_by)
+        partitioned_writer(rows, partition_by, sort_by).parquet(folder.path)
         return folder
 
     def _scan(self, parts: Collection[str]) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from tickloom.datasets import Dataset
 from tickloom.schemas import conform
 from tickloom.session import no_rows
-from tickloom.sinks.append import Commit, append_once
 from tickloom.sinks.tables import read_stored
 from tickloom.sources.storage import Location
 
@@ -31,11 +30,6 @@ def fits_folder_name(name: str) -> Column:
     return ((3 * size <= room) | (size + 2 * escaped <= room)) & ~F.col(name).contains("\0")
 
 
-def append_history(rows: DataFrame, path: str, commit: Commit | None = None) -> None:
-    """Add rows to a history. Folders that get no rows are not touched."""
-    append_once(rows, path, commit or Commit.single(), HISTORY_LAYOUT, HISTORY_ORDER)
-
-
 @dataclass(frozen=True)
 class Dates:
     """A range of stored dates, both ends included; an end that is not given is open."""

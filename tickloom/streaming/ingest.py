@@ -14,7 +14,8 @@ from tickloom.operators import messages
 from tickloom.operators.ticks import enrich_ticks
 from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit, append_once, read_appended
-from tickloom.sources.history import append_history, fits_folder_name
+from tickloom.sinks.history import append_batch
+from tickloom.sources.history import fits_folder_name
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import StreamJob, supervise
 from tickloom.streaming.progress import BatchLog
@@ -43,7 +44,7 @@ class HistoryIngest(StreamJob):
             writes = []
             if records > unusable:
                 usable = messages.accepted(batch).select(*self.dataset.ingested.names)
-                writes.append(partial(append_history, usable, self.history_path, commit))
+                writes.append(partial(append_batch, usable, self.history_path, commit))
             if unusable:
                 writes.append(partial(append_once, messages.rejected(batch), self.quarantine_path, commit, ["reason"]))
             run_together(self.spark, writes)
