@@ -54,8 +54,9 @@ def test_a_backfill_adds_whole_missing_ticks_once_and_touches_nothing_else(spark
     before = data_files(history)
     messages = [tick(0, 5.0, "B"), tick(1, 2.0, low=0.5), tick(1, 3.0), {"par": "A"}]
     records = frame(spark, TOPIC_RECORD, [topic_record(n, as_message(row)) for n, row in enumerate(messages)])
-    assert tuples(maintenance.backfill_ticks(records, history, quarantine).select("precio", "low")) == [(2.0, 0.5)]
-    assert maintenance.backfill_ticks(records, history, quarantine).isEmpty()
+    inserted = maintenance.backfill_history(records, TICKS, history, quarantine)
+    assert tuples(inserted.select("precio", "low")) == [(2.0, 0.5)]
+    assert maintenance.backfill_history(records, TICKS, history, quarantine).isEmpty()
     assert before < data_files(history)
     assert [file.parts[-3] for file in data_files(history) - before] == ["par=A"]
     assert tuples(read_stored(spark, quarantine).select("log_offset", "reason")) == [(3, "no_timestamp")]

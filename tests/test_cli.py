@@ -1,6 +1,9 @@
 """The commands, chained as an operator would: frames to topics to histories to everything else."""
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -76,10 +79,10 @@ def test_the_platform_can_monitor_itself_from_what_its_streams_publish(spark, ru
 def test_a_republished_history_has_nothing_to_backfill(run, histories, tmp_path, capsys):
     history = histories["ticker_history"]
     run("republish", "ticker", history=history, topic=tmp_path / "topic")
-    run("backfill", ticker_topic=tmp_path / "topic", ticker_history=history, quarantine=tmp_path / "quarantine")
+    run("backfill", "ticker", topic=tmp_path / "topic", history=history, quarantine=tmp_path / "quarantine")
     run("quality", output=tmp_path / "failing", **histories)
     printed = capsys.readouterr().out
-    assert "inserted 0 ticks" in printed and printed.count("repeated_row") == 2
+    assert "inserted 0 rows" in printed and printed.count("repeated_row") == 2
 
 
 def test_streams_side_by_side_with_a_seed(spark, run, data_dir, tmp_path):
@@ -124,3 +127,9 @@ def test_a_missing_input_is_named_before_anything_starts(run, tmp_path, capsys):
         run("stream", "sma", "gauges", ticker_topic=tmp_path, output=tmp_path / "out", checkpoint=tmp_path / "progress")
     assert "these jobs need --kline-topic" in capsys.readouterr().err
     assert not any(tmp_path.iterdir())
+
+
+def test_the_package_runs_as_a_module():
+    root = Path(__file__).parents[1]
+    done = subprocess.run([sys.executable, "-m", "tickloom", "list"], cwd=root, capture_output=True, text=True)
+    assert done.returncode == 0 and "daily_price_stats" in done.stdout

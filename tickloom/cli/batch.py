@@ -9,7 +9,7 @@ from tickloom.cli.options import add_command
 from tickloom.datasets import CANDLES, DATASETS, TICKS
 from tickloom.jobs import dashboards, feed
 from tickloom.jobs.jump_model import train_jump_model
-from tickloom.jobs.maintenance import backfill_ticks, compact_history
+from tickloom.jobs.maintenance import backfill_history, compact_history
 from tickloom.jobs.regimes import learn_regimes
 from tickloom.jobs.reports import check_quality, write_reports
 from tickloom.operators.panels import LEAD_PAIRS
@@ -44,9 +44,10 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """After an outage, insert the ticks that are still in the topic but missing from the history."""
-    inserted = backfill_ticks(topic_at(options.ticker_topic).read(spark), options.ticker_history, options.quarantine)
-    print(f"inserted {inserted.count()} ticks")
+    """After an outage, insert the events that are still in the topic but missing from the ingested history."""
+    records = topic_at(options.topic).read(spark)
+    inserted = backfill_history(records, DATASETS[options.dataset], options.history, options.quarantine)
+    print(f"inserted {inserted.count()} rows")
 
 
 def republish(spark: SparkSession, options: Namespace) -> None:
@@ -104,7 +105,7 @@ def add_commands(commands) -> None:
     _with_dates(_with_dataset(add_command(commands, "compact", compact, "history", "output")))
     _with_dates(_with_dataset(add_command(commands, "republish", republish, "history", "topic")))
     _with_dataset(add_command(commands, "reprocess", reprocess, "feed_frames", "output"))
-    add_command(commands, "backfill", backfill, "ticker_topic", "ticker_history", "quarantine")
+    _with_dataset(add_command(commands, "backfill", backfill, "topic", "history", "quarantine"))
 
     parser = _with_dataset(add_command(commands, "register", register, "history"))
     parser.add_argument("--table", required=True, help="the table's name in the session's catalog")

@@ -7,14 +7,13 @@ from tickloom.datasets import Dataset
 from tickloom.functions.clock import DAY_MS, HOUR_US, utc_date
 from tickloom.functions.market import has_pair
 from tickloom.operators import messages
-from tickloom.operators.ticks import TICK_KEY, enrich_ticks
 from tickloom.operators.versions import greatest_version
-from tickloom.schemas import INGESTED_TICKER, METRIC_SAMPLE, TICKER, TICKER_HISTORY
+from tickloom.schemas import METRIC_SAMPLE
 from tickloom.session import cached, cut_lineage
 from tickloom.sinks.append import read_appended
-from tickloom.sinks.history import append_history
+from tickloom.sinks.history import append_history, decode_for_history
 from tickloom.sinks.tables import SlicedTable, SnapshotTable, publish_snapshot
-from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, fits_folder_name
+from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER
 
 RETENTION_HOURS = 15 * 24
 
@@ -54,21 +53,23 @@ def compact_history(history: DataFrame, dataset: Dataset, output: str) -> Snapsh
     return table
 
 
-def backfill_ticks(records: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
-    """Insert the ticks of the topic ``records`` that the history lacks, and return them.
+def backfill_history(records: DataFrame, dataset: Dataset, history_path: str, quarantine_path: str) -> DataFrame:
+    """Insert the events of the topic ``records`` that the history lacks, and return them.
 
-    Only the history's keys within the topic's span of event time are read. Stored files are never
-    rewritten, so repeating the merge, also after a stop midway, adds only what is still missing.
+    An event is a key at an event time; of its copies, that which the broker got first is taken. Only the
+    history's keys within the topic's span of event time are read. Stored files are never rewritten, so
+    repeating the merge, also after a stop midway, adds only what is still missing.
     """
-    faults = {"no_timestamp": F.col("timestamp").isNull(), "bad_pair": ~fits_folder_name("par")}
-    with cached(messages.decode(records, TICKER, **faults)) as decoded:
+    event = list(dict.fromkeys([*dataset.key, "timestamp"]))
+    faults = {f"no_{name}": F.col(name).isNull() for name in event if name != "par"}
+    with cached(decode_for_history(records, dataset, **faults)) as decoded:
         publish_snapshot(messages.rejected(decoded), quarantine_path, ["reason"])
-        ticks = messages.accepted(decoded)
-        first, last = ticks.select(F.min("timestamp"), F.max("timestamp")).first()
-        history = read_appended(records.sparkSession, history_path, TICKER_HISTORY)
-        stored = history.where(F.col("timestamp").between(first, last)).select(*TICK_KEY).distinct()
-        missing = messages.first_copies(ticks, TICK_KEY).join(stored, list(TICK_KEY), "left_anti")
-        inserted = cut_lineage(enrich_ticks(missing).select(*INGESTED_TICKER.names))
+        usable = messages.accepted(decoded)
+        first, last = usable.select(F.min("timestamp"), F.max("timestamp")).first()
+        history = read_appended(records.sparkSession, history_path, dataset.history)
+        stored = history.where(F.col("timestamp").between(first, last)).select(*event).distinct()
+        missing = messages.first_copies(usable, event).join(stored, event, "left_anti")
+        inserted = cut_lineage(missing.select(*dataset.ingested.names))
     append_history(inserted, history_path)
     return inserted
 

@@ -12,7 +12,10 @@ from tickloom.operators.timeline import Timeline
 
 # A line of the Prometheus text format: name{label="value",...} number [epoch milliseconds]
 _LABEL = r'([^\s=,"{}]+)="((?:[^"\\]++|\\.)*+)"'
-_LINE = rf"(?s)\A\s*([^\s{{}}]+)\s*(?:\{{((?:\s*{_LABEL}\s*,?)*+)\s*\}}|\s)\s*(\S+)(?:\s+(-?\d+))?\s*\z"
+_LABELS = r"\{((?:\s*" + _LABEL + r"\s*,?)*+)\s*\}"
+_NAME = r"([^\s{}]+)"
+_NUMBER_AND_TIME = r"(\S+)(?:\s+(-?\d+))?"
+_LINE = rf"(?s)\A\s*{_NAME}\s*(?:{_LABELS}|\s)\s*{_NUMBER_AND_TIME}\s*\z"
 _LINE_GROUPS = {"metric": 1, "label_text": 2, "value_text": 5, "time_text": 6}
 
 _SPECIAL_VALUES = {"+Inf": float("inf"), "-Inf": float("-inf"), "NaN": float("nan")}

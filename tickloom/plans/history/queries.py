@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.datasets import CANDLES, DATASETS, TICKS
-from tickloom.jobs.maintenance import backfill_ticks, compact_history
+from tickloom.datasets import CANDLES, DATASETS, TICKS, Dataset
+from tickloom.jobs.maintenance import backfill_history, compact_history
 from tickloom.jobs.reports import check_quality
 from tickloom.operators import candles, quality
 from tickloom.operators.unions import stack
@@ -65,22 +65,12 @@ def kline_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ticks still in the topic into the history, and show what each pair and day gained."""
-    root = new_workspace(spark, "backfill")
-    append_history(read_table(spark, data_dir, "ticker_history"), f"{root}/ticker")
-    inserted = backfill_ticks(read_table(spark, data_dir, "ticker_topic"), f"{root}/ticker", f"{root}/quarantine")
-    parts = {"merged": read_appended(spark, f"{root}/ticker", TICKER_HISTORY), "inserted": inserted}
-    is_merged = F.col("part") == "merged"
-    after, added = F.count_if(is_merged), F.count_if(~is_merged)
-    return (
-        stack({name: rows.select("par", "fecha", "precio") for name, rows in parts.items()}, "part")
-        .groupBy("par", "fecha")
-        .agg(
-            (after - added).alias("rows_before"),
-            added.alias("inserted"),
-            after.alias("rows_after"),
-            F.avg(F.when(is_merged, F.col("precio"))).alias("precio_medio"),
-        )
-    )
+    return _backfilled(spark, data_dir, TICKS, "precio")
+
+
+def kline_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the candle messages still in the topic into the history, and show what each pair and day gained."""
+    return _backfilled(spark, data_dir, CANDLES, "close")
 
 
 def closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +97,23 @@ def ingest_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many distinct seconds of each day the feed delivered a tick, per pair and overall."""
     return quality.feed_coverage(read_table(spark, data_dir, "ticker_history"))
+
+
+def _backfilled(spark: SparkSession, data_dir: str, dataset: Dataset, price: str) -> DataFrame:
+    root = new_workspace(spark, "backfill")
+    path, records = f"{root}/{dataset.name}", read_table(spark, data_dir, f"{dataset.name}_topic")
+    append_history(read_table(spark, data_dir, f"{dataset.name}_history"), path)
+    inserted = backfill_history(records, dataset, path, f"{root}/quarantine")
+    parts = {"merged": read_appended(spark, path, dataset.history), "inserted": inserted}
+    is_merged = F.col("part") == "merged"
+    after, added = F.count_if(is_merged), F.count_if(~is_merged)
+    return (
+        stack({name: rows.select("par", "fecha", price) for name, rows in parts.items()}, "part")
+        .groupBy("par", "fecha")
+        .agg(
+            (after - added).alias("rows_before"),
+            added.alias("inserted"),
+            after.alias("rows_after"),
+            F.avg(F.when(is_merged, F.col(price))).alias("precio_medio"),
+        )
+    )

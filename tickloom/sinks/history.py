@@ -1,14 +1,28 @@
 """Adding rows to a history (see ``sources.history``)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.datasets import TICKS, Dataset
+from tickloom.functions.clock import utc_date
+from tickloom.operators import messages
+from tickloom.operators.ticks import enrich_ticks
 from tickloom.schemas import POSITION
 from tickloom.sinks.append import Commit, append_once, partitioned_writer, read_appended
-from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER
+from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, fits_folder_name
 from tickloom.sources.storage import Location
 
 
+def decode_for_history(records: DataFrame, dataset: Dataset, **faults: Column) -> DataFrame:
+    """``messages.decode``, with the further columns that the history stores.
+
+    A pair that cannot name a folder is the fault ``bad_pair``: writing it would fail, and fail again
+    after every restart.
+    """
+    decoded = messages.decode(records, dataset.message, **faults, bad_pair=~fits_folder_name("par"))
+    return enrich_ticks(decoded) if dataset == TICKS else decoded.withColumn("fecha", utc_date("timestamp"))
+
+
 def append_history(rows: DataFrame, path: str, commit: Commit | None = None) -> None:
     """Add any rows, also while the ingest is running. Folders that get no rows are not touched."""
     append_once(rows, path, commit or Commit.single(), HISTORY_LAYOUT, HISTORY_ORDER)

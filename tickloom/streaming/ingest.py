@@ -9,24 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.datasets import CANDLES, TICKS, Dataset
-from tickloom.functions.clock import utc_date
 from tickloom.operators import messages
-from tickloom.operators.ticks import enrich_ticks
 from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit, append_once, read_appended
-from tickloom.sinks.history import append_batch
-from tickloom.sources.history import fits_folder_name
+from tickloom.sinks.history import append_batch, decode_for_history
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import StreamJob, supervise
 from tickloom.streaming.progress import BatchLog
 
 
 class HistoryIngest(StreamJob):
-    """Stores every record of a topic exactly once, with its position: in the history or in quarantine.
-
-    Besides records that don't decode, those whose pair cannot name a folder are quarantined, as
-    ``bad_pair``: writing them would fail, and fail again after every restart.
-    """
+    """Stores every record of a topic exactly once, with its position: in the history or in quarantine."""
 
     dataset: Dataset
 
@@ -38,6 +31,9 @@ class HistoryIngest(StreamJob):
         self.history_path = f"{output}/{self.dataset.name}"
         self.quarantine_path = f"{output}/quarantine/{self.dataset.name}"
 
+    def prepare(self, topic: DataFrame) -> DataFrame:
+        return decode_for_history(topic, self.dataset)
+
     def store(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
             records, unusable = batch.select(F.count("*"), F.count("reason")).first()
@@ -57,18 +53,12 @@ class HistoryIngest(StreamJob):
         """The rejected records, with their position, raw value and the reason."""
         return read_appended(self.spark, self.quarantine_path, messages.QUARANTINED_RECORD)
 
-    def _decoded(self, topic: DataFrame) -> DataFrame:
-        return messages.decode(topic, self.dataset.message, bad_pair=~fits_folder_name("par"))
-
 
 class TickerIngest(HistoryIngest):
     """Stores ticks with their event time, date and pump or dump flag."""
 
     dataset = TICKS
 
-    def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        return enrich_ticks(self._decoded(ticker_topic))
-
 
 class KlineIngest(HistoryIngest):
     """Stores open and closed candles under the date of their event time."""
@@ -77,9 +67,6 @@ class KlineIngest(HistoryIngest):
     reads = ("kline_topic",)
     trigger_seconds = CANDLES.trigger_seconds
 
-    def prepare(self, kline_topic: DataFrame) -> DataFrame:
-        return self._decoded(kline_topic).withColumn("fecha", utc_date("timestamp"))
-
 
 @dataclass(frozen=True)
 class IngestSettings:
