@@ -59,8 +59,8 @@ CASES = {
     "kline_stream_to_history": Case(KlineIngest, KlineIngest.history),
     "stream_producer_metrics": Case(ProducerMetrics, last_published),
     "stream_job_metrics": Case(JobMetrics, lambda job: job.totals.read()),
-    "stream_sma_5m": Case(SlidingAverages, SlidingAverages.windows),
-    "stream_rsi_14": Case(SlidingStrength, SlidingStrength.windows),
+    "stream_sma_5m": Case(SlidingAverages, SlidingAverages.figures),
+    "stream_rsi_14": Case(SlidingStrength, SlidingStrength.figures),
     "stream_pump_dump_alerts": Case(PumpDumpAlerts, lambda job: job.log.read()),
     "stream_alert_counts": Case(AlertCounts, AlertCounts.counts),
     "stream_pair_silence": Case(PairSilences, PairSilences.silences),
@@ -70,7 +70,7 @@ CASES = {
     "stream_alert_states": Case(AlertTracker, AlertTracker.state_changes, {"rules": [alerts.PRODUCER_SILENT]}),
     "metric_ingest": Case(MetricIngest, MetricIngest.daily_inventory),
     "candle_upsert": Case(CurrentCandles, lambda job: job.table.read(), seed="kline_history"),
-    "daily_stats_incremental": Case(DailyStatistics, DailyStatistics.statistics, seed="ticker_history"),
+    "daily_stats_incremental": Case(DailyStatistics, DailyStatistics.figures, seed="ticker_history"),
     "stream_closed_candles": Case(ClosedCandles, lambda job: job.candles.read(), needs_log_order=True),
     "stream_late_ticks": Case(LateTicks, LateTicks.late, needs_log_order=True),
     "stream_tick_dedup": Case(

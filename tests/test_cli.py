@@ -122,6 +122,11 @@ def test_queries_are_listed_and_run(run, data_dir, capsys):
     assert "KORUSDX" in capsys.readouterr().out
 
 
+def test_showing_an_output_without_rows_says_so(run, tmp_path, capsys):
+    run("show", tmp_path)
+    assert "holds no rows yet" in capsys.readouterr().out
+
+
 def test_a_missing_input_is_named_before_anything_starts(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("stream", "sma", "gauges", ticker_topic=tmp_path, output=tmp_path / "out", checkpoint=tmp_path / "progress")

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.cli.options import add_command, add_locations
@@ -35,7 +36,14 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def show(spark: SparkSession, options: Namespace) -> None:
     """Show or export the current rows of anything that a job has stored."""
-    _deliver(read_stored(spark, options.path), options)
+    try:
+        rows = read_stored(spark, options.path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        print(f"{options.path} holds no rows yet")
+    else:
+        _deliver(rows, options)
 
 
 def unreferenced(spark: SparkSession, options: Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.bands import RSI_BANDS
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, instant, on_calendar
-from tickloom.functions.columns import sums
+from tickloom.functions.columns import named, sums
 from tickloom.functions.market import OVERBOUGHT, OVERSOLD, relative_strength, rise, strength_index
 from tickloom.functions.moments import PRICE_SUMMARY, merge_price_summaries, sample_deviation, summarise_prices
 from tickloom.operators.blocks import SlidingWindows
@@ -53,24 +53,23 @@ def sma_summaries(ticks: DataFrame, windows: SlidingWindows = SMA_WINDOWS) -> Da
     return windows.combine(panes, ["par"], merge_sma_summaries())
 
 
-def sma_columns(summaries: DataFrame, windows: SlidingWindows = SMA_WINDOWS) -> DataFrame:
-    """``SMA_SUMMARY`` rows as they are published."""
-    return summaries.select(
-        "par",
-        instant("start_ms").alias("window_start"),
-        instant(F.col("start_ms") + windows.size_ms).alias("window_end"),
-        F.col("mean").alias("sma_5m"),
-        F.col("highest").alias("max_5m"),
-        F.col("lowest").alias("min_5m"),
-        F.try_divide("volume_sum", "volumes").alias("avg_vol_5m"),
-        "num_ticks",
-        sample_deviation().alias("volatilidad_5m"),
-    )
+def sma_figures(windows: SlidingWindows = SMA_WINDOWS) -> dict[str, Column]:
+    """The published columns of an ``SMA_SUMMARY`` row."""
+    return {
+        "window_start": instant("start_ms"),
+        "window_end": instant(F.col("start_ms") + windows.size_ms),
+        "sma_5m": F.col("mean"),
+        "max_5m": F.col("highest"),
+        "min_5m": F.col("lowest"),
+        "avg_vol_5m": F.try_divide("volume_sum", "volumes"),
+        "num_ticks": F.col("num_ticks"),
+        "volatilidad_5m": sample_deviation(),
+    }
 
 
 def sliding_average(ticks: DataFrame, windows: SlidingWindows = SMA_WINDOWS) -> DataFrame:
     """Mean, range and sample standard deviation of the price, and mean volume, per pair and window."""
-    return sma_columns(sma_summaries(ticks, windows), windows)
+    return sma_summaries(ticks, windows).select("par", *named(sma_figures(windows)))
 
 
 def summarise_candles() -> list[Column]:
@@ -95,21 +94,20 @@ def rsi_summaries(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS) ->
     return windows.combine(panes, ["par"], merge_rsi_summaries())
 
 
-def rsi_columns(summaries: DataFrame) -> DataFrame:
-    """``RSI_SUMMARY`` rows as they are published."""
+def rsi_figures() -> dict[str, Column]:
+    """The published columns of an ``RSI_SUMMARY`` row."""
     gain, loss = F.col("gains") / F.col("num_candles"), F.col("losses") / F.col("num_candles")
     index = strength_index(gain, loss)
-    return summaries.select(
-        "par",
-        instant("start_ms").alias("window_start"),
-        gain.alias("avg_ganancia"),
-        loss.alias("avg_perdida"),
-        F.try_divide("close_sum", "closes").alias("precio_medio"),
-        relative_strength(gain, loss).alias("rs"),
-        index.alias("rsi"),
-        (index > OVERBOUGHT).alias("sobrecompra"),
-        (index < OVERSOLD).alias("sobreventa"),
-    )
+    return {
+        "window_start": instant("start_ms"),
+        "avg_ganancia": gain,
+        "avg_perdida": loss,
+        "precio_medio": F.try_divide("close_sum", "closes"),
+        "rs": relative_strength(gain, loss),
+        "rsi": index,
+        "sobrecompra": index > OVERBOUGHT,
+        "sobreventa": index < OVERSOLD,
+    }
 
 
 def sliding_strength(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS) -> DataFrame:
@@ -118,7 +116,8 @@ def sliding_strength(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS)
     It uses plain means of each candle's own open-to-close move; see ``wilder_strength`` for the
     conventional index.
     """
-    return rsi_columns(rsi_summaries(candles, windows)).withColumn("band", RSI_BANDS.colour(F.col("rsi")))
+    figures = rsi_summaries(candles, windows).select("par", *named(rsi_figures()))
+    return figures.withColumn("band", RSI_BANDS.colour(F.col("rsi")))
 
 
 def strength_extremes(candles: DataFrame, windows: SlidingWindows = RSI_WINDOWS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_hour, utc_text
+from tickloom.functions.columns import named
 from tickloom.functions.market import PUMP_DUMP_PCT, is_pump_or_dump
 from tickloom.functions.moments import population_deviation, summarise_prices
 from tickloom.operators.candles import is_closed
@@ -18,17 +19,15 @@ from tickloom.operators.timeline import Timeline, numbered
 PAIR_DAY = ("par", "fecha")
 
 
-def price_statistics(summaries: DataFrame, *extra: str) -> DataFrame:
-    """Daily price summaries (see ``functions.moments``) under the names of the price report."""
-    return summaries.select(
-        *PAIR_DAY,
-        F.col("lowest").alias("precio_min"),
-        F.col("highest").alias("precio_max"),
-        F.col("mean").alias("precio_medio"),
-        population_deviation().alias("volatilidad"),
-        "num_ticks",
-        *extra,
-    )
+def price_figures() -> dict[str, Column]:
+    """The columns of the price report, from a price summary (see ``functions.moments``) and ``num_ticks``."""
+    return {
+        "precio_min": F.col("lowest"),
+        "precio_max": F.col("highest"),
+        "precio_medio": F.col("mean"),
+        "volatilidad": population_deviation(),
+        "num_ticks": F.col("num_ticks"),
+    }
 
 
 def daily_figures(ticks: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def daily_figures(ticks: DataFrame) -> DataFrame:
 
 def daily_price_stats(figures: DataFrame, *extra: str) -> DataFrame:
     """Lowest, highest and mean price, population standard deviation and ticks, and any ``extra`` figures."""
-    return price_statistics(figures, *extra).orderBy("par", F.desc("fecha"))
+    return figures.select(*PAIR_DAY, *named(price_figures()), *extra).orderBy("par", F.desc("fecha"))
 
 
 def daily_volume(figures: DataFrame) -> DataFrame:

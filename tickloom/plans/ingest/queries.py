@@ -74,4 +74,4 @@ def daily_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price report: seeded from the history, kept current from the ticker stream."""
     job = DailyStatistics.in_workspace(spark)
     job.seed(read_table(spark, data_dir, "ticker_history"))
-    return job.run(stream_table(spark, data_dir, "ticker_topic")).statistics()
+    return job.run(stream_table(spark, data_dir, "ticker_topic")).figures()

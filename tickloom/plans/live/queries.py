@@ -27,12 +27,12 @@ def stream_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sma_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute average, range, mean volume and volatility per pair, sliding every 30 seconds."""
-    return SlidingAverages.in_workspace(spark).run(_ticker(spark, data_dir)).windows()
+    return SlidingAverages.in_workspace(spark).run(_ticker(spark, data_dir)).figures()
 
 
 def stream_rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-minute strength index per pair from closed candles, with overbought and oversold flags."""
-    return SlidingStrength.in_workspace(spark).run(_kline(spark, data_dir)).windows()
+    return SlidingStrength.in_workspace(spark).run(_kline(spark, data_dir)).figures()
 
 
 def stream_pump_dump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ class SlicedTable(_VersionedTable):
             return
         base = self.manifest()
         placed = rows.select(*self.schema.names).withColumn("slice", self._slice)
-        folder = self._write(placed.withColumn("fecha", utc_date("slice")), ("fecha", "slice"), self.sort_by)
+        date = "slice_fecha" if "fecha" in self.schema.names else "fecha"
+        folder = self._write(placed.withColumn(date, utc_date("slice")), (date, "slice"), self.sort_by)
         written = {part.rpartition("=")[2]: part for part in self._parts_in(folder.name)}
         dropped = set(map(str, slices))
         kept = {start: part for start, part in base.parts.items() if start not in dropped}

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.datasets import CANDLES, TICKS, Dataset
 from tickloom.functions.clock import instant
+from tickloom.functions.columns import named
 from tickloom.operators import indicators, messages
 from tickloom.operators.blocks import SlidingWindows
 from tickloom.operators.candles import is_closed
@@ -58,8 +59,11 @@ class FinalizedWindows(StreamJob):
         """The aggregates that give a window's ``summary``."""
 
     @abstractmethod
+    def _figures(self) -> dict[str, Column]:
+        """The published columns of a summary."""
+
     def _published(self, summaries: DataFrame) -> DataFrame:
-        """The summaries as they are stored."""
+        return summaries.select("par", *named(self._figures()))
 
     def _is_counted(self) -> Column:
         return self._is_on_time()
@@ -113,8 +117,8 @@ class FinalizedAverages(FinalizedWindows):
     def _summarise(self) -> list[Column]:
         return indicators.summarise_ticks()
 
-    def _published(self, summaries: DataFrame) -> DataFrame:
-        return indicators.sma_columns(summaries, self.sliding)
+    def _figures(self) -> dict[str, Column]:
+        return indicators.sma_figures(self.sliding)
 
 
 class FinalizedStrength(FinalizedWindows):
@@ -133,5 +137,5 @@ class FinalizedStrength(FinalizedWindows):
     def _summarise(self) -> list[Column]:
         return indicators.summarise_candles()
 
-    def _published(self, summaries: DataFrame) -> DataFrame:
-        return indicators.rsi_columns(summaries)
+    def _figures(self) -> dict[str, Column]:
+        return indicators.rsi_figures()

@@ -4,19 +4,23 @@ Their results must include every record however late, so they cannot drop state
 Instead each batch is reduced to one row per key and merged into the slices of the table it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom import metrics
 from tickloom.datasets import CANDLES
-from tickloom.functions.clock import DAY_MS, MINUTE_MS, floor_to, instant, on_calendar, utc_date
-from tickloom.functions.columns import as_rows
+from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, on_calendar, utc_date
+from tickloom.functions.columns import as_rows, sums
 from tickloom.functions.labels import sample
-from tickloom.functions.market import is_pump_or_dump, move_kind
+from tickloom.functions.market import has_pair, is_pump_or_dump, move_kind
 from tickloom.functions.moments import PRICE_SUMMARY, merge_price_summaries, summarise_prices
 from tickloom.operators import candles, indicators, messages
-from tickloom.operators.reports import price_statistics
+from tickloom.operators.reports import price_figures
 from tickloom.schemas import DOUBLE, KLINE, LONG, STRING, record, subset
+from tickloom.session import no_rows
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import sample_journal
 from tickloom.sinks.tables import SlicedTable
@@ -25,76 +29,108 @@ from tickloom.streaming.job import StreamJob
 SEED = Commit("seed", 0)
 
 
-class SlidingAverages(StreamJob):
-    """The five-minute moving average, range, mean volume and volatility of every pair."""
+class PeriodSummaries(StreamJob):
+    """Keeps a mergeable ``summary`` per pair and period, which starts at ``start_ms``.
+
+    The finished figures are stored beside it, so that the table can be read without this class.
+    """
+
+    folder: str
+    summary: StructType
+    slice_ms = HOUR_MS
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.table = SlicedTable(spark, f"{output}/sma_windows", indicators.SMA_SUMMARY, F.col("start_ms"))
+        self._columns = self._figures()
+        schema = no_rows(spark, self.summary).withColumns(self._columns).schema
+        self.table = SlicedTable(spark, f"{output}/{self.folder}", schema, F.col("start_ms"), self.slice_ms)
 
-    def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        return messages.ticks(ticker_topic, "precio", "volumen")
+    @abstractmethod
+    def _summaries(self, batch: DataFrame) -> DataFrame:
+        """The summaries of the periods that a batch touches."""
+
+    @abstractmethod
+    def _merges(self) -> list[Column]:
+        """The aggregates that turn a period's summaries into one."""
+
+    @abstractmethod
+    def _figures(self) -> dict[str, Column]:
+        """The published columns of a summary."""
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("par", "start_ms").agg(*indicators.merge_sma_summaries())
+            return rows.groupBy("par", "start_ms").agg(*self._merges()).withColumns(self._columns)
+
+        self.table.merge(self._summaries(batch).withColumns(self._columns), combine, commit)
+
+    def figures(self) -> DataFrame:
+        """The figures of every pair and period so far, the unfinished periods included."""
+        return self.table.read().select("par", *self._columns)
+
+
+class SlidingAverages(PeriodSummaries):
+    """The five-minute moving average, range, mean volume and volatility of every pair."""
 
-        self.table.merge(indicators.sma_summaries(batch), combine, commit)
+    folder = "sma_windows"
+    summary = indicators.SMA_SUMMARY
 
-    def windows(self) -> DataFrame:
-        """Every window so far, the unfinished ones included."""
-        return indicators.sma_columns(self.table.read())
+    def prepare(self, ticker_topic: DataFrame) -> DataFrame:
+        return messages.ticks(ticker_topic, "precio", "volumen")
+
+    def _summaries(self, batch: DataFrame) -> DataFrame:
+        return indicators.sma_summaries(batch)
+
+    def _merges(self) -> list[Column]:
+        return indicators.merge_sma_summaries()
 
+    def _figures(self) -> dict[str, Column]:
+        return indicators.sma_figures()
 
-class SlidingStrength(StreamJob):
+
+class SlidingStrength(PeriodSummaries):
     """The 14-minute relative strength index of every pair."""
 
     reads = ("kline_topic",)
     trigger_seconds = CANDLES.trigger_seconds
-
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.table = SlicedTable(spark, f"{output}/rsi_windows", indicators.RSI_SUMMARY, F.col("start_ms"))
+    folder = "rsi_windows"
+    summary = indicators.RSI_SUMMARY
 
     def prepare(self, kline_topic: DataFrame) -> DataFrame:
         return messages.candles(kline_topic, "cerrada", "open", "close")
 
-    def store(self, batch: DataFrame, commit: Commit) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("par", "start_ms").agg(*indicators.merge_rsi_summaries())
+    def _summaries(self, batch: DataFrame) -> DataFrame:
+        return indicators.rsi_summaries(batch)
 
-        self.table.merge(indicators.rsi_summaries(batch), combine, commit)
+    def _merges(self) -> list[Column]:
+        return indicators.merge_rsi_summaries()
 
-    def windows(self) -> DataFrame:
-        """Every window so far, the unfinished ones included."""
-        return indicators.rsi_columns(self.table.read())
+    def _figures(self) -> dict[str, Column]:
+        return indicators.rsi_figures()
 
 
-class DailyStatistics(StreamJob):
+class DailyStatistics(PeriodSummaries):
     """The daily price report, kept current without rereading any tick."""
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        schema = record(record(par=STRING, day_ms=LONG), PRICE_SUMMARY, num_ticks=LONG)
-        self.table = SlicedTable(spark, f"{output}/daily_statistics", schema, F.col("day_ms"), DAY_MS)
+    folder = "daily_statistics"
+    summary = record(indicators.WINDOW_KEY, PRICE_SUMMARY, num_ticks=LONG)
+    slice_ms = DAY_MS
 
     def seed(self, history: DataFrame) -> None:
-        """Count the stored ticks; seeding again changes nothing."""
-        self.store(history.where(messages.has_pair() & F.col("timestamp").isNotNull()), SEED)
+        """Count the stored ticks; seeding again changes nothing. Ticks that the stream also delivers count twice."""
+        self.store(history.where(has_pair() & F.col("timestamp").isNotNull()), SEED)
 
     def prepare(self, ticker_topic: DataFrame) -> DataFrame:
         return messages.ticks(ticker_topic, "precio")
 
-    def store(self, batch: DataFrame, commit: Commit) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("par", "day_ms").agg(*merge_price_summaries(), F.sum("num_ticks").alias("num_ticks"))
+    def _summaries(self, batch: DataFrame) -> DataFrame:
+        days = batch.groupBy("par", floor_to("timestamp", DAY_MS).alias("start_ms"))
+        return days.agg(*summarise_prices(), F.count("*").alias("num_ticks"))
 
-        days = batch.groupBy("par", floor_to("timestamp", DAY_MS).alias("day_ms"))
-        self.table.merge(days.agg(*summarise_prices(), F.count("*").alias("num_ticks")), combine, commit)
+    def _merges(self) -> list[Column]:
+        return [*merge_price_summaries(), *sums("num_ticks")]
 
-    def statistics(self) -> DataFrame:
-        """The report as it stands."""
-        return price_statistics(self.table.read().withColumn("fecha", utc_date("day_ms")))
+    def _figures(self) -> dict[str, Column]:
+        return {"fecha": utc_date("start_ms"), **price_figures()}
 
 
 class CurrentCandles(StreamJob):
