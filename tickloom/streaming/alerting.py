@@ -19,7 +19,7 @@ from tickloom.schemas import DOUBLE, LABELS, LONG, METRIC_SAMPLE, STRING, TIMEST
 from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import Journal
-from tickloom.sinks.tables import SlicedTable
+from tickloom.sinks.tables import SlicedTable, SnapshotTable
 from tickloom.streaming.job import StreamJob
 
 _RUN = record(rule=STRING, label_set=STRING, run_first=LONG, run_last=LONG, last_value=DOUBLE)
@@ -146,6 +146,7 @@ class AlertService(AlertTracker):
         self.polls = Journal(spark, f"{output}/polls", schemas.LOG_OFFSETS, F.unix_millis("polled_at"))
         positions = record(schemas.GROUP_COMMITS, superseded_at=TIMESTAMP)
         self.positions = SlicedTable(spark, f"{output}/positions", positions, F.unix_millis("superseded_at"))
+        self.recent_lag = SnapshotTable(spark, f"{output}/recent_lag", METRIC_SAMPLE)
 
     def prepare(self, metric_samples: DataFrame, log_offsets: DataFrame, group_commits: DataFrame) -> DataFrame:
         polls = log_offsets.select(F.col("polled_at").alias("ts"), F.struct("*").alias("poll"))
@@ -171,7 +172,9 @@ class AlertService(AlertTracker):
 
     def _inputs(self, since_ms: int | None) -> DataFrame:
         lag = consumer_lag(self.polls.read_since(since_ms), self.positions.read(self.positions.slices(since_ms)))
-        return super()._inputs(since_ms).unionByName(lag_samples(lag))
+        # Stored in between, because Spark plans a query anew after each of its stages.
+        self.recent_lag.replace(lag_samples(lag))
+        return super()._inputs(since_ms).unionByName(self.recent_lag.read())
 
 
 def _unpacked(batch: DataFrame, kind: str) -> DataFrame:
