@@ -9,18 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookups import look_up
 from tickloom.session import cut_lineage
 
 
-def component_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def component_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Link every ``node`` straight to the least node of its component, as ``parent``.
 
     ``links`` has the columns ``scope``, ``node`` and ``parent``, with ``parent < node``. Each value
-    of ``scope`` is a graph of its own. The least node of a component gets no row.
+    of ``scope`` is a graph of its own. The least node of a component gets no row. The links of a hub
+    are never brought together in one task.
     """
     links = cut_lineage(links.distinct())
     while not _only_stars(links, scope):
-        links = cut_lineage(_small_star(_large_star(links, scope), scope))
+        links = cut_lineage(_small_star(cut_lineage(_large_star(links, scope)), scope))
     return links
 
 
@@ -28,22 +30,22 @@ def _only_stars(links: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node with a parent has no other link."""
     ends = links.select(*scope, F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
     roles = ends.groupBy(*scope, "node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
+    return not roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).count()
 
 
 def _least_parents(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return links.groupBy(*scope, "node").agg(F.min("parent").alias("least"))
+    return cut_lineage(links.groupBy(*scope, "node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move each link's lower end on to that end's own least parent."""
     above = _least_parents(links, scope).withColumnRenamed("node", "parent")
-    moved = links.join(above, [*scope, "parent"], "left")
-    return moved.select(*scope, "node", F.coalesce("least", "parent").alias("parent")).distinct()
+    moved = look_up(links, above, [*scope, "parent"], spread=["node"])
+    return moved.select(*scope, "node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hang each node, and its other parents, under its least parent."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_least_parents(links, scope), [*scope, "node"])
+    joined = look_up(links, _least_parents(links, scope), [*scope, "node"], spread=["parent"], how="inner")
     return joined.select(*scope, child.alias("node"), F.col("least").alias("parent")).distinct()

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.sources.storage import Location, OwnLocation
+
 Result = TypeVar("Result")
 
+_scratch_tables: ContextVar[list[OwnLocation]] = ContextVar("scratch_tables")
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -60,11 +65,34 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
-    Unlike a checkpoint, the written table also gives the optimizer its true size.
+    Unlike a checkpoint, the written table also gives the optimizer its true size. It lasts until the
+    enclosing ``scratch_scope`` ends; outside any, it stays.
     """
-    path = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Location(spark, shared_folder(spark)).new_folder("step")
+    _scratch_tables.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the tables that ``cut_lineage`` wrote inside; store the job's output before that."""
+    tables: list[OwnLocation] = []
+    outer = _scratch_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+def stored_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Cut the lineage of what ``build`` returns, and free the tables that it wrote on the way there."""
+    outer = copy_context()
+    with scratch_scope():
+        return outer.run(cut_lineage, build())
 
 
 @contextmanager
@@ -83,7 +111,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     All of them end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

@@ -56,14 +56,14 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> "OwnLocation":
+    def create_file(self, name: str, content: str | bytes) -> "OwnLocation":
         """Add a file to this folder that appears whole or not at all; it must not exist yet."""
         target, draft = OwnLocation(self.spark, f"{self.path}/{name}", self), self / f".draft-{uuid.uuid4().hex}"
         if target.exists():
             raise FileExistsError(target.path)
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(target)
