@@ -31,6 +31,10 @@ def test_each_frame_gets_the_first_outcome_that_applies(spark):
         ({**CANDLE_EVENT, "k": None, "c": "n/a"}, "sent"),
         (json.dumps(TICK_EVENT)[:-1], "bad_json"),
         (json.dumps(TICK_EVENT) + " trailing", "bad_json"),
+        ('{"e":"kline","s":"A"},"x":1', "bad_json"),
+        ('{"e":"kline","s":"A"},{}', "bad_json"),
+        ('{"e":"kline","s":"A"}]', "bad_json"),
+        ('{"e":"kline","s":"A","x":1,"x":2}', "sent"),
         ("", "bad_json"),
         ("[{}]", "bad_json"),
         ({**TICK_EVENT, "data": None}, "bad_json"),
@@ -76,6 +80,11 @@ def test_unusable_records_keep_their_value_and_reason(spark):
         (b'{"par": "A", "precio": 1', "bad_json"),
         (b'{"par": "A"}{"par": "B"}', "bad_json"),
         (b'[{"par": "A"}]', "bad_json"),
+        (b'{"par":"A","timestamp":1},"x":1', "bad_json"),
+        (b'{"par": "A"},{"par": "B"}', "bad_json"),
+        (b'{"par": "A"},1', "bad_json"),
+        (b'1,{"par": "A"}', "bad_json"),
+        (b'{"par": "A"}]', "bad_json"),
         (b'{"par": "\xff"}', "bad_json"),
         (b'{"PAR": "A"}', "no_pair"),
         (b'{"par": ""}', "no_pair"),

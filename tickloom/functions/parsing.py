@@ -1,42 +1,50 @@
 """Strict JSON and number parsing.
 
 Spark's JSON readers stop after the first value and so accept trailing rubbish. Here the text is
-parsed as the first member of a wrapper object, whose last member is only reached if the text was
-exactly one complete value.
+parsed as the first element of an array, followed by a mark that no text can know. The mark is the
+second element only if the text was exactly one complete value.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.schemas import BOOLEAN, record
 
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = f"end_{uuid.uuid4().hex[:16]}"
 
 
 def _wrapped(text: Column | str) -> Column:
-    return F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
 
 
 def parse_typed(text: Column | str, schema: StructType) -> Column:
     """Parse JSON text against ``schema``; ``typed_body`` extracts the outcome."""
-    return F.from_json(_wrapped(text), record(body=schema, complete=BOOLEAN), _STANDARD_JSON)
+    return F.from_json(_wrapped(text), ArrayType(record(schema, **{_MARK: BOOLEAN})), _STANDARD_JSON)
 
 
 def typed_body(parsed: Column) -> Column:
     """The parsed object, with members of the wrong type null; null unless it was complete."""
-    return F.when(parsed["complete"], parsed["body"])
+    return F.when(F.get(parsed, 1)[_MARK], F.get(parsed, 0))
+
 
+def parse_untyped(spark: SparkSession, text: Column | str) -> Column:
+    """Parse JSON text of any shape; ``untyped_body`` extracts the outcome.
 
-def parse_untyped(text: Column | str) -> Column:
-    """Parse JSON text of any shape; ``untyped_body`` extracts the outcome."""
+    Of members with one name the last counts, as in ``parse_typed``. Spark offers that only as a setting of the
+    session, which this turns on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(_wrapped(text))
 
 
 def untyped_body(parsed: Column) -> Column:
     """The parsed value as a variant; null unless it was complete."""
-    return F.when(member(parsed, "complete", "boolean"), member(parsed, "body"))
+    return F.when(F.try_variant_get(parsed, f"$[1].{_MARK}", "boolean"), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def member(variant: Column | str, name: str, kind: str = "variant") -> Column:

@@ -42,7 +42,7 @@ def _events(frames: DataFrame) -> DataFrame:
     is_tick, is_candle = F.col("tipo") == "ticker", F.col("tipo") == "kline"
     events = (
         frames.where(F.col("payload").isNotNull())
-        .transform(with_columns_once, parsed=parse_untyped("payload"))
+        .transform(with_columns_once, parsed=parse_untyped(frames.sparkSession, "payload"))
         .withColumn("event", F.coalesce(member(envelope, "data"), envelope))
         .withColumn("tipo", looked_up(EVENT_TYPES, member("event", "e", "string")))
         .withColumn("candle", F.when(is_candle, member("event", "k")))

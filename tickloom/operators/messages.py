@@ -51,13 +51,13 @@ def decode(records: DataFrame, schema: StructType, **faults: Column) -> DataFram
     Only unusable records keep their raw value.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    message = typed_body(F.col("parsed"))
-    reason = F.when(message.isNull(), "bad_json").when(~has_pair(), "no_pair")
+    reason = F.when(F.col("parsed").isNull(), "bad_json").when(~has_pair(), "no_pair")
     for name, holds in faults.items():
         reason = reason.when(holds, name)
     return (
         with_columns_once(records, parsed=parse_typed(text, schema))
-        .select("*", "parsed.body.*")
+        .withColumn("parsed", typed_body(F.col("parsed")))
+        .withColumns({name: F.col("parsed")[name] for name in schema.names})
         .withColumn("reason", reason)
         .withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
         .drop("parsed")
