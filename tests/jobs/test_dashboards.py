@@ -1,16 +1,19 @@
 """Each dashboard panel shows the part of its whole-history query that lies in the dashboard's span."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MIDNIGHT_MS, assert_same, moment, run_sql, tuples
+from tests.support import MIDNIGHT_MS, assert_same, moment, physical_plan, run_sql, tuples
 from tickloom import metrics
 from tickloom.functions.clock import MINUTE_MS
 from tickloom.jobs import dashboards
 from tickloom.operators.indicators import RSI_WINDOWS, SMA_WINDOWS
 from tickloom.plans.registry import all_plans
 from tickloom.plans.sql import load_sql
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, table_path
+from tickloom.sources.topics import FolderTopic
 
 NEWEST_SAMPLE = "(SELECT make_timestamp(epoch_us(max(ts))) FROM metric_samples)"
 
@@ -71,14 +74,30 @@ def test_metric_panel(served, spans, data_root, panel):
     wanted = f"SELECT * FROM ({(CHARTS | SINGLE_VALUES)[panel]}) WHERE {in_span}"
     if panel in SINGLE_VALUES:
         wanted += " QUALIFY t = max(t) OVER (PARTITION BY series)"
-    shown = served[spans[panel]].where(F.col("panel") == panel).select("series", "t", "value")
+    shown = served[spans[panel]].where(F.col("panel") == panel).dropna(subset="t").select("series", "t", "value")
     assert_same(shown, run_sql(data_root / "sf0.01", wanted))
 
 
+def market(spark, data_dir, now=None):
+    topics = tuple(FolderTopic(table_path(data_dir, name)) for name in ("ticker_topic", "kline_topic"))
+    return dashboards.refresh_market(read_table(spark, data_dir, "metric_samples"), topics, now)
+
+
+def test_indicators_of_topics_that_ended_long_ago_are_stale(served):
+    stale = dict(tuples(served[30].select("panel", "stale").distinct()))
+    assert stale["sma_5m"] and stale["rsi_14"] and not stale["price_trend"]
+
+
+def test_every_scan_of_a_refresh_is_bounded_in_time(spark, rough_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    filters = re.findall(r"PushedFilters: .*", physical_plan(market(session, rough_dir)))
+    assert len(filters) >= 9 and all(re.search(r"GreaterThanOrEqual\((ts|appended_at),", pushed) for pushed in filters)
+
+
 @pytest.mark.parametrize("second", [-900, -845.5, 1200])
 def test_indicator_panels_end_with_the_window_that_is_still_filling(spark, rough_dir, second):
-    inputs = [read_table(spark, rough_dir, name) for name in ("metric_samples", "ticker_topic", "kline_topic")]
-    shown, now_ms = dashboards.market_panels(*inputs, now=moment(second)), MIDNIGHT_MS + int(second * 1000)
+    shown, now_ms = market(spark, rough_dir, moment(second)), MIDNIGHT_MS + int(second * 1000)
     known = f"""WHERE par IN ('KORUSDX', 'VELUSDX') AND "timestamp" <= {now_ms}"""
     for panel, source, indicator, value, windows in (
         ("sma_5m", "ticks", "sliding_average", "sma_5m", SMA_WINDOWS),
@@ -89,4 +108,4 @@ def test_indicator_panels_end_with_the_window_that_is_still_filling(spark, rough
         points = chart(indicator, f"epoch_ms({end_ms})", value, in_span, series="'par=' || par")
         wanted = run_sql(rough_dir, f"WITH {source} AS (FROM ({load_sql(f'topic_{source}')}) {known}) {points}")
         assert wanted.num_rows
-        assert_same(shown[panel].select("series", "t", "value"), wanted)
+        assert_same(shown.where(F.col("panel") == panel).select("series", "t", "value"), wanted)

@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,27 +27,86 @@ from tickloom.plans.sql import load_sql
 from tickloom.schemas import METRIC_SAMPLE, TICKER_HISTORY, TOPIC_RECORD
 from tickloom.sinks.history import append_history
 from tickloom.sinks.tables import read_stored
+from tickloom.sources.catalog import register_history
+from tickloom.sources.history import Dates, read_history, read_pair_day
+from tickloom.sources.storage import Location
 from tickloom.sources.tables import read_table, table_path
+from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.ingest import TickerIngest
+
+
+@pytest.fixture
+def history(spark, tmp_path) -> str:
+    """Yesterday a repeated tick, and today a corrected one and one without a pair."""
+    today = [tick(0, 9.0, "A/ %", ts_iso="a"), *[tick(0, 2.0, "A/ %", ts_iso="b")] * 2, tick(1, par="")]
+    append_history(frame(spark, TICKER_HISTORY, [tick(-1, 5.0), tick(-1, 5.0), *today]), str(tmp_path / "ticker"))
+    return str(tmp_path / "ticker")
+
 
+def compact(spark, history: str, dates: Dates = Dates()) -> list[float]:
+    maintenance.compact_history(spark, history, TICKS, f"{history}_keyless", dates)
+    return prices(spark.read.parquet(history))
 
-@pytest.fixture(scope="module")
-def replayed(spark):
-    return frame(spark, TICKER_HISTORY, [tick(0, 9.0, ts_iso="a"), *[tick(0, 2.0, ts_iso="b")] * 2, tick(1, par="")])
 
+def prices(ticks) -> list[float]:
+    return [price for (price,) in sorted_tuples(ticks.select("precio"))]
 
-def test_compacting_again_changes_nothing(spark, replayed, tmp_path):
-    once = maintenance.compact_history(replayed, TICKS, str(tmp_path)).read()
-    assert tuples(once.select("precio")) == [(2.0,)]
-    assert tuples(read_stored(spark, str(tmp_path / "quarantine" / "ticker")).select("par")) == [("",)]
-    assert_same(maintenance.compact_history(once, TICKS, str(tmp_path)).read(), once)
 
+def test_compacting_again_changes_nothing(spark, history):
+    assert compact(spark, history) == compact(spark, history) == [2.0, 5.0]
+    assert tuples(read_stored(spark, f"{history}_keyless").select("par", "precio")) == [(None, 1.0)]
 
-def test_a_compaction_that_loses_rows_is_not_published(spark, replayed, tmp_path, monkeypatch):
-    table = maintenance.compact_history(replayed, TICKS, str(tmp_path))
+
+def test_compacting_some_dates_leaves_the_files_of_the_others(spark, history):
+    yesterday = data_files(f"{history}/par=A")
+    assert compact(spark, history, Dates(since=moment(0).date())) == [2.0, 5.0, 5.0]
+    assert data_files(f"{history}/par=A") == yesterday
+
+
+def test_a_compaction_that_loses_rows_is_not_published(spark, history, monkeypatch):
+    before = data_files(history)
     monkeypatch.setattr(maintenance, "greatest_version", lambda *a, **extra: greatest_version(*a, **extra).limit(0))
-    with pytest.raises(maintenance.RowsUnaccountedFor, match="kept 0, removed 0, quarantined 1 of 4"):
-        maintenance.compact_history(replayed, TICKS, str(tmp_path))
-    assert table.read().count() == 1
+    with pytest.raises(maintenance.RowsUnaccountedFor, match="kept 0, removed 0, quarantined 1 of 6"):
+        compact(spark, history)
+    assert data_files(history) == before
+
+
+@pytest.mark.parametrize("moves_before_stop", [0, 2])
+def test_all_readers_agree_through_ingests_a_stopped_compaction_and_a_backfill(
+    spark, tmp_path, monkeypatch, moves_before_stop
+):
+    history, topic, long_pair = str(tmp_path / "ticker"), FolderTopic(str(tmp_path / "topic")), "L" * 300
+    offsets, allowed, move = itertools.count(), iter([True] * moves_before_stop), Location.move_to
+
+    def records(*ticks):
+        return frame(spark, TOPIC_RECORD, [topic_record(next(offsets), as_message(row)) for row in ticks])
+
+    def ingest(*ticks) -> None:
+        topic.publish(records(*ticks))
+        TickerIngest(spark, str(tmp_path), str(tmp_path / "checkpoint")).run(topic.stream(spark))
+
+    def seen_by_all() -> list[float]:
+        days = (read_pair_day(spark, history, TICKER_HISTORY, pair, moment(0).date()) for pair in ("A", "B", long_pair))
+        table = register_history(spark, f"maintained_{moves_before_stop}", history, TICKS.ingested)
+        seen = prices(spark.read.parquet(history))
+        assert seen == prices(read_history(spark, history, TICKS)) == prices(table) == sorted(sum(map(prices, days), []))
+        return seen
+
+    def failing_move(source, target):
+        if not next(allowed, False):
+            raise OSError("planned stop")
+        move(source, target)
+
+    ingest(tick(1, 1.0), tick(1, 1.0), tick(2, 2.0, "B"), *[tick(3, 3.0, long_pair)] * 2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned stop"):
+        patch.setattr(Location, "move_to", failing_move)
+        compact(spark, history)
+    assert set(seen_by_all()) == {1.0, 2.0, 3.0}
+    assert compact(spark, history) == seen_by_all() == [1.0, 2.0, 3.0]
+    ingest(tick(4, 4.0))
+    missed = records(tick(3, 9.0, long_pair), tick(5, 5.0, long_pair))
+    maintenance.backfill_history(missed, TICKS, history, str(tmp_path / "unusable"))
+    assert seen_by_all() == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
 def test_a_backfill_adds_whole_missing_ticks_once_and_touches_nothing_else(spark, tmp_path):
@@ -88,7 +149,7 @@ def test_a_rerun_replaces_the_stored_reports(spark, data_root, rough_dir, tmp_pa
         stored = write_reports(spark, *histories, str(tmp_path))
     assert len(stored) == 7
     for name in stored:
-        assert_same(read_stored(spark, str(tmp_path / name)), expected(rough_dir, name))
+        assert_same(spark.read.parquet(str(tmp_path / name)), expected(rough_dir, name))
 
 
 def test_failing_rows_are_stored_with_their_rules(spark, tmp_path):

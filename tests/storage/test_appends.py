@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import MIDNIGHT_MS, assert_same, data_files, frame, moment, physical_plan, tick
 from tickloom.datasets import TICKS
 from tickloom.schemas import INGESTED_TICKER, TICKER_HISTORY, SchemaMismatch
-from tickloom.sinks.append import Commit, abandoned_writes, read_appended
+from tickloom.sinks.append import Commit, abandoned_writes, append_once, read_appended
 from tickloom.sinks.history import append_batch, append_history
-from tickloom.sinks.journal import Journal
 from tickloom.sinks.tables import read_checked
 from tickloom.sources.catalog import register_history
-from tickloom.sources.history import HISTORY_LAYOUT, Dates, read_history, read_pair_day
+from tickloom.sources.history import HISTORY_LAYOUT, OVERFLOW, Dates, read_beside, read_history, read_pair_day
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import read_table
 
@@ -32,13 +31,13 @@ def rows(spark):
 
 def test_a_repeated_commit_adds_nothing_but_another_does(spark, rows, path):
     for commit in (Commit("query", 0), Commit("query", 0), Commit("other", 0), Commit("query", 0)):
-        append_history(rows, path, commit)
+        append_once(rows, path, commit, HISTORY_LAYOUT)
     assert_same(read_appended(spark, path, TICKER_HISTORY), rows.union(rows))
 
 
 @pytest.mark.parametrize("moves_before_crash", [0, 1, 2])
 def test_a_crash_between_moves_is_repaired_by_the_replay(spark, rows, path, monkeypatch, moves_before_crash):
-    append_history(rows, path, Commit("query", 0))
+    append_once(rows, path, Commit("query", 0), HISTORY_LAYOUT)
     allowed, move = iter([True] * moves_before_crash), Location.move_to
 
     def failing_move(source, target):
@@ -48,9 +47,9 @@ def test_a_crash_between_moves_is_repaired_by_the_replay(spark, rows, path, monk
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="planned crash"):
         patch.setattr(Location, "move_to", failing_move)
-        append_history(rows, path, Commit("query", 1))
+        append_once(rows, path, Commit("query", 1), HISTORY_LAYOUT)
     assert len(abandoned_writes(spark, path)) == (0 if moves_before_crash else 1)
-    append_history(rows, path, Commit("query", 1))
+    append_once(rows, path, Commit("query", 1), HISTORY_LAYOUT)
     assert_same(read_appended(spark, path, TICKER_HISTORY), rows.union(rows))
 
 
@@ -118,9 +117,30 @@ def test_a_history_of_another_shape_is_refused_with_all_its_faults(spark, rows,
         read_checked(spark, path, TICKER_HISTORY)
 
 
-def test_a_journal_lists_only_the_hours_asked_for(spark, rows, path):
-    journal = Journal(spark, path, TICKER_HISTORY, F.col("timestamp"))
-    journal.append(rows, Commit.single())
-    recent = journal.read_since(MIDNIGHT_MS + 2000)
-    assert recent.count() == 3
-    assert all(f"hour_ms={MIDNIGHT_MS}" in name for name in recent.inputFiles())
+def test_a_replay_reads_only_the_folders_of_its_batch(spark, rows, path):
+    append_history(rows, path)
+    batch = frame(spark, TICKER_HISTORY, [tick(5, par="A/B"), tick(5, par="new"), {"par": "007"}])
+    assert len(read_beside(batch, path, TICKER_HISTORY, *HISTORY_LAYOUT).inputFiles()) == 1
+    assert len(read_beside(batch, path, TICKER_HISTORY, "par").inputFiles()) == 4
+
+
+def test_batch_appends_move_no_file_from_python(rows, path, monkeypatch):
+    monkeypatch.delattr(Location, "move_to")
+    append_history(rows, path)
+    assert len(data_files(path)) == 6
+
+
+def test_pairs_that_cannot_name_a_folder_reach_every_reader(spark, path):
+    pairs = ["L" * 300, "/" * 84, "A\0", OVERFLOW, "__HIVE_DEFAULT_PARTITION__", "B" * 251]
+    ticks = frame(spark, TICKER_HISTORY, [tick(0, par=pair) for pair in (*pairs, None)])
+    append_history(ticks, path)
+    assert_same(read_history(spark, path, TICKS).select(*ticks.columns), ticks)
+    assert_same(register_history(spark, "overflowing", path, TICKER_HISTORY), ticks)
+    assert spark.read.parquet(path).count() == spark.table("overflowing").count() == 7
+    for pair in pairs:
+        assert_same(read_pair_day(spark, path, TICKER_HISTORY, pair, moment(0).date()), ticks.where(ticks.par == pair))
+
+
+def test_a_lone_numeric_pair_stays_text(spark, path):
+    append_history(frame(spark, TICKER_HISTORY, [tick(0, par="007")]), path)
+    assert read_history(spark, path, TICKS).first().par == "007"

@@ -1,15 +1,15 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, sorted_tuples, tuples
-from tickloom.schemas import LONG, record
-from tickloom.sinks import tables
+from tickloom.operators.stretches import Stretches
+from tickloom.schemas import DOUBLE, LONG, STRING, record
+from tickloom.sinks import merges, tables
 from tickloom.sinks.append import Commit
 
-COUNT = record(at=LONG, n=LONG)
+COUNT = record(par=STRING, tipo=STRING, start_ms=LONG, num_alerts=LONG, max_variacion_abs=DOUBLE)
 
 
 @pytest.fixture
@@ -18,71 +18,80 @@ def path(tmp_path):
 
 
 def counts(spark, *times):
-    return frame(spark, COUNT, [{"at": at, "n": 1} for at in times])
+    return frame(spark, COUNT, [{"start_ms": at, "num_alerts": 1} for at in times])
 
 
 def sliced(spark, path, slice_ms=10):
-    return tables.SlicedTable(spark, path, COUNT, F.col("at"), slice_ms)
+    return tables.SlicedTable(spark, path, COUNT, F.col("start_ms"), slice_ms, merge=merges.alert_counts)
 
 
-def add_up(rows):
-    return rows.groupBy("at").agg(F.sum("n").alias("n"))
+def totals(rows) -> list[tuple]:
+    return sorted_tuples(rows.select("start_ms", "num_alerts"))
 
 
-def test_a_failed_replacement_leaves_the_earlier_rows_readable(spark, path):
-    tables.publish_snapshot(counts(spark, 1), path)
-    failing = spark.range(3).select(F.col("id").alias("at"), F.raise_error("planned failure").cast("long").alias("n"))
-    with pytest.raises(SparkRuntimeException, match="planned failure"):
-        tables.publish_snapshot(failing, path)
-    assert tuples(tables.read_stored(spark, path)) == [(1, 1)]
-
-
-def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, path):
+def test_a_batch_rewrites_nothing_and_any_reader_sees_its_rows_combined(spark, path):
     table = sliced(spark, path)
-    table.merge(counts(spark, -1, 15, None), add_up, Commit("query", 0))
-    untouched = table.read([-10, tables.OPEN_SLICE]).inputFiles()
+    table.append(counts(spark, -1, 15, None), Commit("query", 0))
+    earlier = table.read().inputFiles()
     for _ in range(2):
-        sliced(spark, path).merge(counts(spark, 15, 16, 25), add_up, Commit("query", 1))
-    assert sorted_tuples(table.read()) == [(None, 1), (-1, 1), (15, 2), (16, 1), (25, 1)]
-    assert len(untouched) == 2 and set(untouched) < set(tables.read_stored(spark, path).inputFiles())
+        sliced(spark, path).append(counts(spark, 15, 16, 25), Commit("query", 1))
+    stored = tables.read_stored(spark, path)
+    assert totals(table.read()) == totals(stored) == [(None, 1), (-1, 1), (15, 2), (16, 1), (25, 1)]
+    assert set(earlier) < set(stored.inputFiles())
+    assert len(table.read(table.slices_in(Stretches([(0, 11)]))).inputFiles()) == 2
 
 
-def test_rows_may_not_overwrite_a_slice_that_is_not_being_replaced(spark, path):
-    table = sliced(spark, path)
-    table.replace((), counts(spark, 1))
-    with pytest.raises(ValueError, match="not being replaced"):
-        table.replace((), counts(spark, 2))
-    assert tuples(table.read()) == [(1, 1)]
+def test_a_revision_writes_only_the_difference_and_can_move_a_row(spark, path):
+    table = tables.RevisedTable(spark, path, COUNT, F.col("start_ms"), 10)
+    table.revise(counts(spark), counts(spark, 1, 1, 2, None), Commit("query", 0))
+    for _ in range(2):
+        table.revise(table.rows(), counts(spark, 1, 1, 2, 30), Commit("query", 1))
+    assert totals(table.rows()) == totals(tables.read_stored(spark, path)) == [(1, 1), (1, 1), (2, 1), (30, 1)]
+    assert list(map(totals, table.last_revision())) == [[(None, 1)], [(30, 1)]]
 
 
 def test_a_table_cannot_be_opened_with_other_slices(spark, path):
-    sliced(spark, path).replace((), counts(spark, 1))
+    sliced(spark, path).append(counts(spark, 1))
     with pytest.raises(ValueError, match="slices of 10 ms"):
         sliced(spark, path, slice_ms=20)
 
 
 def test_a_writer_that_was_overtaken_does_not_publish(spark, path):
+    def overtake() -> dict:
+        tables.SnapshotTable(spark, path, COUNT).replace(counts(spark, 2), Commit("fast", 0))
+        return {}
+
     with pytest.raises(FileExistsError):
-        slow = tables.SnapshotTable(spark, path, COUNT)
-        slow.replace(counts(spark, 1), check=lambda _: tables.publish_snapshot(counts(spark, 2), path))
-    assert tuples(tables.read_stored(spark, path)) == [(2, 1)]
+        tables.SnapshotTable(spark, path, COUNT).replace(counts(spark, 1), Commit("slow", 0), notes=overtake)
+    assert totals(tables.read_stored(spark, path)) == [(2, 1)]
 
 
-def test_a_run_frees_its_own_old_versions_and_lists_those_of_earlier_runs(spark, path, monkeypatch):
-    monkeypatch.setattr(tables, "GRACE_VERSIONS", 1)
-    sliced(spark, path).merge(counts(spark, 1, 11), add_up, Commit("query", 0))
+def test_a_run_folds_slices_frees_its_own_old_files_and_lists_those_of_earlier_runs(spark, path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AT", 3)
+    sliced(spark, path).append(counts(spark, 1, 11), Commit("query", 0))
     of_earlier_run = data_files(path)
     table = sliced(spark, path)
-    for batch in range(1, 5):
-        table.merge(counts(spark, 1), add_up, Commit("query", batch))
-    assert len(data_files(path) - of_earlier_run) == 2
+    table.append(counts(spark, 1), Commit("query", 1))
+    slow_reader = table.read()
+    for batch in range(2, 6):
+        table.append(counts(spark, 1), Commit("query", batch))
+    assert totals(slow_reader) == [(1, 2), (11, 1)]
+
     table.reclaim()
+    assert len(table.read([0]).inputFiles()) == len(data_files(path) - of_earlier_run) == 2
     assert of_earlier_run < data_files(path) and len(list(Path(path).glob("_manifests/*.json"))) == 2
     assert [Path(folder).name for folder in tables.unreferenced_folders(spark, path)] == ["slice=0"]
-    assert sorted_tuples(table.read()) == [(1, 5), (11, 1)]
+    assert totals(table.read()) == [(1, 6), (11, 1)]
 
 
 def test_a_plain_folder_has_no_unreferenced_parts_to_list(spark, path):
     counts(spark, 1).write.parquet(path)
     with pytest.raises(FileNotFoundError):
         tables.unreferenced_folders(spark, path)
+
+
+def test_many_stretches_are_bridged_but_all_covered(spark):
+    assert Stretches([(5, 9), (0, 3), (3, 4), (6, 7)]).ranges == [(0, 4), (5, 9)]
+    squares = Stretches((n * n, n * n + 1) for n in range(100))
+    held = {time for (time,) in tuples(spark.range(10_000).where(squares.hold("id")))}
+    assert len(squares.ranges) == 32 and {n * n for n in range(100)} < held and 99 * 99 - 1 not in held

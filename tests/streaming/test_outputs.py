@@ -10,16 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import (
     MIDNIGHT_MS,
-    as_message,
     assert_same,
     candle,
     data_files,
-    frame,
     moment,
     scraped,
     sorted_tuples,
     tick,
-    topic_record,
     tuples,
     write_tables,
 )
@@ -28,13 +25,12 @@ from tickloom.datasets import DATASETS
 from tickloom.functions.labels import label, selector, series_name
 from tickloom.operators import panels, series
 from tickloom.operators.alerts import PRODUCER_SILENT
-from tickloom.schemas import TOPIC_RECORD
-from tickloom.sinks.append import Commit
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.batch_metrics import JobMetrics
 from tickloom.streaming.finalized import FinalizedAverages
-from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
+from tickloom.streaming.gauges import IndicatorGauges
 from tickloom.streaming.ingest import IngestSettings, KlineIngest, TickerIngest, run_ingest_service
 from tickloom.streaming.metric_ingest import MetricIngest
 from tickloom.streaming.producer import Producer
@@ -44,42 +40,22 @@ from tickloom.streaming.ticks import LateTicks
 from tickloom.streaming.upserts import AlertCounts
 
 
-class Feed:
-    """A folder topic that hands a job one batch of messages at a time."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.topic, self.offset = spark, FolderTopic(str(folder)), 0
-        self.topic.create(spark)
-
-    def publish(self, *rows, appended_s=0):
-        values = [as_message(row) if isinstance(row, dict) else row for row in rows]
-        records = [topic_record(self.offset + n, value, appended_s=appended_s) for n, value in enumerate(values)]
-        self.offset += len(records)
-        self.topic.publish(frame(self.spark, TOPIC_RECORD, records), Commit.single())
-        return self.topic.stream(self.spark)
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path / "ticker_topic")
-
-
-@pytest.fixture
-def candle_feed(spark, tmp_path):
-    return Feed(spark, tmp_path / "kline_topic")
-
-
 def current_values(samples) -> dict:
+    """By metric and the labels other than those of the publisher, which every sample must have."""
+    assert samples.where((label("job") == "") | (label("instance") == "")).isEmpty()
+    samples = samples.withColumn("labels", F.map_filter("labels", lambda name, _: ~name.isin("job", "instance")))
     return {(metric, name): value for metric, name, _, value, *_ in tuples(panels.latest_values(samples))}
 
 
-def test_the_ingest_quarantines_what_it_cannot_store(spark, feed):
+def test_the_ingest_quarantines_unusable_records_and_stores_any_pair(spark, feed):
+    pairs = ["/" * 84, "A\0", "B" * 251]
     # The first record is deliberately cut off.
-    records = (b'{"par": "A"', tick(0, par=""), tick(0, par="/" * 84), tick(0, par="A\0"), tick(0, par="B" * 251))
+    records = (b'{"par": "A"', tick(0, par=""), *(tick(0, par=pair) for pair in pairs))
     job = TickerIngest.in_workspace(spark).run(feed.publish(*records))
     reasons = sorted_tuples(job.quarantine().select("log_offset", "reason", F.col("msg_value").isNotNull()))
-    assert reasons == [(0, "bad_json", True), (1, "no_pair", True), (2, "bad_pair", True), (3, "bad_pair", True)]
-    assert [file.parts[-3:-1] for file in data_files(job.history_path)] == [(f"par={'B' * 251}", "fecha=2025-03-01")]
+    assert reasons == [(0, "bad_json", True), (1, "no_pair", True)]
+    assert sorted_tuples(job.history().select("par")) == [(pair,) for pair in pairs]
+    assert {file.parts[-3] for file in data_files(job.history_path)} == {f"par={'B' * 251}", "par=__OVERFLOW__"}
 
 
 def test_an_empty_batch_writes_nothing(spark, feed):

@@ -16,21 +16,25 @@ from pyspark.sql import DataFrame
 from tests.support import arrow_table, assert_same, expected
 from tickloom.functions.clock import utc_date
 from tickloom.functions.labels import label
+from tickloom.jobs.dashboards import INFRASTRUCTURE, refresh_infrastructure
 from tickloom.operators import alerts
 from tickloom.operators.series import newest_samples
 from tickloom.sources.tables import TABLES, read_table, stream_parquet
 from tickloom.streaming.alerting import AlertService, AlertTracker
+from tickloom.streaming.batch_metrics import JobMetrics
 from tickloom.streaming.candle_averages import CandleAverages
-from tickloom.streaming.closed_candles import ClosedCandles
-from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength
-from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
+from tickloom.streaming.delivery_monitor import DeliveryMonitor
+from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength, FinalizedWindows
+from tickloom.streaming.first_copies import ClosedCandles, DistinctTicks
+from tickloom.streaming.gauges import IndicatorGauges, IndicatorPanels
 from tickloom.streaming.ingest import KlineIngest, TickerIngest
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.live_dashboards import LiveDashboard
 from tickloom.streaming.metric_ingest import MetricIngest
 from tickloom.streaming.producer_metrics import ProducerMetrics
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
-from tickloom.streaming.ticks import DistinctTicks, LateTicks, PumpDumpAlerts
+from tickloom.streaming.ticks import LateTicks, PumpDumpAlerts
 from tickloom.streaming.upserts import AlertCounts, CurrentCandles, DailyStatistics, SlidingAverages, SlidingStrength
 
 BATCHES = 3
@@ -55,10 +59,12 @@ def last_published(job: ProducerMetrics) -> DataFrame:
 
 CASES = {
     "alert_rules_service": Case(AlertService, AlertService.alerts),
+    "producer_delivery_monitor": Case(DeliveryMonitor, lambda job: job.samples.read()),
+    "stream_indicator_panels": Case(IndicatorPanels, IndicatorPanels.panels),
     "ticker_stream_to_history": Case(TickerIngest, TickerIngest.history),
     "kline_stream_to_history": Case(KlineIngest, KlineIngest.history),
     "stream_producer_metrics": Case(ProducerMetrics, last_published),
-    "stream_job_metrics": Case(JobMetrics, lambda job: job.totals.read()),
+    "stream_job_metrics": Case(JobMetrics, lambda job: job.metrics.totals()),
     "stream_sma_5m": Case(SlidingAverages, SlidingAverages.figures),
     "stream_rsi_14": Case(SlidingStrength, SlidingStrength.figures),
     "stream_pump_dump_alerts": Case(PumpDumpAlerts, lambda job: job.log.read()),
@@ -71,17 +77,13 @@ CASES = {
     "metric_ingest": Case(MetricIngest, MetricIngest.daily_inventory),
     "candle_upsert": Case(CurrentCandles, lambda job: job.table.read(), seed="kline_history"),
     "daily_stats_incremental": Case(DailyStatistics, DailyStatistics.figures, seed="ticker_history"),
-    "stream_closed_candles": Case(ClosedCandles, lambda job: job.candles.read(), needs_log_order=True),
+    "stream_closed_candles": Case(ClosedCandles, lambda job: job.passed.read()),
     "stream_late_ticks": Case(LateTicks, LateTicks.late, needs_log_order=True),
     "stream_tick_dedup": Case(
-        DistinctTicks, lambda job: job.ticks.read().withColumn("fecha", utc_date("timestamp")), needs_log_order=True
-    ),
-    "stream_sma_finalized": Case(
-        FinalizedAverages, lambda job: job.windows.read(), {"wait_for_broker": False}, needs_log_order=True
-    ),
-    "stream_rsi_finalized": Case(
-        FinalizedStrength, lambda job: job.windows.read(), {"wait_for_broker": False}, needs_log_order=True
+        DistinctTicks, lambda job: job.passed.read().withColumn("fecha", utc_date("timestamp")), needs_log_order=True
     ),
+    "stream_sma_finalized": Case(FinalizedAverages, lambda job: job.windows.read(), needs_log_order=True),
+    "stream_rsi_finalized": Case(FinalizedStrength, lambda job: job.windows.read(), needs_log_order=True),
 }
 
 
@@ -122,6 +124,8 @@ def crash_and_resume(spark, rough_dir, sources):
         def start(job: StreamJob) -> StreamJob:
             if case.seed:
                 job.seed(read_table(spark, rough_dir, case.seed))
+            if isinstance(job, FinalizedWindows):
+                return job.end_log(read_table(spark, rough_dir, *job.reads), *sources(job, arrival))
             return job.run(*sources(job, arrival))
 
         first = Crashing.in_workspace(spark, **case.settings)
@@ -141,3 +145,9 @@ def resumed(crash_and_resume, run_ahead):
 def test_result_survives(resumed, rough_dir, name, arrival):
     wanted = expected(rough_dir, name)
     assert_same(CASES[name].result(resumed(name=name, arrival=arrival)).select(*wanted.column_names), wanted)
+
+
+def test_a_live_dashboard_ends_as_one_refresh_of_all_samples_does(spark, rough_dir, crash_and_resume):
+    job = crash_and_resume(Case(LiveDashboard, LiveDashboard.status, {"dashboard": INFRASTRUCTURE}), "interleaved")
+    wanted = refresh_infrastructure(read_table(spark, rough_dir, "metric_samples"))
+    assert_same(spark.read.parquet(f"{job.output}/infra").select(*wanted.columns), wanted)

@@ -1,6 +1,7 @@
 """The commands, chained as an operator would: frames to topics to histories to everything else."""
 
 import os
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -48,7 +49,8 @@ def histories(run, topics, tmp_path_factory):
 
 
 def test_reports_over_a_compacted_history(spark, run, histories, tmp_path):
-    run("compact", "ticker", history=histories["ticker_history"], output=tmp_path)
+    shutil.copytree(histories["ticker_history"], tmp_path / "ticker")
+    run("compact", "ticker", history=tmp_path / "ticker", quarantine=tmp_path / "keyless")
     run("reports", ticker_history=tmp_path / "ticker", kline_history=histories["kline_history"], output=tmp_path)
     run("show", tmp_path / "daily_price_stats", save=tmp_path / "exported")
     counted = spark.read.parquet(str(tmp_path / "exported")).groupBy().sum("num_ticks").first()[0]
@@ -88,7 +90,8 @@ def test_a_republished_history_has_nothing_to_backfill(run, histories, tmp_path,
 def test_streams_side_by_side_with_a_seed(spark, run, data_dir, tmp_path):
     inputs = {name: table_path(data_dir, name) for name in ("ticker_topic", "kline_topic", "kline_history")}
     run("stream", "job_metrics", "candles", output=tmp_path, checkpoint=tmp_path / "progress", **inputs)
-    assert_same(read_stored(spark, f"{tmp_path}/job_metrics/pair_totals"), expected(data_dir, "stream_job_metrics"))
+    totals = read_stored(spark, f"{tmp_path}/job_metrics/pair_totals").drop("quote")
+    assert_same(totals, expected(data_dir, "stream_job_metrics"))
     assert_same(read_stored(spark, f"{tmp_path}/candles/candles").drop("ts_iso"), expected(data_dir, "candle_upsert"))
 
 
@@ -99,7 +102,8 @@ def test_exported_metrics_can_be_ingested_and_shown_on_the_dashboards(spark, run
     run("infra-dashboard", output=tmp_path / "infra", **store)
     run("market-dashboard", output=tmp_path / "market", pairs="korusdx,velusdx", **store, **topics)
     served = read_stored(spark, f"{tmp_path}/infra").union(read_stored(spark, f"{tmp_path}/market"))
-    assert {"container_mb", "price_korusdx", "sma_5m"} <= {panel for (panel,) in tuples(served.select("panel"))}
+    drawn = served.dropna(subset="value").select("panel")
+    assert {"container_mb", "price_korusdx", "sma_5m"} <= {panel for (panel,) in tuples(drawn)}
 
 
 def test_reprocessing_again_leaves_one_folder_to_reclaim(run, data_dir, tmp_path, capsys):

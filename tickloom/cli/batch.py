@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.cli.options import add_command
+from tickloom.cli.options import add_command, add_locations
 from tickloom.datasets import CANDLES, DATASETS, TICKS
 from tickloom.jobs import dashboards, feed
 from tickloom.jobs.jump_model import train_jump_model
@@ -17,7 +17,8 @@ from tickloom.operators.series import newest_samples
 from tickloom.operators.unions import stack
 from tickloom.operators.watchlists import parse_watchlist
 from tickloom.schemas import FEED_FRAME, METRIC_SAMPLE
-from tickloom.sinks.tables import publish_snapshot, read_checked
+from tickloom.sinks.folders import publish_snapshot
+from tickloom.sinks.tables import read_checked
 from tickloom.sources.catalog import register_history
 from tickloom.sources.history import Dates, read_history
 from tickloom.sources.scrapes import write_sample_text
@@ -36,11 +37,11 @@ def quality(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a history into few files with one version of each tick or candle, as OUTPUT/DATASET.
+    """Rewrite dates of a history in place, into few files with one version of each tick or candle.
 
-    That table is replaced as a whole, so give each range of dates an OUTPUT of its own.
+    Run it between ingests. The replaced files are kept under HISTORY/_replaced; see the command unreferenced.
     """
-    compact_history(_history(spark, options), DATASETS[options.dataset], options.output)
+    compact_history(spark, options.history, DATASETS[options.dataset], options.quarantine, _dates(options))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -67,17 +68,21 @@ def register(spark: SparkSession, options: Namespace) -> None:
 
 
 def market_dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Refresh the market dashboard's serving table for the last 30 minutes."""
-    topics = [topic_at(address).read(spark) for address in (options.ticker_topic, options.kline_topic)]
+    """Refresh the market dashboard's serving table for the last 30 minutes, once.
+
+    The indicators are drawn from their gauges, or from the topics if both are given.
+    """
+    addresses = options.ticker_topic, options.kline_topic
+    topics = tuple(map(topic_at, addresses)) if all(addresses) else None
     pairs = {pair: pair for pair in parse_watchlist(options.pairs)} or LEAD_PAIRS
-    panels = dashboards.market_panels(_samples(spark, options), *topics, options.now, pairs)
-    dashboards.publish_dashboard(panels, options.output)
+    dashboard = dashboards.refresh_market(_samples(spark, options), topics, options.now, pairs)
+    publish_snapshot(dashboard, options.output, ["panel"])
 
 
 def infrastructure_dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Refresh the infrastructure dashboard's serving table for the last hour."""
-    panels = dashboards.infrastructure_panels(_samples(spark, options), options.now)
-    dashboards.publish_dashboard(panels, options.output)
+    """Refresh the infrastructure dashboard's serving table for the last hour, once."""
+    dashboard = dashboards.refresh_infrastructure(_samples(spark, options), options.now)
+    publish_snapshot(dashboard, options.output, ["panel"])
 
 
 def export_metrics(spark: SparkSession, options: Namespace) -> None:
@@ -102,7 +107,7 @@ def add_commands(commands) -> None:
     histories, topics = ("ticker_history", "kline_history"), ("ticker_topic", "kline_topic")
     _with_dates(add_command(commands, "reports", reports, *histories, "output"))
     _with_dates(add_command(commands, "quality", quality, *histories, "output"))
-    _with_dates(_with_dataset(add_command(commands, "compact", compact, "history", "output")))
+    _with_dates(_with_dataset(add_command(commands, "compact", compact, "history", "quarantine")))
     _with_dates(_with_dataset(add_command(commands, "republish", republish, "history", "topic")))
     _with_dataset(add_command(commands, "reprocess", reprocess, "feed_frames", "output"))
     _with_dataset(add_command(commands, "backfill", backfill, "topic", "history", "quarantine"))
@@ -110,7 +115,8 @@ def add_commands(commands) -> None:
     parser = _with_dataset(add_command(commands, "register", register, "history"))
     parser.add_argument("--table", required=True, help="the table's name in the session's catalog")
 
-    parser = _with_now(add_command(commands, "market-dashboard", market_dashboard, "metric_samples", *topics, "output"))
+    parser = _with_now(add_command(commands, "market-dashboard", market_dashboard, "metric_samples", "output"))
+    add_locations(parser, *topics)
     parser.add_argument("--pairs", default="", metavar="LIST", help="pairs to follow; default: the two lead pairs")
     _with_now(add_command(commands, "infra-dashboard", infrastructure_dashboard, "metric_samples", "output"))
     add_command(commands, "export-metrics", export_metrics, "metric_samples", "output")

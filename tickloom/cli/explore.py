@@ -9,6 +9,7 @@ from tickloom.cli.options import add_command, add_locations
 from tickloom.datasets import DATASETS
 from tickloom.plans.registry import all_plans
 from tickloom.sinks.append import abandoned_writes
+from tickloom.sinks.folders import replaced_copies
 from tickloom.sinks.manifests import Manifests
 from tickloom.sinks.tables import read_stored, unreferenced_folders
 from tickloom.sources.history import read_history
@@ -48,9 +49,10 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 def unreferenced(spark: SparkSession, options: Namespace) -> None:
     """List the folders that earlier runs left in an output and that it no longer needs. Nothing is removed."""
-    is_replaceable = Manifests(Location(spark, options.path)).current().number > 0
-    for folder in (unreferenced_folders if is_replaceable else abandoned_writes)(spark, options.path):
-        print(folder)
+    is_upserted = Manifests(Location(spark, options.path)).current().number > 0
+    for leftovers in [unreferenced_folders] if is_upserted else [abandoned_writes, replaced_copies]:
+        for folder in leftovers(spark, options.path):
+            print(folder)
 
 
 def add_commands(commands) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tickloom import __version__
 from tickloom.cli import batch, explore, streams
-from tickloom.session import build_session
+from tickloom.session import build_session, scratch_scope
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -28,6 +28,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     if options.needs_spark:
-        options.run(spark or build_session(master=options.master), options)
+        with scratch_scope():
+            options.run(spark or build_session(master=options.master), options)
     else:
         options.run()

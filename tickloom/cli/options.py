@@ -17,6 +17,8 @@ LOCATIONS = {
     "metric_samples": "Parquet file or folder of metric samples",
     "log_offsets": "Parquet file or folder of the broker's polled offsets",
     "group_commits": "Parquet file or folder of the consumer groups' commits",
+    "send_log": "Parquet file or folder of the producer's attempts to publish",
+    "metrics_output": "folder under which several ingests publish to one metric_samples",
     "output": "folder to write to",
     "quarantine": "folder for unusable records",
     "checkpoint": "folder for the streams' progress; give the same one to resume",

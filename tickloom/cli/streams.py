@@ -1,5 +1,6 @@
 """Commands that run stream jobs."""
 
+import inspect
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,25 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.cli.options import add_command, add_locations, flag
 from tickloom.datasets import CANDLES, TICKS
 from tickloom.jobs.maintenance import RETENTION_HOURS
-from tickloom.metrics import OWN_PROJECT
-from tickloom.sinks.tables import read_checked
+from tickloom.metrics import OWN_PROJECT, PRODUCER_TARGET, STREAMING_TARGET
+from tickloom.sources.history import read_history
 from tickloom.sources.scrapes import stream_sample_text
 from tickloom.sources.tables import TABLES, stream_parquet, table_path
 from tickloom.sources.topics import topic_at
 from tickloom.streaming.alerting import AlertService
+from tickloom.streaming.batch_metrics import JobMetrics
 from tickloom.streaming.candle_averages import CandleAverages
-from tickloom.streaming.closed_candles import ClosedCandles
-from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength
-from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
+from tickloom.streaming.delivery_monitor import DeliveryMonitor
+from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength, FinalizedWindows
+from tickloom.streaming.first_copies import ClosedCandles, DistinctTicks
+from tickloom.streaming.gauges import IndicatorGauges, IndicatorPanels
 from tickloom.streaming.ingest import IngestSettings, run_ingest_service
 from tickloom.streaming.job import StreamJob, supervise
+from tickloom.streaming.live_dashboards import run_dashboard_service
 from tickloom.streaming.metric_ingest import MetricIngest
 from tickloom.streaming.producer import Producer
 from tickloom.streaming.producer_metrics import ProducerMetrics
 from tickloom.streaming.progress import BatchLog
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
-from tickloom.streaming.ticks import DistinctTicks, LateTicks, PumpDumpAlerts
+from tickloom.streaming.ticks import LateTicks, PumpDumpAlerts
 from tickloom.streaming.upserts import AlertCounts, CurrentCandles, DailyStatistics, SlidingAverages, SlidingStrength
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
@@ -38,6 +42,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "final_rsi": FinalizedStrength,
     "candle_sma": CandleAverages,
     "gauges": IndicatorGauges,
+    "indicator_panels": IndicatorPanels,
     "daily_stats": DailyStatistics,
     "candles": CurrentCandles,
     "closed_candles": ClosedCandles,
@@ -46,6 +51,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "silences": PairSilences,
     "range_check": RangeCheck,
     "alerts": AlertService,
+    "delivery": DeliveryMonitor,
 }
 
 _TOPICS = ("ticker_topic", "kline_topic")
@@ -57,9 +63,10 @@ def produce(spark: SparkSession, options: Namespace) -> None:
     The producer's metrics go to OUTPUT/metric_samples.
     """
     topics = {name: topic_at(address) for name in _TOPICS if (address := getattr(options, name))}
+    reporting = {"heartbeat": True, "target": _target(options, PRODUCER_TARGET)}
     jobs = [
         Producer(spark, options.output, f"{options.checkpoint}/messages", watchlist=options.pairs, **topics),
-        ProducerMetrics(spark, options.output, f"{options.checkpoint}/metrics", options.pairs, heartbeat=True),
+        ProducerMetrics(spark, options.output, f"{options.checkpoint}/metrics", options.pairs, **reporting),
     ]
     _run_side_by_side(spark, options, jobs)
 
@@ -68,10 +75,21 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Append both topics to their histories, OUTPUT/ticker and OUTPUT/kline.
 
     The streams' progress reports go to OUTPUT/batch_log.parquet, where the query microbatch_health finds them.
+    The ticker ingest's own metrics go to metric_samples under METRICS_OUTPUT, by default OUTPUT.
     """
     topics = [topic_at(getattr(options, name), options.batch_limit) for name in _TOPICS]
     batch_log = BatchLog(spark, table_path(options.output, "batch_log"), options.site_id)
-    run_ingest_service(spark, IngestSettings(*topics, options.output, options.checkpoint, options.live), batch_log)
+    reporting = _target(options, STREAMING_TARGET), options.metrics_output
+    settings = IngestSettings(*topics, options.output, options.checkpoint, options.live, *reporting)
+    run_ingest_service(spark, settings, batch_log)
+
+
+def dashboards(spark: SparkSession, options: Namespace) -> None:
+    """Keep OUTPUT/market and OUTPUT/infra refreshing from metric samples, each panel with the age of its data.
+
+    With --live they are refreshed every 5 and 10 seconds up to the present; a checkpoint serves only one of the modes.
+    """
+    run_dashboard_service(_source(spark, options, "metric_samples"), options.output, options.checkpoint, options.live)
 
 
 def ingest_metrics(spark: SparkSession, options: Namespace) -> None:
@@ -93,22 +111,27 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     missing = {flag(table) for kind in kinds.values() for table in kind.reads if not getattr(options, table)}
     if missing:
         options.usage_error(f"these jobs need {', '.join(sorted(missing))}")
-    jobs = [kind(spark, f"{options.output}/{name}", f"{options.checkpoint}/{name}") for name, kind in kinds.items()]
+    jobs = [_stream_job(spark, options, name) for name in kinds]
     for job in jobs:
         if isinstance(job, DailyStatistics) and options.ticker_history:
-            job.seed(read_checked(spark, options.ticker_history, TICKS.history))
+            job.seed(read_history(spark, options.ticker_history, TICKS))
         if isinstance(job, CurrentCandles) and options.kline_history:
-            job.seed(read_checked(spark, options.kline_history, CANDLES.history))
+            job.seed(read_history(spark, options.kline_history, CANDLES))
     _run_side_by_side(spark, options, jobs)
+    for job in jobs:
+        if isinstance(job, FinalizedWindows) and options.end_of_log:
+            (table,) = job.reads
+            job.end_log(topic_at(getattr(options, table)).read(spark), _source(spark, options, table))
 
 
 def add_commands(commands) -> None:
     """Add this module's commands to the subparsers ``commands``."""
-    parser = _stream_command(commands, "produce", produce, "feed_frames")
+    parser = _with_target(_stream_command(commands, "produce", produce, "feed_frames"))
     add_locations(parser, *_TOPICS)
     parser.add_argument("--pairs", metavar="LIST", help="comma-separated pairs to publish; all by default")
 
-    parser = _stream_command(commands, "ingest", ingest, *_TOPICS)
+    parser = _with_target(_stream_command(commands, "ingest", ingest, *_TOPICS))
+    add_locations(parser, "metrics_output")
     parser.add_argument("--site-id", type=int, default=1, metavar="N", help="this deployment, in the progress reports")
 
     parser = _stream_command(commands, "ingest-metrics", ingest_metrics, "metric_samples")
@@ -116,11 +139,15 @@ def add_commands(commands) -> None:
     parser.add_argument("--projects", default=OWN_PROJECT, metavar="REGEX", help="whose containers to keep")
     parser.add_argument("--keep-hours", type=int, default=RETENTION_HOURS, metavar="N", help="default: %(default)s")
 
-    parser = _stream_command(commands, "stream", stream)
+    _stream_command(commands, "dashboards", dashboards, "metric_samples")
+
+    parser = _with_target(_stream_command(commands, "stream", stream))
+    parser.add_argument("--end-of-log", action="store_true", help="the topics are finished: release the last final windows")
     parser.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB", help="see below")
-    purposes = (f"  {name:16}{job.__doc__.splitlines()[0]}" for name, job in STREAM_JOBS.items())
+    purposes = (f"  {name:18}{job.__doc__.splitlines()[0]}" for name, job in STREAM_JOBS.items())
     parser.epilog = "\n".join(["jobs:", *purposes])
-    add_locations(parser, *_TOPICS, "metric_samples", "log_offsets", "group_commits", "ticker_history", "kline_history")
+    add_locations(parser, *_TOPICS, "metric_samples", "log_offsets", "group_commits", "send_log")
+    add_locations(parser, "ticker_history", "kline_history")
 
 
 def _stream_command(commands, name: str, run, *inputs: str) -> ArgumentParser:
@@ -130,6 +157,22 @@ def _stream_command(commands, name: str, run, *inputs: str) -> ArgumentParser:
     return parser
 
 
+def _with_target(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--job", metavar="NAME", help="the label job of published samples")
+    parser.add_argument("--instance", metavar="NAME", help="their label instance; give each deployment its own")
+    return parser
+
+
+def _target(options: Namespace, default: dict[str, str]) -> dict[str, str]:
+    return {name: getattr(options, name) or value for name, value in default.items()}
+
+
+def _stream_job(spark: SparkSession, options: Namespace, name: str) -> StreamJob:
+    target = inspect.signature(STREAM_JOBS[name]).parameters.get("target")
+    labels = {"target": _target(options, target.default)} if target else {}
+    return STREAM_JOBS[name](spark, f"{options.output}/{name}", f"{options.checkpoint}/{name}", **labels)
+
+
 def _run_side_by_side(spark: SparkSession, options: Namespace, jobs: list[StreamJob]) -> None:
     supervise(
         query

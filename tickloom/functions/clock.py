@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on epoch numbers, independent of the session's time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 
+# How far the clocks of the platform's machines may be apart.
+CLOCK_SKEW_S = 60
+
+_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
+
 # The first and last millisecond of the years 1 to 9999.
 _EARLIEST_MS = -62_135_596_800_000
 _LATEST_MS = 253_402_300_799_999
@@ -40,6 +47,17 @@ def on_calendar(ms: Column | str) -> Column:
     return as_column(ms).between(_EARLIEST_MS, _LATEST_MS)
 
 
+def is_future(timestamp: Column | str, now: datetime.datetime | None = None) -> Column:
+    """Whether a timestamp lies further after ``now``, by default the present, than clocks can be apart."""
+    limit = (now or datetime.datetime.now(datetime.UTC)) + datetime.timedelta(seconds=CLOCK_SKEW_S)
+    return as_column(timestamp) > limit
+
+
+def epoch_us(time: datetime.datetime) -> int:
+    """A time with a zone in epoch microseconds."""
+    return (time - _EPOCH) // datetime.timedelta(microseconds=1)
+
+
 def instant(ms: Column | str) -> Column:
     """Epoch milliseconds as a timestamp; null rather than an error when off the calendar."""
     return F.when(on_calendar(ms), F.timestamp_millis(ms))

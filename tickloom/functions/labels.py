@@ -3,6 +3,7 @@
 A label with an empty value is the same as an absent one, and label order means nothing.
 """
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -51,6 +52,11 @@ def label_set() -> Column:
     return F.to_json(F.map_from_entries(present_labels()))
 
 
+def with_labels(further: Mapping[str, str]) -> Column:
+    """The labels, and ``further`` ones that they lack."""
+    return F.map_concat("labels", map_of(further).cast("map<string,string>"))
+
+
 def render(template: str, **columns: Column) -> Column:
     """Fill the ``{name}`` places of a template from ``columns``, or else from the labels."""
     pieces = []

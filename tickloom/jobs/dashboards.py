@@ -1,13 +1,13 @@
-"""Refreshing the two dashboards' serving tables.
+"""The dashboards' serving tables.
 
-A dashboard is stored with one folder per panel and replaced in one step, so a reader never sees
-panels from different refreshes. All panels have the columns ``panel``, ``series``, ``legend``, ``t``,
-``value`` and ``band``. A chart holds its series over the dashboard's span; a single-value panel holds
-each series' last point in that span.
+A dashboard is stored with one folder per panel and replaced as a whole. Each row has a point of a panel (``series``,
+``legend``, ``t``, ``value``, ``band``) beside the panel's status: its ``range_end``, the ``num_samples`` of its sources
+in the range, ``as_of`` (their newest sample) and whether that is ``stale``. A chart holds its series over the range,
+a single-value panel each series' last point there, and an empty panel one row without a point.
 """
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,33 +15,42 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.functions.bands import ERROR_BANDS
-from tickloom.functions.clock import SECOND_US, ceil_to, instant
-from tickloom.functions.columns import as_column, looked_up
-from tickloom.functions.labels import label, render, selector, series_name
+from tickloom.functions.clock import CLOCK_SKEW_S, SECOND_MS, SECOND_US, ceil_to, epoch_us, instant, is_future
+from tickloom.functions.columns import as_column, is_finite, looked_up
+from tickloom.functions.labels import label, label_matches, label_set, render, selector, series_name
 from tickloom.operators import indicators, messages, panels, series
 from tickloom.operators.blocks import SlidingWindows
+from tickloom.operators.candles import is_closed
+from tickloom.operators.stretches import Stretches
 from tickloom.operators.unions import stack
 from tickloom.operators.versions import greatest_version
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.schemas import INT, LONG, STRING, record
+from tickloom.session import few_rows, run_together
+from tickloom.sources.topics import Topic
+
+STATUS = ("panel_id", "range_end", "num_samples", "as_of", "stale")
 
 
 @dataclass(frozen=True)
-class _Span:
-    """The stretch of time that a dashboard shows, ending at ``now``."""
+class Span:
+    """The ``seconds`` that a dashboard shows, up to ``end_us``; without data there is no end."""
 
-    now: Column
+    end_us: int | None
     seconds: int
 
-    @classmethod
-    def ending(cls, now: datetime.datetime | None, seconds: int, rows: DataFrame, time: Column | str) -> "_Span":
-        """End at ``now`` or else at the newest of ``rows``; as a literal, so that scans can skip files."""
-        if now is not None:
-            return cls(F.lit(now), seconds)
-        newest = rows.select(F.unix_micros(F.max(time))).first()[0]
-        return cls(F.timestamp_micros(F.lit(newest).cast("long")), seconds)
+    @property
+    def now(self) -> Column:
+        return F.timestamp_micros(F.lit(self.end_us).cast("long"))
+
+    def needed(self) -> Stretches:
+        """The time whose samples any panel needs."""
+        if self.end_us is None:
+            return Stretches([])
+        end_ms = self.end_us // 1000
+        return Stretches([(end_ms - (self.seconds + panels.QUANTILE_RANGE_S) * SECOND_MS, end_ms + 1)])
 
     def samples(self, samples: DataFrame, lookback_s: int = 0) -> DataFrame:
-        """The samples in the span and in the ``lookback_s`` before it."""
+        """The samples in the span and in the ``lookback_s`` before it; the bounds reach the scan."""
         return series.recent(samples, self.seconds + lookback_s, self.now)
 
     def holds(self, time: Column | str, lookback_s: int = 0) -> Column:
@@ -50,106 +59,228 @@ class _Span:
         return age.between(0, (self.seconds + lookback_s) * SECOND_US)
 
 
-def _chart(rows: DataFrame, legend: Column | str, t: Column | str, value: str, band: Column | None = None) -> DataFrame:
-    columns = ("series", as_column(legend), as_column(t), value, F.lit(band).cast("string"))
-    return rows.select(*columns).toDF("series", "legend", "t", "value", "band")
+Drawing = Callable[[DataFrame, Span], DataFrame]
 
 
-def _last_points(chart: DataFrame) -> DataFrame:
-    return greatest_version(chart, ["series", "legend"], ["t", "value", "band"])
+@dataclass(frozen=True)
+class Panel:
+    """``draw`` turns the samples that match ``sources`` into points."""
 
+    name: str
+    sources: Column
+    draw: Drawing
 
-def _current(samples: DataFrame, which: Column, legend: Column, band: Column | None = None) -> DataFrame:
-    newest = series.latest(samples.where(which), series=series_name(), legend=legend)
-    return _chart(newest, "legend", "ts", "value", band)
 
+@dataclass(frozen=True)
+class Freshness:
+    """How many samples a panel's sources have in the span, and the time of their newest, however old."""
 
-def _current_p95(samples: DataFrame, span: _Span, histogram: str, legend: str) -> DataFrame:
-    buckets = span.samples(samples, panels.QUANTILE_RANGE_S).where(selector(f"{histogram}_bucket"))
-    points = panels.latency_p95(buckets, legend=render(legend)).where(span.holds("t"))
-    return _last_points(_chart(points, "legend", "t", "p95"))
+    num_samples: int = 0
+    as_of_us: int | None = None
 
 
-def _indicator_charts(
-    ticker_topic: DataFrame, kline_topic: DataFrame, now: datetime.datetime | None, pairs: Mapping[str, str]
-) -> dict[str, DataFrame]:
-    """The indicators of ``pairs``, each window drawn at its end, up to the window that is still filling."""
-    ticks = messages.ticks(messages.possibly_of(ticker_topic, pairs), "precio", "volumen")
-    candles = messages.candles(messages.possibly_of(kline_topic, pairs), "cerrada", "open", "close")
-    followed = F.col("par").isin(*pairs)
-    span = _Span.ending(now, panels.MARKET_SPAN_S, ticks.where(followed), F.least(instant("timestamp"), "appended_at"))
-
-    def chart(rows: DataFrame, indicator, windows: SlidingWindows, value: str, band: Column | None) -> DataFrame:
-        needed = followed & span.holds(instant("timestamp"), windows.size_ms // 1000)
-        end_ms, now_ms = F.unix_millis("window_start") + windows.size_ms, F.unix_millis(span.now)
-        shown = end_ms.between(now_ms - span.seconds * 1000, ceil_to(now_ms + 1, windows.slide_ms))
-        points = indicator(rows.where(needed)).where(shown).withColumn("series", F.concat(F.lit("par="), "par"))
-        return _chart(points, looked_up(pairs, F.col("par")), instant(end_ms), value, band)
-
-    return {
-        "rsi_14": chart(candles, indicators.sliding_strength, indicators.RSI_WINDOWS, "rsi", F.col("band")),
-        "sma_5m": chart(ticks, indicators.sliding_average, indicators.SMA_WINDOWS, "sma_5m", None),
-    }
-
-
-def market_panels(
+@dataclass(frozen=True)
+class Dashboard:
+    """Panels, numbered from 1, over the last ``span_s`` seconds."""
+
+    name: str
+    span_s: int
+    refresh_s: int
+    panels: Callable[[], Sequence[Panel]]
+
+    def newest(self, samples: DataFrame) -> tuple[int | None, dict[str, int | None]]:
+        """The time of the newest of all ``samples``, and of each panel's sources."""
+        at = F.unix_micros("ts")
+        overall, *own = samples.select(F.max(at), *(F.max(F.when(p.sources, at)) for p in self.panels())).first()
+        return overall, {panel.name: time for panel, time in zip(self.panels(), own)}
+
+    def draw(
+        self,
+        samples: DataFrame,
+        span: Span,
+        as_of_us: Mapping[str, int | None] | None = None,
+        elsewhere: Mapping[str, tuple[DataFrame, Freshness]] | None = None,
+    ) -> DataFrame:
+        """The serving table. ``as_of_us`` is needed if ``samples`` lacks the old ones; ``elsewhere`` replaces panels."""
+        shown, as_of_us = self.panels(), as_of_us or self.newest(samples)[1]
+        names = F.array_compact(F.array(*(F.when(panel.sources, panel.name) for panel in shown)))
+        in_span = span.samples(samples).select("metric", "labels", "ts", F.explode(names).alias("panel"))
+        counts = dict(in_span.withColumn("labels", label_set()).distinct().groupBy("panel").count().collect())
+        drawn = {
+            p.name: (p.draw(samples.where(p.sources), span), Freshness(counts.get(p.name, 0), as_of_us.get(p.name)))
+            for p in shown
+        } | dict(elsewhere or {})
+
+        schema = record(panel=STRING, panel_id=INT, num_samples=LONG, as_of_us=LONG)
+        rows = [(name, n, fresh.num_samples, fresh.as_of_us) for n, (name, (_, fresh)) in enumerate(drawn.items(), 1)]
+        is_recent = F.unix_micros(span.now) - F.col("as_of_us") <= series.STALE_AFTER_S * SECOND_US
+        figures = {"range_end": span.now, "as_of": F.timestamp_micros("as_of_us"), "stale": ~is_recent.eqNullSafe(True)}
+        status = few_rows(samples.sparkSession, schema, rows).withColumns(figures).select("panel", *STATUS)
+        return status.join(stack({name: points for name, (points, _) in drawn.items()}, "panel"), "panel", "left")
+
+
+def usable_samples(samples: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
+    """The samples with a finite value that are not dated after ``now``, or by default in the future."""
+    return samples.where(is_finite("value") & (F.col("ts") <= now if now else ~is_future("ts")))
+
+
+def refresh_infrastructure(samples: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
+    """The infrastructure dashboard for the hour up to ``now``, by default the newest sample."""
+    samples = usable_samples(samples, now)
+    newest_us, as_of_us = INFRASTRUCTURE.newest(samples)
+    return INFRASTRUCTURE.draw(samples, Span(epoch_us(now) if now else newest_us, INFRASTRUCTURE.span_s), as_of_us)
+
+
+def refresh_market(
     samples: DataFrame,
-    ticker_topic: DataFrame,
-    kline_topic: DataFrame,
+    topics: tuple[Topic, Topic] | None = None,
     now: datetime.datetime | None = None,
     pairs: Mapping[str, str] = panels.LEAD_PAIRS,
-) -> dict[str, DataFrame]:
-    """The market dashboard's panels for the 30 minutes up to ``now``.
+) -> DataFrame:
+    """The market dashboard for the 30 minutes up to ``now``, by default the newest sample.
 
-    Without ``now``, the metric panels end at the newest sample and the indicators at the pairs' newest tick.
+    The indicators are drawn from their gauges, or, given the ticker and candle ``topics``, from the recent end of
+    those. Without ``now`` they then end where their topic does, and are stale if the samples go on beyond that.
     """
-    span = _Span.ending(now, panels.MARKET_SPAN_S, samples, "ts")
-    shown, for_rates = span.samples(samples), span.samples(samples, panels.RATE_RANGE_S)
-    alerts = panels.pump_dump_increase(for_rates).where(span.holds("t"))
-    throughput = panels.message_rate(for_rates).where(span.holds("t"))
-    prices = {
-        f"price_{pair.lower()}": _current(shown, selector(metrics.PRICE, par=pair), F.lit(legend))
-        for pair, legend in pairs.items()
-    }
-    return {
-        **prices,
-        "price_trend": _chart(panels.price_trend(samples, span.now, pairs), "legend", "ts", "value"),
-        **_indicator_charts(ticker_topic, kline_topic, now, pairs),
-        "pump_dump_alerts": _last_points(_chart(alerts, "legend", "t", "increase")),
-        "volume_24h": _current(shown, selector(metrics.VOLUME_24H), label("par")),
-        "messages_per_s": _chart(throughput, F.concat_ws(" - ", "topic", "par"), "t", "messages_per_s"),
-        "send_latency_p95": _current_p95(samples, span, metrics.SEND_LATENCY, "p95 {topic}"),
-    }
+    dashboard, samples = market_dashboard(pairs), usable_samples(samples, now)
+    newest_us, as_of_us = dashboard.newest(samples)
+    from_topics = _indicator_charts(samples, *topics, now, pairs) if topics else None
+    return dashboard.draw(samples, Span(epoch_us(now) if now else newest_us, dashboard.span_s), as_of_us, from_topics)
+
+
+def market_dashboard(pairs: Mapping[str, str] = panels.LEAD_PAIRS) -> Dashboard:
+    """Prices, trend, indicators, alerts, throughput, volume and latency; ``pairs`` maps those followed to legends."""
+
+    def shown() -> list[Panel]:
+        followed = label("par").isin(*pairs)
+
+        def trend(samples: DataFrame, span: Span) -> DataFrame:
+            return _chart(panels.price_trend(samples, span.now, pairs), "legend", "ts", "value")
+
+        def indicator(samples: DataFrame, span: Span) -> DataFrame:
+            return _chart(panels.indicator_trends(samples, span.now, pairs), "legend", "t", "value", F.col("band"))
+
+        throughput, latency = _delivery_panels()
+        return [
+            *(Panel(f"price_{p.lower()}", selector(metrics.PRICE, par=p), _current(F.lit(pairs[p]))) for p in pairs),
+            Panel("price_trend", selector(metrics.PRICE) & followed, trend),
+            Panel("sma_5m", selector(metrics.MOVING_AVERAGE) & followed, indicator),
+            Panel("rsi_14", selector(metrics.STRENGTH_INDEX) & followed, indicator),
+            Panel(
+                "pump_dump_alerts",
+                selector(metrics.PUMP_DUMP_ALERTS),
+                _last_points(_stepped(panels.pump_dump_increase, "legend", "increase")),
+            ),
+            throughput,
+            Panel("volume_24h", selector(metrics.VOLUME_24H), _current(label("par"))),
+            latency,
+        ]
+
+    return Dashboard("market", panels.MARKET_SPAN_S, 5, shown)
+
+
+def _delivery_panels() -> list[Panel]:
+    rates = _stepped(panels.message_rate, F.concat_ws(" - ", "topic", "par"), "messages_per_s")
+    return [
+        Panel("messages_per_s", selector(metrics.MESSAGES_SENT), rates),
+        _p95_panel("send_latency_p95", metrics.SEND_LATENCY, "p95 {topic}"),
+    ]
+
+
+def _infrastructure_panels() -> list[Panel]:
+    def memory(samples: DataFrame, span: Span) -> DataFrame:
+        return _chart(panels.memory_gauges(samples, span.now), "legend", "ts", "value")
+
+    def host_cpu(samples: DataFrame) -> DataFrame:
+        return panels.host_cpu(samples).withColumn("series", F.concat(F.lit("instance="), "instance"))
+
+    has_image, band, instance = label("image") != "", F.col("band"), label("instance")
+    disks = selector(metrics.DISK_FREE, metrics.DISK_SIZE, mountpoint="/")
+    devices = selector(metrics.BYTES_RECEIVED, metrics.BYTES_SENT) & ~label_matches("device", panels.HIDDEN_DEVICES)
+    containers = _stepped(panels.container_cpu, "name", "cpu_pct")
+    hosts = _last_points(_stepped(host_cpu, "instance", "busy_pct", band))
+    traffic = _stepped(panels.host_network, F.concat_ws(" ", "direction", "device"), "bytes_per_s")
+    return [
+        Panel("container_cpu_pct", selector(metrics.CONTAINER_CPU) & has_image, containers),
+        Panel("container_mb", selector(metrics.CONTAINER_MEMORY) & has_image, memory),
+        Panel("host_cpu_pct", selector(metrics.HOST_CPU, mode="idle"), hosts),
+        Panel("host_free_gb", selector(metrics.HOST_FREE_MEMORY), _last_points(memory)),
+        Panel("disk_used_pct", disks, _last_points(_stepped(panels.host_disk, "instance", "used_pct", band))),
+        Panel("network_bytes_per_s", devices, traffic),
+        Panel("batches_total", selector(metrics.BATCHES), _current(instance)),
+        _p95_panel("batch_duration_p95", metrics.BATCH_DURATION, "p95 {instance}"),
+        Panel("socket_errors", selector(metrics.SOCKET_ERRORS), _current(instance, ERROR_BANDS.colour(F.col("value")))),
+    ]
+
+
+INFRASTRUCTURE = Dashboard("infra", panels.INFRASTRUCTURE_SPAN_S, 10, _infrastructure_panels)
+DELIVERY = Dashboard("delivery", panels.MARKET_SPAN_S, 5, _delivery_panels)
 
 
-def infrastructure_panels(samples: DataFrame, now: datetime.datetime | None = None) -> dict[str, DataFrame]:
-    """The infrastructure dashboard's panels for the hour up to ``now``, by default the newest sample."""
-    span = _Span.ending(now, panels.INFRASTRUCTURE_SPAN_S, samples, "ts")
-    shown, for_rates = span.samples(samples), span.samples(samples, panels.RATE_RANGE_S)
-    memory, band = panels.memory_gauges(samples, span.now), F.col("band")
-
-    def stepped(panel, legend: Column | str, value: str, band: Column | None = None) -> DataFrame:
-        return _chart(panel.where(span.holds("t")), legend, "t", value, band)
-
-    def memory_chart(panel: str) -> DataFrame:
-        return _chart(memory.where(F.col("panel") == panel), "legend", "ts", "value")
-
-    hosts = panels.host_cpu(for_rates).withColumn("series", F.concat(F.lit("instance="), "instance"))
-    traffic = F.concat_ws(" ", "direction", "device")
-    errors = ERROR_BANDS.colour(F.col("value"))
-    return {
-        "container_cpu_pct": stepped(panels.container_cpu(for_rates), "name", "cpu_pct"),
-        "container_mb": memory_chart("container_mb"),
-        "host_cpu_pct": _last_points(stepped(hosts, "instance", "busy_pct", band)),
-        "host_free_gb": _last_points(memory_chart("host_free_gb")),
-        "disk_used_pct": _last_points(stepped(panels.host_disk(for_rates), "instance", "used_pct", band)),
-        "network_bytes_per_s": stepped(panels.host_network(for_rates), traffic, "bytes_per_s"),
-        "batches_total": _current(shown, selector(metrics.BATCHES), label("instance")),
-        "batch_duration_p95": _current_p95(samples, span, metrics.BATCH_DURATION, "p95 {instance}"),
-        "socket_errors": _current(shown, selector(metrics.SOCKET_ERRORS), label("instance"), errors),
-    }
+def _chart(rows: DataFrame, legend: Column | str, t: Column | str, value: str, band: Column | None = None) -> DataFrame:
+    columns = ("series", as_column(legend), as_column(t), value, F.lit(band).cast("string"))
+    return rows.select(*columns).toDF("series", "legend", "t", "value", "band")
+
+
+def _stepped(
+    query: Callable[[DataFrame], DataFrame],
+    legend: Column | str,
+    value: str,
+    band: Column | None = None,
+    lookback_s: int = panels.RATE_RANGE_S,
+) -> Drawing:
+    def draw(samples: DataFrame, span: Span) -> DataFrame:
+        return _chart(query(span.samples(samples, lookback_s)).where(span.holds("t")), legend, "t", value, band)
+
+    return draw
+
+
+def _last_points(chart: Drawing) -> Drawing:
+    return lambda samples, span: greatest_version(chart(samples, span), ["series", "legend"], ["t", "value", "band"])
+
 
+def _current(legend: Column, band: Column | None = None) -> Drawing:
+    def draw(samples: DataFrame, span: Span) -> DataFrame:
+        newest = series.latest(span.samples(samples), series=series_name(), legend=legend)
+        return _chart(newest, "legend", "ts", "value", band)
 
-def publish_dashboard(dashboard: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Replace the serving tables at ``path`` by the given panels and return them as stored."""
-    return publish_snapshot(stack(dashboard, "panel"), path, ["panel"])
+    return draw
+
+
+def _p95_panel(name: str, histogram: str, legend: str) -> Panel:
+    def quantiles(buckets: DataFrame) -> DataFrame:
+        return panels.latency_p95(buckets, legend=render(legend))
+
+    points = _stepped(quantiles, "legend", "p95", lookback_s=panels.QUANTILE_RANGE_S)
+    return Panel(name, selector(f"{histogram}_bucket"), _last_points(points))
+
+
+def _indicator_charts(
+    samples: DataFrame, ticker: Topic, kline: Topic, now: datetime.datetime | None, pairs: Mapping[str, str]
+) -> dict[str, tuple[DataFrame, Freshness]]:
+    """The indicators of ``pairs``, each window drawn at its end, up to the window that is still filling."""
+    spark = samples.sparkSession
+
+    def chart(topic: Topic, decode, indicator, windows: SlidingWindows, value: str, band: Column | None):
+        end_ms = epoch_us(now) // 1000 if now else topic.last_append_ms(spark) or 0
+        span, lookback_s = Span(end_ms * 1000, panels.MARKET_SPAN_S), windows.size_ms // SECOND_MS
+        records = topic.read(spark, since_ms=end_ms - (span.seconds + lookback_s + CLOCK_SKEW_S) * SECOND_MS)
+        needed = F.col("par").isin(*pairs) & span.holds(instant("timestamp"), lookback_s)
+        rows = decode(messages.possibly_of(records, pairs)).where(needed)
+        window_end = F.unix_millis("window_start") + windows.size_ms
+        shown = window_end.between(end_ms - span.seconds * SECOND_MS, ceil_to(F.lit(end_ms + 1), windows.slide_ms))
+        points = indicator(rows).where(shown).withColumn("series", F.concat(F.lit("par="), "par"))
+        freshness = rows.select(F.count_if(span.holds(instant("timestamp"))), F.max("timestamp") * 1000).first()
+        return _chart(points, looked_up(pairs, F.col("par")), instant(window_end), value, band), Freshness(*freshness)
+
+    def ticks(records: DataFrame) -> DataFrame:
+        return messages.ticks(records, "precio", "volumen")
+
+    def closed(records: DataFrame) -> DataFrame:
+        return messages.candles(records, "cerrada", "open", "close").where(is_closed())
+
+    charts = {
+        "sma_5m": lambda: chart(ticker, ticks, indicators.sliding_average, indicators.SMA_WINDOWS, "sma_5m", None),
+        "rsi_14": lambda: chart(kline, closed, indicators.sliding_strength, indicators.RSI_WINDOWS, "rsi", F.col("band")),
+    }
+    return dict(zip(charts, run_together(spark, charts.values())))

@@ -8,8 +8,7 @@ from tickloom.functions.market import has_pair
 from tickloom.operators import frames
 from tickloom.operators.messages import encode
 from tickloom.session import cached
-from tickloom.sinks.append import Commit
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.sinks.folders import publish_snapshot
 from tickloom.sources.topics import Topic
 
 _RECORDS = {TICKS.name: frames.frame_ticks, CANDLES.name: frames.frame_candles}
@@ -25,4 +24,4 @@ def reprocess_frames(archive: DataFrame, dataset: Dataset, output: str) -> DataF
 def republish(history: DataFrame, dataset: Dataset, topic: Topic) -> None:
     """Publish every stored row that has a pair, in storage order; nothing is shuffled."""
     offset, now = F.monotonically_increasing_id(), F.current_timestamp()
-    topic.publish(encode(history.where(has_pair()), dataset, offset, now), Commit.single())
+    topic.publish(encode(history.where(has_pair()), dataset, offset, now))

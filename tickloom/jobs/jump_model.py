@@ -14,7 +14,7 @@ from tickloom.operators.blocks import BLOCK, with_time_frames
 from tickloom.operators.candles import OTHER_FIGURES, final_minute_candles
 from tickloom.operators.moves import MOVE_SPAN_MS
 from tickloom.session import cut_lineage
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.sinks.folders import publish_snapshot
 
 FEATURES = ("last_move", "recent_move", "candle_range", "volume_surge", "trade_surge")
 

@@ -9,11 +9,13 @@ from tickloom.functions.market import has_pair
 from tickloom.operators import messages
 from tickloom.operators.versions import greatest_version
 from tickloom.schemas import METRIC_SAMPLE
-from tickloom.session import cached, cut_lineage
+from tickloom.session import cached, cut_lineage, scratch_scope
 from tickloom.sinks.append import read_appended
-from tickloom.sinks.history import append_history, decode_for_history
-from tickloom.sinks.tables import SlicedTable, SnapshotTable, publish_snapshot
-from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER
+from tickloom.sinks.folders import publish_snapshot
+from tickloom.sinks.history import append_history, decode_for_history, finish_killed_append, set_aside
+from tickloom.sinks.tables import SlicedTable
+from tickloom.sources.history import ALL_DATES, Dates, read_beside, read_folders
+from tickloom.sources.storage import Location
 
 RETENTION_HOURS = 15 * 24
 
@@ -22,51 +24,70 @@ class RowsUnaccountedFor(RuntimeError):
     """What a rewrite kept, removed and quarantined does not add up to its input."""
 
 
-def compact_history(history: DataFrame, dataset: Dataset, output: str) -> SnapshotTable:
-    """Rewrite a history with only the valid version of each tick or candle, in few files per folder.
+def compact_history(spark: SparkSession, path: str, dataset: Dataset, quarantine: str, dates: Dates = ALL_DATES) -> None:
+    """Rewrite ``dates`` of a history in place, with only the valid version of each tick or candle, in few files.
 
-    Rows without a whole key go to ``output/quarantine/<dataset>``. Each kept row records in ``receipts``
-    how many it stands for, and the new version of ``output/<dataset>`` is only published if the written
-    files account for every input row. Until then readers see the previous version.
+    Rows without a whole key go to ``quarantine``. The new files are checked and added before the old ones are set
+    aside, so a stop at any point hides no row; it can leave repeats, which running again removes. The files of
+    other dates are not touched, and therefore only a compaction of all dates corrects a wrong ``fecha``.
     """
-    spark = history.sparkSession
+    history_folder = Location(spark, path)
+    if not history_folder.is_folder() or history_folder.last_child("*.parquet"):
+        raise FileNotFoundError(f"{path} is no history in folders by pair and date")
+    finish_killed_append(read_folders(spark, path, dataset.ingested, []), path)
+    history = dates.select(read_folders(spark, path, dataset.ingested, None, _source_file()))
+    _append_compacted(history, dataset, path, quarantine, redate=dates == ALL_DATES)
+    set_aside(spark, path, (row.source_file for row in history.select("source_file").distinct().toLocalIterator()))
+
+
+def compact_into(spark: SparkSession, source: str, path: str, dataset: Dataset, quarantine: str) -> DataFrame:
+    """Like ``compact_history``, from ``source`` in any layout to a new history at ``path``, which is returned."""
+    if Location(spark, path).children():
+        raise FileExistsError(f"{path} is not empty")
+    _append_compacted(read_folders(spark, source, dataset.ingested, None, _source_file()), dataset, path, quarantine)
+    return read_folders(spark, path, dataset.history)
+
+
+def _source_file() -> Column:
+    return F.col("_metadata.file_path").alias("source_file")
+
+
+def _append_compacted(history: DataFrame, dataset: Dataset, path: str, quarantine: str, redate: bool = True) -> None:
     keyed = has_pair()
     for name in dataset.key:
         keyed &= F.col(name).isNotNull()
-    quarantined = publish_snapshot(history.where(~keyed).hint("rebalance"), f"{output}/quarantine/{dataset.name}")
-    columns = [name for name in history.columns if name != "receipts"]
-    further = [name for name in columns if name not in (*dataset.key, *dataset.ranking, "fecha")]
+    further = [name for name in dataset.ingested.names if name not in (*dataset.key, *dataset.ranking)]
     # A candle that doesn't say whether it is closed ranks as an open one.
-    versions = history.where(keyed).fillna(False, [name for name in columns if name == "cerrada"])
-    kept = greatest_version(versions, dataset.key, [*dataset.ranking, *further], receipts=F.count("*"))
-    compacted = kept.withColumn("fecha", utc_date("timestamp")).select(*columns, "receipts")
-
-    def check(path: str) -> None:
-        written = spark.read.schema(compacted.schema).parquet(path)
-        rows, receipts = written.select(F.count("*"), F.coalesce(F.sum("receipts"), F.lit(0))).first()
-        set_aside, total = quarantined.count(), history.count()
-        if receipts + set_aside != total:
-            raise RowsUnaccountedFor(f"kept {rows}, removed {receipts - rows}, quarantined {set_aside} of {total}")
+    versions = history.where(keyed).fillna(False, [name for name in history.columns if name == "cerrada"])
+    with scratch_scope():
+        kept = cut_lineage(greatest_version(versions, dataset.key, [*dataset.ranking, *further], receipts=F.count("*")))
+        keyless = cut_lineage(history.where(~keyed).hint("rebalance"))
+        rows, receipts = kept.select(F.count("*"), F.coalesce(F.sum("receipts"), F.lit(0))).first()
+        quarantined, total = keyless.count(), history.count()
+        if receipts + quarantined != total:
+            raise RowsUnaccountedFor(f"kept {rows}, removed {receipts - rows}, quarantined {quarantined} of {total}")
 
-    table = SnapshotTable(spark, f"{output}/{dataset.name}", compacted.drop("receipts").schema)
-    table.replace(compacted, partition_by=HISTORY_LAYOUT, sort_by=HISTORY_ORDER, check=check)
-    return table
+        done = read_appended(history.sparkSession, quarantine, keyless.schema).select("source_file").distinct()
+        keyless.join(done, "source_file", "left_anti").write.mode("append").parquet(quarantine)
+        append_history(kept.withColumns({"fecha": utc_date("timestamp")} if redate else {}).drop("receipts"), path)
 
 
 def backfill_history(records: DataFrame, dataset: Dataset, history_path: str, quarantine_path: str) -> DataFrame:
     """Insert the events of the topic ``records`` that the history lacks, and return them.
 
     An event is a key at an event time; of its copies, that which the broker got first is taken. Only the
-    history's keys within the topic's span of event time are read. Stored files are never rewritten, so
-    repeating the merge, also after a stop midway, adds only what is still missing.
+    folders of the topic's pairs are listed, and only their keys within its span of event time are read.
+    Stored files are never rewritten, so repeating the merge, also after a stop midway, adds only what is
+    still missing.
     """
     event = list(dict.fromkeys([*dataset.key, "timestamp"]))
     faults = {f"no_{name}": F.col(name).isNull() for name in event if name != "par"}
     with cached(decode_for_history(records, dataset, **faults)) as decoded:
         publish_snapshot(messages.rejected(decoded), quarantine_path, ["reason"])
         usable = messages.accepted(decoded)
+        finish_killed_append(usable, history_path)
         first, last = usable.select(F.min("timestamp"), F.max("timestamp")).first()
-        history = read_appended(records.sparkSession, history_path, dataset.history)
+        history = read_beside(usable, history_path, dataset.history, "par")
         stored = history.where(F.col("timestamp").between(first, last)).select(*event).distinct()
         missing = messages.first_copies(usable, event).join(stored, event, "left_anti")
         inserted = cut_lineage(missing.select(*dataset.ingested.names))

@@ -1,5 +1,6 @@
 """Market regimes: clusters of the pairs' hours by volatility and change."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -14,7 +15,9 @@ from tickloom.functions.moments import population_deviation, summarise_prices
 from tickloom.operators.ticks import is_priced_tick
 from tickloom.schemas import DOUBLE, INT, record
 from tickloom.session import cut_lineage, few_rows
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.sinks.folders import publish_snapshot
+
+log = logging.getLogger(__name__)
 
 REGIMES = 4
 FEATURES = ("volatility_pct", "mean_change")
@@ -114,4 +117,6 @@ def _settled(scaled: DataFrame, centres: list[Centre], regimes: int) -> list[Cen
         if len(clusters) < regimes:
             _, outlier = max(cluster.farthest for cluster in clusters if cluster.farthest)
             centres.append(tuple(outlier))
+    else:
+        log.warning("the regimes had not settled after %d further steps", _MAX_ITERATIONS)
     return centres

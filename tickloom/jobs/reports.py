@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.datasets import CANDLES, TICKS
 from tickloom.operators import quality, reports
 from tickloom.session import cached, run_together
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.sinks.folders import publish_snapshot
 from tickloom.sources.history import ALL_DATES, Dates, read_history
 
 

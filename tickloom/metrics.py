@@ -17,8 +17,9 @@ PUMP_DUMP_ALERTS_PER_MINUTE = "spark_pump_dump_alertas_1m"
 MOVING_AVERAGE = "spark_sma20"
 STRENGTH_INDEX = "spark_rsi"
 
-# Derived from the broker's offsets.
-CONSUMER_LAG = "kafka_consumergroup_lag_sum"
+# The labels that say who published a sample. Give each deployment an instance of its own.
+PRODUCER_TARGET = {"job": "producer", "instance": "producer:8000"}
+STREAMING_TARGET = {"job": "streaming", "instance": "streaming:8001"}
 
 # Scraped from hosts and containers.
 HOST_CPU = "node_cpu_seconds_total"

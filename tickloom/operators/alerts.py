@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.functions.clock import HOUR_US, SECOND_US
-from tickloom.functions.columns import as_rows, map_of, named
-from tickloom.functions.labels import label, label_set, render, sample, selector, series_name
+from tickloom.functions.columns import map_of, named
+from tickloom.functions.labels import label, label_set, render, selector, series_name
 from tickloom.operators import series
 from tickloom.operators.asof import asof_join
 from tickloom.operators.lag import GROUP, LAG_LIMIT
@@ -28,19 +28,20 @@ class Rule:
 
     ``measure`` turns the samples of ``reads`` into a ``value`` per ``label_set`` and step ``t``, looking
     ``range_s`` back at most. A step breaches if ``compare(value, threshold)`` holds. ``summary`` and
-    ``description`` may name labels in braces, and the description also ``{value}``.
+    ``description`` may name labels in braces, and the description also ``{value}``. The lag rule reads no
+    samples: its values are the lags at the broker's own polls.
     """
 
     name: str
     severity: str
-    reads: tuple[str, ...]
-    measure: Callable[[DataFrame, int], DataFrame]
-    range_s: int
     threshold: float
     hold_s: int
     summary: str
     description: str
     compare: Callable[[Column, float], Column] = operator.gt
+    reads: tuple[str, ...] = ()
+    measure: Callable[[DataFrame, int], DataFrame] | None = None
+    range_s: int = 0
 
     @property
     def hold_us(self) -> int:
@@ -66,10 +67,6 @@ def _own_containers(samples: DataFrame) -> DataFrame:
     return samples.where(label(metrics.PROJECT_LABEL) == metrics.OWN_PROJECT)
 
 
-def _gauge(samples: DataFrame, range_s: int) -> DataFrame:
-    return series.current_values(samples, range_s, label_set=label_set())
-
-
 def _increase(samples: DataFrame, range_s: int) -> DataFrame:
     return series.counter_growth(samples, range_s, label_set=label_set()).withColumnRenamed("increase", "value")
 
@@ -91,9 +88,6 @@ def _share_of_memory_limit(samples: DataFrame, _range_s: int) -> DataFrame:
 CONSUMER_LAG = Rule(
     name="consumer_lag",
     severity="critical",
-    reads=(metrics.CONSUMER_LAG,),
-    measure=_gauge,
-    range_s=series.STALE_AFTER_S,
     threshold=LAG_LIMIT,
     hold_s=120,
     summary="Lag alto en el grupo {group_name}",
@@ -144,7 +138,7 @@ CONTAINER_MEMORY = Rule(
     summary="Memoria alta en contenedor {name}",
     description="{name} ocupa {value} veces la memoria que tiene permitida.",
 )
-RULES = (CONSUMER_LAG, PUMP_DUMP, PRODUCER_SILENT, CONTAINER_CPU, CONTAINER_MEMORY)
+METRIC_RULES = (PUMP_DUMP, PRODUCER_SILENT, CONTAINER_CPU, CONTAINER_MEMORY)
 
 
 def breach_runs(breaches: DataFrame) -> DataFrame:
@@ -171,15 +165,11 @@ def fired_lag_alerts(lag: DataFrame, rule: Rule = CONSUMER_LAG) -> DataFrame:
     lasting = runs.where(F.col("breach") & (due <= F.col("run_last")))
     breaching = polls.where("breach").select(*GROUP, F.col("t").alias("fired"))
     fired = asof_join(lasting, breaching, GROUP, due, F.col("fired"), HOUR_US, forward=True)
-    return _described(fired.withColumn("labels", map_of(_group_labels())), rule)
-
-
-def lag_samples(lag: DataFrame) -> DataFrame:
-    """Consumer lag as the gauge that the lag rule reads."""
-    return lag.select(as_rows(sample(metrics.CONSUMER_LAG, "polled_at", "lag", **_group_labels())))
+    return _described(fired.withColumn("labels", map_of(group_labels())), rule)
 
 
-def _group_labels() -> dict[str, Column]:
+def group_labels() -> dict[str, Column]:
+    """The labels of a consumer group's alerts."""
     return {name: F.col(name).cast("string") for name in GROUP}
 
 

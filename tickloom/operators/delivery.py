@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.datasets import CANDLES, TICKS
-from tickloom.functions.clock import HOUR_US, SECOND_US, floor_to, hour_start
+from tickloom.functions.clock import HOUR_US, SECOND_US, ceil_to, floor_to, hour_start
 from tickloom.functions.columns import is_finite, sums
-from tickloom.functions.labels import sample
+from tickloom.functions.labels import label, label_set, sample, selector
 from tickloom.operators.frames import classify_frames, frame_ticks
 from tickloom.operators.quantiles import nearest_rank, value_ranks
-from tickloom.operators.series import cumulative_histogram
+from tickloom.operators.series import bound_text, cumulative_histogram, newest_samples
 from tickloom.operators.timeline import Timeline
 from tickloom.operators.versions import greatest_version
 
@@ -57,6 +57,27 @@ def send_counters(sends: DataFrame, step_s: int = metrics.SCRAPE_INTERVALS_S["pr
     return totals.select("topic", "par", step_start, "sent", "failed", "mensajes_total")
 
 
+def send_increments(sends: DataFrame, step_s: int) -> DataFrame:
+    """What the acknowledged sends up to each step ``t`` add to their message counter and latency histogram."""
+    latency, topic = F.when(is_finite("latency_s"), F.col("latency_s")), F.col("topic")
+
+    def timed(suffix: str, amount: Column, **labels: Column) -> Column:
+        increment = F.when(F.count(latency) > 0, amount)
+        return sample(f"{metrics.SEND_LATENCY}_{suffix}", "t", increment, topic=topic, **labels)
+
+    bounds = (*metrics.SEND_LATENCY_BOUNDS, float("inf"))
+    increments = F.array(
+        sample(metrics.MESSAGES_SENT, "t", F.count("*"), topic=topic, par=F.col("par")),
+        timed("count", F.count(latency)),
+        timed("sum", F.sum(latency)),
+        *(timed("bucket", F.count_if(latency <= bound), le=F.lit(bound_text(bound))) for bound in bounds),
+    )
+    stepped = sends.where(_succeeded()).withColumn("t", ceil_to(F.unix_micros("sent_at"), step_s * SECOND_US))
+    by_pair = stepped.groupBy("t", "topic", "par").agg(increments.alias("all")).select(F.inline("all"))
+    series = by_pair.dropna(subset="value").groupBy("metric", label_set().alias("label_set"), F.col("ts").alias("t"))
+    return series.agg(F.sum("value").alias("increment"))
+
+
 def send_latency_histogram(sends: DataFrame) -> DataFrame:
     """The cumulative histogram of the successful sends' latency, per topic."""
     return cumulative_histogram(sends.where(_succeeded()), ["topic"], "latency_s", metrics.SEND_LATENCY_BOUNDS)
@@ -125,6 +146,28 @@ def partition_balance(records: DataFrame) -> DataFrame:
     )
 
 
+def ingest_accounts(histories: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per ``instance`` and pair, the rows in its history beside the figures that it last published."""
+
+    def published(name: str, which: Column, kind: str = "long") -> Column:
+        return F.zeroifnull(F.max(F.when(which, F.col("value")))).cast(kind).alias(name)
+
+    latest = newest_samples(samples).withColumns({name: label(name) for name in ("job", "instance", "par")})
+    of_pairs = latest.groupBy("instance", "par").agg(
+        published("registros", selector(metrics.RECORDS)),
+        published("alertas_pump", selector(metrics.PUMP_DUMP_ALERTS, tipo="pump")),
+        published("alertas_dump", selector(metrics.PUMP_DUMP_ALERTS, tipo="dump")),
+    )
+    of_instances = latest.groupBy("job", "instance").agg(
+        published("microbatches", selector(metrics.BATCHES)),
+        published("timed_batches", selector(f"{metrics.BATCH_DURATION}_bucket", le="+Inf")),
+        published("batch_seconds", selector(f"{metrics.BATCH_DURATION}_sum"), "double"),
+    )
+    stored = histories.groupBy("instance", "par").agg(F.count("*").alias("stored_rows"))
+    accounts = stored.join(of_pairs, ["instance", "par"], "left").join(of_instances, "instance", "left").fillna(0)
+    return accounts.select("job", *accounts.drop("job").columns)
+
+
 def _last_attempts(reports: DataFrame) -> DataFrame:
     """Each batch's latest attempt; a batch without rows has no meaningful duration."""
     batches = greatest_version(

@@ -33,6 +33,7 @@ _SIDE_TOLERANCE = 1e-9
 
 
 def _timed(rows: DataFrame) -> DataFrame:
+    """A time off the calendar has no window. Streams quarantine such rows, and the quality report stores them."""
     return rows.where(F.col("par").isNotNull() & on_calendar("timestamp"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import metrics
-from tickloom.functions.bands import CPU_BANDS, DISK_BANDS, ERROR_BANDS
+from tickloom.functions.bands import CPU_BANDS, DISK_BANDS, ERROR_BANDS, RSI_BANDS
 from tickloom.functions.clock import SECOND_US
 from tickloom.functions.columns import looked_up
 from tickloom.functions.labels import label, label_matches, render, selector, series_name
@@ -19,6 +19,7 @@ MARKET_SPAN_S = 30 * 60
 INFRASTRUCTURE_SPAN_S = 60 * 60
 RATE_RANGE_S = 60
 QUANTILE_RANGE_S = 300
+HIDDEN_DEVICES = "lo|docker.*"
 
 
 def _step_time() -> Column:
@@ -52,6 +53,17 @@ def price_trend(samples: DataFrame, now: Column | None = None, pairs: Mapping[st
     return series.distinct_samples(prices, legend=looked_up(pairs, label("par")), series=series_name())
 
 
+def indicator_trends(samples: DataFrame, now: Column | None = None, pairs: Mapping[str, str] = LEAD_PAIRS) -> DataFrame:
+    """The two indicator gauges of ``pairs`` in the last 30 minutes, the strength index with its colour band."""
+    titles = {metrics.MOVING_AVERAGE: "SMA", metrics.STRENGTH_INDEX: "RSI"}
+    assets = {pair: legend.partition("/")[0] for pair, legend in pairs.items()}
+    legend = F.concat_ws(" ", looked_up(titles, F.col("metric")), looked_up(assets, label("par")))
+    gauges = series.recent(samples, MARKET_SPAN_S, now).where(selector(*titles) & label("par").isin(*pairs))
+    identity = {"metric": F.col("metric"), "series": series_name(), "par": label("par"), "legend": legend}
+    band = F.when(selector(metrics.STRENGTH_INDEX), RSI_BANDS.colour(F.col("value")))
+    return series.distinct_samples(gauges, **identity).withColumnRenamed("ts", "t").withColumn("band", band)
+
+
 def pump_dump_increase(samples: DataFrame) -> DataFrame:
     """Pump and dump alerts raised in the trailing minute, per pair and kind."""
     counters = samples.where(selector(metrics.PUMP_DUMP_ALERTS))
@@ -115,7 +127,7 @@ def host_disk(samples: DataFrame, mountpoint: str = "/") -> DataFrame:
     return sizes.select("series", "instance", _step_time(), used.alias("used_pct"), band.alias("band"))
 
 
-def host_network(samples: DataFrame, hidden_devices: str = "lo|docker.*") -> DataFrame:
+def host_network(samples: DataFrame, hidden_devices: str = HIDDEN_DEVICES) -> DataFrame:
     """Bytes received and sent per second and device, without the devices that match a pattern."""
     wanted = selector(metrics.BYTES_RECEIVED, metrics.BYTES_SENT) & ~label_matches("device", hidden_devices)
     return _per_minute(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, on_calendar, receipt_ms, utc_date
+from tickloom.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, receipt_ms, utc_date
 from tickloom.functions.market import has_pair
 from tickloom.operators.quantiles import nearest_rank, value_ranks
 from tickloom.operators.unions import stack
@@ -25,6 +25,15 @@ def partition_inventory(histories: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def tick_inventory(ticks: DataFrame) -> DataFrame:
+    """Per pair and stored date, the rows, their distinct event times (fewer where ticks repeat) and the mean price."""
+    return ticks.groupBy("par", "fecha").agg(
+        F.count("*").alias("num_rows"),
+        F.count_distinct("timestamp").alias("num_timestamps"),
+        F.avg("precio").alias("precio_medio"),
+    )
+
+
 def _unless(requirement: Column) -> Column:
     return ~requirement.eqNullSafe(True)
 
@@ -59,10 +68,11 @@ def receipt_delays(ticks: DataFrame, allowance_ms: int = MINUTE_MS) -> DataFrame
     """Per pair and day, exact quantiles of how long after their event time ticks were received.
 
     ``late_ticks`` exceeded the allowance; ``early_ticks`` were received before their event, by clock skew.
+    Ticks whose time is off the calendar, as one sent in microseconds is, are counted under a null date.
     """
     keys, delay = ["par", "fecha"], F.col("delay")
-    delays = ticks.where(F.col("par").isNotNull() & on_calendar("timestamp")).select(
-        "par", utc_date("timestamp").alias("fecha"), (receipt_ms("ts_iso") - F.col("timestamp")).alias("delay")
+    delays = ticks.where(F.col("par").isNotNull()).select(
+        "par", utc_date("timestamp").alias("fecha"), F.try_subtract(receipt_ms("ts_iso"), "timestamp").alias("delay")
     )
 
     def ticks_where(condition: Column) -> Column:

@@ -1,8 +1,12 @@
-WITH clock AS (
-    SELECT make_timestamp(epoch_us(max(ts))) AS now
-    FROM (SELECT ts FROM metric_samples
-          UNION ALL SELECT polled_at FROM log_offsets
-          UNION ALL SELECT committed_at FROM group_commits)
+WITH clocks AS (
+    -- Each rule tells the time by its own metrics.
+    SELECT CASE metric WHEN 'spark_pump_dump_alertas_total' THEN 'pump_dump'
+                       WHEN 'producer_mensajes_total' THEN 'producer_silent'
+                       WHEN 'container_cpu_usage_seconds_total' THEN 'container_cpu'
+                       WHEN 'container_memory_usage_bytes' THEN 'container_memory'
+                       WHEN 'container_spec_memory_limit_bytes' THEN 'container_memory' END AS rule,
+           make_timestamp(max(us)) AS now
+    FROM ${clean_samples} GROUP BY rule
 ), rules (rule, severity, hold_s, heading, subject) AS (
     VALUES ('consumer_lag', 'critical', 120, 'Lag alto en el grupo ', 'group_name'),
            ('pump_dump', 'warning', 0, 'Pump o Dump detectado en ', 'par'),
@@ -15,19 +19,8 @@ WITH clock AS (
     FROM ${clean_samples} WHERE range_s IS NOT NULL
 ), growth AS ${counter_growth},
 own AS (SELECT * FROM ${resampled} WHERE labels['container_label_com_docker_compose_project'] = 'marketdata'),
-polled_lag AS (
-    -- A poll's lag holds until the next poll, for less than five minutes.
-    SELECT *, epoch_us(polled_at) AS us,
-           least(lead(us) OVER (PARTITION BY site_id, group_name ORDER BY us), us + 300000000) AS until_us
-    FROM ${consumer_lag}
-), breaches AS (
-    SELECT 'consumer_lag' AS rule, concat('group_name=', group_name, ',site_id=', site_id) AS series,
-           MAP {'group_name': group_name} AS labels,
-           make_timestamp(unnest(range((us + 14999999) // 15000000 * 15000000, until_us, 15000000))) AS t,
-           lag::DOUBLE AS level
-    FROM polled_lag WHERE lag > 1000
-    UNION ALL
-    SELECT 'pump_dump', series, labels, t, increase FROM growth
+breaches AS (
+    SELECT 'pump_dump' AS rule, series, labels, t, increase AS level FROM growth
     WHERE metric = 'spark_pump_dump_alertas_total' AND increase > 0
     UNION ALL
     SELECT 'producer_silent', series, labels, t, increase FROM growth
@@ -43,19 +36,28 @@ polled_lag AS (
       AND allowed.value > 0 AND used.value / allowed.value > 0.9
 ), numbered AS (
     SELECT *, epoch_us(t) // 15000000 - row_number() OVER (PARTITION BY rule, series ORDER BY t) AS run
-    FROM breaches WHERE t <= (SELECT now FROM clock)
+    FROM breaches JOIN clocks USING (rule) WHERE t <= now
 ), runs AS (
-    SELECT rule, series, any_value(labels) AS labels, min(t) AS active_since, max(t) AS last_at,
+    SELECT rule, series, now, any_value(labels) AS labels, min(t) AS active_since, max(t) AS last_at,
            arg_max(level, t) AS "last_value"
-    FROM numbered GROUP BY rule, series, run
+    FROM numbered GROUP BY rule, series, now, run
+), polls AS (
+    SELECT *, make_timestamp(epoch_us(polled_at)) AS t, lead(t) OVER in_order AS next_poll,
+           count(*) FILTER (NOT breach) OVER in_order AS run
+    FROM ${consumer_lag} WINDOW in_order AS (PARTITION BY site_id, group_name ORDER BY polled_at)
 ), timed AS (
-    SELECT *, active_since + to_seconds(hold_s) AS due, last_at + INTERVAL 15 SECOND AS next_step,
-           CASE WHEN due <= last_at THEN due END AS fired_at,
-           CASE WHEN next_step <= (SELECT now FROM clock) THEN next_step END AS ended_at
+    SELECT rule, series, labels, active_since, "last_value",
+           CASE WHEN active_since + to_seconds(hold_s) <= last_at THEN active_since + to_seconds(hold_s) END AS fired_at,
+           CASE WHEN last_at + INTERVAL 15 SECOND <= now THEN last_at + INTERVAL 15 SECOND END AS ended_at
     FROM runs JOIN rules USING (rule)
+    UNION ALL
+    SELECT 'consumer_lag', concat('group_name=', group_name, ',site_id=', site_id), MAP {'group_name': group_name},
+           began, arg_max(lag, t), min(t) FILTER (t >= began + INTERVAL 2 MINUTE), arg_max_null(next_poll, t)
+    FROM (SELECT *, min(t) OVER (PARTITION BY site_id, group_name, run) AS began FROM polls WHERE breach)
+    GROUP BY site_id, group_name, began
 )
 SELECT rule, series, severity,
        if(ended_at IS NULL, if(fired_at IS NULL, 'pending', 'firing'),
                             if(fired_at IS NULL, 'cancelled', 'resolved')) AS state,
        active_since, fired_at, ended_at, "last_value", concat(heading, labels[subject]) AS summary
-FROM timed
+FROM timed JOIN rules USING (rule)

@@ -7,7 +7,7 @@ from tickloom.functions.labels import label
 from tickloom.operators import alerts
 from tickloom.operators.lag import consumer_lag
 from tickloom.session import new_workspace
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.sinks.folders import publish_snapshot
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.alerting import AlertService, AlertTracker
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import delivery, lag, messages
 from tickloom.operators.unions import stack
 from tickloom.schemas import TICKER, subset
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.delivery_monitor import DeliveryMonitor
 
 
 def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -22,6 +23,12 @@ def send_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.send_latency_histogram(read_table(spark, data_dir, "send_log"))
 
 
+def producer_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acknowledged sends as live counter and latency samples, which feed two panels and the silence alert."""
+    monitor = DeliveryMonitor.in_workspace(spark).run(stream_table(spark, data_dir, "send_log"))
+    return monitor.samples.read().select("metric", "series", "ts", "value")
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail send latency per topic and hour, finer than the fixed buckets allow."""
     return delivery.send_latency_quantiles(read_table(spark, data_dir, "send_log"))

@@ -14,7 +14,7 @@ from tickloom.operators.series import newest_samples
 from tickloom.operators.watchlists import watchlist_activity
 from tickloom.schemas import KLINE, TICKER, subset
 from tickloom.session import new_workspace
-from tickloom.sinks.tables import publish_snapshot
+from tickloom.sinks.folders import publish_snapshot
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.ingest import TickerIngest

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.datasets import CANDLES, DATASETS, TICKS, Dataset
-from tickloom.jobs.maintenance import backfill_history, compact_history
+from tickloom.functions.clock import DAY_MS, floor_to
+from tickloom.jobs.maintenance import backfill_history, compact_history, compact_into
 from tickloom.jobs.reports import check_quality
 from tickloom.operators import candles, quality
 from tickloom.operators.unions import stack
 from tickloom.schemas import TICKER_HISTORY
 from tickloom.session import new_workspace, no_rows, run_together
-from tickloom.sinks.append import read_appended
 from tickloom.sinks.history import append_history
 from tickloom.sources.catalog import register_history
-from tickloom.sources.history import read_pair_day
+from tickloom.sources.history import Dates, read_folders, read_pair_day
 from tickloom.sources.tables import read_table, table_path
+from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.ingest import TickerIngest
 
 
 def history_catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +55,33 @@ def history_pair_day_scan(spark: SparkSession, data_dir: str, pair: str = "KORUS
 
 def ticker_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick history rewritten into few files, without the duplicates that replays left."""
-    history = read_table(spark, data_dir, "ticker_history")
-    return compact_history(history, TICKS, new_workspace(spark, "compacted")).read()
+    return _compacted(spark, data_dir, TICKS)
 
 
 def kline_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle history rewritten into few files, without duplicates and superseded updates."""
-    history = read_table(spark, data_dir, "kline_history")
-    return compact_history(history, CANDLES, new_workspace(spark, "compacted")).read()
+    return _compacted(spark, data_dir, CANDLES)
+
+
+def live_history_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly job: ingest up to midnight, compact the finished day in place, ingest on, and count through SQL."""
+    root, table = new_workspace(spark, "live_history"), f"ticker_{uuid.uuid4().hex}"
+    records, topic = read_table(spark, data_dir, "ticker_topic"), FolderTopic(f"{root}/topic")
+    path, appended_ms = f"{root}/{TICKS.name}", F.unix_millis("appended_at")
+    midnight_ms = records.select(floor_to(F.max(appended_ms), DAY_MS)).first()[0]
+
+    def ingest(arrived: DataFrame) -> None:
+        topic.publish(arrived)
+        TickerIngest(spark, root, f"{root}/checkpoint").run(topic.stream(spark))
+
+    append_history(read_table(spark, data_dir, "ticker_history"), path)
+    register_history(spark, table, path, TICKS.ingested)
+    if midnight_ms is not None:
+        ingest(records.where(appended_ms < midnight_ms))
+        day = datetime.date(1970, 1, 1) + datetime.timedelta(days=midnight_ms // DAY_MS - 1)
+        compact_history(spark, path, TICKS, f"{root}/quarantine/keyless", Dates(day, day))
+        ingest(records.where(appended_ms >= midnight_ms))
+    return quality.tick_inventory(register_history(spark, table, path, TICKS.ingested))
 
 
 def ticker_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +120,17 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_coverage(read_table(spark, data_dir, "ticker_history"))
 
 
+def _compacted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    root, source = new_workspace(spark, "compacted"), table_path(data_dir, f"{dataset.name}_history")
+    return compact_into(spark, source, f"{root}/{dataset.name}", dataset, f"{root}/quarantine")
+
+
 def _backfilled(spark: SparkSession, data_dir: str, dataset: Dataset, price: str) -> DataFrame:
     root = new_workspace(spark, "backfill")
     path, records = f"{root}/{dataset.name}", read_table(spark, data_dir, f"{dataset.name}_topic")
     append_history(read_table(spark, data_dir, f"{dataset.name}_history"), path)
     inserted = backfill_history(records, dataset, path, f"{root}/quarantine")
-    parts = {"merged": read_appended(spark, path, dataset.history), "inserted": inserted}
+    parts = {"merged": read_folders(spark, path, dataset.history), "inserted": inserted}
     is_merged = F.col("part") == "merged"
     after, added = F.count_if(is_merged), F.count_if(~is_merged)
     return (

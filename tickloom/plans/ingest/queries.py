@@ -1,17 +1,22 @@
 """Plans that take the topics into stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
+from tickloom.operators.delivery import ingest_accounts
 from tickloom.operators.quality import partition_inventory
+from tickloom.operators.unions import stack
 from tickloom.schemas import POSITION
 from tickloom.session import new_workspace
+from tickloom.sinks.journal import sample_journal
 from tickloom.sources.tables import read_table, stream_table, table_path
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.closed_candles import ClosedCandles
+from tickloom.streaming.first_copies import ClosedCandles, DistinctTicks
 from tickloom.streaming.ingest import IngestSettings, KlineIngest, TickerIngest, run_ingest_service
+from tickloom.streaming.job import supervise
 from tickloom.streaming.recovery import account_for_records, run_recovery_drill
-from tickloom.streaming.ticks import DistinctTicks, LateTicks
+from tickloom.streaming.ticks import LateTicks
 from tickloom.streaming.upserts import CurrentCandles, DailyStatistics
 
 
@@ -39,6 +44,19 @@ def market_stream_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_inventory({job.dataset.name: job.history() for job in run_ingest_service(spark, settings)})
 
 
+def monitored_ticker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the ticker topic between two ingests, and set what each reports of itself beside what it stored."""
+    monitoring, topic = new_workspace(spark, "monitoring"), stream_table(spark, data_dir, "ticker_topic")
+    ingests = {
+        name: TickerIngest.in_workspace(spark, target={"job": "streaming", "instance": name}, metrics_output=monitoring)
+        for name in ("streaming-a:8001", "streaming-b:8001")
+    }
+    shares = (topic.where(F.pmod("partition_id", F.lit(len(ingests))) == number) for number in range(len(ingests)))
+    supervise(query for ingest, share in zip(ingests.values(), shares) for query in ingest.queries(share))
+    histories = stack({name: ingest.history() for name, ingest in ingests.items()}, "instance")
+    return ingest_accounts(histories, sample_journal(spark, monitoring).read())
+
+
 def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and resume the ticker ingest, then count per partition that no record is lost or doubled."""
     records = read_table(spark, data_dir, "ticker_topic")
@@ -49,12 +67,12 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick of the ticker stream once, although retries and replays deliver it several times."""
     job = DistinctTicks.in_workspace(spark).run(stream_table(spark, data_dir, "ticker_topic"))
     fecha = utc_date("timestamp").alias("fecha")
-    return job.ticks.read().select("par", "timestamp", fecha, *POSITION.names, "precio", "cambio_pct")
+    return job.passed.read().select("par", "timestamp", fecha, *POSITION.names, "precio", "cambio_pct")
 
 
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed candles of the candle stream, corrections included, without open updates and retries."""
-    return ClosedCandles.in_workspace(spark).run(stream_table(spark, data_dir, "kline_topic")).candles.read()
+    return ClosedCandles.in_workspace(spark).run(stream_table(spark, data_dir, "kline_topic")).passed.read()
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.tables import stream_table
+from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.batch_metrics import JobMetrics
 from tickloom.streaming.candle_averages import CandleAverages
 from tickloom.streaming.finalized import FinalizedAverages, FinalizedStrength
-from tickloom.streaming.gauges import IndicatorGauges, JobMetrics
+from tickloom.streaming.gauges import IndicatorGauges, IndicatorPanels
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
 from tickloom.streaming.ticks import PumpDumpAlerts
@@ -22,7 +23,7 @@ def _kline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's current price, records processed, and pump and dump alerts."""
-    return JobMetrics.in_workspace(spark).run(_ticker(spark, data_dir)).totals.read()
+    return JobMetrics.in_workspace(spark).run(_ticker(spark, data_dir)).metrics.totals()
 
 
 def stream_sma_5m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +43,15 @@ def stream_pump_dump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sma_finalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute averages that are final with one minute of lateness allowed, each published once."""
-    job = FinalizedAverages.in_workspace(spark, wait_for_broker=False)
-    windows = job.run(_ticker(spark, data_dir)).windows.read()
+    log = read_table(spark, data_dir, "ticker_topic")
+    windows = FinalizedAverages.in_workspace(spark).end_log(log, _ticker(spark, data_dir)).windows.read()
     return windows.select("par", "window_start", "window_end", "sma_5m", "num_ticks")
 
 
 def stream_rsi_finalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strength index windows that are final with one minute of lateness allowed, each published once."""
-    return FinalizedStrength.in_workspace(spark, wait_for_broker=False).run(_kline(spark, data_dir)).windows.read()
+    log = read_table(spark, data_dir, "kline_topic")
+    return FinalizedStrength.in_workspace(spark).end_log(log, _kline(spark, data_dir)).windows.read()
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +77,9 @@ def stream_tick_candle_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_indicator_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's current moving average and strength index, as the dashboard's gauges show them."""
     return IndicatorGauges.in_workspace(spark).run(_ticker(spark, data_dir), _kline(spark, data_dir)).gauges()
+
+
+def stream_indicator_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both indicator gauges as time series, and draw the lead pairs' last 30 minutes from those samples."""
+    job = IndicatorPanels.in_workspace(spark).run(_ticker(spark, data_dir), _kline(spark, data_dir))
+    return job.panels().drop("series")

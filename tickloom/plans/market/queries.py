@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.market import has_pair
 from tickloom.jobs.jump_model import train_jump_model
 from tickloom.jobs.regimes import learn_regimes
-from tickloom.operators import candles, correlation, indicators, moves, ticks
+from tickloom.operators import backtest, candles, correlation, indicators, moves, ticks
 from tickloom.session import new_workspace
 from tickloom.sources.tables import read_table
 
@@ -68,6 +68,11 @@ def rsi_extreme_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.strength_extremes(_candles(spark, data_dir))
 
 
+def rsi_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy when oversold and sell when overbought over the whole history: each trade and the compounded result."""
+    return backtest.signal_trades(_candles(spark, data_dir))
+
+
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conventional 14-period strength index: close to close, smoothed recursively."""
     return indicators.wilder_strength(_candles(spark, data_dir))

@@ -10,8 +10,11 @@ from tickloom.jobs.maintenance import daily_sample_store, expire_samples
 from tickloom.operators import panels, scrapes, series
 from tickloom.operators.unions import stack
 from tickloom.session import new_workspace
+from tickloom.sinks.folders import publish_snapshot
 from tickloom.sources.scrapes import read_sample_text, write_sample_text
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import read_table, stream_table, table_path
+from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.live_dashboards import run_dashboard_service
 from tickloom.streaming.metric_ingest import MetricIngest
 
 
@@ -27,7 +30,7 @@ def metric_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples by date, expire those older than 15 days, and count what was kept and removed."""
     samples, store = _samples(spark, data_dir), daily_sample_store(spark, new_workspace(spark, "sample_store"))
-    store.replace((), samples)
+    store.append(samples)
     expire_samples(store)
     store.reclaim()
     is_kept = F.col("stage") == "after"
@@ -107,12 +110,19 @@ def host_network_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the market dashboard's nine panels for the last 30 minutes and return the serving tables."""
-    topics = (read_table(spark, data_dir, "ticker_topic"), read_table(spark, data_dir, "kline_topic"))
-    dashboard = dashboards.market_panels(_samples(spark, data_dir), *topics)
-    return dashboards.publish_dashboard(dashboard, new_workspace(spark, "market_dashboard"))
+    topics = FolderTopic(table_path(data_dir, "ticker_topic")), FolderTopic(table_path(data_dir, "kline_topic"))
+    dashboard = dashboards.refresh_market(_samples(spark, data_dir), topics)
+    return publish_snapshot(dashboard, f"{new_workspace(spark, 'serving')}/market", ["panel"])
 
 
 def infra_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the infrastructure dashboard's nine panels for the last hour and return the serving tables."""
-    dashboard = dashboards.infrastructure_panels(_samples(spark, data_dir))
-    return dashboards.publish_dashboard(dashboard, new_workspace(spark, "infrastructure_dashboard"))
+    dashboard = dashboards.refresh_infrastructure(_samples(spark, data_dir))
+    return publish_snapshot(dashboard, f"{new_workspace(spark, 'serving')}/infra", ["panel"])
+
+
+def dashboard_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both dashboards refreshing from the metric stream, and show how old each panel's data is."""
+    root, samples = new_workspace(spark, "dashboards"), stream_table(spark, data_dir, "metric_samples")
+    market, infrastructure = run_dashboard_service(samples, f"{root}/serving", f"{root}/checkpoint")
+    return market.status().unionByName(infrastructure.status())

@@ -5,9 +5,8 @@ avoids that, but only for readers that consult its private log, and for one outp
 folders written here are ordinary ones, which catalogs and other engines can read as they are.
 """
 
-import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +16,6 @@ from pyspark.sql.types import StructType
 from tickloom.session import no_rows
 from tickloom.sources.storage import Location, OwnLocation
 
-_PARALLEL_MOVES = 8
 _RECEIPTS = "_receipts"
 _STAGED = "_staged"
 
@@ -30,11 +28,6 @@ class Commit:
     batch: int
     receipts: list[OwnLocation] = field(default_factory=list, compare=False)
 
-    @classmethod
-    def single(cls) -> "Commit":
-        """The identity of a write that is not part of a stream."""
-        return cls(uuid.uuid4().hex, 0)
-
     def receipt_in(self, target: Location) -> Location:
         """Where an output folder keeps the receipt of this write."""
         return target / _RECEIPTS / f"{self.writer}-{self.batch}"
@@ -63,31 +56,38 @@ def partitioned_writer(rows: DataFrame, partition_by: Sequence[str], sort_by: Se
     return rows.write.partitionBy(*partition_by)
 
 
+@contextmanager
+def staging_folder(parent: Location) -> Iterator[OwnLocation]:
+    """A new hidden folder in ``parent``, which is removed again if filling it fails."""
+    staged = parent.new_folder(_STAGED)
+    try:
+        yield staged
+    except Exception:
+        staged.remove()
+        raise
+
+
 def append_once(
-    rows: DataFrame,
-    path: str,
-    commit: Commit,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    **options: str,
+    rows: DataFrame, path: str, commit: Commit | None, partition_by: Sequence[str] = (), **options: str
 ) -> None:
     """Add ``rows`` to the folder at ``path`` unless ``commit`` was added before.
 
     The rows are written to a hidden folder, a receipt naming that folder is created, and the files
     are moved into place. A repeat that finds the receipt only finishes the moves; one that finds
-    none has shown readers nothing and starts over. The moves cost a few calls per partition, so a
-    stream that writes to thousands uses ``sinks.history.append_batch`` instead.
+    none has shown readers nothing and starts over. The moves cost a few calls per file, so a stream
+    that writes thousands uses ``sinks.history.append_batch`` instead. A write that is no part of a
+    stream has no commit, is never replayed, and is left to Spark's own append.
     """
+    writer = partitioned_writer(rows, partition_by).options(**options)
+    if commit is None:
+        writer.mode("append").parquet(path)
+        return
     target = Location(rows.sparkSession, path)
     if (receipt := commit.receipt_in(target)).exists():
         _publish(target / receipt.read_text(), target)
         return
-    staged = target.new_folder(_STAGED)
-    try:
-        partitioned_writer(rows, partition_by, sort_by).options(**options).parquet(staged.path)
-    except Exception:
-        staged.remove()
-        raise
+    with staging_folder(target) as staged:
+        writer.parquet(staged.path)
     commit.leave_receipt(target, staged.name)
     _publish(staged, target)
     staged.remove()
@@ -113,14 +113,10 @@ def abandoned_writes(spark: SparkSession, path: str) -> list[str]:
 
 
 def _publish(staged: Location, target: Location) -> None:
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda name: _merge(staged / name, target / name), staged.children()))
-
-
-def _merge(source: Location, target: Location) -> None:
-    """Move a new folder in one step, and descend only into those that exist already."""
-    if not target.exists():
-        source.move_to(target)
-    elif source.is_folder():
-        for name in source.children():
-            _merge(source / name, target / name)
+    """Move file by file, so that several streams can append to the same partition at once."""
+    for name in staged.children():
+        if (staged / name).is_folder():
+            (target / name).make_folder()
+            _publish(staged / name, target / name)
+        else:
+            (staged / name).move_to(target / name)

@@ -1,6 +1,13 @@
-"""Adding rows to a history (see ``sources.history``)."""
+"""Adding rows to a history (see ``sources.history``), and taking files out of it.
 
-from pyspark.sql import Column, DataFrame
+A history takes one writer at a time, because Spark's appends to a folder share a work directory.
+"""
+
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.datasets import TICKS, Dataset
@@ -8,51 +15,63 @@ from tickloom.functions.clock import utc_date
 from tickloom.operators import messages
 from tickloom.operators.ticks import enrich_ticks
 from tickloom.schemas import POSITION
-from tickloom.sinks.append import Commit, append_once, partitioned_writer, read_appended
-from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, fits_folder_name
+from tickloom.sinks.append import Commit, partitioned_writer
+from tickloom.sinks.folders import REPLACED
+from tickloom.sources.history import HISTORY_LAYOUT, HISTORY_ORDER, as_stored, read_beside
 from tickloom.sources.storage import Location
 
+_PARALLEL_MOVES = 16
 
-def decode_for_history(records: DataFrame, dataset: Dataset, **faults: Column) -> DataFrame:
-    """``messages.decode``, with the further columns that the history stores.
 
-    A pair that cannot name a folder is the fault ``bad_pair``: writing it would fail, and fail again
-    after every restart.
-    """
-    decoded = messages.decode(records, dataset.message, **faults, bad_pair=~fits_folder_name("par"))
+def decode_for_history(records: DataFrame, dataset: Dataset, **faults: Column) -> DataFrame:
+    """``messages.decode``, with the further columns that the history stores."""
+    decoded = messages.decode(records, dataset.message, **faults)
     return enrich_ticks(decoded) if dataset == TICKS else decoded.withColumn("fecha", utc_date("timestamp"))
 
 
-def append_history(rows: DataFrame, path: str, commit: Commit | None = None) -> None:
-    """Add any rows, also while the ingest is running. Folders that get no rows are not touched."""
-    append_once(rows, path, commit or Commit.single(), HISTORY_LAYOUT, HISTORY_ORDER)
+def append_history(rows: DataFrame, path: str) -> None:
+    """Add any rows by Spark's ordinary append. Folders that get no rows are not touched."""
+    partitioned_writer(as_stored(rows), HISTORY_LAYOUT, HISTORY_ORDER).mode("append").parquet(path)
 
 
 def append_batch(rows: DataFrame, path: str, commit: Commit) -> None:
     """Add a micro-batch of rows that have their position in a topic, each exactly once.
 
-    This is Spark's ordinary append, announced by a receipt. A replay finds the receipt and adds only
-    the rows that the interrupted attempt did not. A history takes one such stream at a time.
+    The append is announced by a receipt. A replay finds the receipt and adds only the rows that the
+    interrupted attempt did not.
     """
     target = Location(rows.sparkSession, path)
     if commit.receipt_in(target).exists():
-        # The files of a killed job's finished tasks appear with the next commit, so that must come first.
-        _append(rows.limit(0), path)
+        finish_killed_append(rows, path)
         rows = _not_stored(rows, path)
     else:
         commit.leave_receipt(target)
-    _append(rows, path)
+    append_history(rows, path)
+
+
+def finish_killed_append(like: DataFrame, path: str) -> None:
+    """The files of a killed job's finished tasks appear with the next commit; make one before reading what is stored."""
+    if Location(like.sparkSession, f"{path}/_temporary").exists():
+        append_history(like.limit(0), path)
+
+
+def set_aside(spark: SparkSession, path: str, file_uris: Iterable[str]) -> None:
+    """Move files of the history at ``path`` to a new folder under ``_replaced``, where they are kept but not read."""
+    root = Location(spark, path)
+    kept = (root / REPLACED).new_folder("compacted")
 
+    def move(uri: str) -> None:
+        pair, date, name = map(unquote, uri.split("/")[-3:])
+        (kept / f"{pair}/{date}").make_folder()
+        (root / f"{pair}/{date}/{name}").move_to(kept / f"{pair}/{date}/{name}")
 
-def _append(rows: DataFrame, path: str) -> None:
-    partitioned_writer(rows, HISTORY_LAYOUT, HISTORY_ORDER).mode("append").parquet(path)
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, file_uris))
 
 
 def _not_stored(rows: DataFrame, path: str) -> DataFrame:
-    """The rows that the history lacks; only their dates and their range of offsets are read."""
-    date, offset = F.col("fecha"), F.col("log_offset")
-    since, until, first, last = rows.select(F.min(date), F.max(date), F.min(offset), F.max(offset)).first()
-    nearby = (date.isNull() | date.between(since, until)) & offset.between(first, last)
+    """The rows that the history lacks; only their folders are listed, and only their range of offsets is read."""
+    first, last = rows.select(F.min("log_offset"), F.max("log_offset")).first()
     identity = F.struct(*POSITION.names, "timestamp").alias("identity")
-    stored = read_appended(rows.sparkSession, path, rows.schema).where(nearby).select(identity)
-    return rows.select("*", identity).join(stored, "identity", "left_anti").drop("identity")
+    stored = read_beside(rows, path, rows.schema, *HISTORY_LAYOUT).where(F.col("log_offset").between(first, last))
+    return rows.select("*", identity).join(stored.select(identity), "identity", "left_anti").drop("identity")

@@ -1,6 +1,4 @@
-"""An append-only store that is read back by the hour."""
-
-from collections.abc import Collection
+"""The append-only outputs of stream jobs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +6,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import HOUR_MS, floor_to
 from tickloom.schemas import METRIC_SAMPLE
-from tickloom.session import no_rows
 from tickloom.sinks.append import Commit, append_once, read_appended
-from tickloom.sources.storage import Location
 
 
 class Journal:
@@ -19,40 +15,17 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_ms: Column):
         self.spark = spark
         self.schema = schema
-        self.location = Location(spark, path)
-        self._time_ms = time_ms
+        self.path = path
         self._hour = floor_to(time_ms, HOUR_MS)
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add ``rows`` unless ``commit`` was added before."""
         placed = rows.select(*self.schema.names, self._hour.alias("hour_ms"))
-        append_once(placed, self.location.path, commit, ["hour_ms"])
-
-    def exists(self) -> bool:
-        """Whether anything was appended yet."""
-        return self.location.exists()
-
-    def hours_of(self, rows: DataFrame) -> list[int]:
-        """The starts of the hours that ``rows`` fall in."""
-        return [row[0] for row in rows.select(self._hour).distinct().collect()]
+        append_once(placed, self.path, commit, ["hour_ms"])
 
     def read(self) -> DataFrame:
         """All rows."""
-        return read_appended(self.spark, self.location.path, self.schema)
-
-    def read_hours(self, hours: Collection[int]) -> DataFrame:
-        """The rows of some hours; no other folder is listed."""
-        folders = (self.location / f"hour_ms={hour}" for hour in hours)
-        paths = [folder.path for folder in folders if folder.exists()]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
-
-    def read_since(self, since_ms: int | None) -> DataFrame:
-        """The rows from ``since_ms`` on, or all of them; earlier hours are not listed."""
-        if since_ms is None:
-            return self.read()
-        hours = (int(name.partition("=")[2]) for name in self.location.children())
-        rows = self.read_hours([hour for hour in hours if hour + HOUR_MS > since_ms])
-        return rows.where(self._time_ms >= since_ms)
+        return read_appended(self.spark, self.path, self.schema)
 
 
 def sample_journal(spark: SparkSession, output: str) -> Journal:

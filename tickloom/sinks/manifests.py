@@ -1,4 +1,4 @@
-"""The small numbered files that say which Parquet folders a replaceable table consists of."""
+"""The small numbered files that say which Parquet folders an upserted table consists of."""
 
 import json
 from dataclasses import asdict, dataclass, field
@@ -12,11 +12,15 @@ class Manifest:
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    parts: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     last_written: str = ""
 
+    def folders(self) -> set[str]:
+        """The data folders of all parts."""
+        return {folder for folders in self.parts.values() for folder in folders}
+
     @property
     def file_name(self) -> str:
         """A name that sorts by version."""

@@ -1,42 +1,49 @@
-"""Parquet tables whose contents are replaced atomically.
+"""The tables that stream jobs upsert.
 
-Spark's overwrite modes delete before they write, so a stop midway loses data. Here new data goes to
-a new folder and takes effect when a small manifest naming it appears. The manifest also records the
-last batch of each stream, which makes a replayed batch a no-op. A table takes one writer at a time.
+A batch writes only its own rows, to a new folder, and they take effect when a small manifest naming that folder
+appears. The manifest also records the last batch of each stream, which makes a replayed batch a no-op. A table
+takes one writer at a time.
 """
 
+import time
 from collections import deque
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import HOUR_MS, floor_to, utc_date
-from tickloom.schemas import conform
-from tickloom.session import cached, no_rows
+from tickloom.operators.stretches import Stretches
+from tickloom.schemas import LONG, conform, record
+from tickloom.session import no_rows
 from tickloom.sinks.append import Commit, partitioned_writer
 from tickloom.sinks.manifests import Manifest, Manifests
+from tickloom.sinks.merges import COPIES, MERGES, Merge, all_rows, revisions
 from tickloom.sources.storage import Location, OwnLocation
 
-# Replaced data stays this many versions longer, for readers that started before the replacement.
-GRACE_VERSIONS = 30
+# How long replaced files stay, for readers that started before the replacement.
+GRACE_SETTING = "spark.tickloom.tables.graceSeconds"
+GRACE_SECONDS = 6 * 3600
+
+# A slice is rewritten as one folder when it has this many.
+FOLD_AT = 48
 
 # The slice of rows without a time; it sorts after all others.
 OPEN_SLICE = 2**63 - 1
 
 
 class _VersionedTable:
-    """What both kinds of table share: publishing a version, recognising replays and freeing old data."""
+    """What all kinds of table share: publishing a version, recognising replays and freeing old data."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
         self.location = Location(spark, path)
         self._manifests = Manifests(self.location)
-        self._own_manifests: deque[OwnLocation] = deque()
+        self._own_manifest: OwnLocation | None = None
         self._own_parts: dict[str, OwnLocation] = {}
-        self._replaced: deque[set[str]] = deque()
+        self._replaced: deque[tuple[float, OwnLocation | None, set[str]]] = deque()
 
     def manifest(self) -> Manifest:
         """The version in force."""
@@ -50,16 +57,17 @@ class _VersionedTable:
         """Whether the table has no data folders."""
         return not self.manifest().parts
 
-    def reclaim(self, grace: int = 0) -> None:
-        """Remove what this object wrote and what was replaced at least ``grace`` versions ago."""
-        while len(self._own_manifests) > grace + 1:
-            self._own_manifests.popleft().remove()
-        while len(self._replaced) > grace:
-            for part in self._replaced.popleft() & self._own_parts.keys():
+    def reclaim(self, grace_s: float = 0) -> None:
+        """Remove what this object wrote and what was replaced at least ``grace_s`` seconds ago."""
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= grace_s:
+            _, manifest, parts = self._replaced.popleft()
+            if manifest:
+                manifest.remove()
+            for part in parts & self._own_parts.keys():
                 folder = self._own_parts.pop(part)
                 folder.remove(part.partition("/")[2] if folder in self._own_parts.values() else "")
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> OwnLocation:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> OwnLocation:
         folder = self.location.new_folder("data")
         partitioned_writer(rows, partition_by, sort_by).parquet(folder.path)
         return folder
@@ -71,58 +79,45 @@ class _VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _publish(
-        self, base: Manifest, folder: OwnLocation, parts: dict[str, str], commit: Commit | None, notes: dict | None
+        self, base: Manifest, folder: OwnLocation, parts: dict[str, list[str]], commit: Commit | None, notes: dict
     ) -> None:
         manifest = Manifest(
             number=base.number + 1,
             schema=self.schema.jsonValue(),
             parts=parts,
             batches={**base.batches, commit.writer: commit.batch} if commit else base.batches,
-            notes={**base.notes, **(notes or {})},
+            notes={**base.notes, **notes},
             last_written=folder.name,
         )
-        self._own_manifests.append(self._manifests.add(manifest))
-        before, after = set(base.parts.values()), set(parts.values())
+        superseded, self._own_manifest = self._own_manifest, self._manifests.add(manifest)
+        before, after = base.folders(), manifest.folders()
         if after <= before:
             folder.remove()
         self._own_parts.update(dict.fromkeys(after - before, folder))
-        self._replaced.append(before - after)
-        self.reclaim(GRACE_VERSIONS)
+        self._replaced.append((time.monotonic(), superseded, before - after))
+        self.reclaim(float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS))))
 
 
 class SnapshotTable(_VersionedTable):
-    """A table that is always replaced as a whole."""
+    """A job's running totals, with a row or a few per key, which every batch replaces as a whole."""
 
     def read(self) -> DataFrame:
         """The current contents; no rows before the first write."""
-        return self._scan(self.manifest().parts.values())
+        return self._scan(self.manifest().folders())
 
-    def replace(
-        self,
-        rows: DataFrame,
-        commit: Commit | None = None,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        check: Callable[[str], None] | None = None,
-        notes: dict | None = None,
-    ) -> None:
-        """Make ``rows`` the contents. ``check`` gets the written folder first and may raise to stop that."""
-        if self.has_applied(commit):
-            return
-        base = self.manifest()
-        folder = self._write(rows, partition_by, sort_by)
-        if check:
-            check(folder.path)
-        self._publish(base, folder, {"all": folder.name}, commit, notes)
+    def replace(self, rows: DataFrame, commit: Commit, notes: Callable[[], dict] = dict) -> None:
+        """Make ``rows`` the contents. ``notes`` is asked when they are written, and takes effect with them."""
+        if not self.has_applied(commit):
+            base = self.manifest()
+            folder = self._write(rows)
+            self._publish(base, folder, {"all": [folder.name]}, commit, notes())
 
 
 class SlicedTable(_VersionedTable):
-    """A table partitioned by date and by slices of time, which are read and replaced separately.
+    """A table partitioned by date and by slices of ``time_ms``, whose appended rows ``merge`` combines on reading.
 
-    ``time_ms`` places a row. It should be the latest event time whose arrival can still affect the
-    row, or null while any can. A batch then costs as much as the slices it touches, whatever the
-    table's age, and a record of any lateness finds its rows: something that state evicted by a
-    watermark cannot offer.
+    A batch costs what it adds, whatever the table holds, and a record of any lateness still counts: something
+    that state evicted by a watermark cannot offer. Rows that combine must have the same ``time_ms``.
     """
 
     def __init__(
@@ -133,10 +128,12 @@ class SlicedTable(_VersionedTable):
         time_ms: Column,
         slice_ms: int = HOUR_MS,
         sort_by: Sequence[str] = (),
+        merge: Merge = all_rows,
     ):
         super().__init__(spark, path, schema)
         self.slice_ms = slice_ms
         self.sort_by = sort_by
+        self.merge = merge
         self._slice = F.coalesce(floor_to(time_ms, slice_ms), F.lit(OPEN_SLICE))
         if (stored := self.manifest().notes.get("slice_ms", slice_ms)) != slice_ms:
             raise ValueError(f"{path} is cut into slices of {stored} ms, not {slice_ms} ms")
@@ -146,59 +143,78 @@ class SlicedTable(_VersionedTable):
         starts = sorted(int(start) for start in self.manifest().parts)
         return [start for start in starts if since_ms is None or start + self.slice_ms > since_ms]
 
-    def slices_of(self, rows: DataFrame) -> list[int]:
-        """The starts of the slices that ``rows`` fall in: one number per slice of time."""
-        return [row[0] for row in rows.select(self._slice).distinct().collect()]
+    def slices_in(self, stretches: Stretches) -> list[int]:
+        """The starts of the stored slices that overlap ``stretches``."""
+        return [start for start in self.slices() if stretches.overlap(start, start + self.slice_ms)]
+
+    def read(self, slices: Iterable[int] | None = None, where: Column | None = None) -> DataFrame:
+        """The rows of some slices, by default of all; no other folder is listed.
 
-    def read(self, slices: Collection[int] | None = None) -> DataFrame:
-        """The rows of some slices, by default of all; no other folder is listed."""
+        ``where`` reaches the scan, so it must not tell rows apart that combine.
+        """
         parts = self.manifest().parts
-        wanted = parts if slices is None else map(str, slices)
-        return self._scan([parts[start] for start in wanted if start in parts])
+        wanted = parts.keys() if slices is None else parts.keys() & map(str, slices)
+        folders = [folder for start in sorted(wanted) for folder in parts[start]]
+        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
+        return self.merge(rows).select(*self.schema.names) if len(folders) > len(wanted) else rows
 
     def read_last_written(self) -> DataFrame:
-        """The slices that the newest version added or replaced."""
+        """The rows that the newest version added."""
         manifest = self.manifest()
-        return self._scan([part for part in manifest.parts.values() if part.startswith(manifest.last_written)])
+        return self._scan([part for part in manifest.folders() if part.startswith(manifest.last_written)])
+
+    def append(self, rows: DataFrame, commit: Commit | None = None, notes: dict | None = None) -> None:
+        """Add ``rows``, among which nothing is left to combine, unless ``commit`` was added before."""
+        if self.has_applied(commit):
+            return
+        if crowded := [int(start) for start, folders in self.manifest().parts.items() if len(folders) >= FOLD_AT]:
+            self.replace(crowded, self.read(crowded))
+        self.replace((), rows, commit, notes)
 
     def replace(
         self, slices: Collection[int], rows: DataFrame, commit: Commit | None = None, notes: dict | None = None
     ) -> None:
-        """Swap ``slices`` for ``rows``, which may also open new slices but not fall in other stored ones."""
-        if self.has_applied(commit):
-            return
+        """Drop ``slices`` and add ``rows`` in one step."""
         base = self.manifest()
         placed = rows.select(*self.schema.names).withColumn("slice", self._slice)
         date = "slice_fecha" if "fecha" in self.schema.names else "fecha"
         folder = self._write(placed.withColumn(date, utc_date("slice")), (date, "slice"), self.sort_by)
-        written = {part.rpartition("=")[2]: part for part in self._parts_in(folder.name)}
-        dropped = set(map(str, slices))
-        kept = {start: part for start, part in base.parts.items() if start not in dropped}
-        if clashes := kept.keys() & written.keys():
-            raise ValueError(f"rows fall in slices that are not being replaced: {sorted(clashes)}")
-        self._publish(base, folder, kept | written, commit, {"slice_ms": self.slice_ms, **(notes or {})})
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], commit: Commit) -> None:
-        """Upsert ``changes``, one row per key; ``combine`` reduces a key's old and new row to one."""
-        if self.has_applied(commit):
-            return
-        if self.is_empty():
-            self.replace((), changes, commit)
-            return
-        with cached(changes):
-            if touched := self.slices_of(changes):
-                self.replace(touched, combine(self.read(touched).unionByName(changes)), commit)
+        parts = {start: list(folders) for start, folders in base.parts.items() if int(start) not in slices}
+        for day in folder.children():
+            for part in (folder / day).children():
+                parts.setdefault(part.partition("=")[2], []).append(f"{folder.name}/{day}/{part}")
+        layout = {"slice_ms": self.slice_ms, "merge": self.merge.__name__}
+        self._publish(base, folder, parts, commit, layout | (notes or {}))
+
+
+class RevisedTable(SlicedTable):
+    """A sliced table whose rows can be withdrawn, and so change or move to another slice.
+
+    ``time_ms`` should be the latest event time whose arrival can still affect a row, or null while any can. The
+    slices from a record's time on then hold all that it can change.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_ms: Column, slice_ms: int = HOUR_MS):
+        super().__init__(spark, path, record(schema, **{COPIES: LONG}), time_ms, slice_ms, merge=revisions)
+        self.columns = schema.names
+
+    def rows(self, slices: Iterable[int] | None = None, where: Column | None = None) -> DataFrame:
+        """The rows in force; see ``read``."""
+        return _each_copy(self.read(slices, where))
+
+    def revise(self, before: DataFrame, after: DataFrame, commit: Commit, notes: dict | None = None) -> None:
+        """Put ``after`` in the place of the stored rows ``before``; only the difference is written."""
+        withdrawn = before.select(*self.columns, F.lit(-1).cast("long").alias(COPIES))
+        self.append(revisions(withdrawn.union(after.select(*self.columns, F.lit(1)))), commit, notes)
 
-    def _parts_in(self, name: str) -> list[str]:
-        folder = self.location / name
-        return [f"{name}/{day}/{part}" for day in folder.children() for part in (folder / day).children()]
+    def last_revision(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the newest version withdrew, and those that it added."""
+        difference = self.read_last_written()
+        return _each_copy(difference.withColumn(COPIES, -F.col(COPIES))), _each_copy(difference)
 
 
-def publish_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the snapshot table at ``path`` by ``rows`` and return what it then holds."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows, partition_by=partition_by)
-    return table.read()
+def _each_copy(counted: DataFrame) -> DataFrame:
+    return counted.withColumn(COPIES, F.explode(F.array_repeat(COPIES, F.col(COPIES).cast("int")))).drop(COPIES)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -207,7 +223,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     manifest = Manifests(location).current() if location.is_folder() else Manifest()
     if not manifest.number:
         return spark.read.parquet(path)
-    return SnapshotTable(spark, path, StructType.fromJson(manifest.schema)).read()
+    schema, notes = StructType.fromJson(manifest.schema), manifest.notes
+    if "merge" not in notes:
+        return SnapshotTable(spark, path, schema).read()
+    rows = SlicedTable(spark, path, schema, F.lit(None), notes["slice_ms"], merge=MERGES[notes["merge"]]).read()
+    return _each_copy(rows) if COPIES in schema.names else rows
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -225,7 +245,7 @@ def unreferenced_folders(spark: SparkSession, path: str) -> list[str]:
     manifest = Manifests(table).current()
     if not manifest.number:
         raise FileNotFoundError(f"no table was published at {path}")
-    used = {f"{table.path}/{part}" for part in manifest.parts.values()}
+    used = {f"{table.path}/{part}" for part in manifest.folders()}
 
     def unused_in(folder: Location) -> Iterator[str]:
         for child in (folder / name for name in folder.children()):

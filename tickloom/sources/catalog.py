@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import conform
-from tickloom.sources.history import HISTORY_LAYOUT
+from tickloom.sources.history import HISTORY_LAYOUT, stored_schema, with_true_pairs
 from tickloom.sources.storage import Location
 
 
 def register_history(spark: SparkSession, table: str, path: str, schema: StructType) -> DataFrame:
     """Create ``table`` over ``path`` unless it exists, and discover the partitions on storage.
 
-    Call it again to pick up partitions that were written since. The table is external: dropping
+    Call it again to pick up what was written or compacted since. The table is external: dropping
     it leaves the files alone.
     """
     folder = Location(spark, path)
     folder.make_folder()
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in stored_schema(schema))
     spark.sql(
         f"CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(HISTORY_LAYOUT)}) LOCATION :path",
@@ -24,4 +24,5 @@ def register_history(spark: SparkSession, table: str, path: str, schema: StructT
         args={"table": table, "path": folder.absolute()},
     )
     spark.catalog.recoverPartitions(table)
-    return conform(spark.table(table), schema, f"table {table}")
+    spark.catalog.refreshTable(table)
+    return conform(with_true_pairs(spark.table(table), path), schema, f"table {table}")

@@ -1,7 +1,12 @@
-"""The stored histories: Parquet in folders ``par=<pair>/fecha=<date>``."""
+"""The stored histories: plain Parquet in folders ``par=<pair>/fecha=<date>``.
+
+A pair that cannot name a folder is stored under ``par=__OVERFLOW__`` with its name in the column ``overflow_par``.
+Any reader therefore sees every row, and those here give it its name back.
+"""
 
 import datetime
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,27 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.datasets import Dataset
-from tickloom.schemas import conform
+from tickloom.schemas import STRING, conform, record
 from tickloom.session import no_rows
-from tickloom.sinks.tables import read_stored
 from tickloom.sources.storage import Location
 
 HISTORY_LAYOUT = ("par", "fecha")
 HISTORY_ORDER = ("timestamp",)
+OVERFLOW, OVERFLOW_PAIR = "__OVERFLOW__", "overflow_par"
 
-# Besides control characters, these are percent-encoded in the name of a partition folder.
+# How Spark names partition folders: the value for null, and what it percent-encodes besides control characters.
+_NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"
 _LONGEST_FOLDER_NAME = 255
 
 
-def fits_folder_name(name: str) -> Column:
-    """Whether the text column ``name`` can be a partition folder, whose name file systems limit."""
-    room = _LONGEST_FOLDER_NAME - len(f"{name}=")
-    escaped = F.regexp_count(name, F.lit(f"[\\x01-\\x1f{re.escape(_ESCAPED_IN_FOLDER_NAMES)}]"))
-    size = F.octet_length(name)
-    return ((3 * size <= room) | (size + 2 * escaped <= room)) & ~F.col(name).contains("\0")
-
-
 @dataclass(frozen=True)
 class Dates:
     """A range of stored dates, both ends included; an end that is not given is open."""
@@ -37,32 +35,88 @@ class Dates:
     since: datetime.date | None = None
     until: datetime.date | None = None
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows of these dates."""
+        rows = rows.where(F.col("fecha") >= self.since) if self.since else rows
+        return rows.where(F.col("fecha") <= self.until) if self.until else rows
+
 
 ALL_DATES = Dates()
 
 
+def stored_schema(schema: StructType) -> StructType:
+    """The columns of a history's files and folders."""
+    return record(schema, **{OVERFLOW_PAIR: STRING})
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """The rows with the ``par`` that names their folder."""
+    fits = _fits_folder_name(F.col("par"))
+    return rows.withColumns({OVERFLOW_PAIR: F.when(~fits, rows.par), "par": F.when(~fits, OVERFLOW).otherwise(rows.par)})
+
+
+def with_true_pairs(stored: DataFrame, path: str) -> DataFrame:
+    """Undo ``as_stored`` for rows of the history at ``path``, so that filters on the pair still skip folders."""
+    if not Location(stored.sparkSession, f"{path}/par={OVERFLOW}").exists():
+        return stored.drop(OVERFLOW_PAIR)
+    overflows = F.col("par").eqNullSafe(OVERFLOW)
+    renamed = stored.where(overflows).withColumn("par", F.col(OVERFLOW_PAIR))
+    return stored.where(~overflows).unionByName(renamed).drop(OVERFLOW_PAIR)
+
+
 def read_history(spark: SparkSession, path: str, dataset: Dataset, dates: Dates = ALL_DATES) -> DataFrame:
-    """A history with all its stored columns, among which must be the declared ones.
+    """A history in any layout, checked against its declared columns. Those that only the ingest adds may be null.
 
     The files of other dates than ``dates`` are not opened.
     """
-    rows = read_stored(spark, path)
-    conform(rows, dataset.history, path)
-    if dates.since:
-        rows = rows.where(F.col("fecha") >= dates.since)
-    if dates.until:
-        rows = rows.where(F.col("fecha") <= dates.until)
-    return rows
+    found = spark.read.parquet(path)
+    if Location(spark, path).last_child("par=*"):
+        # Spark guesses the types of folder names, and takes a lone pair like 007 for a number.
+        found = found.withColumns({name: F.col(name).cast(dataset.history[name].dataType) for name in HISTORY_LAYOUT})
+    conform(found, dataset.history, path)
+    return dates.select(read_folders(spark, path, dataset.ingested))
 
 
-def read_pair_day(spark: SparkSession, path: str, schema: StructType, pair: str, day: datetime.date) -> DataFrame:
-    """One pair's rows of one day, straight from their folder.
+def read_folders(
+    spark: SparkSession, path: str, schema: StructType, folders: Iterable[tuple] | None = None, *extra: Column
+) -> DataFrame:
+    """A history under a declared schema, without rows if there is none yet.
 
-    A filter on the whole history would read the same files, but only after listing every folder.
+    ``folders`` are (pair,) or (pair, date) as stored. Only those are listed, whereas a filter on the whole history
+    would read the same files but list every folder first.
     """
-    escaped = "".join(f"%{ord(c):02X}" if c < " " or c in _ESCAPED_IN_FOLDER_NAMES else c for c in pair)
-    folder = Location(spark, f"{path}/par={escaped}/fecha={day.isoformat()}")
-    if not folder.exists():
+    root = Location(spark, path)
+    wanted = [root] if folders is None else (root / _folder_name(values) for values in folders)
+    paths = [folder.path for folder in wanted if folder.exists()]
+    if not paths:
         return no_rows(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(folder.path)
-    return rows.where((F.col("par") == pair) & (F.col("fecha") == day)).select(*schema.names)
+    reader = spark.read.schema(stored_schema(schema))
+    stored = (reader if folders is None else reader.option("basePath", path)).parquet(*paths)
+    return with_true_pairs(stored.select(*schema.names, OVERFLOW_PAIR, *extra), path)
+
+
+def read_beside(rows: DataFrame, path: str, schema: StructType, *levels: str) -> DataFrame:
+    """What a history holds in the folders that ``rows`` belong in, by ``par`` or by ``par`` and ``fecha``."""
+    return read_folders(rows.sparkSession, path, schema, as_stored(rows).select(*levels).distinct().collect())
+
+
+def read_pair_day(spark: SparkSession, path: str, schema: StructType, pair: str, day: datetime.date) -> DataFrame:
+    """One pair's rows of one day, straight from their folder."""
+    fits = len(_folder_name((pair,)).encode()) <= _LONGEST_FOLDER_NAME and "\0" not in pair
+    folder = pair if fits and pair != _NULL_IN_FOLDER_NAMES else OVERFLOW
+    return read_folders(spark, path, schema, [(folder, day)]).where(F.col("par") == pair)
+
+
+def _fits_folder_name(pair: Column) -> Column:
+    room = _LONGEST_FOLDER_NAME - len("par=")
+    escaped = F.regexp_count(pair, F.lit(f"[\\x01-\\x1f{re.escape(_ESCAPED_IN_FOLDER_NAMES)}]"))
+    size = F.octet_length(pair)
+    is_usable = ~pair.contains("\0") & ~pair.isin(OVERFLOW, _NULL_IN_FOLDER_NAMES)
+    return ((3 * size <= room) | (size + 2 * escaped <= room)) & is_usable
+
+
+def _folder_name(values: tuple) -> str:
+    def escaped(value: object) -> str:
+        return "".join(f"%{ord(c):02X}" if c < " " or c in _ESCAPED_IN_FOLDER_NAMES else c for c in str(value))
+
+    return "/".join(f"{name}={escaped(value or _NULL_IN_FOLDER_NAMES)}" for name, value in zip(HISTORY_LAYOUT, values))

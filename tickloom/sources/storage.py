@@ -13,12 +13,15 @@ class Location:
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self._new_path = parent._new_path if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(self.path)
+        self._path = self._new_path(path)
         self._files = parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}", self)
 
+    def parent(self) -> "Location":
+        return Location(self.spark, self._path.getParent().toString(), self)
+
     def absolute(self) -> str:
         """The path with its file system and all its parents."""
         return self._files.makeQualified(self._path).toString()

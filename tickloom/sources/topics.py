@@ -3,6 +3,7 @@
 Both kinds read and publish rows of ``schemas.TOPIC_RECORD``, so no job knows which it is given.
 """
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,16 @@ class FolderTopic:
         """The records as a stream, from the oldest file on."""
         return stream_parquet(spark, self.path, TOPIC_RECORD, self.max_files_per_batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records."""
-        return read_appended(spark, self.path, TOPIC_RECORD)
+    def read(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
+        """All records, or those appended from ``since_ms`` on."""
+        records = read_appended(spark, self.path, TOPIC_RECORD)
+        return records if since_ms is None else records.where(records.appended_at >= F.timestamp_millis(F.lit(since_ms)))
 
-    def publish(self, records: DataFrame, commit: Commit) -> None:
+    def last_append_ms(self, spark: SparkSession) -> int | None:
+        """When the newest record was appended."""
+        return self.read(spark).select(F.unix_millis(F.max("appended_at"))).first()[0]
+
+    def publish(self, records: DataFrame, commit: Commit | None = None) -> None:
         """Add ``records`` unless ``commit`` was added before."""
         append_once(records.select(*TOPIC_RECORD.names), self.path, commit, compression="gzip")
 
@@ -68,11 +74,18 @@ class BrokerTopic:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
         return _as_topic_records(spark.readStream.format("kafka").options(**options).load())
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records that the broker still holds."""
-        return _as_topic_records(spark.read.format("kafka").options(**self._source_options(spark)).load())
+    def read(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
+        """The records that the broker still holds, or those appended from ``since_ms`` on."""
+        options = self._source_options(spark)
+        if since_ms is not None:
+            options |= {"startingTimestamp": str(since_ms), "startingOffsetsByTimestampStrategy": "latest"}
+        return _as_topic_records(spark.read.format("kafka").options(**options).load())
+
+    def last_append_ms(self, spark: SparkSession) -> int:
+        """The present: a broker is live, and asking for its newest record would read them all."""
+        return time.time_ns() // 1_000_000
 
-    def publish(self, records: DataFrame, commit: Commit) -> None:
+    def publish(self, records: DataFrame, commit: Commit | None = None) -> None:
         """Send the records' keys and values; the broker assigns their positions."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.compression.type": "gzip"}
         messages = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

@@ -1,30 +1,31 @@
 """Evaluating alert rules on live streams."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import datetime
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom import schemas
-from tickloom.functions.clock import DAY_MS, HOUR_US, SECOND_MS, floor_to
-from tickloom.functions.columns import as_rows, is_finite, named
-from tickloom.functions.labels import selector, series_name
-from tickloom.operators.alerts import RULES, Rule, breach_runs, lag_samples
-from tickloom.operators.lag import GROUP_PARTITION, consumer_lag, distinct_commits
+from tickloom.functions.clock import DAY_MS, MINUTE_MS, SECOND_US, is_future
+from tickloom.functions.columns import as_rows, is_finite, looked_up, named
+from tickloom.functions.labels import label_set, selector, series_name
+from tickloom.operators.alerts import CONSUMER_LAG, METRIC_RULES, Rule, breach_runs
 from tickloom.operators.series import STEP_S, STEP_US
-from tickloom.operators.timeline import Timeline
+from tickloom.operators.stretches import Stretches
 from tickloom.operators.unions import stack
 from tickloom.schemas import DOUBLE, LABELS, LONG, METRIC_SAMPLE, STRING, TIMESTAMP, record
-from tickloom.session import cached, run_together
-from tickloom.sinks.append import Commit
-from tickloom.sinks.journal import Journal
-from tickloom.sinks.tables import SlicedTable, SnapshotTable
+from tickloom.session import cached, cut_lineage, no_rows, run_together
+from tickloom.sinks.append import Commit, append_once
+from tickloom.sinks.tables import RevisedTable, SlicedTable
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.lag_alerts import LagAlerts
 
+_SERIES = ["rule", "label_set"]
 _RUN = record(rule=STRING, label_set=STRING, run_first=LONG, run_last=LONG, last_value=DOUBLE)
+_TIMED_RUN = record(_RUN, fired_at=TIMESTAMP, ended_at=TIMESTAMP)
 _ALERT = record(
-    _RUN,
+    _TIMED_RUN,
     labels=LABELS,
     series=STRING,
     severity=STRING,
@@ -32,10 +33,13 @@ _ALERT = record(
     description=STRING,
     state=STRING,
     active_since=TIMESTAMP,
-    fired_at=TIMESTAMP,
-    ended_at=TIMESTAMP,
 )
 _CHANGE = record(rule=STRING, series=STRING, t=TIMESTAMP, state=STRING, ended_at=TIMESTAMP)
+_LATE_SPAN = record(rule=STRING, label_set=STRING, late_first=LONG, late_last=LONG)
+_NEVER = 2**62
+
+# Stored alerts, and the runs with their times that take their place.
+Revision = tuple[DataFrame, DataFrame]
 
 
 class AlertTracker(StreamJob):
@@ -44,151 +48,194 @@ class AlertTracker(StreamJob):
     An alert is ``pending`` from its first breach and ``firing`` after the rule's hold. At the first
     step without a breach it is ``resolved`` if it fired, else ``cancelled``.
 
-    A batch re-evaluates from its earliest sample on, so late samples correct the past. Alerts are
-    filed under their end, which keeps the active ones at hand and older ones out of the way.
+    A batch evaluates the steps that its clock has newly passed. A late sample corrects the past, but only that of
+    its own series, and only as far as a rule looks back on it. Alerts are filed under their end, which keeps the
+    active ones at hand and older ones out of the way.
     """
 
     reads = ("metric_samples",)
     trigger_seconds = STEP_S
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, rules: Sequence[Rule] = RULES):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, rules: Sequence[Rule] = METRIC_RULES):
         super().__init__(spark, output, checkpoint)
-        self.rules = rules
-        self.samples = Journal(spark, f"{output}/watched_samples", METRIC_SAMPLE, F.unix_millis("ts"))
-        self.table = SlicedTable(spark, f"{output}/alerts", _ALERT, F.unix_millis("ended_at"), DAY_MS)
-        self.changes = SlicedTable(spark, f"{output}/state_changes", _CHANGE, F.unix_millis("ended_at"), DAY_MS)
+        self.rules = self._described_rules = rules
+        sampled_ms = F.unix_millis("ts")
+        self.samples = SlicedTable(spark, f"{output}/watched_samples", METRIC_SAMPLE, sampled_ms, 10 * MINUTE_MS)
+        self.table = RevisedTable(spark, f"{output}/alerts", _ALERT, F.unix_millis("ended_at"), DAY_MS)
+        self.changes = RevisedTable(spark, f"{output}/state_changes", _CHANGE, F.unix_millis("ended_at"), DAY_MS)
 
     def prepare(self, metric_samples: DataFrame) -> DataFrame:
-        """Samples that no rule reads only move the clock, so only their time is kept."""
+        """Samples that no rule reads can only move the clock, so only their time is kept."""
         watched = selector(*(metric for rule in self.rules for metric in rule.reads)) & is_finite("value")
         return metric_samples.select("ts", F.when(watched, F.struct(*METRIC_SAMPLE.names)).alias("sample"))
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        at = F.unix_micros("ts")
-        is_input = F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in batch.columns if name != "ts"])
-        with cached(batch):
-            earliest, newest = batch.select(F.min(F.when(is_input, at)), F.max(at)).first()
-            if newest is None:
-                return
-            if earliest is not None:
-                run_together(self.spark, self._input_writes(batch, earliest, commit))
         if not self.table.has_applied(commit):
-            self._evaluate(earliest, newest, commit)
-        revised_since = self.table.manifest().notes["revised_since_ms"]
-        self.changes.replace(self.changes.slices(revised_since), _changes(self.table.read_last_written()), commit)
+            with cached(batch):
+                clocks, revisions = self._take_in(batch, commit)
+                before, after = (reduce(DataFrame.unionByName, side) for side in zip(*revisions))
+                self.table.revise(before, self._described(after), commit, {"clocks_us": clocks})
+        self.changes.revise(*map(_changes, self.table.last_revision()), commit)
 
     def alerts(self) -> DataFrame:
         """One row per alert, with its present state."""
-        return self.table.read().drop("label_set", "run_first", "run_last")
+        return self.table.rows().drop("label_set", "run_first", "run_last")
 
     def state_changes(self) -> DataFrame:
         """One row per alert and state that it entered."""
-        return self.changes.read().drop("ended_at")
-
-    def _input_writes(self, batch: DataFrame, earliest_us: int, commit: Commit) -> list[Callable[[], None]]:
-        """The writes that keep a batch for this evaluation and later ones."""
-        return [partial(self.samples.append, _unpacked(batch, "sample"), commit)]
-
-    def _inputs(self, since_ms: int | None) -> DataFrame:
-        """The kept samples from ``since_ms`` on."""
-        return self.samples.read_since(since_ms)
-
-    def _evaluate(self, earliest: int | None, newest: int, commit: Commit) -> None:
-        """Evaluate from the ``anchor``, the last step that was evaluated before and cannot have changed."""
-        previous = self.table.manifest().notes.get("clock_us")
-        if previous is None:
-            clock, since_ms = newest, None
-            runs = self._runs(self._inputs(None), F.col("t") <= clock)
-        else:
-            clock = max(previous, newest)
-            unchanged_until = previous if earliest is None else min(previous, earliest - 1)
-            anchor = unchanged_until - unchanged_until % STEP_US
-            since_ms = anchor // 1000
-            lookback_ms = max(rule.range_s for rule in self.rules) * SECOND_MS
-            fresh = self._runs(self._inputs(since_ms - lookback_ms), F.col("t").between(anchor, clock))
-            runs = _continued(self.table.read(self.table.slices(since_ms)).select(*_RUN.names), fresh, anchor)
-        notes = {"clock_us": clock, "revised_since_ms": since_ms}
-        self.table.replace(self.table.slices(since_ms), self._described(runs, clock), commit, notes)
-
-    def _runs(self, samples: DataFrame, in_scope: Column) -> DataFrame:
-        breaches = stack({rule.name: rule.breaches(samples) for rule in self.rules}, "rule")
-        return breach_runs(breaches.where(in_scope)).select(*_RUN.names)
-
-    def _described(self, runs: DataFrame, clock: int) -> DataFrame:
-        def of_rule(attribute: Callable[[Rule], Column | int]) -> Column:
-            return F.coalesce(*[F.when(F.col("rule") == rule.name, attribute(rule)) for rule in self.rules])
-
-        due, end = F.col("run_first") + of_rule(lambda rule: rule.hold_us), F.col("run_last") + STEP_US
-        fired, ended = due <= F.col("run_last"), end <= clock
+        return self.changes.rows().drop("ended_at")
+
+    def _moves_clock(self, rule: Rule) -> Column:
+        """Whether a row of a batch tells the time for ``rule``."""
+        return F.lit(True)
+
+    def _take_in(self, batch: DataFrame, commit: Commit) -> tuple[dict[str, int], list[Revision]]:
+        """Keep a batch for this evaluation and later ones; return each rule's clock and what changes."""
+        at = F.unix_micros("ts")
+
+        def extent(rule: Rule) -> Column:
+            earliest = F.min(F.when(F.col("sample.metric").isin(*rule.reads), at)).alias("earliest")
+            return F.struct(earliest, F.max(F.when(self._moves_clock(rule), at)).alias("newest")).alias(rule.name)
+
+        extents = batch.select(*map(extent, self.rules)).first().asDict()
+        arrived, previous = _unpacked(batch, "sample"), self.table.manifest().notes.get("clocks_us", {})
+        self.samples.append(arrived, commit)
+
+        newest = {name: seen.newest for name, seen in extents.items() if seen.newest is not None}
+        clocks = previous | {name: max(time, previous.get(name, time)) for name, time in newest.items()}
+        # A rule's anchor is the last step that it has evaluated.
+        anchors = dict.fromkeys(extents, -_NEVER) | {name: time - time % STEP_US for name, time in previous.items()}
+        has_late = any(seen.earliest is not None and seen.earliest <= anchors[name] for name, seen in extents.items())
+        late = cut_lineage(self._late_spans(arrived, anchors)) if has_late else no_rows(self.spark, _LATE_SPAN)
+        heads = {name: (anchors[name], clock) for name, clock in clocks.items() if clock >= anchors[name] + STEP_US}
+        return clocks, [self._revision(heads, late, clocks)]
+
+    def _late_spans(self, arrived: DataFrame, anchors: Mapping[str, int]) -> DataFrame:
+        """Per rule and series, the evaluated steps that late samples reach, from the one before the first."""
+        at = F.unix_micros("ts")
+
+        def reach(rule: Rule) -> DataFrame:
+            last = F.least(at + rule.range_s * SECOND_US, F.lit(anchors[rule.name]))
+            late = arrived.where(selector(*rule.reads) & (at <= anchors[rule.name]))
+            return late.select(label_set().alias("label_set"), _step(at - 1).alias("first"), _step(last).alias("last"))
+
+        spans = stack({rule.name: reach(rule) for rule in self.rules}, "rule").groupBy(*_SERIES)
+        return spans.agg(F.min("first").alias("late_first"), F.max("last").alias("late_last"))
+
+    def _revision(self, heads: Mapping[str, tuple[int, int]], late: DataFrame, clocks: Mapping[str, int]) -> Revision:
+        """Evaluate each rule's head of new steps and each series' late span, and fit the runs to the stored ones."""
+        head_first = self._of_rule({name: first for name, (first, _) in heads.items()}, _NEVER)
+        clock, lookback_us = self._of_rule(clocks, -_NEVER), max(rule.range_s for rule in self.rules) * SECOND_US
+        needed_late = Stretches.of(late, _millis(F.col("late_first") - lookback_us), _millis(F.col("late_last")))
+        needed_new = [((first - lookback_us) // 1000, last // 1000 + 1) for first, last in heads.values()]
+        needed = Stretches([*needed_late.ranges, *needed_new])
+
+        late_series = late.groupBy("label_set").agg(F.lit(True).alias("is_late"))
+        kept = self.samples.read(self.samples.slices_in(needed)).withColumn("label_set", label_set())
+        is_recent = F.unix_millis("ts") >= min((first for first, _ in needed_new), default=_NEVER)
+        samples = kept.join(late_series, "label_set", "left").where(F.col("is_late") | is_recent)
+        breaches = stack({rule.name: rule.breaches(samples.select(*METRIC_SAMPLE.names)) for rule in self.rules}, "rule")
+        in_scope = F.col("t").between(head_first, clock) | F.col("t").between(F.col("late_first"), F.col("late_last"))
+        fresh = breach_runs(breaches.join(late, _SERIES, "left").where(in_scope).select(*breaches.columns))
+
+        first, last = F.col("run_first"), F.col("run_last")
+        stored = self.table.rows(self.table.slices(needed.start) if needed else ()).join(late, _SERIES, "left")
+        meets_late_span = (last >= F.col("late_first")) & (first <= F.col("late_last") + STEP_US)
+        touched = stored.where((last >= head_first) | meets_late_span)
+        runs = _joined_up(_outside_spans(touched, head_first).unionByName(fresh.select(*_RUN.names)))
+
+        due, end = first + self._of_rule({rule.name: rule.hold_us for rule in self.rules}, 0), last + STEP_US
+        times = {"fired_at": F.when(due <= last, due), "ended_at": F.when(end <= clock, end)}
+        return touched.select(*_ALERT.names), runs.withColumns({n: F.timestamp_micros(t) for n, t in times.items()})
+
+    def _of_rule(self, values: Mapping[str, int], default: int) -> Column:
+        numbers = {rule.name: values.get(rule.name, default) for rule in self._described_rules}
+        return looked_up(numbers, F.col("rule")).cast("long")
+
+    def _described(self, runs: DataFrame) -> DataFrame:
+        fired, ended = F.col("fired_at").isNotNull(), F.col("ended_at").isNotNull()
         state = F.when(ended & fired, "resolved").when(ended, "cancelled").when(fired, "firing").otherwise("pending")
-        annotations = of_rule(lambda rule: F.struct(*named(rule.annotations("last_value"))))
+        annotations = {rule.name: F.struct(*named(rule.annotations("last_value"))) for rule in self._described_rules}
         return runs.withColumn("labels", F.from_json("label_set", LABELS)).select(
             "*",
             series_name().alias("series"),
-            as_rows(annotations),
+            as_rows(F.coalesce(*(F.when(F.col("rule") == name, texts) for name, texts in annotations.items()))),
             state.alias("state"),
             F.timestamp_micros("run_first").alias("active_since"),
-            F.when(fired, F.timestamp_micros(due)).alias("fired_at"),
-            F.when(ended, F.timestamp_micros(end)).alias("ended_at"),
         )
 
 
 class AlertService(AlertTracker):
-    """All five rules as one job. It derives the consumer lag gauge from broker polls and group commits.
+    """All five rules as one job, that on consumer lag from the broker's polls and the groups' commits.
 
-    A commit is filed under the time of the next one, so a stalled group's position stays at hand.
+    Each rule tells the time by its own inputs alone, so a source that runs ahead resolves no other rule's alerts.
+    Rows dated in the future, seen from ``now`` or else the present, go to ``output/quarantine/future``.
     """
 
     reads = ("metric_samples", "log_offsets", "group_commits")
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, rules: Sequence[Rule] = RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        rules: Sequence[Rule] = METRIC_RULES,
+        lag_rule: Rule = CONSUMER_LAG,
+        now: datetime.datetime | None = None,
+    ):
         super().__init__(spark, output, checkpoint, rules)
-        self.polls = Journal(spark, f"{output}/polls", schemas.LOG_OFFSETS, F.unix_millis("polled_at"))
-        positions = record(schemas.GROUP_COMMITS, superseded_at=TIMESTAMP)
-        self.positions = SlicedTable(spark, f"{output}/positions", positions, F.unix_millis("superseded_at"))
-        self.recent_lag = SnapshotTable(spark, f"{output}/recent_lag", METRIC_SAMPLE)
+        self.now = now
+        self.lag = LagAlerts(spark, output, lag_rule)
+        self.future_path = f"{output}/quarantine/future"
+        self._described_rules = (*rules, lag_rule)
 
     def prepare(self, metric_samples: DataFrame, log_offsets: DataFrame, group_commits: DataFrame) -> DataFrame:
         polls = log_offsets.select(F.col("polled_at").alias("ts"), F.struct("*").alias("poll"))
         commits = group_commits.select(F.col("committed_at").alias("ts"), F.struct("*").alias("position"))
-        samples = super().prepare(metric_samples)
+        samples = super().prepare(metric_samples).where(F.col("sample").isNotNull())
         return samples.unionByName(polls, allowMissingColumns=True).unionByName(commits, allowMissingColumns=True)
 
-    def _input_writes(self, batch: DataFrame, earliest_us: int, commit: Commit) -> list[Callable[[], None]]:
-        return [
-            *super()._input_writes(batch, earliest_us, commit),
-            partial(self.polls.append, _unpacked(batch, "poll"), commit),
-            partial(self._merge_positions, _unpacked(batch, "position"), earliest_us, commit),
-        ]
-
-    def _merge_positions(self, arrived: DataFrame, earliest_us: int, commit: Commit) -> None:
-        affected = self.positions.slices(earliest_us // 1000)
-        known = self.positions.read(affected).drop("superseded_at").unionByName(arrived)
-        timeline = Timeline(GROUP_PARTITION, ["committed_at"], floor_to(F.unix_micros("committed_at"), HOUR_US))
-        chained = timeline.sliding(
-            distinct_commits(known), lambda window: {"superseded_at": F.lead("committed_at").over(window)}, ahead=1
-        )
-        self.positions.replace(affected, chained, commit)
+    def _moves_clock(self, rule: Rule) -> Column:
+        return F.col("sample.metric").isin(*rule.reads)
 
-    def _inputs(self, since_ms: int | None) -> DataFrame:
-        lag = consumer_lag(self.polls.read_since(since_ms), self.positions.read(self.positions.slices(since_ms)))
-        # Stored in between, because Spark plans a query anew after each of its stages.
-        self.recent_lag.replace(lag_samples(lag))
-        return super()._inputs(since_ms).unionByName(self.recent_lag.read())
+    def _take_in(self, batch: DataFrame, commit: Commit) -> tuple[dict[str, int], list[Revision]]:
+        ahead = is_future("ts", self.now)
+        if not batch.where(ahead).isEmpty():
+            append_once(batch.where(ahead), self.future_path, commit)
+        current = batch.where(~ahead)
+        of_lag = partial(self.lag.take_in, _unpacked(current, "poll"), _unpacked(current, "position"), self.table, commit)
+        (clocks, revisions), (before, after) = run_together(self.spark, [partial(super()._take_in, current, commit), of_lag])
+        return clocks, [*revisions, (before, after.select(*_TIMED_RUN.names))]
 
 
 def _unpacked(batch: DataFrame, kind: str) -> DataFrame:
     return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
 
 
-def _continued(stored: DataFrame, fresh: DataFrame, anchor: int) -> DataFrame:
-    """The stored runs that ended before ``anchor``, and the fresh ones; one under way there keeps its start."""
-    under_way = stored.where(F.lit(anchor).between(F.col("run_first"), F.col("run_last"))).select(
-        "rule", "label_set", F.col("run_first").alias("began"), F.lit(anchor).cast("long").alias("run_first")
-    )
-    joined = fresh.join(under_way, ["rule", "label_set", "run_first"], "left")
-    extended = joined.withColumn("run_first", F.coalesce("began", "run_first")).drop("began")
-    return stored.where(F.col("run_last") < anchor).unionByName(extended)
+def _step(time_us: Column) -> Column:
+    return time_us - F.pmod(time_us, F.lit(STEP_US))
+
+
+def _millis(time_us: Column) -> Column:
+    return F.unix_millis(F.timestamp_micros(time_us))
+
+
+def _outside_spans(runs: DataFrame, head_first: Column) -> DataFrame:
+    """What remains of each run before its series' late span, and between that and the head."""
+    first, last = F.col("run_first"), F.least("run_last", head_first - STEP_US)
+    earlier = first, F.least(last, F.col("late_first") - STEP_US)
+    later = F.when(F.col("late_last").isNotNull(), F.greatest(first, F.col("late_last") + STEP_US)), last
+    parts = (F.struct(start.alias("run_first"), end.alias("run_last")) for start, end in (earlier, later))
+    return runs.select(*_SERIES, as_rows(*parts), "last_value").where("run_first <= run_last")
+
+
+def _joined_up(parts: DataFrame) -> DataFrame:
+    """Make one run of the parts that follow each other without a step between."""
+    in_order = Window.partitionBy(*_SERIES).orderBy("run_first")
+    continues = F.lag("run_last").over(in_order) + STEP_US == F.col("run_first")
+    opened = parts.withColumn("opens", F.when(continues, None).otherwise(F.col("run_first")))
+    runs = opened.withColumn("run_first", F.max("opens").over(in_order)).groupBy(*_SERIES, "run_first")
+    return runs.agg(F.max("run_last").alias("run_last"), F.max_by("last_value", "run_last").alias("last_value"))
 
 
 def _changes(alerts: DataFrame) -> DataFrame:

@@ -4,26 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.datasets import CANDLES
+from tickloom.functions.clock import HOUR_MS, floor_to
 from tickloom.operators import messages
 from tickloom.operators.candles import RECENCY, candle_timeline, final_minute_candles
 from tickloom.operators.indicators import SMA_CANDLES, candle_average_columns
+from tickloom.operators.stretches import Stretches
 from tickloom.operators.versions import greatest_version
 from tickloom.schemas import DOUBLE, KLINE, LONG, record, subset
 from tickloom.session import cached
 from tickloom.sinks.append import Commit
-from tickloom.sinks.tables import SlicedTable
+from tickloom.sinks.tables import RevisedTable
 from tickloom.streaming.job import StreamJob
 
 _KEY = ("par", "open_time")
-_AVERAGE = ("sma_20", "num_candles")
+_REACH = SMA_CANDLES - 1
+_LOOKING_BACK = record(sma_20=DOUBLE, num_candles=LONG, needs_from=LONG)
+_DERIVED = record(_LOOKING_BACK, needed_until=LONG)
 
 
 class CandleAverages(StreamJob):
     """Keeps every closed one-minute candle with the mean close of its pair's last 20.
 
-    A candle is filed under ``needed_until``, the time of the last average that includes it. The
-    slices from a batch's earliest candle on therefore hold every average that the batch can change
-    and the 19 candles before those, however long a pair was halted in between.
+    A candle notes the time of the 19th before it (``needs_from``) and after it (``needed_until``), null where there
+    is none. A late or corrected candle thus finds the 19 on either side, however long its pair was halted in
+    between, and only those are computed again.
     """
 
     reads = ("kline_topic",)
@@ -31,40 +35,51 @@ class CandleAverages(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        schema = record(subset(KLINE, *_KEY, *RECENCY), sma_20=DOUBLE, num_candles=LONG, needed_until=LONG)
-        self.table = SlicedTable(spark, f"{output}/candle_averages", schema, F.col("needed_until"))
+        schema = record(subset(KLINE, *_KEY, *RECENCY), _DERIVED)
+        self.table = RevisedTable(spark, f"{output}/candle_averages", schema, F.col("needed_until"))
 
     def prepare(self, kline_topic: DataFrame) -> DataFrame:
         return messages.candles(kline_topic, "cerrada", "intervalo", "open_time", *RECENCY)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        arrived = final_minute_candles(batch)
-        if self.table.is_empty():
-            self.table.replace((), _averaged(arrived), commit)
+        if self.table.has_applied(commit):
             return
-        with cached(arrived):
-            earliest = arrived.select(F.min("open_time")).first()[0]
-            if earliest is not None:
-                affected = self.table.slices(since_ms=earliest)
-                self.table.replace(affected, _revised(self.table.read(affected), arrived, earliest), commit)
+        with cached(final_minute_candles(batch)) as arrived:
+            if stretches := Stretches.of(arrived, "open_time"):
+                with cached(self._neighbours(arrived, stretches)) as stored:
+                    self.table.revise(stored, _revised(stored, arrived), commit)
 
     def averages(self) -> DataFrame:
         """Every candle with its present average and the number of candles in that."""
-        return self.table.read().select(*_KEY, "close", *_AVERAGE)
+        return self.table.rows().select(*_KEY, "close", "sma_20", "num_candles")
 
+    def _neighbours(self, arrived: DataFrame, stretches: Stretches) -> DataFrame:
+        nearby = self.table.rows(self.table.slices(stretches.start), stretches.any(_reaches))
+        hours = arrived.groupBy(F.col("par").alias("pair"), floor_to("open_time", HOUR_MS))
+        spans = hours.agg(F.min("open_time").alias("first"), F.max("open_time").alias("last"))
+        return nearby.join(spans, (F.col("par") == F.col("pair")) & _reaches(F.col("first"), F.col("last")), "left_semi")
 
-def _averaged(candles: DataFrame) -> DataFrame:
-    reach = SMA_CANDLES - 1
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return {**candle_average_columns(window), "needed_until": F.lead("open_time", reach).over(window)}
-
-    return candle_timeline().sliding(candles, columns, behind=reach, ahead=reach)
+def _reaches(first: Column | int, last: Column | int) -> Column:
+    """Whether a stored candle is within 19 candles of a stretch of time."""
+    since, until = F.col("needs_from"), F.col("needed_until")
+    return (since.isNull() | (since <= last)) & (until.isNull() | (until >= first))
 
 
-def _revised(stored: DataFrame, arrived: DataFrame, earliest: int) -> DataFrame:
-    """Recompute the averages from ``earliest`` on; the candles before it only lend their closes."""
+def _revised(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Compute what has an arrived candle in its frame; the other candles only lend their closes and times."""
     versions = stored.unionByName(arrived, allowMissingColumns=True)
-    settled = F.max(F.when(F.col("open_time") < earliest, F.struct(*_AVERAGE)))
-    averaged = _averaged(greatest_version(versions, _KEY, RECENCY, settled=settled))
-    return averaged.withColumns({name: F.coalesce(f"settled.{name}", name) for name in _AVERAGE})
+    is_new = F.col("num_candles").isNull()
+    before = F.max(F.when(~is_new, F.struct(*_DERIVED.names)))
+    candles = greatest_version(versions, _KEY, RECENCY, is_new=F.max(is_new), before=before)
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        def where_new(values: dict[str, Column], *frame: int) -> dict[str, Column]:
+            changed = F.max("is_new").over(window.rowsBetween(*frame))
+            return {name: F.when(changed, value).otherwise(F.col("before")[name]) for name, value in values.items()}
+
+        back = {**candle_average_columns(window), "needs_from": F.lag("open_time", _REACH).over(window)}
+        ahead = {"needed_until": F.lead("open_time", _REACH).over(window)}
+        return where_new(back, -_REACH, 0) | where_new(ahead, 0, _REACH)
+
+    return candle_timeline().sliding(candles, columns, behind=_REACH, ahead=_REACH)

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from tickloom.operators.blocks import SlidingWindows
 from tickloom.operators.candles import is_closed
 from tickloom.schemas import POSITION, TIMESTAMP, record, subset
 from tickloom.session import no_rows
-from tickloom.sinks.append import Commit, read_appended
+from tickloom.sinks.append import Commit, append_once, read_appended
 from tickloom.sinks.journal import Journal
-from tickloom.streaming.job import StreamJob, append_stateful
+from tickloom.sources.storage import Location
+from tickloom.sources.tables import stream_parquet
+from tickloom.streaming.job import StreamJob, append_stateful, supervise
 from tickloom.streaming.ticks import ALLOWED_LATENESS_MS
 
 
@@ -29,8 +32,8 @@ class FinalizedWindows(StreamJob):
     property of the record, so it does not depend on how the stream is cut into batches.
 
     An event time can run ahead of the broker's clock, and must not close a window that on-time
-    messages can still reach. With ``wait_for_broker`` the watermark therefore follows the slower of
-    the two clocks. Turn it off only for a finished log, which has nothing left to wait for.
+    messages can still reach. The watermark therefore follows the slower of the two clocks, until
+    ``end_log`` says that no message is left to wait for.
     """
 
     dataset: Dataset
@@ -38,17 +41,10 @@ class FinalizedWindows(StreamJob):
     summary: StructType
     fields: tuple[str, ...]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        checkpoint: str,
-        allowance_ms: int = ALLOWED_LATENESS_MS,
-        wait_for_broker: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, allowance_ms: int = ALLOWED_LATENESS_MS):
         super().__init__(spark, output, checkpoint)
         self.allowance_ms = allowance_ms
-        self.wait_for_broker = wait_for_broker
+        self._end_marks = Location(spark, f"{checkpoint}/end_of_log")
         schema = self._published(no_rows(spark, self.summary)).schema
         self.windows = Journal(spark, f"{output}/final_windows", schema, F.unix_millis("window_start"))
         self.late_path = f"{output}/late"
@@ -76,22 +72,30 @@ class FinalizedWindows(StreamJob):
 
     def prepare(self, topic: DataFrame) -> DataFrame:
         delay = f"{self.allowance_ms} milliseconds"
-        counted = (
-            self._messages(topic, self.fields)
-            .where(self._is_counted())
-            .select("par", *self.fields, instant("timestamp").alias("event_time"))
-            .withWatermark("event_time", delay)
-        )
-        if self.wait_for_broker:
-            # Spark uses the least of a query's watermarks. This branch adds one but passes on no row.
-            clock = topic.select(F.col("appended_at").alias("event_time")).withWatermark("event_time", delay)
-            counted = counted.unionByName(clock.where(F.col("event_time").isNull()), allowMissingColumns=True)
+        self._end_marks.make_folder()
+        end = stream_parquet(self.spark, self._end_marks.path, record(event_time=TIMESTAMP))
+        counted = self._counted(topic).unionByName(end, allowMissingColumns=True).withWatermark("event_time", delay)
+        # Spark uses the least of a query's watermarks. This branch adds one but passes on no row.
+        clock = topic.select(F.col("appended_at").alias("event_time")).union(end).withWatermark("event_time", delay)
+        counted = counted.unionByName(clock.where(F.col("event_time").isNull()), allowMissingColumns=True)
         size, slide = f"{self.sliding.size_ms} milliseconds", f"{self.sliding.slide_ms} milliseconds"
         summaries = counted.groupBy("par", F.window("event_time", size, slide)).agg(*self._summarise())
         return self._published(summaries.withColumn("start_ms", F.unix_millis("window.start")))
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        append_stateful(batch, self.windows, commit)
+        append_stateful(batch.where(F.col("par").isNotNull()), self.windows, commit)
+
+    def end_log(self, records: DataFrame, topic: DataFrame) -> Self:
+        """Read the stream ``topic`` to its end and stop waiting for the broker; ``records`` is the same log as a table.
+
+        This releases the windows that are final by the greatest counted event time. Call it only for a log that
+        gets no more messages.
+        """
+        self.run(topic)
+        end = self._counted(records).select(F.max("event_time").alias("event_time"))
+        append_once(end.dropna(), self._end_marks.path, commit=None)
+        supervise([self._store_batches(self.prepare(topic), f"{self.checkpoint}/windows", live=False)])
+        return self
 
     def late(self) -> DataFrame:
         """The messages that came too late to count."""
@@ -101,6 +105,10 @@ class FinalizedWindows(StreamJob):
         schema = subset(self.dataset.message, "par", "timestamp", *fields)
         return messages.accepted(messages.decode_timed(topic, schema))
 
+    def _counted(self, topic: DataFrame) -> DataFrame:
+        counted = self._messages(topic, self.fields).where(self._is_counted())
+        return counted.select("par", *self.fields, instant("timestamp").alias("event_time"))
+
     def _is_on_time(self) -> Column:
         delay_us = F.unix_micros("appended_at") - F.unix_micros(instant("timestamp"))
         return F.coalesce(delay_us <= self.allowance_ms * 1000, F.lit(False))

@@ -1,134 +1,69 @@
-"""Stream jobs that publish the current state of the market and of the stream as metric samples."""
+"""Stream jobs that publish the moving average and the strength index as metric samples."""
 
-import time
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import metrics
-from tickloom.functions.clock import instant, on_calendar
-from tickloom.functions.columns import as_rows
-from tickloom.functions.labels import sample
-from tickloom.functions.market import PUMP_DUMP_PCT, rise, strength_index
-from tickloom.operators import messages
-from tickloom.operators.blocks import SlidingWindows
-from tickloom.operators.candles import is_closed
-from tickloom.operators.indicators import RSI_WINDOWS, SMA_WINDOWS
-from tickloom.operators.series import bound_text
-from tickloom.schemas import DOUBLE, LONG, STRING, record
-from tickloom.session import cached
-from tickloom.sinks.append import Commit
+from tickloom.functions.clock import SECOND_MS, floor_to, instant
+from tickloom.functions.columns import as_rows, looked_up, map_of, sums
+from tickloom.functions.labels import sample, series_name
+from tickloom.operators import panels
+from tickloom.operators.gauges import AMOUNTS, WINDOWS, gauge_inputs, gauge_value
+from tickloom.operators.stretches import Stretches
+from tickloom.operators.unions import stack
+from tickloom.schemas import LONG, METRIC_SAMPLE, STRING, record
+from tickloom.session import cached, no_rows
+from tickloom.sinks import merges
+from tickloom.sinks.append import Commit, read_appended
+from tickloom.sinks.folders import ReplaceableFolder
 from tickloom.sinks.journal import sample_journal
-from tickloom.sinks.tables import SnapshotTable
+from tickloom.sinks.tables import SlicedTable, SnapshotTable
 from tickloom.streaming.job import StreamJob
 
 
-class JobMetrics(StreamJob):
-    """Each pair's current price, records and alerts, and the number and duration of non-empty batches.
+class _GaugeJob(StreamJob):
+    """Reads both topics, and labels its samples with ``target``."""
 
-    Spark's state holds one row per pair. Like a scrape, every non-empty batch samples all of them,
-    so that the counters of a quiet pair still have a rate.
-    """
-
-    output_mode = "complete"
+    reads = ("ticker_topic", "kline_topic")
+    event_times = ("timestamp",)
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, target: Mapping[str, str]):
         super().__init__(spark, output, checkpoint)
-        schema = record(par=STRING, precio_actual=DOUBLE, registros=LONG, alertas_pump=LONG, alertas_dump=LONG)
-        self.totals = SnapshotTable(spark, f"{output}/pair_totals", schema)
-        self.samples = sample_journal(spark, output)
+        self.labels = {"par": F.col("par"), **{name: F.lit(value) for name, value in target.items()}}
+
+    def prepare(self, ticker_topic: DataFrame, kline_topic: DataFrame) -> DataFrame:
+        return gauge_inputs(ticker_topic, kline_topic)
 
-    def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        ticks = messages.ticks(ticker_topic, "precio", "cambio_pct", need_timestamp=False)
-        priced = F.when(F.col("precio").isNotNull(), F.struct("timestamp", "partition_id", "log_offset", "precio"))
-        return ticks.groupBy("par").agg(
-            F.max(priced)["precio"].alias("precio_actual"),
-            F.count("*").alias("registros"),
-            F.count_if(F.col("cambio_pct") > PUMP_DUMP_PCT).alias("alertas_pump"),
-            F.count_if(F.col("cambio_pct") < -PUMP_DUMP_PCT).alias("alertas_dump"),
-        )
 
-    def store(self, batch: DataFrame, commit: Commit) -> None:
-        started, before = time.monotonic(), self.totals.manifest().notes
-        with cached(batch):
-            records = batch.select(F.sum("registros")).first()[0]
-            if records and records != before.get("records"):
-                durations = _observed(before, time.monotonic() - started)
-                self.totals.replace(batch, commit, notes={"records": records, **durations})
-        if self.totals.has_applied(commit):
-            self.samples.append(self._scrape(), commit)
-
-    def _scrape(self) -> DataFrame:
-        now, par, notes = F.current_timestamp(), F.col("par"), self.totals.manifest().notes
-        of_pairs = F.array(
-            sample(metrics.STREAM_PRICE, now, "precio_actual", par=par),
-            sample(metrics.RECORDS, now, "registros", par=par),
-            sample(metrics.PUMP_DUMP_ALERTS, now, "alertas_pump", par=par, tipo=F.lit("pump")),
-            sample(metrics.PUMP_DUMP_ALERTS, now, "alertas_dump", par=par, tipo=F.lit("dump")),
-        )
-        buckets = notes["buckets"]
-        of_job = F.array(
-            sample(metrics.BATCHES, now, F.lit(buckets["+Inf"])),
-            sample(f"{metrics.BATCH_DURATION}_sum", now, F.lit(notes["seconds"])),
-            *[sample(f"{metrics.BATCH_DURATION}_bucket", now, F.lit(n), le=F.lit(le)) for le, n in buckets.items()],
-        )
-        pair_samples = self.totals.read().select(F.inline(of_pairs)).dropna(subset="value")
-        return pair_samples.unionByName(self.spark.range(1, numPartitions=1).select(F.inline(of_job)))
-
-
-def _observed(notes: dict, seconds: float) -> dict:
-    """The duration histogram of ``notes`` after one more batch."""
-    counts = notes.get("buckets", {})
-    bounds = (*metrics.BATCH_DURATION_BOUNDS, float("inf"))
-    buckets = {bound_text(bound): counts.get(bound_text(bound), 0) + int(seconds <= bound) for bound in bounds}
-    return {"buckets": buckets, "seconds": notes.get("seconds", 0.0) + seconds}
-
-
-class IndicatorGauges(StreamJob):
+class IndicatorGauges(_GaugeJob):
     """Each pair's moving average and strength index over the window that holds its newest record.
 
     That window only moves forward, so just its 10 or 14 panes are kept per pair and gauge.
     """
 
-    reads = ("ticker_topic", "kline_topic")
-
     _SERIES = ("metric", "par")
-    _PANE = (*_SERIES, "end_ms", "window_ms")
-    _SUMS = ("records", "prices", "gains", "losses")
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        pane = record(metric=STRING, par=STRING, end_ms=LONG, window_ms=LONG)
-        schema = record(pane, records=LONG, prices=DOUBLE, gains=DOUBLE, losses=DOUBLE, version=LONG)
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, target: Mapping[str, str] = metrics.STREAMING_TARGET
+    ):
+        super().__init__(spark, output, checkpoint, target)
+        schema = record(record(metric=STRING, par=STRING, end_ms=LONG), AMOUNTS, version=LONG)
         self.panes = SnapshotTable(spark, f"{output}/gauge_panes", schema)
         self.samples = sample_journal(spark, output)
 
-    def prepare(self, ticker_topic: DataFrame, kline_topic: DataFrame) -> DataFrame:
-        def placed(rows: DataFrame, metric: str, windows: SlidingWindows, *amounts: Column) -> DataFrame:
-            return rows.where(on_calendar("timestamp")).select(
-                F.lit(metric).alias("metric"),
-                "par",
-                (windows.pane() + windows.slide_ms).alias("end_ms"),
-                F.lit(windows.size_ms).cast("long").alias("window_ms"),
-                F.lit(1).alias("records"),
-                *amounts,
-            )
-
-        ticks = messages.ticks(ticker_topic, "precio").where(F.col("precio").isNotNull())
-        candles = messages.candles(kline_topic, "cerrada", "open", "close").where(is_closed())
-        moves = (rise("open", "close").alias("gains"), rise("close", "open").alias("losses"))
-        averages = placed(ticks, metrics.MOVING_AVERAGE, SMA_WINDOWS, F.col("precio").alias("prices"))
-        strengths = placed(candles, metrics.STRENGTH_INDEX, RSI_WINDOWS, *moves)
-        return averages.unionByName(strengths, allowMissingColumns=True)
-
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        arrivals = batch.withColumn("version", F.lit(self.panes.manifest().number + 1).cast("long"))
-        with cached(arrivals.unionByName(self.panes.read()).groupBy(*self._PANE).agg(*self._merged())) as panes:
-            windows = panes.groupBy(*self._SERIES).agg(F.max(F.col("end_ms") - F.col("window_ms")).alias("start_ms"))
+        slide = looked_up({metric: windows.slide_ms for metric, windows in WINDOWS.items()}, F.col("metric"))
+        size = looked_up({metric: windows.size_ms for metric, windows in WINDOWS.items()}, F.col("metric"))
+        stamps = {"end_ms": floor_to("timestamp", slide) + slide, "version": F.lit(self.panes.manifest().number + 1)}
+        known = self.panes.read().unionByName(batch.withColumns(stamps).select(*self.panes.schema.names))
+        with cached(known.groupBy(*self._SERIES, "end_ms").agg(*self._merged())) as panes:
+            windows = panes.groupBy(*self._SERIES).agg(F.max(F.col("end_ms") - size).alias("start_ms"))
             current = panes.join(windows, list(self._SERIES)).where(F.col("end_ms") > F.col("start_ms"))
             self.panes.replace(current.drop("start_ms").hint("rebalance"), commit)
         changed = self._gauges().where(F.col("version") == self.panes.manifest().number)
-        gauge = sample(F.col("metric"), F.current_timestamp(), "value", par=F.col("par"))
+        gauge = sample(F.col("metric"), F.current_timestamp(), "value", **self.labels)
         self.samples.append(changed.select(as_rows(gauge)), commit)
 
     def gauges(self) -> DataFrame:
@@ -136,10 +71,50 @@ class IndicatorGauges(StreamJob):
         return self._gauges().drop("version")
 
     def _merged(self) -> list[Column]:
-        return [*(F.sum(name).alias(name) for name in self._SUMS), F.max("version").alias("version")]
+        return [*sums(*AMOUNTS.names), F.max("version").alias("version")]
 
     def _gauges(self) -> DataFrame:
-        price, gain, loss = (F.col(name) / F.col("records") for name in ("prices", "gains", "losses"))
         windows = self.panes.read().groupBy(*self._SERIES).agg(F.max("end_ms").alias("end_ms"), *self._merged())
-        value = F.when(F.col("metric") == metrics.MOVING_AVERAGE, price).otherwise(strength_index(gain, loss))
-        return windows.select(*self._SERIES, instant("end_ms").alias("window_end"), value.alias("value"), "version")
+        figures = instant("end_ms").alias("window_end"), gauge_value().alias("value")
+        return windows.select(*self._SERIES, *figures, "version")
+
+
+class IndicatorPanels(_GaugeJob):
+    """Both gauges as time series with a sample at the end of every window, and the two panels drawn from them.
+
+    Late records revise the samples. The panels end at the newest record, by the slower of its event time and the
+    broker's clock, and a refresh reads only their 30 minutes of the stored samples.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, target: Mapping[str, str] = metrics.STREAMING_TARGET
+    ):
+        super().__init__(spark, output, checkpoint, target)
+        schema, sampled_ms = record(METRIC_SAMPLE, AMOUNTS, series=STRING), F.unix_millis("ts")
+        self.samples = SlicedTable(spark, f"{output}/gauge_samples", schema, sampled_ms, merge=merges.gauge_samples)
+        self.serving = ReplaceableFolder(spark, f"{output}/indicator_panels")
+
+    def store(self, batch: DataFrame, commit: Commit) -> None:
+        newest_us = batch.select(F.unix_micros(F.max(F.least(instant("timestamp"), "appended_at")))).first()[0]
+        if newest_us is None:
+            return
+        now_us = max(newest_us, self.samples.manifest().notes.get("now_us", newest_us))
+        self.samples.append(self._window_samples(batch), commit, {"now_us": now_us})
+
+        span = Stretches([(now_us // 1000 - panels.MARKET_SPAN_S * SECOND_MS, now_us // 1000 + 1)])
+        shown = panels.indicator_trends(self.samples.read(self.samples.slices_in(span)), F.timestamp_micros(F.lit(now_us)))
+        self.serving.replace(shown, ["metric"])
+
+    def panels(self) -> DataFrame:
+        """The serving tables as last refreshed."""
+        schema = panels.indicator_trends(no_rows(self.spark, METRIC_SAMPLE)).schema
+        return read_appended(self.spark, self.serving.location.path, schema)
+
+    def _window_samples(self, batch: DataFrame) -> DataFrame:
+        def summed(metric: str) -> DataFrame:
+            windows, amounts = WINDOWS[metric], sums(*AMOUNTS.names)
+            panes = batch.where(F.col("metric") == metric).groupBy("par", windows.pane()).agg(*amounts)
+            return windows.combine(panes, ["par"], amounts).withColumn("ts", instant(F.col("start_ms") + windows.size_ms))
+
+        samples = stack({metric: summed(metric) for metric in WINDOWS}, "metric").withColumn("labels", map_of(self.labels))
+        return samples.withColumns({"series": series_name(), "value": gauge_value()})

@@ -1,7 +1,8 @@
 """From the two topics into the two histories."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import time
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.datasets import CANDLES, TICKS, Dataset
+from tickloom.metrics import STREAMING_TARGET
 from tickloom.operators import messages
 from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit, append_once, read_appended
 from tickloom.sinks.history import append_batch, decode_for_history
+from tickloom.sinks.journal import sample_journal
+from tickloom.sources.history import read_folders
 from tickloom.sources.topics import Topic
+from tickloom.streaming.batch_metrics import BatchMetrics
 from tickloom.streaming.job import StreamJob, supervise
 from tickloom.streaming.progress import BatchLog
 
@@ -22,6 +27,7 @@ class HistoryIngest(StreamJob):
     """Stores every record of a topic exactly once, with its position: in the history or in quarantine."""
 
     dataset: Dataset
+    metrics: BatchMetrics | None = None
 
     # A small batch costs a file per pair rather than bytes, so it is worth spreading over many tasks.
     batch_settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -35,19 +41,21 @@ class HistoryIngest(StreamJob):
         return decode_for_history(topic, self.dataset)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
+        started = time.monotonic()
         with cached(batch):
             records, unusable = batch.select(F.count("*"), F.count("reason")).first()
-            writes = []
+            usable, writes = messages.accepted(batch).select(*self.dataset.ingested.names), []
             if records > unusable:
-                usable = messages.accepted(batch).select(*self.dataset.ingested.names)
                 writes.append(partial(append_batch, usable, self.history_path, commit))
             if unusable:
                 writes.append(partial(append_once, messages.rejected(batch), self.quarantine_path, commit, ["reason"]))
             run_together(self.spark, writes)
+            if self.metrics and records > unusable:
+                self.metrics.record(usable, commit, started)
 
     def history(self) -> DataFrame:
         """The stored messages."""
-        return read_appended(self.spark, self.history_path, self.dataset.ingested)
+        return read_folders(self.spark, self.history_path, self.dataset.ingested)
 
     def quarantine(self) -> DataFrame:
         """The rejected records, with their position, raw value and the reason."""
@@ -55,10 +63,27 @@ class HistoryIngest(StreamJob):
 
 
 class TickerIngest(HistoryIngest):
-    """Stores ticks with their event time, date and pump or dump flag."""
+    """Stores ticks with their event time, date and pump or dump flag.
+
+    Given the labels ``target``, each batch that stores a tick also publishes its ``BatchMetrics``, timed with the
+    history's write, to ``metric_samples`` under ``metrics_output``. Several instances may share that folder.
+    """
 
     dataset = TICKS
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        target: Mapping[str, str] | None = None,
+        metrics_output: str | None = None,
+    ):
+        super().__init__(spark, output, checkpoint)
+        if target:
+            samples = sample_journal(spark, metrics_output or output)
+            self.metrics = BatchMetrics(spark, f"{output}/pair_totals", samples, target)
+
 
 class KlineIngest(HistoryIngest):
     """Stores open and closed candles under the date of their event time."""
@@ -77,14 +102,17 @@ class IngestSettings:
     output: str
     checkpoint: str
     live: bool = False
+    target: Mapping[str, str] = field(default_factory=STREAMING_TARGET.copy)
+    metrics_output: str | None = None
 
 
 def run_ingest_service(
     spark: SparkSession, settings: IngestSettings, batch_log: BatchLog | None = None
 ) -> list[HistoryIngest]:
     """Run both ingests side by side; when either fails, the other is stopped and the error raised."""
+    reporting = settings.target, settings.metrics_output
     topics = {
-        TickerIngest(spark, settings.output, f"{settings.checkpoint}/ticker"): settings.ticker_topic,
+        TickerIngest(spark, settings.output, f"{settings.checkpoint}/ticker", *reporting): settings.ticker_topic,
         KlineIngest(spark, settings.output, f"{settings.checkpoint}/kline"): settings.kline_topic,
     }
     started: dict[str, StreamingQuery] = {}

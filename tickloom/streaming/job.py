@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.datasets import TICKS
-from tickloom.session import cached, new_workspace
-from tickloom.sinks.append import Commit
+from tickloom.functions.clock import on_calendar
+from tickloom.session import cached, new_workspace, scratch_scope
+from tickloom.sinks.append import Commit, append_once
 from tickloom.sinks.journal import Journal
 from tickloom.sources.storage import Location
 
@@ -26,11 +28,15 @@ class StreamJob(ABC):
     ``store`` must have the same effect however often it is called with one commit. ``reads`` names
     the tables (see ``sources.tables``) whose streams ``prepare`` takes, in that order. ``batch_settings``
     apply within the session that Spark makes for the stream, not to the caller's.
+
+    ``event_times`` names the columns of epoch milliseconds that the job places rows by. A row with such a time off
+    the calendar, as one sent in microseconds is, goes to ``output/quarantine/bad_time`` instead of to ``store``.
     """
 
     reads: tuple[str, ...] = ("ticker_topic",)
     trigger_seconds = TICKS.trigger_seconds
     output_mode = "append"
+    event_times: tuple[str, ...] = ()
     batch_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
@@ -74,18 +80,35 @@ class StreamJob(ABC):
             # The query's id lives as long as its checkpoint, and so as long as its batch numbers.
             commit = Commit(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
             started = time.monotonic()
-            self.store(batch, commit)
+            with scratch_scope():
+                self._store_datable(batch, commit)
             previous = commit
             log.info("%s stored batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
         return self._launch(stream.writeStream.outputMode(self.output_mode).foreachBatch(store), checkpoint, live)
 
+    def _store_datable(self, batch: DataFrame, commit: Commit) -> None:
+        if not self.event_times:
+            self.store(batch, commit)
+            return
+        is_undatable = F.greatest(F.lit(False), *(~on_calendar(name) for name in self.event_times))
+        with cached(batch):
+            if batch.where(is_undatable).count():
+                append_once(batch.where(is_undatable), f"{self.output}/quarantine/bad_time", commit)
+            self.store(batch.where(~is_undatable), commit)
+
     def _launch(self, writer: DataStreamWriter, checkpoint: str, live: bool) -> StreamingQuery:
         Location(self.spark, self.output).make_folder()
         trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if live else {"availableNow": True}
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add a row of nulls to every trigger, because Spark runs no batch without input."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return stream.unionByName(beats.select(), allowMissingColumns=True)
+
+
 def append_stateful(rows: DataFrame, journal: Journal, commit: Commit) -> None:
     """Append the batch of a query that keeps state in Spark.
 

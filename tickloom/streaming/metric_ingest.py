@@ -1,5 +1,7 @@
 """From scraped samples to a clean metric store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tickloom.functions.columns import is_finite
 from tickloom.functions.labels import label, label_matches, series_name
 from tickloom.jobs.maintenance import expire_samples
 from tickloom.schemas import METRIC_SAMPLE, STRING, record
-from tickloom.session import cached
+from tickloom.session import cached, run_together
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import Journal
+from tickloom.sinks.merges import greatest_samples
 from tickloom.sinks.tables import SlicedTable
 from tickloom.streaming.job import StreamJob
 
@@ -20,9 +23,8 @@ class MetricIngest(StreamJob):
     """Upserts samples into a store with one per series and instant: the greatest, whenever it comes.
 
     Of the container samples, only those whose project label wholly matches ``projects`` are kept.
-    Samples without a finite value are quarantined. A batch rewrites the slices that it touches, so the
-    more series there are, the shorter ``slice_ms`` should be. With ``keep_hours``, the job also enforces
-    the store's retention, which nothing else may do while it runs.
+    Samples without a finite value are quarantined. With ``keep_hours``, the job also enforces the store's
+    retention, which nothing else may do while it runs.
     """
 
     reads = ("metric_samples",)
@@ -41,7 +43,8 @@ class MetricIngest(StreamJob):
         self.projects = projects
         self.keep_hours = keep_hours
         schema, sampled_ms = record(METRIC_SAMPLE, series=STRING), F.unix_millis("ts")
-        self.table = SlicedTable(spark, f"{output}/metric_store", schema, sampled_ms, slice_ms, sort_by=["metric"])
+        path = f"{output}/metric_store"
+        self.table = SlicedTable(spark, path, schema, sampled_ms, slice_ms, ["metric"], greatest_samples)
         self.quarantine = Journal(spark, f"{output}/quarantine/samples", METRIC_SAMPLE, sampled_ms)
 
     def prepare(self, metric_samples: DataFrame) -> DataFrame:
@@ -51,8 +54,9 @@ class MetricIngest(StreamJob):
     def store(self, batch: DataFrame, commit: Commit) -> None:
         usable = is_finite("value").eqNullSafe(True)
         with cached(batch):
-            self.quarantine.append(batch.where(~usable), commit)
-            self.table.merge(_greatest(batch.where(usable).withColumn("series", series_name())), _greatest, commit)
+            samples = greatest_samples(batch.where(usable).withColumn("series", series_name()))
+            writes = (self.table.append, samples), (self.quarantine.append, batch.where(~usable))
+            run_together(self.spark, [partial(append, rows, commit) for append, rows in writes])
         if self.keep_hours is not None:
             expire_samples(self.table, self.keep_hours, now=F.current_timestamp())
 
@@ -69,8 +73,3 @@ class MetricIngest(StreamJob):
                 F.max_by("value", "ts").alias("last_value"),
             )
         )
-
-
-def _greatest(samples: DataFrame) -> DataFrame:
-    instants = samples.groupBy("ts", "metric", "series")
-    return instants.agg(F.any_value("labels").alias("labels"), F.max("value").alias("value"))

@@ -1,17 +1,19 @@
 """The producer's gauges and counters, kept current from the feed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import metrics
 from tickloom.datasets import DATASETS, TICKS
 from tickloom.functions.columns import looked_up
-from tickloom.functions.labels import sample
+from tickloom.functions.labels import sample, with_labels
 from tickloom.operators import frames
 from tickloom.operators.watchlists import parse_watchlist
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import sample_journal
-from tickloom.streaming.job import StreamJob, append_stateful
+from tickloom.streaming.job import StreamJob, append_stateful, with_heartbeat
 
 
 class ProducerMetrics(StreamJob):
@@ -23,16 +25,26 @@ class ProducerMetrics(StreamJob):
     Spark runs no batch without input, so a feed that stops would stop the samples too, and the rule that
     watches for a counter standing still would see nothing. With ``heartbeat`` every trigger has a batch.
     That setting must stay the same for a checkpoint.
+
+    Messages are counted as they are accepted. To notice a broker that stops acknowledging them, run
+    ``DeliveryMonitor`` on the log of sends.
     """
 
     reads = ("feed_frames",)
     output_mode = "complete"
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, watchlist: str | None = None, heartbeat: bool = False
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        watchlist: str | None = None,
+        heartbeat: bool = False,
+        target: Mapping[str, str] = metrics.PRODUCER_TARGET,
     ):
         super().__init__(spark, output, checkpoint)
         self.heartbeat = heartbeat
+        self.target = target
         self.pairs = None if watchlist is None else parse_watchlist(watchlist)
         self.samples = sample_journal(spark, output)
 
@@ -46,9 +58,7 @@ class ProducerMetrics(StreamJob):
         )
         errors = feed_frames.where(F.col("socket_error").isNotNull()).select("socket_error")
         events = messages.unionByName(errors, allowMissingColumns=True)
-        if self.heartbeat:
-            beats = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select("value")
-            events = events.unionByName(beats, allowMissingColumns=True)
+        events = with_heartbeat(events) if self.heartbeat else events
         total = F.count("quote") + F.count("socket_error")
         return events.groupBy("topic", "par").agg(total.alias("total"), F.max("quote").alias("quote"))
 
@@ -62,4 +72,5 @@ class ProducerMetrics(StreamJob):
             .when(topic == TICKS.topic, F.array(sent, price, volume))
             .otherwise(F.array(sent))
         )
-        append_stateful(batch.select(F.inline(samples)), self.samples, commit)
+        labelled = batch.select(F.inline(samples)).withColumn("labels", with_labels(self.target))
+        append_stateful(labelled, self.samples, commit)

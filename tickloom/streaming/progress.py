@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.schemas import BATCH_LOG
 from tickloom.session import few_rows
-from tickloom.sinks.append import Commit, append_once
+from tickloom.sinks.append import append_once
 
 
 class BatchLog:
     """Appends a ``schemas.BATCH_LOG`` row for every finished micro-batch to a Parquet folder.
 
-    Rows are written every ``flush_s`` seconds and at the end, so a killed process loses the last few.
+    Rows are written every ``flush_s`` seconds, before Spark can forget any, and at the end. A killed process
+    loses the last few.
     """
 
     def __init__(self, spark: SparkSession, path: str, site_id: int, flush_s: float = 300):
@@ -28,7 +29,10 @@ class BatchLog:
 
     def flush_if_due(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Call this often: Spark remembers only a query's last hundred reports."""
-        if time.monotonic() - self._flushed_at >= self.flush_s:
+        remembered = int(self.spark.conf.get("spark.sql.streaming.numRecentProgressUpdates"))
+        reports = {name: query.lastProgress for name, query in queries.items()}
+        unwritten = (report.batchId - self._last_batch.get(name, -1) for name, report in reports.items() if report)
+        if time.monotonic() - self._flushed_at >= self.flush_s or 4 * max(unwritten, default=0) >= remembered:
             self.flush(queries)
 
     def flush(self, queries: Mapping[str, StreamingQuery]) -> None:
@@ -42,5 +46,5 @@ class BatchLog:
                     rows.append((self.site_id, name, report.batchId, started_at, report.numInputRows, seconds))
                     self._last_batch[name] = report.batchId
         if rows:
-            append_once(few_rows(self.spark, BATCH_LOG, rows), self.path, Commit.single())
+            append_once(few_rows(self.spark, BATCH_LOG, rows), self.path, commit=None)
         self._flushed_at = time.monotonic()

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR_MS, MINUTE_MS, on_calendar
+from tickloom.functions.clock import MINUTE_MS
 from tickloom.operators import messages
 from tickloom.operators.candles import is_closed
 from tickloom.operators.ranges import CANDLE_RANGE, ticks_against_ranges
+from tickloom.operators.stretches import Stretches
 from tickloom.schemas import DOUBLE, KLINE, LONG, POSITION, TICKER, record, subset
-from tickloom.session import cached
 from tickloom.sinks.append import Commit
-from tickloom.sinks.journal import Journal
-from tickloom.sinks.tables import SlicedTable
+from tickloom.sinks.tables import RevisedTable, SlicedTable
 from tickloom.streaming.job import StreamJob
 
 _TICK = subset(TICKER, "par", "timestamp", "precio")
@@ -23,47 +22,43 @@ _CHECK = record(_CANDLE, _FIGURES)
 class RangeCheck(StreamJob):
     """Counts, for every closed candle, its minute's ticks and those priced outside its range.
 
-    Either side may come first, by any margin, so both are kept on storage by the hour instead of in
-    the state of a stream-stream join. A tick and a candle meet once, in the batch of the later one.
+    Either side may come first, by any margin, so both are kept on storage instead of in the state of a
+    stream-stream join. A tick and a candle meet once, in the batch of the later one, which reads only its own minutes.
     """
 
     reads = ("ticker_topic", "kline_topic")
+    event_times = ("timestamp",)
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.ticks = Journal(spark, f"{output}/checked_ticks", _TICK, F.col("timestamp"))
-        self.table = SlicedTable(spark, f"{output}/range_checks", _CHECK, F.col("open_time"))
+        self.ticks = SlicedTable(spark, f"{output}/ticks", _TICK, F.col("timestamp"), 10 * MINUTE_MS, ["timestamp"])
+        self.table = RevisedTable(spark, f"{output}/range_checks", _CHECK, F.col("open_time"))
 
     def prepare(self, ticker_topic: DataFrame, kline_topic: DataFrame) -> DataFrame:
-        ticks = messages.ticks(ticker_topic, "precio").where(F.col("precio").isNotNull() & on_calendar("timestamp"))
+        ticks = messages.ticks(ticker_topic, "precio").where(F.col("precio").isNotNull()).drop("appended_at")
         candles = messages.candles(kline_topic, "cerrada", *CANDLE_RANGE).where(is_closed()).dropna(subset="open_time")
-        return ticks.select(*_TICK.names).unionByName(candles.select(*_CANDLE.names), allowMissingColumns=True)
+        return ticks.unionByName(candles.select(*_CANDLE.names), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            if not batch.count():
-                return
-            ticks = batch.where(F.col("open_time").isNull()).select(*_TICK.names)
-            if not self.table.has_applied(commit):
-                self._check(ticks, batch.where(F.col("open_time").isNotNull()), commit)
-            # Stored last, so that a replay cannot find this batch's ticks among the earlier ones.
-            self.ticks.append(ticks, commit)
+        ticks = batch.where(F.col("open_time").isNull()).select(*_TICK.names)
+        if not self.table.has_applied(commit):
+            self._check(ticks, batch.where(F.col("open_time").isNotNull()), commit)
+        # Stored last, so that a replay cannot find this batch's ticks among the earlier ones.
+        self.ticks.append(ticks, commit)
 
     def checks(self) -> DataFrame:
         """One row per closed candle record, under its position in the topic."""
-        return self.table.read().drop("low", "high")
+        return self.table.rows().drop("low", "high")
 
     def _check(self, ticks: DataFrame, candles: DataFrame, commit: Commit) -> None:
         zero, unknown = F.lit(0).cast("long"), F.lit(None).cast("double")
-        checks = candles.select(*_CANDLE.names, zero, unknown, unknown, zero).toDF(*_CHECK.names)
-        touched = set()
-        if self.table.manifest().number:
-            # A minute that is not aligned can reach into the next hour.
-            hours = self.table.slices_of(checks)
-            checks = _with_ticks(checks, self.ticks.read_hours({*hours, *(hour + HOUR_MS for hour in hours)}))
-            openings = F.array(F.col("timestamp") - (MINUTE_MS - 1), "timestamp")
-            touched = {*hours, *self.table.slices_of(ticks.select(F.explode(openings).alias("open_time")))}
-        self.table.replace(touched, _with_ticks(self.table.read(touched).unionByName(checks), ticks), commit)
+        opened = candles.select(*_CANDLE.names, zero, unknown, unknown, zero).toDF(*_CHECK.names)
+        covered = Stretches.of(candles, "open_time", F.try_add("open_time", F.lit(MINUTE_MS - 1)))
+        opened = _with_ticks(opened, self.ticks.read(self.ticks.slices_in(covered), covered.hold("timestamp")))
+
+        openings = Stretches.of(ticks, F.col("timestamp") - (MINUTE_MS - 1), "timestamp")
+        stored = self.table.rows(self.table.slices_in(openings), openings.hold("open_time"))
+        self.table.revise(stored, _with_ticks(stored.unionByName(opened), ticks), commit)
 
 
 def _with_ticks(checks: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tickloom.operators.timeline import Timeline
 from tickloom.schemas import LONG, STRING, record
 from tickloom.session import cached
 from tickloom.sinks.append import Commit
-from tickloom.sinks.tables import SlicedTable
+from tickloom.sinks.tables import RevisedTable
 from tickloom.streaming.job import StreamJob
 
 SILENCE_MS = 2 * MINUTE_MS
@@ -27,34 +27,32 @@ class PairSilences(StreamJob):
     without any earlier tick, and a late tick splits, shortens or cancels the gap that it falls in.
     """
 
+    event_times = ("timestamp",)
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, limit_ms: int = SILENCE_MS):
         super().__init__(spark, output, checkpoint)
         self.limit_ms = limit_ms
         schema = record(par=STRING, since=LONG, until=LONG)
-        self.gaps = SlicedTable(spark, f"{output}/silences", schema, _resumed(), DAY_MS)
+        self.gaps = RevisedTable(spark, f"{output}/silences", schema, _resumed(), DAY_MS)
 
     def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        ticks = messages.ticks(ticker_topic).select("par", "timestamp")
-        return ticks.where(F.col("timestamp").between(_EVER_SINCE // 2, _FOR_NOW // 2))
+        return messages.ticks(ticker_topic)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         # No silence fits between the ticks of one period, so its first and last tick stand for all.
         spells = batch.groupBy("par", floor_to("timestamp", self.limit_ms).alias("period")).agg(
             F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
         )
-        if self.gaps.is_empty():
-            self.gaps.replace((), self._gaps_around(spells), commit)
-            return
         with cached(spells):
             earliest = spells.select(F.min("first")).first()[0]
             if earliest is not None:
-                affected = self.gaps.slices(since_ms=earliest)
-                merged = self._overlaps(self.gaps.read(affected), self._gaps_around(spells))
-                self.gaps.replace(affected, merged, commit)
+                pairs = spells.select("par").distinct()
+                stored = self.gaps.rows(self.gaps.slices(since_ms=earliest)).join(pairs, "par", "left_semi")
+                self.gaps.revise(stored, self._overlaps(stored, self._gaps_around(spells)), commit)
 
     def silences(self) -> DataFrame:
         """The silences so far; one that is still open is measured up to the newest tick of any pair."""
-        gaps = self.gaps.read().where(F.col("since") != _EVER_SINCE)
+        gaps = self.gaps.rows().where(F.col("since") != _EVER_SINCE)
         length = F.coalesce(_resumed(), gaps.select(F.max("since")).scalar()) - F.col("since")
         return gaps.select(
             "par", F.col("since").alias("last_seen_ms"), _resumed().alias("resumed_ms"), length.alias("silent_ms")

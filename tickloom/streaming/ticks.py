@@ -1,4 +1,4 @@
-"""Stream jobs that pass ticks on: alert lines, first copies, and on-time apart from late ones."""
+"""Stream jobs that pass ticks on: alert lines, and on-time apart from late ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,31 +33,6 @@ class PumpDumpAlerts(StreamJob):
         self.log.append(batch, commit)
 
 
-class DistinctTicks(StreamJob):
-    """Passes on the first copy of every tick, however late the others come.
-
-    The output itself is the memory of what was seen, and a batch consults only the hours it has
-    ticks for. ``dropDuplicates`` would either keep all keys in state or forget them at a watermark.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.ticks = Journal(spark, f"{output}/distinct_ticks", record(TICKER, POSITION), F.col("timestamp"))
-
-    def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        return messages.ticks(ticker_topic, *TICKER.names)
-
-    def store(self, batch: DataFrame, commit: Commit) -> None:
-        firsts = messages.first_copies(batch, TICK_KEY)
-        if not self.ticks.exists():
-            self.ticks.append(firsts, commit)
-            return
-        with cached(firsts):
-            # Narrowed to the batch first: where that is small, the stored keys are scanned but not shuffled.
-            seen = self.ticks.read_hours(self.ticks.hours_of(firsts)).join(firsts, list(TICK_KEY), "left_semi")
-            self.ticks.append(firsts.join(seen, list(TICK_KEY), "left_anti"), commit)
-
-
 class LateTicks(StreamJob):
     """Separates the ticks that lag their partition's high mark, its greatest event time so far."""
 

@@ -1,10 +1,11 @@
 """Stream jobs that keep a stored table of keyed rows up to date.
 
 Their results must include every record however late, so they cannot drop state at a watermark.
-Instead each batch is reduced to one row per key and merged into the slices of the table it touches.
+Instead each batch is reduced to one row per key and appended, and the table combines a key's rows.
 """
 
 from abc import abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,17 @@ from pyspark.sql.types import StructType
 
 from tickloom import metrics
 from tickloom.datasets import CANDLES
-from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, on_calendar, utc_date
-from tickloom.functions.columns import as_rows, sums
-from tickloom.functions.labels import sample
+from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, utc_date
+from tickloom.functions.columns import as_rows
+from tickloom.functions.labels import sample, with_labels
 from tickloom.functions.market import has_pair, is_pump_or_dump, move_kind
-from tickloom.functions.moments import PRICE_SUMMARY, merge_price_summaries, summarise_prices
+from tickloom.functions.moments import PRICE_SUMMARY, summarise_prices
 from tickloom.operators import candles, indicators, messages
 from tickloom.operators.reports import price_figures
+from tickloom.operators.stretches import Stretches
 from tickloom.schemas import DOUBLE, KLINE, LONG, STRING, record, subset
 from tickloom.session import no_rows
+from tickloom.sinks import merges
 from tickloom.sinks.append import Commit
 from tickloom.sinks.journal import sample_journal
 from tickloom.sinks.tables import SlicedTable
@@ -32,36 +35,31 @@ SEED = Commit("seed", 0)
 class PeriodSummaries(StreamJob):
     """Keeps a mergeable ``summary`` per pair and period, which starts at ``start_ms``.
 
-    The finished figures are stored beside it, so that the table can be read without this class.
+    The table is named after its function in ``sinks.merges``, and has the finished figures beside the summary.
     """
 
     folder: str
     summary: StructType
     slice_ms = HOUR_MS
+    event_times = ("timestamp",)
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         self._columns = self._figures()
         schema = no_rows(spark, self.summary).withColumns(self._columns).schema
-        self.table = SlicedTable(spark, f"{output}/{self.folder}", schema, F.col("start_ms"), self.slice_ms)
+        path, merge = f"{output}/{self.folder}", merges.MERGES[self.folder]
+        self.table = SlicedTable(spark, path, schema, F.col("start_ms"), self.slice_ms, merge=merge)
 
     @abstractmethod
     def _summaries(self, batch: DataFrame) -> DataFrame:
         """The summaries of the periods that a batch touches."""
 
-    @abstractmethod
-    def _merges(self) -> list[Column]:
-        """The aggregates that turn a period's summaries into one."""
-
     @abstractmethod
     def _figures(self) -> dict[str, Column]:
         """The published columns of a summary."""
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("par", "start_ms").agg(*self._merges()).withColumns(self._columns)
-
-        self.table.merge(self._summaries(batch).withColumns(self._columns), combine, commit)
+        self.table.append(self._summaries(batch).withColumns(self._columns), commit)
 
     def figures(self) -> DataFrame:
         """The figures of every pair and period so far, the unfinished periods included."""
@@ -80,9 +78,6 @@ class SlidingAverages(PeriodSummaries):
     def _summaries(self, batch: DataFrame) -> DataFrame:
         return indicators.sma_summaries(batch)
 
-    def _merges(self) -> list[Column]:
-        return indicators.merge_sma_summaries()
-
     def _figures(self) -> dict[str, Column]:
         return indicators.sma_figures()
 
@@ -101,9 +96,6 @@ class SlidingStrength(PeriodSummaries):
     def _summaries(self, batch: DataFrame) -> DataFrame:
         return indicators.rsi_summaries(batch)
 
-    def _merges(self) -> list[Column]:
-        return indicators.merge_rsi_summaries()
-
     def _figures(self) -> dict[str, Column]:
         return indicators.rsi_figures()
 
@@ -126,9 +118,6 @@ class DailyStatistics(PeriodSummaries):
         days = batch.groupBy("par", floor_to("timestamp", DAY_MS).alias("start_ms"))
         return days.agg(*summarise_prices(), F.count("*").alias("num_ticks"))
 
-    def _merges(self) -> list[Column]:
-        return [*merge_price_summaries(), *sums("num_ticks")]
-
     def _figures(self) -> dict[str, Column]:
         return {"fecha": utc_date("start_ms"), **price_figures()}
 
@@ -142,7 +131,8 @@ class CurrentCandles(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.table = SlicedTable(spark, f"{output}/candles", subset(KLINE, *self.columns), F.col("open_time"))
+        schema = subset(KLINE, *self.columns)
+        self.table = SlicedTable(spark, f"{output}/candles", schema, F.col("open_time"), merge=candles.current_candles)
 
     def seed(self, history: DataFrame) -> None:
         """Start from the stored candles; seeding again changes nothing."""
@@ -152,7 +142,7 @@ class CurrentCandles(StreamJob):
         return messages.candles(kline_topic, *self.columns, need_timestamp=False)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
-        self.table.merge(candles.current_candles(batch), candles.current_candles, commit)
+        self.table.append(candles.current_candles(batch), commit)
 
 
 class AlertCounts(StreamJob):
@@ -162,36 +152,36 @@ class AlertCounts(StreamJob):
     greatest counts.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    event_times = ("timestamp",)
+
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, target: Mapping[str, str] = metrics.STREAMING_TARGET
+    ):
         super().__init__(spark, output, checkpoint)
-        schema = record(
-            par=STRING, tipo=STRING, start_ms=LONG, num_alerts=LONG, max_variacion_abs=DOUBLE, version=LONG
-        )
-        self.table = SlicedTable(spark, f"{output}/alert_counts", schema, F.col("start_ms"))
+        self.target = target
+        schema = record(par=STRING, tipo=STRING, start_ms=LONG, num_alerts=LONG, max_variacion_abs=DOUBLE)
+        self.table = SlicedTable(spark, f"{output}/alert_counts", schema, F.col("start_ms"), merge=merges.alert_counts)
         self.samples = sample_journal(spark, output)
 
     def prepare(self, ticker_topic: DataFrame) -> DataFrame:
-        alerts = messages.ticks(ticker_topic, "cambio_pct").where(is_pump_or_dump() & on_calendar("timestamp"))
-        return alerts.select(
+        return messages.ticks(ticker_topic, "cambio_pct").where(is_pump_or_dump())
+
+    def store(self, batch: DataFrame, commit: Commit) -> None:
+        alerts = batch.select(
             "par",
             move_kind().alias("tipo"),
             floor_to("timestamp", MINUTE_MS).alias("start_ms"),
             F.lit(1).alias("num_alerts"),
             F.abs("cambio_pct").alias("max_variacion_abs"),
         )
-
-    def store(self, batch: DataFrame, commit: Commit) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            greatest = [F.max(name).alias(name) for name in ("max_variacion_abs", "version")]
-            return rows.groupBy("par", "tipo", "start_ms").agg(F.sum("num_alerts").alias("num_alerts"), *greatest)
-
-        next_version = F.lit(self.table.manifest().number + 1).cast("long")
-        self.table.merge(combine(batch.withColumn("version", next_version)), combine, commit)
-        if self.table.has_applied(commit):
-            changed = self.table.read_last_written().where(F.col("version") == self.table.manifest().number)
-            labels = {"par": F.col("par"), "tipo": F.col("tipo")}
-            count = sample(metrics.PUMP_DUMP_ALERTS_PER_MINUTE, instant("start_ms"), "num_alerts", **labels)
-            self.samples.append(changed.select(as_rows(count)), commit)
+        if not (minutes := Stretches.of(alerts, "start_ms")):
+            return
+        self.table.append(merges.alert_counts(alerts), commit)
+        totals = self.table.read(self.table.slices_in(minutes), minutes.hold("start_ms"))
+        changed = totals.join(self.table.read_last_written(), ["par", "tipo", "start_ms"], "left_semi")
+        labels = {"par": F.col("par"), "tipo": F.col("tipo")}
+        count = sample(metrics.PUMP_DUMP_ALERTS_PER_MINUTE, instant("start_ms"), "num_alerts", **labels)
+        self.samples.append(changed.select(as_rows(count)).withColumn("labels", with_labels(self.target)), commit)
 
     def counts(self) -> DataFrame:
         """Every minute's alerts so far, with the largest change among them."""
