@@ -20,7 +20,7 @@ from tickloom.session import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
 _SAMPLES_PER_RANGE = 32
-_MAX_SAMPLED_KEY = 256
+_MAX_SAMPLED_KEY = 2048
 _ABOVE_ANY_TEXT = b"\xff"
 _RULE_ROW = -1
 _MATCHES = pa.schema({"row": pa.int64(), "rule": pa.string(), "depth": pa.int32(), "verdict": pa.string()})
@@ -75,8 +75,9 @@ def _sorted_ranges(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     spark = probes.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     events = intervals.unionByName(probes, allowMissingColumns=True)
-    drawn = events.select(F.substring("key", 1, _MAX_SAMPLED_KEY).alias("key"), "row").orderBy(F.xxhash64("key", "row"))
-    sample = sorted((bytes(key), row) for key, row in drawn.take(_SAMPLES_PER_RANGE * count))
+    stride = events.count() // (_SAMPLES_PER_RANGE * count) + 1
+    drawn = events.where(F.xxhash64("key", "row") % stride == 0).select(F.substring("key", 1, _MAX_SAMPLED_KEY), "row")
+    sample = sorted((bytes(key), row) for key, row in drawn.collect())
     borders = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
     def ranges(keys: list[bytes], rows: pa.Array) -> pa.Array:
