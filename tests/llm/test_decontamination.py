@@ -78,7 +78,8 @@ def test_overlaps_match_brute_force(spark, automaton_bytes):
 
 def test_spans_are_cut_and_mostly_copied_documents_dropped(spark):
     passage = prose(1, 12)
-    rows = [(1, f"É {prose(2, 11)}, {passage}. End", 0), (2, f"{prose(2, 11)} {passage}", 0), (3, "clean", 77), (4, None, 5)]
+    rows = [(1, f"É {prose(2, 11)}, {passage}. End", 0), (2, f"{prose(2, 11)} {passage}", 0)]
+    rows += [(3, "clean", 77), (4, None, 5)]
     documents = with_extras(table(spark, rows, "doc_id long, text string, size long"), "n_words", "row")
     cleaned = decontaminate(documents, table(spark, [(1, passage)], ITEMS), length="size")
     rest = f"É {prose(2, 11)}, \n. End"

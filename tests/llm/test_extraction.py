@@ -25,7 +25,8 @@ LAYOUTS = {
     "opaque": "<div class='qa'>{links}</div><div class='qb'><p>{notice}</p></div><div class='qc'><div class='qd'>"
     "<h1>{title}</h1><div class='qe'>{body}<div class='qf'>Tell your friends</div></div></div>"
     "<div class='qg'>{comments}</div><div class='qh'>{advert}</div></div><div class='qi'><p>{about}</p></div>",
-    "nameless": "<div>{links}</div><div><p>{notice}<p>{about}</div><div><h2>{title}</h2>{body}</div><div>{advert}</div>",
+    "nameless": "<div>{links}</div><div><p>{notice}<p>{about}</div><div><h2>{title}</h2>{body}</div>"
+    "<div>{advert}</div>",
     "tables": "<table><tr><td>{notice}<tr><td>{links}<td><h2>{title}</h2>{body}<td>{about}</table>",
     "flat": "<div>{notice}</div><h1>{title}</h1>{body}<div>{about}</div>",
 }
@@ -34,11 +35,12 @@ LAYOUTS = {
 def page(layout: str, seed: int) -> tuple[str, str]:
     """A page's markup and its article."""
     title, paragraphs = prose(seed, 5), [prose(100 * seed + n, 30) for n in range(1 + seed % 4)]
+    remarks = [prose(seed - 70 * n, 20) for n in range(seed % 5)]
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>\n" for paragraph in paragraphs),
         links="<ul>" + "".join(f"<li><a href='/{n}'>{prose(seed + n, 3)}</a>" for n in range(6)) + "</ul>",
-        comments="".join(f"<div class='zz'><h4>r{seed}</h4><p>{prose(seed - 70 * n, 20)}</div>" for n in range(seed % 5)),
+        comments="".join(f"<div class='zz'><h4>r{seed}</h4><p>{remark}</div>" for remark in remarks),
         advert=prose(-seed, 6),
         notice=NOTICE,
         about=ABOUT,
@@ -56,7 +58,8 @@ def largest_matching(left: Wrapper, right: Wrapper) -> int:
 
 
 labels = st.sampled_from("ab")
-trees = st.recursive(labels.map(Wrapper), lambda below: st.builds(Wrapper, labels, children=st.lists(below, max_size=3)))
+trees = st.recursive(labels.map(Wrapper), lambda tree: st.builds(Wrapper, labels, children=st.lists(tree, max_size=3)))
+scraps = st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <a < > ' = &# <!-- x".split())
 
 
 @settings(deadline=None)
@@ -89,7 +92,7 @@ def test_single_pages(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <a < > ' = &# <!-- x".split())), max_size=4))
+@given(st.lists(st.lists(scraps), max_size=4))
 def test_any_markup_is_taken(soups):
     pages, wrapper = ["".join(soup) for soup in soups], Wrapper("body", pages=0)
     for html in pages:
@@ -110,7 +113,8 @@ def test_a_wrapper_stays_bounded_and_keeps_what_is_common():
 def site():
     made = {(layout, seed): page(layout, seed) for layout in LAYOUTS for seed in range(1, 13)}
     cases = [(f"http://{layout}.example/{seed}", *both) for (layout, seed), both in made.items()]
-    return cases + [(f"http://mixed.example/{seed}", *made[layout, seed]) for layout in list(LAYOUTS)[:3] for seed in (1, 2, 3)]
+    mixed = [made[layout, seed] for layout in ("tagged", "named", "opaque") for seed in (1, 2, 3)]
+    return cases + [("http://mixed.example/", *both) for both in mixed]
 
 
 def test_templates_are_learnt_from_the_host(spark, site):

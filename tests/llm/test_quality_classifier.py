@@ -51,7 +51,8 @@ def test_words_and_metadata_interact(spark):
     rows = [(n, ["tea", "coal"][n % 2], ["shop", "mine"][n // 2 % 2]) for n in range(200)]
     documents = table(spark, rows, "doc_id long, text string, kind string")
     model = fit(documents, table(spark, [(n, int(n % 2 == n // 2 % 2)) for n in range(160)], LABELS), ["kind"])
-    assert {row.doc_id for row in keep_good(documents, model, 0.5).collect()} == {n for n in range(200) if n % 4 in (0, 3)}
+    kept = {row.doc_id for row in keep_good(documents, model, 0.5).collect()}
+    assert kept == {n for n in range(200) if n % 4 in (0, 3)}
 
 
 def test_held_out_accuracy_and_odd_rows(spark):

@@ -25,7 +25,8 @@ def brute_force(rows: list[tuple], shards: int, first: int, spans: list[float])
     ordered = sorted(rows, key=lambda row: row[2 + widths.index(max(widths))])
     sizes, left = [len(row[1]) + 1 for row in ordered], shards // 2
     cut = min(range(len(rows) + 1), key=lambda count: abs(sum(sizes[:count]) - sum(sizes) * left / shards))
-    return brute_force(ordered[:cut], left, first, spans) + brute_force(ordered[cut:], shards - left, first + left, spans)
+    lower = brute_force(ordered[:cut], left, first, spans)
+    return lower + brute_force(ordered[cut:], shards - left, first + left, spans)
 
 
 def test_the_tree_is_that_of_exact_weighted_medians(spark):

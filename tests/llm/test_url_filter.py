@@ -36,7 +36,8 @@ def test_many_nested_rules_and_a_hot_url_match_brute_force(spark):
 
 
 def test_odd_urls_rules_and_columns(spark):
-    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("tie.org", "", "allow"), ("tie.org", "", "block")]
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
+    rules += [("tie.org", "", "allow"), ("tie.org", "", "block")]
     typed = [("NET", "/", "block"), *rules, ("tie.org", None, "allow"), (None, "/", "block"), ("com", "/", None)]
     urls = [None, None, "", "example.net/en/", "://", "x://net", "x://NET/", "x://a.Example.NET/en/?q=/de/#top"]
     urls += ["x://badexample.net/en/", "x://example.net/EN/", "x://example.net:80/en/", "x://É.com?u=y://net/"]

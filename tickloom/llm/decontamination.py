@@ -42,7 +42,7 @@ def find_overlaps(
 
     A null or empty text has no words and stays as it is, and so does every text if the benchmark is empty. Repeated
     documents each get their row. An item without words matches nothing; one without ``item_id`` is matched but not
-    listed. About ``automaton_bytes`` of items at a time pass through the Spark driver and are held by each task.
+    listed. About ``automaton_bytes`` of items at a time are collected and broadcast.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
@@ -93,7 +93,7 @@ def _with_matches(documents: DataFrame, item_sets: list[DataFrame], window: int,
 
 def _overlap(items: DataFrame, window: int, earlier: Column) -> Column:
     spark = items.sparkSession
-    scanner = spark.sparkContext.broadcast(_Scanner([(row.item_id, bytes(row.text)) for row in items.collect()], window))
+    scanner = spark.sparkContext.broadcast(_Scanner([(name, bytes(text)) for name, text in items.collect()], window))
     return map_texts(spark, lambda texts, known: scanner.value.scan(texts, known), _OVERLAP, "text", earlier)
 
 

@@ -120,7 +120,7 @@ def _repacker(capacity: int):
     def repack(items: pa.Table) -> pa.Table:
         """Pack whole sequences anew, unless that needs more of them. A sequence is named after its first item."""
         items = items.sort_by("item")
-        item, length, sequence, offset = (items[name].to_numpy() for name in ("item", "length", "sequence_id", "offset"))
+        item, length, sequence, offset, _ = (column.to_numpy() for column in items.columns)
         if length.max() > capacity:
             raise ValueError(f"a piece of length {length.max()} fits no sequence of {capacity}")
         bins, offsets = best_fit_decreasing(length, capacity)

@@ -39,7 +39,7 @@ def fit(
     """Learn ``labels.label`` (1 for good, 0 for bad) from the ``text`` and categorical ``metadata`` of documents.
 
     The sample is the first ``sample_rows`` labelled documents in the order of a hash of ``doc_id``, each whole, or
-    fewer if their features exceed ``sample_bytes``; only those features reach the Spark driver. Null labels and ids
+    fewer if their features exceed ``sample_bytes``; only those features are collected. Null labels and ids
     are ignored, conflicting labels averaged, and of the rows that share an id one is used. With nothing to learn
     from, the model scores everything 0.5.
     """

@@ -39,7 +39,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     scored = quality_classifier.score(documents, recipe.quality_model(spark, documents, data_dir))
     predicted = (F.col("score") >= recipe.QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", recipe.is_held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = recipe.is_held_out("doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each node is cut along its widest dimension at the byte-weighted median, so that a shard holds similar documents.
 All medians of a level are found together, by histograms that zoom in on them: the rows are scanned but not
-shuffled, and the Spark driver holds only the tree and one histogram.
+shuffled, and only the tree and one histogram are ever collected.
 """
 
 import json
