@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
 
 
 def remove_benchmark(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out benchmark passages and update ``n_chars``; drop documents that are mostly such. Others stay as they are."""
+    """Cut out benchmark passages and update ``n_chars``; drop documents that are mostly such. All others stay."""
     return decontamination.decontaminate(documents, read_corpus_table(spark, data_dir, "benchmark"), length="n_chars")
 
 
