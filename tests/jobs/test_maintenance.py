@@ -89,7 +89,8 @@ def test_all_readers_agree_through_ingests_a_stopped_compaction_and_a_backfill(
         days = (read_pair_day(spark, history, TICKER_HISTORY, pair, moment(0).date()) for pair in ("A", "B", long_pair))
         table = register_history(spark, f"maintained_{moves_before_stop}", history, TICKS.ingested)
         seen = prices(spark.read.parquet(history))
-        assert seen == prices(read_history(spark, history, TICKS)) == prices(table) == sorted(sum(map(prices, days), []))
+        assert seen == prices(read_history(spark, history, TICKS)) == prices(table)
+        assert seen == sorted(price for day in days for price in prices(day))
         return seen
 
     def failing_move(source, target):

@@ -66,7 +66,8 @@ def test_pump_volume_confirmation_needs_more_volume_and_the_exact_base(result):
 
 
 def test_latest_quotes_take_one_tick_whole(result):
-    ticks = [tick(0, 5.0, volumen=7.0), tick(1, 9.0, ts_iso="a"), tick(1, 6.0, ts_iso="b"), tick(9, 0.0), tick(3, par="B")]
+    ticks = [tick(0, 5.0, volumen=7.0), tick(1, 9.0, ts_iso="a"), tick(1, 6.0, ts_iso="b"), tick(9, 0.0)]
+    ticks.append(tick(3, par="B"))
     found = result("latest_quotes", "par precio volumen age_ms", ticker_history=ticks)
     assert found == [("A", 6.0, None, 2000), ("B", 1.0, None, 0)]
 
@@ -75,13 +76,17 @@ def test_topic_offset_gaps(result):
     records = [topic_record(offset, None, appended_s=-n) for n, offset in enumerate((7, 8, 10, 2**33))]
     columns = "dataset first_missing last_missing lost before_at after_at"
     found = result("topic_offset_gaps", columns, kline_topic=[*records, topic_record(9, None, partition=1)])
-    assert found == [("kline", 9, 9, 1, moment(-1), moment(-2)), ("kline", 11, 2**33 - 1, 2**33 - 11, moment(-2), moment(-3))]
+    assert found == [
+        ("kline", 9, 9, 1, moment(-1), moment(-2)),
+        ("kline", 11, 2**33 - 1, 2**33 - 11, moment(-2), moment(-3)),
+    ]
 
 
 def test_missed_pump_dump_alerts(result):
     prices = [(103.0, 0.0), (104.0, 0.0), (110.0, None), (120.0, 0.5), (50.0, 0.0), (0.0, 0.0)]
     ticks = [tick(second, price, open=100.0, cambio_pct=change) for second, (price, change) in enumerate(prices)]
-    found = result("missed_pump_dump_alerts", "tipo missed_alerts first_timestamp max_variacion_abs", ticker_history=ticks)
+    columns = "tipo missed_alerts first_timestamp max_variacion_abs"
+    found = result("missed_pump_dump_alerts", columns, ticker_history=ticks)
     assert found == [("dump", 1, MIDNIGHT_MS + 4000, 50.0), ("pump", 2, MIDNIGHT_MS + 1000, 10.0)]
 
 
@@ -106,7 +111,8 @@ def test_rsi_signal_backtest(result):
 def test_two_monitored_ingests_stay_two_series(result):
     ticks = [(0, 3.0), (2, 3.5), (4, None), (1, -4.0)]
     records = [topic_record(0, as_message(tick(0, cambio_pct=change)), partition) for partition, change in ticks]
-    columns = "instance job par stored_rows registros alertas_pump alertas_dump microbatches timed_batches batch_seconds"
+    counts = "stored_rows registros alertas_pump alertas_dump microbatches timed_batches"
+    columns = f"instance job par {counts} batch_seconds"
     found = result("monitored_ticker_ingest", columns, ticker_topic=[*records, topic_record(1, None)])
     assert [row[:-1] for row in found] == [
         ("streaming-a:8001", "streaming", "A", 3, 3, 1, 0, 1, 1),

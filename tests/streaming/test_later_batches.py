@@ -33,7 +33,8 @@ def deliver(spark, tmp_path):
 
     def run(job, **tables):
         for name in job.reads:
-            frame(spark, TABLES[name], tables.get(name, [])).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            rows = frame(spark, TABLES[name], tables.get(name, []))
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
         return job.run(*(stream_parquet(spark, str(tmp_path / name), TABLES[name]) for name in job.reads))
 
     return run
@@ -53,11 +54,13 @@ def test_one_tick_writes_its_ten_windows_however_many_pairs_are_stored(spark, fe
 
 def test_a_corrected_candle_revises_twenty_averages_of_its_own_pair(spark, candle_feed, monkeypatch):
     history = (candle(minute * 7, par=pair) for minute in range(200) for pair in "ABC")
-    job, looked_at, revised = CandleAverages.in_workspace(spark).run(candle_feed.publish(*history)), [], candle_averages._revised
+    job = CandleAverages.in_workspace(spark).run(candle_feed.publish(*history))
+    looked_at, revised = [], candle_averages._revised
     monkeypatch.setattr(candle_averages, "_revised", lambda *both: looked_at.append(both[0].count()) or revised(*both))
     job.run(candle_feed.publish(candle(700, 21.0)))
     assert looked_at == [39]
-    assert [tuples(rows.select("par", "sma_20")) for rows in job.table.last_revision()] == [[("A", 1.0)] * 20, [("A", 2.0)] * 20]
+    withdrawn, added = (tuples(rows.select("par", "sma_20")) for rows in job.table.last_revision())
+    assert (withdrawn, added) == ([("A", 1.0)] * 20, [("A", 2.0)] * 20)
 
 
 def test_a_candle_far_behind_the_others_is_passed_on_once(spark, candle_feed):
@@ -77,7 +80,9 @@ def test_a_finished_log_gives_the_same_final_windows_in_one_batch_as_in_three(sp
         assert tuples(job.windows.read().select("par", "window_end", "sma_5m")) == [("A", moment(30), 2.0)]
 
 
-@pytest.mark.parametrize("kind", [SlidingAverages, AlertCounts, IndicatorGauges, IndicatorPanels, RangeCheck, PairSilences])
+@pytest.mark.parametrize(
+    "kind", [SlidingAverages, AlertCounts, IndicatorGauges, IndicatorPanels, RangeCheck, PairSilences]
+)
 def test_a_time_in_microseconds_is_quarantined(spark, feed, candle_feed, kind):
     ticks = feed.publish(tick(0, cambio_pct=4.0), tick(0, cambio_pct=4.0, timestamp=MIDNIGHT_MS * 1000))
     job = kind.in_workspace(spark).run(*[ticks, candle_feed.publish()][: len(kind.reads)])
@@ -88,8 +93,9 @@ def test_a_time_in_microseconds_is_quarantined(spark, feed, candle_feed, kind):
 def test_a_firing_alert_outlasts_inputs_that_run_ahead(spark, deliver):
     job = AlertService.in_workspace(spark, now=moment(2 * DAY_S))
     deliver(job, metric_samples=counter(dict.fromkeys(range(0, 301, 15), 5), "A"))
-    poll = {"site_id": 1, "topic": "t", "partition_id": 0, "polled_at": moment(DAY_S), "begin_offset": 0, "end_offset": 9}
-    ahead = [*scraped("unrelated", {DAY_S: 1}), *scraped(metrics.CONTAINER_CPU, {DAY_S: 1}), *counter({3 * DAY_S: 1}, "B")]
+    poll = {"site_id": 1, "topic": "t", "partition_id": 0, "polled_at": moment(DAY_S), "end_offset": 9}
+    ahead = [*scraped("unrelated", {DAY_S: 1}), *scraped(metrics.CONTAINER_CPU, {DAY_S: 1})]
+    ahead += counter({3 * DAY_S: 1}, "B")
     deliver(job, metric_samples=ahead, log_offsets=[poll])
     assert tuples(job.alerts().select("rule", "state")) == [("producer_silent", "firing")]
     assert tuples(spark.read.parquet(job.future_path).select("ts")) == [(moment(3 * DAY_S),)]

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tickloom.session import cut_lineage, run_together, shared_folder
+from tickloom.session import cut_lineage, run_together, scratch_scope, shared_folder, stored_result
+from tickloom.sources.storage import Location
 
 
 def test_lineage_is_cut_in_the_configured_shared_folder(spark):
@@ -21,3 +22,19 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: counted.append(spark.range(5).count())])
     assert counted == [5]
+
+
+def test_a_scope_frees_the_tables_cut_in_it_but_not_its_stored_result(spark):
+    steps = []
+
+    def build():
+        steps.extend(run_together(spark, [lambda: cut_lineage(spark.range(3))] * 2))
+        return steps[0].union(steps[1])
+
+    def is_stored(rows) -> bool:
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    with scratch_scope():
+        result = stored_result(build)
+        assert result.count() == 6 and not any(map(is_stored, steps))
+    assert not is_stored(result)

@@ -142,7 +142,7 @@ def add_commands(commands) -> None:
     _stream_command(commands, "dashboards", dashboards, "metric_samples")
 
     parser = _with_target(_stream_command(commands, "stream", stream))
-    parser.add_argument("--end-of-log", action="store_true", help="the topics are finished: release the last final windows")
+    parser.add_argument("--end-of-log", action="store_true", help="no more input: release the last final windows")
     parser.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB", help="see below")
     purposes = (f"  {name:18}{job.__doc__.splitlines()[0]}" for name, job in STREAM_JOBS.items())
     parser.epilog = "\n".join(["jobs:", *purposes])

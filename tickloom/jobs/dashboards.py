@@ -9,8 +9,9 @@ a single-value panel each series' last point there, and an empty panel one row w
 import datetime
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import metrics
@@ -101,7 +102,7 @@ class Dashboard:
         as_of_us: Mapping[str, int | None] | None = None,
         elsewhere: Mapping[str, tuple[DataFrame, Freshness]] | None = None,
     ) -> DataFrame:
-        """The serving table. ``as_of_us`` is needed if ``samples`` lacks the old ones; ``elsewhere`` replaces panels."""
+        """The serving table. Give ``as_of_us`` if ``samples`` lacks the old ones; ``elsewhere`` replaces panels."""
         shown, as_of_us = self.panels(), as_of_us or self.newest(samples)[1]
         names = F.array_compact(F.array(*(F.when(panel.sources, panel.name) for panel in shown)))
         in_span = span.samples(samples).select("metric", "labels", "ts", F.explode(names).alias("panel"))
@@ -144,7 +145,7 @@ def refresh_market(
     """
     dashboard, samples = market_dashboard(pairs), usable_samples(samples, now)
     newest_us, as_of_us = dashboard.newest(samples)
-    from_topics = _indicator_charts(samples, *topics, now, pairs) if topics else None
+    from_topics = _indicator_charts(samples.sparkSession, *topics, now, pairs) if topics else None
     return dashboard.draw(samples, Span(epoch_us(now) if now else newest_us, dashboard.span_s), as_of_us, from_topics)
 
 
@@ -256,10 +257,9 @@ def _p95_panel(name: str, histogram: str, legend: str) -> Panel:
 
 
 def _indicator_charts(
-    samples: DataFrame, ticker: Topic, kline: Topic, now: datetime.datetime | None, pairs: Mapping[str, str]
+    spark: SparkSession, ticker: Topic, kline: Topic, now: datetime.datetime | None, pairs: Mapping[str, str]
 ) -> dict[str, tuple[DataFrame, Freshness]]:
     """The indicators of ``pairs``, each window drawn at its end, up to the window that is still filling."""
-    spark = samples.sparkSession
 
     def chart(topic: Topic, decode, indicator, windows: SlidingWindows, value: str, band: Column | None):
         end_ms = epoch_us(now) // 1000 if now else topic.last_append_ms(spark) or 0
@@ -279,8 +279,6 @@ def _indicator_charts(
     def closed(records: DataFrame) -> DataFrame:
         return messages.candles(records, "cerrada", "open", "close").where(is_closed())
 
-    charts = {
-        "sma_5m": lambda: chart(ticker, ticks, indicators.sliding_average, indicators.SMA_WINDOWS, "sma_5m", None),
-        "rsi_14": lambda: chart(kline, closed, indicators.sliding_strength, indicators.RSI_WINDOWS, "rsi", F.col("band")),
-    }
-    return dict(zip(charts, run_together(spark, charts.values())))
+    averages = partial(chart, ticker, ticks, indicators.sliding_average, indicators.SMA_WINDOWS, "sma_5m", None)
+    strength = partial(chart, kline, closed, indicators.sliding_strength, indicators.RSI_WINDOWS, "rsi", F.col("band"))
+    return dict(zip(["sma_5m", "rsi_14"], run_together(spark, [averages, strength])))

@@ -24,7 +24,9 @@ class RowsUnaccountedFor(RuntimeError):
     """What a rewrite kept, removed and quarantined does not add up to its input."""
 
 
-def compact_history(spark: SparkSession, path: str, dataset: Dataset, quarantine: str, dates: Dates = ALL_DATES) -> None:
+def compact_history(
+    spark: SparkSession, path: str, dataset: Dataset, quarantine: str, dates: Dates = ALL_DATES
+) -> None:
     """Rewrite ``dates`` of a history in place, with only the valid version of each tick or candle, in few files.
 
     Rows without a whole key go to ``quarantine``. The new files are checked and added before the old ones are set

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_US
 from tickloom.operators.asof import asof_join
+from tickloom.operators.lookups import look_up
 
 LAG_LIMIT = 1000
 
@@ -30,7 +31,8 @@ def group_positions(offsets: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy(*GROUP, "topic")
         .agg(F.min("committed_at").alias("followed_since"))
     )
-    watched = polls.join(followed, ["site_id", "topic"]).where(F.col("polled_at") >= F.col("followed_since"))
+    paired = look_up(polls, followed, ["site_id", "topic"], spread=["polled_at"], how="inner")
+    watched = paired.where(F.col("polled_at") >= F.col("followed_since"))
     return asof_join(
         watched.drop("followed_since"),
         distinct_commits(commits),

@@ -1,4 +1,4 @@
-"""Joins of many rows to one row of facts per key, where one key may hold a large share of the rows."""
+"""Joins of many rows to the facts about their keys, where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -21,11 +21,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def look_up(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread: Sequence[str | Column], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``facts``, which has flat columns and at most one row for each value of ``keys``.
+    """Join ``rows`` to ``facts``, which has flat columns and one row, or a few, for each value of ``keys``.
 
     The facts are measured and broadcast if they fit ``spark.tickloom.lookup.broadcastBytes``. Otherwise the rows
     of a key are salted by ``spread``, columns in which they differ, and each fact is copied to the salts that its
-    key really has. Both inputs are read twice, so they should be stored tables or cheap views of such.
+    key really has. Both inputs are read twice, so they should be stored tables or one step away from such.
     """
     if _row_bytes(facts) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(facts), list(keys), how)

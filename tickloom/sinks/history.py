@@ -50,7 +50,7 @@ def append_batch(rows: DataFrame, path: str, commit: Commit) -> None:
 
 
 def finish_killed_append(like: DataFrame, path: str) -> None:
-    """The files of a killed job's finished tasks appear with the next commit; make one before reading what is stored."""
+    """The files of a killed job's finished tasks appear with the next commit; make one before reading."""
     if Location(like.sparkSession, f"{path}/_temporary").exists():
         append_history(like.limit(0), path)
 

@@ -51,8 +51,9 @@ def stored_schema(schema: StructType) -> StructType:
 
 def as_stored(rows: DataFrame) -> DataFrame:
     """The rows with the ``par`` that names their folder."""
-    fits = _fits_folder_name(F.col("par"))
-    return rows.withColumns({OVERFLOW_PAIR: F.when(~fits, rows.par), "par": F.when(~fits, OVERFLOW).otherwise(rows.par)})
+    pair = F.col("par")
+    fits = _fits_folder_name(pair)
+    return rows.withColumns({OVERFLOW_PAIR: F.when(~fits, pair), "par": F.when(~fits, OVERFLOW).otherwise(pair)})
 
 
 def with_true_pairs(stored: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import instant
 from tickloom.schemas import TOPIC_RECORD
 from tickloom.sinks.append import Commit, append_once, read_appended
 from tickloom.sources.storage import Location
@@ -35,7 +36,7 @@ class FolderTopic:
     def read(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
         """All records, or those appended from ``since_ms`` on."""
         records = read_appended(spark, self.path, TOPIC_RECORD)
-        return records if since_ms is None else records.where(records.appended_at >= F.timestamp_millis(F.lit(since_ms)))
+        return records if since_ms is None else records.where(F.col("appended_at") >= instant(F.lit(since_ms)))
 
     def last_append_ms(self, spark: SparkSession) -> int | None:
         """When the newest record was appended."""

@@ -1,7 +1,7 @@
 """Evaluating alert rules on live streams."""
 
 import datetime
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -134,7 +134,7 @@ class AlertTracker(StreamJob):
         kept = self.samples.read(self.samples.slices_in(needed)).withColumn("label_set", label_set())
         is_recent = F.unix_millis("ts") >= min((first for first, _ in needed_new), default=_NEVER)
         samples = kept.join(late_series, "label_set", "left").where(F.col("is_late") | is_recent)
-        breaches = stack({rule.name: rule.breaches(samples.select(*METRIC_SAMPLE.names)) for rule in self.rules}, "rule")
+        breaches = stack({rule.name: rule.breaches(samples.drop("label_set")) for rule in self.rules}, "rule")
         in_scope = F.col("t").between(head_first, clock) | F.col("t").between(F.col("late_first"), F.col("late_last"))
         fresh = breach_runs(breaches.join(late, _SERIES, "left").where(in_scope).select(*breaches.columns))
 
@@ -203,8 +203,10 @@ class AlertService(AlertTracker):
         if not batch.where(ahead).isEmpty():
             append_once(batch.where(ahead), self.future_path, commit)
         current = batch.where(~ahead)
-        of_lag = partial(self.lag.take_in, _unpacked(current, "poll"), _unpacked(current, "position"), self.table, commit)
-        (clocks, revisions), (before, after) = run_together(self.spark, [partial(super()._take_in, current, commit), of_lag])
+        polls, positions = _unpacked(current, "poll"), _unpacked(current, "position")
+        of_samples = partial(super()._take_in, current, commit)
+        of_lag = partial(self.lag.take_in, polls, positions, self.table, commit)
+        (clocks, revisions), (before, after) = run_together(self.spark, [of_samples, of_lag])
         return clocks, [*revisions, (before, after.select(*_TIMED_RUN.names))]
 
 

@@ -57,7 +57,8 @@ class CandleAverages(StreamJob):
         nearby = self.table.rows(self.table.slices(stretches.start), stretches.any(_reaches))
         hours = arrived.groupBy(F.col("par").alias("pair"), floor_to("open_time", HOUR_MS))
         spans = hours.agg(F.min("open_time").alias("first"), F.max("open_time").alias("last"))
-        return nearby.join(spans, (F.col("par") == F.col("pair")) & _reaches(F.col("first"), F.col("last")), "left_semi")
+        is_near = (F.col("par") == F.col("pair")) & _reaches(F.col("first"), F.col("last"))
+        return nearby.join(spans, is_near, "left_semi")
 
 
 def _reaches(first: Column | int, last: Column | int) -> Column:

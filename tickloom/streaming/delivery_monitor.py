@@ -48,7 +48,8 @@ class DeliveryMonitor(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.target = target
         schema, at = record(METRIC_SAMPLE, series=STRING), F.unix_millis("ts")
-        self.samples = SlicedTable(spark, f"{output}/metric_store", schema, at, 10 * MINUTE_MS, merge=merges.summed_samples)
+        store = f"{output}/metric_store"
+        self.samples = SlicedTable(spark, store, schema, at, 10 * MINUTE_MS, merge=merges.summed_samples)
         self.send_times = SlicedTable(spark, f"{output}/send_times", record(ts=TIMESTAMP), at)
         self.panels = ReplaceableFolder(spark, f"{output}/panels")
         self.alerts = ReplaceableFolder(spark, f"{output}/silence_alerts")
@@ -96,8 +97,9 @@ class DeliveryMonitor(StreamJob):
             "number", steps_in_block(first, last, 1, _SCRAPES_PER_BLOCK)
         )
         timed = look_up(held, numbers, ["number"], ["metric", "label_set"])
-        labelled = timed.withColumn("labels", F.from_json("label_set", LABELS)).withColumn("labels", with_labels(self.target))
-        return labelled.select("metric", "labels", F.timestamp_micros("t").alias("ts"), "value", series_name().alias("series"))
+        parsed = timed.withColumns({"labels": F.from_json("label_set", LABELS), "ts": F.timestamp_micros("t")})
+        labelled = parsed.withColumn("labels", with_labels(self.target))
+        return labelled.select(*METRIC_SAMPLE.names, series_name().alias("series"))
 
     def _carried(self, times: DataFrame) -> DataFrame:
         """What the earlier sends give at the new scrape times: no such send lies between one and its origin."""

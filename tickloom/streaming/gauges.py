@@ -102,7 +102,8 @@ class IndicatorPanels(_GaugeJob):
         self.samples.append(self._window_samples(batch), commit, {"now_us": now_us})
 
         span = Stretches([(now_us // 1000 - panels.MARKET_SPAN_S * SECOND_MS, now_us // 1000 + 1)])
-        shown = panels.indicator_trends(self.samples.read(self.samples.slices_in(span)), F.timestamp_micros(F.lit(now_us)))
+        recent = self.samples.read(self.samples.slices_in(span))
+        shown = panels.indicator_trends(recent, F.timestamp_micros(F.lit(now_us)))
         self.serving.replace(shown, ["metric"])
 
     def panels(self) -> DataFrame:
@@ -114,7 +115,9 @@ class IndicatorPanels(_GaugeJob):
         def summed(metric: str) -> DataFrame:
             windows, amounts = WINDOWS[metric], sums(*AMOUNTS.names)
             panes = batch.where(F.col("metric") == metric).groupBy("par", windows.pane()).agg(*amounts)
-            return windows.combine(panes, ["par"], amounts).withColumn("ts", instant(F.col("start_ms") + windows.size_ms))
+            window_end = instant(F.col("start_ms") + windows.size_ms)
+            return windows.combine(panes, ["par"], amounts).withColumn("ts", window_end)
 
-        samples = stack({metric: summed(metric) for metric in WINDOWS}, "metric").withColumn("labels", map_of(self.labels))
+        windows = stack({metric: summed(metric) for metric in WINDOWS}, "metric")
+        samples = windows.withColumn("labels", map_of(self.labels))
         return samples.withColumns({"series": series_name(), "value": gauge_value()})

@@ -31,7 +31,8 @@ class LagAlerts:
         until = F.unix_millis("superseded_at")
         lags = record(subset(GROUP_COMMITS, *GROUP), polled_at=TIMESTAMP, lag=LONG, superseded_at=TIMESTAMP)
         self.polls = SlicedTable(spark, f"{output}/polls", LOG_OFFSETS, F.unix_millis("polled_at"))
-        self.positions = RevisedTable(spark, f"{output}/positions", record(GROUP_COMMITS, superseded_at=TIMESTAMP), until)
+        positions = record(GROUP_COMMITS, superseded_at=TIMESTAMP)
+        self.positions = RevisedTable(spark, f"{output}/positions", positions, until)
         self.lags = RevisedTable(spark, f"{output}/consumer_lag", lags, until)
 
     def take_in(
@@ -77,7 +78,7 @@ class LagAlerts:
         )
         moments = (F.struct(F.unix_micros(name).alias("t")) for name in ("active_since", "fired_at"))
         past = alerts.select("label_set", "since", as_rows(*moments)).where(F.col("t") < F.unix_micros("since"))
-        points = polled.unionByName(past.select("label_set", "t", F.lit(True).alias("breach")), allowMissingColumns=True)
+        points = polled.union(past.select("label_set", "t", F.lit(True), F.lit(None)))
 
         t, breach = F.col("t"), F.col("breach")
         timeline = Timeline.of(["label_set"], "t", HOUR_US)

@@ -68,7 +68,7 @@ class LiveDashboard(StreamJob):
 
 
 def run_dashboard_service(samples: DataFrame, output: str, checkpoint: str, live: bool = False) -> list[LiveDashboard]:
-    """Refresh both dashboards from a stream of samples, each at its own pace; if ``live``, for good and by the clock."""
+    """Refresh both dashboards from a stream of samples, each at its own pace; if ``live``, by the clock."""
     jobs = [
         LiveDashboard(samples.sparkSession, output, f"{checkpoint}/{dashboard.name}", dashboard, follow_clock=live)
         for dashboard in (market_dashboard(), INFRASTRUCTURE)
