@@ -28,6 +28,11 @@ LAYOUTS = {
     "nameless": "<div>{links}</div><div><p>{notice}<p>{about}</div><div><h2>{title}</h2>{body}</div>"
     "<div>{advert}</div>",
     "tables": "<table><tr><td>{notice}<tr><td>{links}<td><h2>{title}</h2>{body}<td>{about}</table>",
+    "teasers": "<div class='qa'><div class='entry-header'><h1>{title}</h1></div>"
+    "<div class='qb has-ads'>{body}</div></div><div class='qc'><article><h3>{advert}</h3><p>{advert}</article>"
+    "<article><h3>{advert}</h3><p>{advert}</article></div>",
+    "chatty": "<div><h1>{title}</h1>{body}</div><div><div>{body}</div><div>{body}</div></div><div>{about}</div>",
+    "bare": "{links}<p>{notice}<h1>{title}</h1>{body}<p>{about}",
     "flat": "<div>{notice}</div><h1>{title}</h1>{body}<div>{about}</div>",
 }
 
@@ -126,7 +131,7 @@ def test_templates_are_learnt_from_the_host(spark, site):
         assert tuples(extract_text(pages, templates), "url", "text") == expected
 
 
-@pytest.mark.parametrize("layout", list(LAYOUTS)[2:])
+@pytest.mark.parametrize("layout", ["opaque", "nameless", "tables", "bare", "flat"])
 def test_one_page_alone_does_not_reveal_an_unmarked_template(layout):
     html, text = page(layout, 1)
     assert article_text(outline(html), None) != text

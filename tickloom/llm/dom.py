@@ -47,6 +47,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Class names that describe a state or a topic, like has-sidebar or tag-cookies, and not the element itself.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -153,7 +155,7 @@ def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "")[:_MAX_LABEL] for name in ("class", "id", "role"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return tuple(word.lower() for word in _NAME_WORD.findall(names)), hidden
+    return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))), hidden
 
 
 def _shows_no_prose(tag: str, attributes: str) -> bool:

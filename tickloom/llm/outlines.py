@@ -19,6 +19,8 @@ _UNFOLDED_SIBLINGS = 8
 _LINK_LIST_SHARE = 0.8
 _MINOR_SHARE = 0.2
 _LAYOUT_CHARS = 500
+_EDGE_BLOCKS = 4
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -68,7 +70,8 @@ def page_wrapper(page: Node) -> tuple[int, Wrapper]:
 
     def wrap(node: Node) -> Wrapper:
         if node.blocks:
-            return Wrapper(node.label, 1, node.chars, [values[node]], [witness])
+            edges = {_hash(block.text) for block in (*node.blocks[:_EDGE_BLOCKS], *node.blocks[-_EDGE_BLOCKS:])}
+            return Wrapper(node.label, 1, node.chars, [values[node]], [witness], sorted(edges))
         return Wrapper(node.label, children=[wrap(child) for child in node.children])
 
     return _hash("".join(f"{node.label}/{len(node.children)}" for node in nodes)), wrap(page)
@@ -132,8 +135,10 @@ def _drop_declared(node: Node, page_chars: int, in_article: bool) -> None:
 
 
 def _is_furniture(node: Node, page_chars: int, in_article: bool) -> bool:
-    """Believe the markup, except of an article's own headline and of a box like ``has-sidebar`` around it all."""
-    if not node.declared or node.holds("main") or (in_article and node.declared == {"header"} and node.holds("h1")):
+    """Believe the markup, except of an article's own headline and of a box that holds most of the page."""
+    if not node.declared or node.holds("main"):
+        return False
+    if node.declared == {"header"} and node.holds("h1") and (in_article or _ARTICLE_WORDS & {*node.label.split(".")}):
         return False
     if node.tag in ("nav", "aside", "footer", "header") or 2 * node.chars <= page_chars:
         return True
@@ -142,13 +147,15 @@ def _is_furniture(node: Node, page_chars: int, in_article: bool) -> bool:
     return not (node.holds("h1") or is_page_form or (node.holds("article") and not is_discussion))
 
 
-def _weigh(node: Node, template: Template | None, match: Match | None) -> None:
+def _weigh(node: Node, template: Template | None, match: Match | None, in_running_text: bool = False) -> None:
     """Weigh each node by its varying text, here and on the host's other pages. Lists of records count less."""
     aligned = {i: (template.children[j], below) for i, j, below in match.pairs} if template else {}
     for number, child in enumerate(node.children):
-        _weigh(child, *aligned.get(number, (None, None)))
+        _weigh(child, *aligned.get(number, (None, None)), in_running_text=node.tag in ("p", "div", "body"))
     if node.blocks:
         node.constant = bool(template and template.constants) and node.value() in template.constants
+        if template and template.refrains and not node.constant and in_running_text:
+            node.blocks = [block for block in node.blocks if _hash(block.text) not in template.refrains]
         node.weight = 0 if node.constant else (node.chars + (template.mean_chars if template else node.chars)) / 2
     else:
         node.constant = all(child.constant for child in node.children)
@@ -165,7 +172,7 @@ def _article_parts(page: Node) -> list[Node]:
     articles = [node for node in page.walk() if node.tag == "article"]
     headed = [node for node in articles if node.holds("h1")]
     article = max(headed or articles, key=lambda node: node.weight, default=None)
-    if article and (headed or article.weight >= _MINOR_SHARE * page.weight):
+    if article and (headed or (article.repeats == 1 and article.weight >= _MINOR_SHARE * page.weight)):
         return [article]
 
     node, heading = next((node for node in page.walk() if node.tag == "main"), page), []
@@ -181,15 +188,19 @@ def _article_parts(page: Node) -> list[Node]:
 
 
 def _dominant_box(node: Node) -> Node | None:
-    """The child with most of the weight, unless the node has prose of its own or the child is but a paragraph."""
+    """The headed or else the heaviest child, unless the node has prose of its own or the child is but a paragraph."""
     boxes = [child for child in node.children if not child.is_prose()]
     prose = sum(child.weight for child in node.children if child.is_prose() and child.tag != "h1")
-    box = max(boxes, key=lambda child: child.weight / _records(child, node), default=None)
+    headed = [box for box in boxes if box.weight > _MINOR_SHARE * node.weight and _has_headline_and_prose(box)]
+    box = max(headed or boxes, key=lambda child: child.weight / _records(child, node), default=None)
     if not box or node.repeats > 1 or prose >= _MINOR_SHARE * node.weight:
         return None
     is_paragraph = box.label == box.tag and sum(len(leaf.blocks) for leaf in box.walk()) == 1
-    is_headed_article = box.holds("h1") and box.holds("p")
-    return box if not is_paragraph and (is_headed_article or 2 * box.weight > node.weight) else None
+    return box if not is_paragraph and (headed or 2 * box.weight > node.weight) else None
+
+
+def _has_headline_and_prose(box: Node) -> bool:
+    return {"h1", "p"} <= {node.tag if node.tag == "h1" else node.label for node in box.walk() if not node.constant}
 
 
 def _largest_template(part: Node) -> float:
@@ -200,11 +211,12 @@ def _largest_template(part: Node) -> float:
 
 
 def _content(node: Node, largest_template: float) -> Iterator[Block]:
-    """Plain prose always stays, as articles may well repeat a heading or a sentence."""
+    """Leave out constant boxes and menus. Plain elements stay, as articles may well share a heading."""
     yield from node.blocks
     for child in node.children:
         is_plain = child.label == child.tag and child.tag not in ("div", "section")
         is_template = child.constant and not is_plain and child.tag != "h1" and child.chars < largest_template
-        is_link_list = child.link_chars > _LINK_LIST_SHARE * (child.chars + child.link_chars)
-        if not is_template and not (is_link_list and not is_plain and not child.holds("h1")):
+        is_links = child.link_chars > _LINK_LIST_SHARE * (child.chars + child.link_chars)
+        is_menu = is_links and (child.constant or not is_plain or child.tag in ("ul", "ol")) and not child.holds("h1")
+        if not (is_template or is_menu):
             yield from _content(child, largest_template)

@@ -12,6 +12,7 @@ from typing import NamedTuple, Protocol
 MAX_NODES = 600
 _WITNESSES = 16
 _PAGES_PER_CONSTANT = 4
+_PAGES_FOR_REFRAINS = 6
 
 
 class Tree(Protocol):
@@ -59,6 +60,7 @@ class Wrapper:
 
     A leaf also has the total ``chars`` of its texts outside links. ``values`` are the least hashes of those texts and
     ``witnesses`` those of the whole pages, which count the different ones exactly while they are few.
+    ``refrains`` are the hashes of the single blocks that every one of the pages has there.
     """
 
     label: str
@@ -66,6 +68,7 @@ class Wrapper:
     chars: int = 0
     values: list[int] = field(default_factory=list)
     witnesses: list[int] = field(default_factory=list)
+    refrains: list[int] = field(default_factory=list)
     children: list["Wrapper"] = field(default_factory=list)
 
     @classmethod
@@ -100,7 +103,8 @@ class Wrapper:
     def template(self) -> "Template":
         children = [child.template() for child in self.children]
         constants = self.values if self.is_constant() else []
-        return Template(self.label, constants, self.chars // max(self.pages, 1), children)
+        refrains = self.refrains if len(self.witnesses) >= _PAGES_FOR_REFRAINS else []
+        return Template(self.label, constants, refrains, self.chars // max(self.pages, 1), children)
 
     def _nodes(self) -> Iterator["Wrapper"]:
         waiting = [self]
@@ -113,6 +117,7 @@ class Wrapper:
         self.pages += other.pages
         if other.values:
             self.chars += other.chars
+            self.refrains = [block for block in self.refrains if block in other.refrains]
             self.values = sorted({*self.values, *other.values})[: _WITNESSES // _PAGES_PER_CONSTANT + 1]
             self.witnesses = sorted({*self.witnesses, *other.witnesses})[:_WITNESSES]
 
@@ -131,6 +136,7 @@ class Template(NamedTuple):
 
     label: str
     constants: list[int]
+    refrains: list[int]
     mean_chars: int
     children: list["Template"]
 
