@@ -95,3 +95,12 @@ def test_many_stretches_are_bridged_but_all_covered(spark):
     squares = Stretches((n * n, n * n + 1) for n in range(100))
     held = {time for (time,) in tuples(spark.range(10_000).where(squares.hold("id")))}
     assert len(squares.ranges) == 32 and {n * n for n in range(100)} < held and 99 * 99 - 1 not in held
+
+
+def test_scattered_times_cost_neither_a_range_nor_a_folder_each(spark, path):
+    scattered = spark.range(-3000, 3000).select((F.col("id") * 10**9).alias("at"))
+    stretches = Stretches.of(scattered, "at")
+    assert len(stretches.ranges) <= 32 and scattered.where(stretches.hold("at")).count() == 6000
+    table = sliced(spark, path)
+    table.append(counts(spark, *(10**15 + n * 10**9 for n in range(50))))
+    assert table.slices() == [tables.OPEN_SLICE]

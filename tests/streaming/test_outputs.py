@@ -154,7 +154,8 @@ def test_a_late_alert_raises_the_published_count_of_its_minute(spark, feed):
     job.run(feed.publish(tick(2, cambio_pct=-5.0)))
     assert job.samples.read().count() == 3
     counts = series.distinct_samples(job.samples.read(), series=series_name())
-    assert sorted_tuples(counts) == [("par=A,tipo=dump", moment(0), 2.0), ("par=A,tipo=pump", moment(60), 1.0)]
+    name = "instance=streaming:8001,job=streaming,par=A,tipo="
+    assert sorted_tuples(counts) == [(f"{name}dump", moment(0), 2.0), (f"{name}pump", moment(60), 1.0)]
 
 
 def test_ticks_are_split_by_their_partitions_high_mark(spark, feed):

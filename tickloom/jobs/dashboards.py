@@ -30,6 +30,7 @@ from tickloom.session import few_rows, run_together
 from tickloom.sources.topics import Topic
 
 STATUS = ("panel_id", "range_end", "num_samples", "as_of", "stale")
+_SOUGHT_BACK_S = 24 * 3600
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,11 @@ class Span:
     end_us: int | None
     seconds: int
 
+    @classmethod
+    def ending(cls, now: datetime.datetime | None, samples: DataFrame, seconds: int) -> "Span":
+        """End at ``now`` or else at the newest sample."""
+        return cls(epoch_us(now) if now else samples.select(F.unix_micros(F.max("ts"))).first()[0], seconds)
+
     @property
     def now(self) -> Column:
         return F.timestamp_micros(F.lit(self.end_us).cast("long"))
@@ -74,7 +80,7 @@ class Panel:
 
 @dataclass(frozen=True)
 class Freshness:
-    """How many samples a panel's sources have in the span, and the time of their newest, however old."""
+    """How many samples a panel's sources have in the span, and the time of their newest."""
 
     num_samples: int = 0
     as_of_us: int | None = None
@@ -102,8 +108,8 @@ class Dashboard:
         as_of_us: Mapping[str, int | None] | None = None,
         elsewhere: Mapping[str, tuple[DataFrame, Freshness]] | None = None,
     ) -> DataFrame:
-        """The serving table. Give ``as_of_us`` if ``samples`` lacks the old ones; ``elsewhere`` replaces panels."""
-        shown, as_of_us = self.panels(), as_of_us or self.newest(samples)[1]
+        """The serving table. ``as_of_us`` is sought in the last day unless given; ``elsewhere`` replaces panels."""
+        shown, as_of_us = self.panels(), as_of_us or self.newest(span.samples(samples, _SOUGHT_BACK_S))[1]
         names = F.array_compact(F.array(*(F.when(panel.sources, panel.name) for panel in shown)))
         in_span = span.samples(samples).select("metric", "labels", "ts", F.explode(names).alias("panel"))
         counts = dict(in_span.withColumn("labels", label_set()).distinct().groupBy("panel").count().collect())
@@ -128,8 +134,7 @@ def usable_samples(samples: DataFrame, now: datetime.datetime | None = None) ->
 def refresh_infrastructure(samples: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
     """The infrastructure dashboard for the hour up to ``now``, by default the newest sample."""
     samples = usable_samples(samples, now)
-    newest_us, as_of_us = INFRASTRUCTURE.newest(samples)
-    return INFRASTRUCTURE.draw(samples, Span(epoch_us(now) if now else newest_us, INFRASTRUCTURE.span_s), as_of_us)
+    return INFRASTRUCTURE.draw(samples, Span.ending(now, samples, INFRASTRUCTURE.span_s))
 
 
 def refresh_market(
@@ -144,9 +149,8 @@ def refresh_market(
     those. Without ``now`` they then end where their topic does, and are stale if the samples go on beyond that.
     """
     dashboard, samples = market_dashboard(pairs), usable_samples(samples, now)
-    newest_us, as_of_us = dashboard.newest(samples)
     from_topics = _indicator_charts(samples.sparkSession, *topics, now, pairs) if topics else None
-    return dashboard.draw(samples, Span(epoch_us(now) if now else newest_us, dashboard.span_s), as_of_us, from_topics)
+    return dashboard.draw(samples, Span.ending(now, samples, dashboard.span_s), elsewhere=from_topics)
 
 
 def market_dashboard(pairs: Mapping[str, str] = panels.LEAD_PAIRS) -> Dashboard:

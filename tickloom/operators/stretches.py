@@ -7,9 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE_MS, floor_to, instant
+from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, instant
 
 _MOST_STRETCHES = 32
+_MOST_HOURS = 1024
 
 
 class Stretches:
@@ -31,10 +32,18 @@ class Stretches:
 
     @classmethod
     def of(cls, rows: DataFrame, first_ms: Column | str, last_ms: Column | str | None = None) -> "Stretches":
-        """The whole minutes from each row's ``first_ms`` to its ``last_ms``, by default the same time."""
+        """Cover the whole minutes from each row's ``first_ms`` to its ``last_ms``, by default the same time.
+
+        One range per hour is collected for the latest hours; if there are very many, one more covers the rest.
+        """
         ends = first_ms, first_ms if last_ms is None else last_ms
         minutes = rows.select(*(floor_to(end, MINUTE_MS) for end in ends)).toDF("first", "last").dropna()
-        return cls((first, last + MINUTE_MS) for first, last in minutes.groupBy("first").max("last").collect())
+        extent = F.min("first").alias("start"), F.max("last") + MINUTE_MS
+        hours = minutes.groupBy(floor_to("first", HOUR_MS).alias("hour")).agg(*extent).drop("hour")
+        ranges = hours.orderBy(F.desc("start")).take(_MOST_HOURS)
+        if len(ranges) == _MOST_HOURS:
+            ranges.append(minutes.where(F.col("first") <= ranges[-1].start).select(*extent).first())
+        return cls(ranges)
 
     def __bool__(self) -> bool:
         return bool(self.ranges)

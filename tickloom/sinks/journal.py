@@ -4,19 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import HOUR_MS, floor_to
+from tickloom.functions.clock import HOUR_MS, floor_to, on_calendar
 from tickloom.schemas import METRIC_SAMPLE
 from tickloom.sinks.append import Commit, append_once, read_appended
 
 
 class Journal:
-    """Rows in one plain Parquet folder per hour of ``time_ms``, named by the hour's start."""
+    """Rows in one plain Parquet folder per hour of ``time_ms``, named by its start; null if off the calendar."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_ms: Column):
         self.spark = spark
         self.schema = schema
         self.path = path
-        self._hour = floor_to(time_ms, HOUR_MS)
+        self._hour = F.when(on_calendar(time_ms), floor_to(time_ms, HOUR_MS))
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add ``rows`` unless ``commit`` was added before."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import HOUR_MS, floor_to, utc_date
+from tickloom.functions.clock import HOUR_MS, floor_to, on_calendar, utc_date
 from tickloom.operators.stretches import Stretches
 from tickloom.schemas import LONG, conform, record
 from tickloom.session import no_rows
@@ -26,10 +26,13 @@ from tickloom.sources.storage import Location, OwnLocation
 GRACE_SETTING = "spark.tickloom.tables.graceSeconds"
 GRACE_SECONDS = 6 * 3600
 
-# A slice is rewritten as one folder when it has this many.
+# A reader opens a manifest right after finding it, so only the last few are needed.
+_MANIFESTS_KEPT = 16
+
+# When a slice has this many folders, all slices that have several are rewritten as one each.
 FOLD_AT = 48
 
-# The slice of rows without a time; it sorts after all others.
+# The slice of rows without a time on the calendar; it sorts after all others.
 OPEN_SLICE = 2**63 - 1
 
 
@@ -41,9 +44,9 @@ class _VersionedTable:
         self.schema = schema
         self.location = Location(spark, path)
         self._manifests = Manifests(self.location)
-        self._own_manifest: OwnLocation | None = None
+        self._own_manifests: deque[OwnLocation] = deque()
         self._own_parts: dict[str, OwnLocation] = {}
-        self._replaced: deque[tuple[float, OwnLocation | None, set[str]]] = deque()
+        self._replaced: deque[tuple[float, set[str]]] = deque()
 
     def manifest(self) -> Manifest:
         """The version in force."""
@@ -59,11 +62,10 @@ class _VersionedTable:
 
     def reclaim(self, grace_s: float = 0) -> None:
         """Remove what this object wrote and what was replaced at least ``grace_s`` seconds ago."""
+        while len(self._own_manifests) > (_MANIFESTS_KEPT if grace_s else 1):
+            self._own_manifests.popleft().remove()
         while self._replaced and time.monotonic() - self._replaced[0][0] >= grace_s:
-            _, manifest, parts = self._replaced.popleft()
-            if manifest:
-                manifest.remove()
-            for part in parts & self._own_parts.keys():
+            for part in self._replaced.popleft()[1] & self._own_parts.keys():
                 folder = self._own_parts.pop(part)
                 folder.remove(part.partition("/")[2] if folder in self._own_parts.values() else "")
 
@@ -75,7 +77,7 @@ class _VersionedTable:
     def _scan(self, parts: Collection[str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.location.path}/{part}" for part in parts]
+        paths = [f"{self.location.path}/{part}" for part in sorted(parts)]
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _publish(
@@ -89,12 +91,12 @@ class _VersionedTable:
             notes={**base.notes, **notes},
             last_written=folder.name,
         )
-        superseded, self._own_manifest = self._own_manifest, self._manifests.add(manifest)
+        self._own_manifests.append(self._manifests.add(manifest))
         before, after = base.folders(), manifest.folders()
         if after <= before:
             folder.remove()
         self._own_parts.update(dict.fromkeys(after - before, folder))
-        self._replaced.append((time.monotonic(), superseded, before - after))
+        self._replaced.append((time.monotonic(), before - after))
         self.reclaim(float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS))))
 
 
@@ -134,7 +136,7 @@ class SlicedTable(_VersionedTable):
         self.slice_ms = slice_ms
         self.sort_by = sort_by
         self.merge = merge
-        self._slice = F.coalesce(floor_to(time_ms, slice_ms), F.lit(OPEN_SLICE))
+        self._slice = F.when(on_calendar(time_ms), floor_to(time_ms, slice_ms)).otherwise(OPEN_SLICE)
         if (stored := self.manifest().notes.get("slice_ms", slice_ms)) != slice_ms:
             raise ValueError(f"{path} is cut into slices of {stored} ms, not {slice_ms} ms")
 
@@ -154,9 +156,15 @@ class SlicedTable(_VersionedTable):
         """
         parts = self.manifest().parts
         wanted = parts.keys() if slices is None else parts.keys() & map(str, slices)
-        folders = [folder for start in sorted(wanted) for folder in parts[start]]
-        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
-        return self.merge(rows).select(*self.schema.names) if len(folders) > len(wanted) else rows
+        folders = {folder for start in wanted for folder in parts[start]}
+        finished = folders if self.merge is all_rows else {parts[s][0] for s in wanted if len(parts[s]) == 1}
+
+        def scan(some: set[str]) -> DataFrame:
+            return self._scan(some) if where is None else self._scan(some).where(where)
+
+        if finished == folders:
+            return scan(folders)
+        return scan(finished).unionByName(self.merge(scan(folders - finished)))
 
     def read_last_written(self) -> DataFrame:
         """The rows that the newest version added."""
@@ -167,8 +175,10 @@ class SlicedTable(_VersionedTable):
         """Add ``rows``, among which nothing is left to combine, unless ``commit`` was added before."""
         if self.has_applied(commit):
             return
-        if crowded := [int(start) for start, folders in self.manifest().parts.items() if len(folders) >= FOLD_AT]:
-            self.replace(crowded, self.read(crowded))
+        sizes = {int(start): len(folders) for start, folders in self.manifest().parts.items()}
+        if max(sizes.values(), default=0) >= FOLD_AT:
+            unfolded = {start for start, size in sizes.items() if size > 1}
+            self.replace(unfolded, self.read(unfolded))
         self.replace((), rows, commit, notes)
 
     def replace(
