@@ -18,23 +18,23 @@ def component_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     ``links`` has the columns ``scope``, ``node`` and ``parent``, with ``parent < node``. Each value
     of ``scope`` is a graph of its own. The least node of a component gets no row. The links of a hub
-    are never brought together in one task.
+    are never brought together in one task, and no step adds a link.
     """
-    links = cut_lineage(links.distinct())
+    links = cut_lineage(links)
     while not _only_stars(links, scope):
         links = cut_lineage(_small_star(cut_lineage(_large_star(links, scope)), scope))
-    return links
+    return links.distinct()
 
 
 def _only_stars(links: DataFrame, scope: Sequence[str]) -> bool:
-    """Whether every node with a parent has no other link."""
-    ends = links.select(*scope, F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-    roles = ends.groupBy(*scope, "node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return not roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).count()
+    """Whether all links at each node, be it their child or their parent, have the same parent."""
+    ends = links.select(*scope, "parent", F.explode(F.array("parent", "node")).alias("end"))
+    parents = ends.groupBy(*scope, "end").agg((F.min("parent") < F.max("parent")).alias("differ"))
+    return not parents.where("differ").count()
 
 
 def _least_parents(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return cut_lineage(links.groupBy(*scope, "node").agg(F.min("parent").alias("least")))
+    return links.groupBy(*scope, "node").agg(F.min("parent").alias("least"))
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -48,4 +48,4 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hang each node, and its other parents, under its least parent."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     joined = look_up(links, _least_parents(links, scope), [*scope, "node"], spread=["parent"], how="inner")
-    return joined.select(*scope, child.alias("node"), F.col("least").alias("parent")).distinct()
+    return joined.select(*scope, child.alias("node"), F.col("least").alias("parent"))
