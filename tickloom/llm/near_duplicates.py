@@ -13,6 +13,7 @@ No bucket is capped, and none is ever held by one task.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +73,8 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     Rows that share a ``doc_id`` are judged each by its own text, and a null id is greater than any other. Other
     columns are left out. Every link is confirmed on the full sets of 64-bit shingle hashes.
     """
-    rows = _grouped_rows(documents, similarity)
-    component = F.coalesce("component_id", "doc_id")
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(rows.doc_id).alias("kept"))
+    rows = _grouped_rows(documents, similarity).withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return rows.select("doc_id", "n_shingles", "component_id", F.equal_null("component_id", "doc_id").alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -113,68 +113,82 @@ def _groups(documents: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
     collapsed = copies.agg(_first("node", "n_shingles", "buckets"), F.count("*").alias("copies"))
     nodes = cut_lineage(collapsed.select("fingerprint", "copies", "first.*"))
 
-    roots = _link_nodes(documents, nodes, similarity)
-    linked = roots.union(roots.select("parent", "parent").distinct())
-    grouped = nodes.join(linked, "node", "left").where(F.col("parent").isNotNull() | (F.col("copies") > 1))
-    members = cut_lineage(grouped.select("fingerprint", "doc_id", "row_key", F.coalesce("parent", "node").alias("root")))
+    roots = component_roots(_links(documents, nodes, similarity))
+    linked = roots.select(F.explode(F.array("node", "parent")).alias("node"), "parent").distinct()
+    grouped = look_up(nodes, linked, ["node"], spread=["node"]).where("parent IS NOT NULL OR copies > 1")
+    members = cut_lineage(grouped.selectExpr("fingerprint", "doc_id", "row_key", "coalesce(parent, node) AS root"))
     firsts = members.groupBy("root").agg(_first())
-    firsts = cut_lineage(firsts.selectExpr("root", "first.doc_id AS component_id", "first.row_key AS first_key"))
+    firsts = firsts.selectExpr("root", "first.doc_id AS component_id", "first.row_key AS first_key")
     return look_up(members.select("fingerprint", "root"), firsts, ["root"], spread=["fingerprint"]).drop("root")
 
 
-def _link_nodes(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The least node of each linked ``node``'s component, as ``parent``."""
-    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Confirmed links from a ``node`` to a lesser ``parent`` that connect all similar nodes."""
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared_buckets = cut_lineage(banded.groupBy("bucket").count().where("count > 1"))
     # A node has one row per band. The original of many near copies is in the fullest bucket of each band.
-    by_node = look_up(banded, shared_buckets, ["bucket"], spread=["node"], how="inner").groupBy("node", "n_shingles")
-    candidates = cut_lineage(by_node.agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets")))
-    members = candidates.select("node", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
-
-    def find_pivots() -> DataFrame:
-        pivots = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("centrality"), "node")).alias("pivot"))
-        return look_up(members, cut_lineage(pivots), ["bucket"], spread=["node"]).where("node != pivot")
+    by_node = look_up(banded, shared_buckets, ["bucket"], spread=["node"], how="inner").groupBy("node")
+    ranked = by_node.agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
+    candidates = cut_lineage(ranked.join(nodes.select("node", "row_key", "n_shingles"), "node"))
 
-    wanted = nodes.join(candidates, "node", "left_semi").select("row_key", "node")
-    sets, followers = run_together(nodes.sparkSession, [lambda: _full_sets(documents, wanted, similarity), find_pivots])
-    roots = component_roots(verified_links(_star_tiles(followers), sets, similarity.percent))
+    preparations = partial(_full_sets, documents, candidates, similarity), partial(_followers, candidates)
+    sets, followers = run_together(nodes.sparkSession, preparations)
+    links = cut_lineage(verified_links(_star_tiles(followers, similarity.bands), sets, similarity.percent))
 
-    placed = followers.join(roots, "node", "left").withColumn("component", F.coalesce("parent", "node"))
-    undecided = _in_mixed_buckets(placed)
+    undecided = _in_mixed_buckets(_with_components(followers, links, candidates))
     if not undecided.isEmpty():
         undecided = _in_mixed_buckets(_linkable(undecided, sets, similarity.percent))
-    if undecided.isEmpty():
-        return roots
-    return component_roots(roots.unionByName(verified_links(_bucket_tiles(undecided), sets, similarity.percent)))
+    if not undecided.isEmpty():
+        links = links.union(verified_links(_bucket_tiles(undecided), sets, similarity.percent))
+    return links.select(F.greatest("probe", "other").alias("node"), F.least("probe", "other").alias("parent"))
 
 
-def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+def _full_sets(documents: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the candidates again; the sets of all documents would be larger than the corpus."""
     texts = documents.select(_row_key().alias("row_key"), "doc_id", "text")
-    found = look_up(texts, cut_lineage(wanted), ["row_key"], spread=["doc_id"], how="inner")
+    found = look_up(texts, candidates.select("row_key", "node"), ["row_key"], spread=["doc_id"], how="inner")
     shingles = map_texts(documents.sparkSession, similarity.full_sets, "array<long>", "text")
     return cut_lineage(found.select("node", "text").dropDuplicates(["node"]).select("node", shingles.alias("shingles")))
 
 
-def _star_tiles(followers: DataFrame) -> DataFrame:
-    """Each pivot as the probe of as many tiles as its followers fill."""
-    pairs = cut_lineage(followers.select("pivot", "node").distinct())
-    pivots = cut_lineage(pairs.groupBy("pivot").agg(F.ceil(F.count("*") / TILE_SETS).alias("blocks")))
-    probes = pivots.select("pivot", F.col("pivot").alias("node"), _each_block("blocks").alias("block"))
-    others = look_up(pairs, pivots, ["pivot"], spread=["node"]).select("pivot", "node", _own_block("blocks"))
-    return probes.union(others).selectExpr(
-        "xxhash64(pivot, block) AS tile", "node = pivot AS is_probe", "node", "node AS component"
-    )
+def _most_central() -> Column:
+    return F.max(F.struct("centrality", "node"))
+
+
+def _followers(candidates: DataFrame) -> DataFrame:
+    """Each bucket's members but for its most central one, the ``pivot``, with that one's ``centrality``."""
+    members = candidates.select("node", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(_most_central().alias("leader"))
+    pivots = leaders.selectExpr("bucket", "leader.node AS pivot", "leader.centrality")
+    return cut_lineage(look_up(members.drop("centrality"), pivots, ["bucket"], spread=["node"]).where("node != pivot"))
+
+
+def _star_tiles(followers: DataFrame, bands: int) -> DataFrame:
+    """Each pivot as the probe of its followers, who are dealt to more tiles the fuller its buckets are."""
+    dealt = followers.withColumn("blocks", F.ceil(2 * F.col("centrality") / (bands * TILE_SETS)))
+    tile, roles = F.xxhash64("pivot", _own_block("blocks")), F.create_map(F.lit(True), "pivot", F.lit(False), "node")
+    tiles = dealt.select(tile.alias("tile"), F.explode(roles).alias("is_probe", "node"))
+    return tiles.distinct().withColumn("component", F.col("node"))
+
+
+def _with_components(followers: DataFrame, links: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Name each node's known ``component`` after the most central pivot that it is linked with, or after itself."""
+    pivots = candidates.select("node", "centrality")
+    to_pivots = look_up(links.withColumnRenamed("probe", "node"), pivots, ["node"], spread=["other"])
+    known = to_pivots.groupBy(F.col("other").alias("node")).agg(_most_central()["node"].alias("component"))
+    placed = look_up(followers, known, ["node"], spread=["node"])
+    return placed.withColumn("component", F.coalesce("component", "node"))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that span several components, with the size of the ``smallest`` set there."""
     members = cut_lineage(members.select("bucket", "node", "n_shingles", "component"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("n_shingles").alias("smallest"), (F.min("component") < F.max("component")).alias("is_mixed")
-    )
-    mixed = cut_lineage(buckets.where("is_mixed").drop("is_mixed"))
-    return look_up(members, mixed, ["bucket"], spread=["node"], how="inner")
+    buckets = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"), _spans_components())
+    return cut_lineage(look_up(members, buckets.where("is_mixed"), ["bucket"], spread=["node"], how="inner"))
+
+
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("is_mixed")
 
 
 def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,15 +196,13 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     A set's intersection with any such partner is at most its number of shingles that other components have too.
     """
-    owners = cut_lineage(members.select("node", "component").distinct())
-    owned = look_up(sets, owners, ["node"], spread=["node"], how="inner")
-    elements = owned.select("node", "component", F.explode("shingles").alias("shingle"))
-    spans = elements.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    crossing = cut_lineage(spans.where("crosses").select("shingle"))
+    owned = look_up(sets, members.select("node", "component").distinct(), ["node"], spread=["node"], how="inner")
+    elements = cut_lineage(owned).select("node", "component", F.explode("shingles").alias("shingle"))
+    crossing = cut_lineage(elements.groupBy("shingle").agg(_spans_components()).where("is_mixed").select("shingle"))
     shared = look_up(elements, crossing, ["shingle"], spread=["node"], how="left_semi").groupBy("node").count()
 
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
-    return members.join(shared, "node").where(100 * F.col("count") >= percent * least_union)
+    return look_up(members, shared, ["node"], spread=["node"]).where(100 * F.col("count") >= percent * least_union)
 
 
 def _bucket_tiles(members: DataFrame) -> DataFrame:
@@ -208,7 +220,7 @@ def _bucket_tiles(members: DataFrame) -> DataFrame:
         _blocks(F.sum("sets") - largest["sets"], F.sum("volume") - largest["volume"]).alias("rows"),
         _blocks(F.sum("sets"), F.sum("volume")).alias("columns"),
     )
-    gridded = look_up(members, cut_lineage(grids), ["bucket"], spread=["node"])
+    gridded = look_up(members, grids, ["bucket"], spread=["node"])
     kept = "name", "node", "component"
     outsiders = gridded.where("component != largest")
     probes = outsiders.select(*kept, F.lit(True), _own_block("rows"), _each_block("columns"))

@@ -28,17 +28,17 @@ def verified_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
     ``tiles`` has ``tile``, ``is_probe``, ``node`` and the ``component`` that the node is known to be in; ``sets``
     has ``node`` and ``shingles``. A task holds one tile's probes and streams the rest past them. The result has
-    ``node`` and a lesser ``parent``: just enough links to connect whatever is ``percent`` similar or more.
+    the components ``probe`` and ``other``: just enough links to connect whatever is ``percent`` similar or more.
     """
     filled = tiles.join(sets, "node").select("tile", "is_probe", "component", "shingles")
     ordered = filled.repartition("tile").sortWithinPartitions("tile", F.desc("is_probe"))
-    return ordered.mapInArrow(partial(_link_tiles, percent=percent), "node long, parent long")
+    return ordered.mapInArrow(partial(_link_tiles, percent=percent), "probe long, other long")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     links = []
     for _, entries in groupby(_entries(batches), attrgetter("tile")):
-        links.extend({"node": node, "parent": parent} for node, parent in _link_tile(entries, percent))
+        links.extend({"probe": probe, "other": other} for probe, other in _link_tile(entries, percent))
         if len(links) >= _LINKS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(links)
             links = []
@@ -53,12 +53,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entry]:
         yield from map(_Entry, *(key.to_pylist() for key in keys), elements)
 
 
-def _link_tile(entries: Iterator[_Entry], percent: int) -> list[tuple[int, int]]:
+def _link_tile(entries: Iterator[_Entry], percent: int) -> Iterator[tuple[int, int]]:
     probes, index, parents = [], None, {}
 
     def root(component: int) -> int:
         while component in parents:
-            parents[component] = component = parents.get(parents[component], parents[component])
+            grandparent = parents.get(parents[component], parents[component])
+            parents[component], component = grandparent, grandparent
         return component
 
     for entry in entries:
@@ -66,10 +67,10 @@ def _link_tile(entries: Iterator[_Entry], percent: int) -> list[tuple[int, int]]
             probes.append(entry)
         elif probes:
             index = index or _ProbeIndex(probes)
-            roots = set(map(root, [entry.component, *index.similar_components(entry.elements, percent)]))
-            least = min(roots)
-            parents.update((other, least) for other in roots - {least})
-    return [(component, root(component)) for component in list(parents)]
+            for probe in index.similar_components(entry.elements, percent):
+                if root(probe) != root(entry.component):
+                    parents[root(entry.component)] = root(probe)
+                    yield probe, entry.component
 
 
 class _ProbeIndex:
