@@ -64,7 +64,7 @@ def decontaminate(
     """Cut the matches out of ``text``, and drop the documents in which they exceed ``max_coverage`` of the words.
 
     The column ``length``, if given, is set to the code points of each text that was cut. All else stays unchanged,
-    null and empty texts included.
+    null and empty texts included. Words that a cut brings together are not matched again.
     """
     overlaps = find_overlaps(documents.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, window)
     cut = F.col("row").withField("text", F.col("clean_text"))
