@@ -23,10 +23,11 @@ from tickloom.llm import ragged
 from tickloom.llm.tasks import supply_library
 
 TOKEN_ID = np.dtype("<u4")
-TOKENIZE_BYTES = 2 << 20
+TOKENIZE_BYTES = 4 << 20
 MEMORY_BYTES = 48 << 20
 MAX_DEFINITION_BYTES = 64 << 20
-_FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_PER_CALL = 256
+_SEPARATOR = b" ~"
 
 # The published split pattern of word-end vocabularies; like the byte-level one, it cuts wherever we do.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -82,6 +83,7 @@ class FragmentEncoder:
         self._tokenizer.no_padding()
         self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuttable = _is_cuttable(json.loads(definition))
+        self._separator_ids = self._encode_each([_SEPARATOR]).values.to_numpy()
         self._memory_bytes = memory_bytes
         self._fragments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -114,15 +116,33 @@ class FragmentEncoder:
         missing = np.flatnonzero(entry < 0)
         entry[missing] = len(self._fragments) + np.arange(len(missing))
         new = distinct.take(missing)
-        calls = (new[first : first + _FRAGMENTS_PER_CALL] for first in range(0, len(new), _FRAGMENTS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask_library, calls)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
         self._fragments = pa.concat_arrays([self._fragments, new])
         self._uses = np.concatenate([self._uses, np.ones(len(new), np.int32)])
         return self._ids.take(entry)
 
-    def _ask_library(self, fragments: pa.Array) -> pa.Array:
-        words = [fragment.decode(errors="replace") for fragment in fragments.to_pylist()]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        """A call costs the library more than a word does, so fragments that stay apart are sent as one text."""
+        separated = pc.binary_join_element_wise(_SEPARATOR, fragments, b"")
+        ends = np.cumsum(pc.binary_length(separated).to_numpy())
+        is_cut = _safe_cuts(np.frombuffer(b"".join([*separated.to_pylist(), _SEPARATOR]), np.uint8))
+        stays_apart = is_cut[ends] & is_cut[ends - pc.binary_length(fragments).to_numpy()] & self._cuttable
+        stays_apart &= ~pc.match_substring(fragments, _SEPARATOR.strip()).to_numpy(zero_copy_only=False)
+
+        joinable, single = fragments.filter(stays_apart).to_pylist(), fragments.filter(~stays_apart).to_pylist()
+        parts = [*map(self._encode_joined, _in_calls(joinable)), *map(self._encode_each, _in_calls(single))]
+        return pa.concat_arrays([self._ids[:0], *parts]).take(np.argsort(np.argsort(~stays_apart, kind="stable")))
+
+    def _encode_joined(self, fragments: list[bytes]) -> pa.Array:
+        ids = self._encode_each([_SEPARATOR.join([*fragments, b""])]).values.to_numpy()
+        separators = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(separators) != len(fragments):
+            return self._encode_each(fragments)
+        return ragged.to_lists(np.delete(ids, separators), np.append(0, separators - np.arange(len(separators))))
+
+    def _encode_each(self, fragments: list[bytes]) -> pa.Array:
+        texts = [fragment.decode(errors="replace") for fragment in fragments]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return ragged.to_lists(np.fromiter(chain.from_iterable(ids), TOKEN_ID), ragged.bounds_of(list(map(len, ids))))
 
     def _forget_rare_half(self) -> None:
@@ -137,6 +157,10 @@ def _encoder(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 
 
+def _in_calls(fragments: list[bytes]) -> list[list[bytes]]:
+    return [fragments[first : first + _FRAGMENTS_PER_CALL] for first in range(0, len(fragments), _FRAGMENTS_PER_CALL)]
+
+
 def _is_cuttable(definition: dict) -> bool:
     normalizer = definition["normalizer"]
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
