@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.outlines import article_text, outline, page_wrapper
-from tickloom.llm.tasks import map_texts, supply_library, text_slices, utf8
+from tickloom.llm.tasks import map_texts, prepare_workers, text_slices, utf8
 from tickloom.llm.urls import url_host
 from tickloom.llm.wrappers import Template, Wrapper
 from tickloom.operators.lookups import look_up, unused_name
@@ -33,7 +33,7 @@ def induce_templates(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFram
     ``part_pages`` pages and then across those, so the result does not depend on the order or partitioning of the
     rows. Pages without a host have no template.
     """
-    supply_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select(url_host("url").alias("host"), utf8("html").alias("html")).where("host != ''")
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / part_pages).alias("parts"))
     dealt = look_up(hosted, cut_lineage(sizes.where("parts > 1")), ["host"], spread=["html"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import ragged
 from tickloom.llm.bins import best_fit_decreasing, lower_bound
-from tickloom.llm.tasks import supply_library, text_slices, utf8
+from tickloom.llm.tasks import prepare_workers, text_slices, utf8
 from tickloom.llm.tokens import TOKENIZE_BYTES, DocumentTokenizer
 from tickloom.operators.lookups import unused_name
 from tickloom.session import cut_lineage
@@ -69,7 +69,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
     ``capacity`` is an error. Exchanging ends when one partition held all that was on offer, when it saves nothing,
     or after ``exchanges`` times. It never adds a sequence. No pieces give no sequences and no certificates.
     """
-    supply_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     item = unused_name(pieces, "packing_item")
     numbered = cut_lineage(pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id()))
     on_offer = numbered.select(

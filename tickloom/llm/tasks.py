@@ -19,13 +19,20 @@ from tickloom.session import shared_folder
 from tickloom.sources.storage import Location
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present or future, even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on every executor, present or future, even where it is not installed.
+
+    Unless the session says otherwise, Arrow batches are kept to ``BATCH_BYTES``: a batch of texts is held several
+    times over, outside the heap that Spark manages.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _supplying:
         if spark.sparkContext in _supplied:
             return
@@ -66,7 +73,7 @@ def map_texts(
     Only these columns travel to Python. The result is declared non-deterministic so that the optimizer does not
     compute it a second time for a filter.
     """
-    supply_library(spark)
+    prepare_workers(spark)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         texts, *rest = columns

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import ragged
-from tickloom.llm.tasks import supply_library, text_slices, utf8
+from tickloom.llm.tasks import prepare_workers, text_slices, utf8
 from tickloom.llm.token_format import DOCUMENT, TokenFile, write_file
 from tickloom.llm.tokens import TOKENIZE_BYTES, DocumentTokenizer
 from tickloom.session import cut_lineage, scratch_scope
@@ -72,7 +72,7 @@ def read_tokens(spark: SparkSession, path: str, split_tokens: int = 1 << 22) ->
     Files are read in splits of about ``split_tokens`` ids, each of which seeks to its own blocks. A damaged file
     fails the job with ``CorruptTokens``.
     """
-    supply_library(spark)
+    prepare_workers(spark)
     store = Location(spark, path)
     folder = (store / "files").absolute()
 

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickloom.llm import ragged
-from tickloom.llm.tasks import supply_library
+from tickloom.llm.tasks import prepare_workers
 
 TOKEN_ID = np.dtype("<u4")
 TOKENIZE_BYTES = 4 << 20
@@ -61,7 +61,7 @@ class DocumentTokenizer:
         """Read a ``tokenizers`` JSON file here and send it to the executors, which need no copy of their own."""
         if os.path.getsize(path) > MAX_DEFINITION_BYTES:
             raise ValueError(f"{path} is too large to be a tokenizer")
-        supply_library(spark)
+        prepare_workers(spark)
         return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")), end_id)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
