@@ -14,7 +14,7 @@ from tickloom.sinks.append import read_appended
 from tickloom.sinks.folders import publish_snapshot
 from tickloom.sinks.history import append_history, decode_for_history, finish_killed_append, set_aside
 from tickloom.sinks.tables import SlicedTable
-from tickloom.sources.history import ALL_DATES, Dates, read_beside, read_folders
+from tickloom.sources.history import ALL_DATES, Dates, read_beside, read_folders, source_file
 from tickloom.sources.storage import Location
 
 RETENTION_HOURS = 15 * 24
@@ -37,23 +37,21 @@ def compact_history(
     if not history_folder.is_folder() or history_folder.last_child("*.parquet"):
         raise FileNotFoundError(f"{path} is no history in folders by pair and date")
     finish_killed_append(read_folders(spark, path, dataset.ingested, []), path)
-    history = dates.select(read_folders(spark, path, dataset.ingested, None, _source_file()))
-    _append_compacted(history, dataset, path, quarantine, redate=dates == ALL_DATES)
-    set_aside(spark, path, (row.source_file for row in history.select("source_file").distinct().toLocalIterator()))
+    history = dates.select(read_folders(spark, path, dataset.ingested, None, source_file()))
+    with scratch_scope():
+        old_files = cut_lineage(history.select("source_file").distinct())
+        _append_compacted(history, dataset, path, quarantine, redate=dates == ALL_DATES)
+        set_aside(spark, path, (row.source_file for row in old_files.toLocalIterator()))
 
 
 def compact_into(spark: SparkSession, source: str, path: str, dataset: Dataset, quarantine: str) -> DataFrame:
     """Like ``compact_history``, from ``source`` in any layout to a new history at ``path``, which is returned."""
     if Location(spark, path).children():
         raise FileExistsError(f"{path} is not empty")
-    _append_compacted(read_folders(spark, source, dataset.ingested, None, _source_file()), dataset, path, quarantine)
+    _append_compacted(read_folders(spark, source, dataset.ingested, None, source_file()), dataset, path, quarantine)
     return read_folders(spark, path, dataset.history)
 
 
-def _source_file() -> Column:
-    return F.col("_metadata.file_path").alias("source_file")
-
-
 def _append_compacted(history: DataFrame, dataset: Dataset, path: str, quarantine: str, redate: bool = True) -> None:
     keyed = has_pair()
     for name in dataset.key:

@@ -56,10 +56,6 @@ class _VersionedTable:
         """Whether the table already reflects this batch of a stream."""
         return commit is not None and self.manifest().batches.get(commit.writer, -1) >= commit.batch
 
-    def is_empty(self) -> bool:
-        """Whether the table has no data folders."""
-        return not self.manifest().parts
-
     def reclaim(self, grace_s: float = 0) -> None:
         """Remove what this object wrote and what was replaced at least ``grace_s`` seconds ago."""
         while len(self._own_manifests) > (_MANIFESTS_KEPT if grace_s else 1):

@@ -8,13 +8,14 @@ import datetime
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.datasets import Dataset
-from tickloom.schemas import STRING, conform, record
+from tickloom.schemas import STRING, conform, record, subset
 from tickloom.session import no_rows
 from tickloom.sources.storage import Location
 
@@ -70,12 +71,21 @@ def read_history(spark: SparkSession, path: str, dataset: Dataset, dates: Dates
 
     The files of other dates than ``dates`` are not opened.
     """
-    found = spark.read.parquet(path)
-    if Location(spark, path).last_child("par=*"):
-        # Spark guesses the types of folder names, and takes a lone pair like 007 for a number.
-        found = found.withColumns({name: F.col(name).cast(dataset.history[name].dataType) for name in HISTORY_LAYOUT})
-    conform(found, dataset.history, path)
-    return dates.select(read_folders(spark, path, dataset.ingested))
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no history at {path}")
+    rows = dates.select(read_folders(spark, path, dataset.ingested, None, source_file()))
+    if not Location(spark, path).last_child("par=*"):
+        conform(spark.read.parquet(path), dataset.history, path)
+    elif example := rows.select("source_file").first():
+        # Inferring the schema of the whole history would list all its folders a second time.
+        in_files = subset(dataset.history, *(name for name in dataset.history.names if name not in HISTORY_LAYOUT))
+        conform(spark.read.parquet(unquote(example.source_file)), in_files, path)
+    return rows.drop("source_file")
+
+
+def source_file() -> Column:
+    """The URI of the file that a row is read from."""
+    return F.col("_metadata.file_path").alias("source_file")
 
 
 def read_folders(
