@@ -27,7 +27,7 @@ def run_recovery_drill(records: DataFrame, folder: str) -> TickerIngest:
     appended = F.unix_micros("appended_at")
     is_early = 2 * appended <= records.select(F.min(appended) + F.max(appended)).scalar()
 
-    topic.publish(records.where(is_early), Commit.single())
+    topic.publish(records.where(is_early))
     first_run = _CrashingIngest(spark, *folders)
     try:
         first_run.run(topic.stream(spark))
@@ -35,7 +35,7 @@ def run_recovery_drill(records: DataFrame, folder: str) -> TickerIngest:
         if not first_run.crashed:
             raise
 
-    topic.publish(records.where(~is_early), Commit.single())
+    topic.publish(records.where(~is_early))
     TickerIngest(spark, *folders).run(topic.stream(spark))
     return TickerIngest(spark, *folders).run(topic.stream(spark))
 
