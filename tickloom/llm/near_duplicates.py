@@ -133,13 +133,13 @@ def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     preparations = partial(_full_sets, documents, candidates, similarity), partial(_followers, candidates)
     sets, followers = run_together(nodes.sparkSession, preparations)
-    links = cut_lineage(verified_links(_star_tiles(followers, similarity.bands), sets, similarity.percent))
+    links = cut_lineage(verified_links(_star_tiles(followers), sets, similarity.percent))
 
     undecided = _in_mixed_buckets(_with_components(followers, links, candidates))
     if not undecided.isEmpty():
         undecided = _in_mixed_buckets(_linkable(undecided, sets, similarity.percent))
     if not undecided.isEmpty():
-        links = links.union(verified_links(_bucket_tiles(undecided), sets, similarity.percent))
+        links = links.union(verified_links(cut_lineage(_bucket_tiles(undecided)), sets, similarity.percent))
     return links.select(F.greatest("probe", "other").alias("node"), F.least("probe", "other").alias("parent"))
 
 
@@ -163,9 +163,9 @@ def _followers(candidates: DataFrame) -> DataFrame:
     return cut_lineage(look_up(members.drop("centrality"), pivots, ["bucket"], spread=["node"]).where("node != pivot"))
 
 
-def _star_tiles(followers: DataFrame, bands: int) -> DataFrame:
-    """Each pivot as the probe of its followers, who are dealt to more tiles the fuller its buckets are."""
-    dealt = followers.withColumn("blocks", F.ceil(2 * F.col("centrality") / (bands * TILE_SETS)))
+def _star_tiles(followers: DataFrame) -> DataFrame:
+    """Each pivot as the probe of its followers, in as many tiles as they can fill: its centrality bounds them."""
+    dealt = followers.withColumn("blocks", F.ceil(F.col("centrality") / TILE_SETS))
     tile, roles = F.xxhash64("pivot", _own_block("blocks")), F.create_map(F.lit(True), "pivot", F.lit(False), "node")
     tiles = dealt.select(tile.alias("tile"), F.explode(roles).alias("is_probe", "node"))
     return tiles.distinct().withColumn("component", F.col("node"))
