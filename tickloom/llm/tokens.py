@@ -23,8 +23,8 @@ from tickloom.llm import ragged
 from tickloom.llm.tasks import prepare_workers
 
 TOKEN_ID = np.dtype("<u4")
-TOKENIZE_BYTES = 4 << 20
-MEMORY_BYTES = 48 << 20
+TOKENIZE_BYTES = 2 << 20
+MEMORY_BYTES = 16 << 20
 MAX_DEFINITION_BYTES = 64 << 20
 _FRAGMENTS_PER_CALL = 256
 _SEPARATOR = b" ~"
@@ -102,6 +102,7 @@ class FragmentEncoder:
 
         fragments = ragged.to_binaries(data, cuts).dictionary_encode()
         ids = self._ids_of(fragments.dictionary).take(fragments.indices)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, origins)].astype(np.int64)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
