@@ -93,11 +93,15 @@ def judge_by_host(measured: DataFrame, host: str | Column = "source", max_failur
 def apply_rules(
     documents: DataFrame, host: str = "source", rules: DocumentRules = DocumentRules(), max_failure_rate: float = 0.5
 ) -> DataFrame:
-    """The documents that pass both their own rules and their host's, with all columns unchanged."""
-    boxed = documents.select(F.struct("*").alias("document"))
-    exposed = boxed.select("document", "document.doc_id", "document.text", F.col("document")[host].alias("host"))
-    verdicts = measure(exposed, rules).select("document", "doc_id", "host", "base_failed")
-    return judge_by_host(verdicts, "host", max_failure_rate).where("kept").select("document.*")
+    """The documents that pass both their own rules and their host's, with all columns unchanged.
+
+    Only verdicts are stored, not texts. They find their rows again by a key that does not rely on unique ids.
+    """
+    key, identity = unused_name(documents, "row_key"), F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", host)))
+    measured = measure(documents.select(identity.alias(key), "doc_id", "text", F.col(host).alias("host")), rules)
+    verdicts = judge_by_host(measured.select(key, "doc_id", "host", "base_failed"), "host", max_failure_rate)
+    rejected = verdicts.where("NOT kept").select(key).distinct()
+    return look_up(documents.withColumn(key, identity), rejected, [key], spread=["doc_id"], how="left_anti").drop(key)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
