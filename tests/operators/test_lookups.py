@@ -19,3 +19,16 @@ def test_facts_are_broadcast_only_while_they_fit_and_hot_keys_are_salted_beyond(
     plan = physical_plan(joined)
     assert ("BroadcastHashJoin" in plan, "lookup_salt_" in plan) == (is_broadcast, not is_broadcast)
     assert_same(joined, rows.join(facts, "key", how))
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_spread_are_read_once(spark, how):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, facts = session.range(600), session.range(10).withColumn("fact", F.col("id") * 2)
+
+    joined = look_up(rows, facts, ["id"], how=how)
+    plan = physical_plan(joined, "simple")
+    assert plan.count("Range (0, 600") == 1 and "Broadcast" not in plan
+    assert_same(joined, rows.join(facts, "id", how))

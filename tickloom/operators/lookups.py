@@ -19,16 +19,20 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def look_up(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread: Sequence[str | Column], how: str = "left"
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread: Sequence[str | Column] = (), how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has flat columns and one row, or a few, for each value of ``keys``.
 
     The facts are measured and broadcast if they fit ``spark.tickloom.lookup.broadcastBytes``. Otherwise the rows
     of a key are salted by ``spread``, columns in which they differ, and each fact is copied to the salts that its
     key really has. Both inputs are read twice, so they should be stored tables or one step away from such.
+
+    Leave out ``spread`` where a key has few rows, or only equal ones that no salt could part. They are then read once.
     """
     if _row_bytes(facts) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(facts), list(keys), how)
+    if not spread:
+        return rows.join(facts, list(keys), how)
     salt = unused_name(rows, "lookup_salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread), F.lit(SALTS)))
     copies = salted.select(*keys, salt).distinct().join(facts, list(keys))
