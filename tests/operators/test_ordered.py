@@ -60,6 +60,18 @@ def test_running_totals(points, whole_key, width, include_current):
     assert_same(chunked, points.withColumn("total", F.sum("value").over(so_far)))
 
 
+def test_every_kind_of_fold_carries_over_chunks_of_nulls(points, whole_key):
+    value = F.col("value")
+    folds = {
+        "product": (F.product, 1 + value / 100),
+        "least": (F.min, value * F.col("at")),
+        "latest": (F.max, F.when(value > 1, F.struct("at", "value"))),
+    }
+    chunked = Timeline.of(["key"], "at", 3).running(points, folds)
+    plain = points.withColumns({name: fold(column).over(whole_key) for name, (fold, column) in folds.items()})
+    assert_same(*(rows.withColumn("latest", F.col("latest.at")) for rows in (chunked, plain)))
+
+
 @pytest.mark.parametrize("width", WIDTHS)
 def test_runs(points, width):
     wanted = []
@@ -120,7 +132,7 @@ def test_equal_rows_are_numbered_in_order_by_several_tasks(spark):
     rows = numbered(spark.range(0, 600_000, numPartitions=4).select(F.least("id", F.lit(2)).alias("n")))
     spans = sorted_tuples(rows.groupBy("n").agg(F.min("position"), F.max("position"), F.count_distinct("position")))
     assert [size for *_, size in spans] == [1, 1, 599_998]
-    assert all(earlier[2] < later[1] for earlier, later in itertools.pairwise(spans))
+    assert [(first, last) for _, first, last, _ in spans] == [(0, 0), (1, 1), (2, 599_999)]
     assert len(rows.inputFiles()) > 1
 
 

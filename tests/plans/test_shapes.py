@@ -18,7 +18,8 @@ BUDGETS = {
     "hourly_change": (1, 2),
     "latest_pump_dump_events": (1, 0),
     "busiest_candles": (1, 0),
-    "candle_sma20": (1, 4),
+    "candle_sma20": (1, 1),
+    "consumer_lag": (3, 7),
     "sma_5m_backfill": (1, 2),
     "rsi_bands": (1, 2),
     "tick_changes": (1, 3),

@@ -5,16 +5,17 @@ their own. The three daily reports are views of ``daily_figures``: a job that st
 aggregates once, and for a single one Spark drops the figures that it doesn't show.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_hour, utc_text
 from tickloom.functions.columns import named
 from tickloom.functions.market import PUMP_DUMP_PCT, is_pump_or_dump
 from tickloom.functions.moments import population_deviation, summarise_prices
+from tickloom.operators.blocks import BLOCK, copy_to_blocks
 from tickloom.operators.candles import is_closed
 from tickloom.operators.indicators import SMA_CANDLES
-from tickloom.operators.timeline import Timeline, numbered
+from tickloom.operators.timeline import numbered
 
 PAIR_DAY = ("par", "fecha")
 
@@ -99,16 +100,17 @@ def candle_moving_average(candles: DataFrame, length: int = SMA_CANDLES, chunk_r
     """At every stored closed candle, the mean close of its pair's last ``length`` stored ones.
 
     Copies and corrected versions each count, so any number of rows can share an open time and chunks
-    of time would not bound a task. The rows are numbered first and cut by their numbers.
+    of time would not bound a task. The rows are numbered first and cut into overlapping blocks of numbers.
+    One range partitioning of the blocks serves both the averages and the order of the result.
     """
-
-    def average(window: WindowSpec) -> dict[str, Column]:
-        return {f"sma_{length}": F.avg("close").over(window.rowsBetween(1 - length, 0))}
-
     closed = numbered(candles.where(is_closed()).select("par", "open_time", "timestamp", "close", "fecha"))
+    position = F.col("position")
+    frame = Window.partitionBy(BLOCK, "par").orderBy(position).rowsBetween(1 - length, 0)
     return (
-        Timeline.of(["par"], "position", chunk_rows)
-        .sliding(closed.drop("timestamp"), average, behind=length - 1)
-        .orderBy("position")
+        copy_to_blocks(closed, position, position + (length - 1), chunk_rows)
+        .repartitionByRange(BLOCK)
+        .withColumn(f"sma_{length}", F.avg("close").over(frame))
+        .where(position >= F.col(BLOCK))
+        .orderBy(BLOCK, "par", position)
         .select(*PAIR_DAY, utc_text("open_time").alias("tiempo"), "close", f"sma_{length}")
     )

@@ -6,19 +6,32 @@ the chunks in parallel, and pass only a few rows per chunk through a second wind
 them. The results equal those of the plain window, whatever the chunk width.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to
-from tickloom.functions.columns import for_several_readers
+from tickloom.functions.columns import for_several_readers, named
 from tickloom.session import cut_lineage
 
-# An aggregate that can be applied to its own results (sum, min or max), and its input.
+# An aggregate that can be applied to its own results (sum, product, min or max), and its input.
 Fold = tuple[Callable[[str], Column], Column]
 
+# Each such aggregate of just two values, either of which may be null.
+_OF_TWO = {
+    F.sum: lambda first, second: F.coalesce(first + second, first, second),
+    F.product: lambda first, second: F.coalesce(first * second, first, second),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
+# Spark's increasing ids hold a row's number within its task in this many bits, and the task's number above them.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -70,27 +83,25 @@ class Timeline:
     def running(self, rows: DataFrame, folds: Mapping[str, Fold], include_current: bool = True) -> DataFrame:
         """Add, for each fold, its aggregate over all earlier rows of the key.
 
-        Each chunk is reduced to one row, those rows are accumulated per key, and every chunk is
-        started with a seed row that holds the aggregate of the chunks before it.
+        Each chunk is reduced to one row, and those rows are accumulated per key into a seed for every
+        chunk: the aggregate of the chunks before it. The rows are computed and shuffled once, and the
+        seeds come to them.
         """
-        inputs = for_several_readers(rows).withColumns({"_chunk": self.chunk, **_fold_inputs(folds)})
+        # As one struct, keys that are null still join, and do so within the partitioning that they have.
+        part = F.struct(*self.keys, self.chunk.alias("_chunk"))
+        inputs = rows.withColumns({"_part": part, **_fold_inputs(folds)})
+        chunks = for_several_readers(inputs.repartition("_part"), partitioned_by=["_part"])
 
-        def accumulate(window: WindowSpec, last: int) -> dict[str, Column]:
+        def so_far(window: WindowSpec, last: int) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, last)
             return {name: fold(name).over(frame) for name, (fold, _) in folds.items()}
 
-        seeds = (
-            inputs.groupBy(*self.keys, "_chunk")
-            .agg(*_folded(folds))
-            .withColumns(accumulate(Window.partitionBy(*self.keys).orderBy("_chunk"), -1))
-        )
-        return (
-            inputs.withColumn("_is_row", F.lit(True))
-            .unionByName(seeds.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-            .withColumns(accumulate(self._within_chunk("_is_row"), 0 if include_current else -1))
-            .where("_is_row")
-            .drop("_chunk", "_is_row")
-        )
+        across = Window.partitionBy(*(F.col("_part")[key] for key in self.keys)).orderBy("_part._chunk")
+        totals = chunks.groupBy("_part").agg(*_folded(folds))
+        seeds = totals.select("_part", F.struct(*named(so_far(across, -1))).alias("_seed"))
+        local = so_far(Window.partitionBy("_part").orderBy(*self.order), 0 if include_current else -1)
+        seeded = {name: _OF_TWO[fold](F.col("_seed")[name], F.col(name)) for name, (fold, _) in folds.items()}
+        return chunks.withColumns(local).join(seeds, "_part", "left").withColumns(seeded).drop("_part", "_seed")
 
     def runs(
         self,
@@ -145,14 +156,21 @@ class Timeline:
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """Add a ``position`` that increases, with gaps, in the order of all the columns.
+    """Add a ``position`` that counts the rows from 0, in the order of all the columns.
 
     Spark's range sort balances any distribution, and a number from the scan lets it split even equal
     rows. Its ranges come from sampling, so the result is stored at once and all readers see the same.
+    Only the size of each range is collected.
     """
     position = F.monotonically_increasing_id()
     in_order = rows.withColumn("position", position).orderBy(*rows.columns, "position")
-    return cut_lineage(in_order.withColumn("position", position))
+    stored = cut_lineage(in_order.withColumn("position", position))
+
+    task = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), task)
+    return stored.withColumn("position", start + F.col("position") % (1 << _ROW_BITS))
 
 
 def _fold_inputs(folds: Mapping[str, Fold]) -> dict[str, Column]:
