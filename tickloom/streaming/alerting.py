@@ -14,7 +14,7 @@ from tickloom.operators.alerts import CONSUMER_LAG, METRIC_RULES, Rule, breach_r
 from tickloom.operators.series import STEP_S, STEP_US
 from tickloom.operators.stretches import Stretches
 from tickloom.operators.unions import stack
-from tickloom.schemas import DOUBLE, LABELS, LONG, METRIC_SAMPLE, STRING, TIMESTAMP, record
+from tickloom.schemas import DOUBLE, LABELS, LOG_OFFSETS, LONG, METRIC_SAMPLE, STRING, TIMESTAMP, record
 from tickloom.session import cached, cut_lineage, no_rows, run_together
 from tickloom.sinks.append import Commit, append_once
 from tickloom.sinks.tables import RevisedTable, SlicedTable
@@ -190,7 +190,7 @@ class AlertService(AlertTracker):
         self._described_rules = (*rules, lag_rule)
 
     def prepare(self, metric_samples: DataFrame, log_offsets: DataFrame, group_commits: DataFrame) -> DataFrame:
-        polls = log_offsets.select(F.col("polled_at").alias("ts"), F.struct("*").alias("poll"))
+        polls = log_offsets.select(F.col("polled_at").alias("ts"), F.struct(*LOG_OFFSETS.names).alias("poll"))
         commits = group_commits.select(F.col("committed_at").alias("ts"), F.struct("*").alias("position"))
         samples = super().prepare(metric_samples).where(F.col("sample").isNotNull())
         return samples.unionByName(polls, allowMissingColumns=True).unionByName(commits, allowMissingColumns=True)
@@ -209,6 +209,11 @@ class AlertService(AlertTracker):
         (clocks, revisions), (before, after) = run_together(self.spark, [of_samples, of_lag])
         return clocks, [*revisions, (before, after.select(*_TIMED_RUN.names))]
 
+    def _revision(self, heads: Mapping[str, tuple[int, int]], late: DataFrame, clocks: Mapping[str, int]) -> Revision:
+        """Stored at once, so that the rules on samples are evaluated while the lag is, and not after it."""
+        before, after = super()._revision(heads, late, clocks)
+        return before, cut_lineage(after)
+
 
 def _unpacked(batch: DataFrame, kind: str) -> DataFrame:
     return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")

@@ -4,7 +4,7 @@ Counting sends and not frames matters in an outage of the broker: frames keep co
 """
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tickloom.functions.clock import HOUR_US, MINUTE_MS, SECOND_MS, SECOND_US, c
 from tickloom.functions.labels import series_name, with_labels
 from tickloom.jobs import dashboards
 from tickloom.operators.alerts import PRODUCER_SILENT, fired_alerts
-from tickloom.operators.blocks import copy_to_blocks, steps_in_block
+from tickloom.operators.blocks import BLOCK, copy_to_blocks, steps_in_block
 from tickloom.operators.delivery import send_increments
 from tickloom.operators.lookups import look_up
 from tickloom.operators.series import STALE_AFTER_S
@@ -66,11 +66,12 @@ class DeliveryMonitor(StreamJob):
             if not self.samples.has_applied(commit):
                 previous = self.samples.manifest().notes.get("horizon_us", earliest - 1)
                 times = cut_lineage(self._scrape_times(steps, min(earliest, previous), previous, max(newest, previous)))
-                shares = self._added(batch, times).unionByName(self._carried(times))
-                self.samples.append(merges.summed_samples(shares), commit, {"horizon_us": max(newest, previous)})
-            # Remembered last, so that a replay still finds this batch's scrape times new.
-            self.send_times.append(steps.select(F.timestamp_micros("t").alias("ts")), commit)
-        self._refresh(self.samples.manifest().notes["horizon_us"])
+                shares = run_together(self.spark, [partial(self._added, batch, times), partial(self._carried, times)])
+                summed = merges.summed_samples(reduce(DataFrame.unionByName, shares))
+                self.samples.append(summed, commit, {"horizon_us": max(newest, previous)})
+            # Remembered after the samples, so that a replay still finds this batch's scrape times new.
+            remember = partial(self.send_times.append, steps.select(F.timestamp_micros("t").alias("ts")), commit)
+            run_together(self.spark, [remember, partial(self._refresh, self.samples.manifest().notes["horizon_us"])])
 
     def _scrape_times(self, steps: DataFrame, since_us: int, previous_us: int, horizon_us: int) -> DataFrame:
         """Each scrape time ``t`` with its ``number``; a new one has the latest earlier old one as ``carried_from``."""
@@ -92,14 +93,16 @@ class DeliveryMonitor(StreamJob):
         timeline = Timeline.of(["metric", "label_set"], "number", _SCRAPES_PER_BLOCK)
         totals = cut_lineage(timeline.running(changes, {"value": (F.sum, F.col("increment"))}))
         spans = timeline.sliding(totals, lambda window: {"until": F.lead("number").over(window) - 1}, ahead=1)
+        labelled = spans.withColumn("labels", F.from_json("label_set", LABELS))
+        named = labelled.withColumn("labels", with_labels(self.target)).withColumn("series", series_name())
+
         first, last = F.col("number"), F.coalesce("until", F.lit(times.count()))
-        held = copy_to_blocks(spans, first, last, _SCRAPES_PER_BLOCK).withColumn(
-            "number", steps_in_block(first, last, 1, _SCRAPES_PER_BLOCK)
-        )
-        timed = look_up(held, numbers, ["number"], ["metric", "label_set"])
-        parsed = timed.withColumns({"labels": F.from_json("label_set", LABELS), "ts": F.timestamp_micros("t")})
-        labelled = parsed.withColumn("labels", with_labels(self.target))
-        return labelled.select(*METRIC_SAMPLE.names, series_name().alias("series"))
+        # A row stands for up to a block of samples, so adaptive execution must not merge these partitions.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        blocks = copy_to_blocks(named, first, last, _SCRAPES_PER_BLOCK).repartition(tasks, "metric", "series", BLOCK)
+        held = blocks.withColumn("number", steps_in_block(first, last, 1, _SCRAPES_PER_BLOCK))
+        timed = look_up(held, numbers, ["number"], ["metric", "series"]).withColumn("ts", F.timestamp_micros("t"))
+        return timed.select(*METRIC_SAMPLE.names, "series")
 
     def _carried(self, times: DataFrame) -> DataFrame:
         """What the earlier sends give at the new scrape times: no such send lies between one and its origin."""
@@ -111,7 +114,10 @@ class DeliveryMonitor(StreamJob):
     def _refresh(self, now_us: int) -> None:
         span = dashboards.Span(now_us, dashboards.DELIVERY.span_s)
         with cached(self.samples.read(self.samples.slices_in(span.needed()))) as samples:
-            served = dashboards.DELIVERY.draw(samples, span)
-            silences = fired_alerts(span.samples(samples, PRODUCER_SILENT.range_s), PRODUCER_SILENT)
-            writes = partial(self.panels.replace, served, ["panel"]), partial(self.alerts.replace, silences)
-            run_together(self.spark, writes)
+            run_together(self.spark, [partial(publish, samples, span) for publish in (self._draw, self._alert)])
+
+    def _draw(self, samples: DataFrame, span: dashboards.Span) -> None:
+        self.panels.replace(dashboards.DELIVERY.draw(samples, span), ["panel"])
+
+    def _alert(self, samples: DataFrame, span: dashboards.Span) -> None:
+        self.alerts.replace(fired_alerts(span.samples(samples, PRODUCER_SILENT.range_s), PRODUCER_SILENT))

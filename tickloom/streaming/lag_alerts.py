@@ -17,6 +17,8 @@ from tickloom.session import cut_lineage, run_together
 from tickloom.sinks.append import Commit
 from tickloom.sinks.tables import RevisedTable, SlicedTable
 
+_LAG = (*GROUP, "polled_at", "lag")
+
 
 class LagAlerts:
     """Keeps each group's lag at every poll. A batch revises each site from its own earliest new row on.
@@ -42,31 +44,37 @@ class LagAlerts:
         times = polls.select("site_id", "polled_at").union(commits.select("site_id", "committed_at"))
         sites = cut_lineage(times.groupBy("site_id").agg(F.min("polled_at").alias("since")))
         since_ms = sites.select(F.unix_millis(F.min("since"))).first()[0]
-
-        def reached(table: SlicedTable) -> list[int]:
-            return [] if since_ms is None else table.slices(since_ms)
+        if since_ms is None:
+            return alerts.rows(()), alerts.rows(())
 
         def lasting(rows: DataFrame, until: str) -> DataFrame:
             return rows.join(sites, "site_id").where(F.col(until).isNull() | (F.col(until) >= F.col("since")))
 
         def current(table: RevisedTable) -> DataFrame:
-            return lasting(table.rows(reached(table)), "superseded_at")
+            return lasting(table.rows(table.slices(since_ms)), "superseded_at")
+
+        # Each table is read before any is written, and repeats count once, so the writes can happen in any order.
+        positions, lags = current(self.positions), current(self.lags)
+        all_polls = lasting(self.polls.read(self.polls.slices(since_ms)).unionByName(polls), "polled_at").drop("since")
+        all_commits = positions.unionByName(commits, allowMissingColumns=True)
+        own = alerts.rows(alerts.slices(since_ms), F.col("rule") == self.rule.name)
+        before = lasting(own.withColumn("site_id", F.col("labels")["site_id"].try_cast("long")), "ended_at")
 
-        if since_ms is not None:
-            known = distinct_commits(current(self.positions).unionByName(commits, allowMissingColumns=True))
-            positions = _chained(known, GROUP_PARTITION, "committed_at")
-            keep_positions = partial(self.positions.revise, current(self.positions), positions, commit)
-            run_together(self.spark, [partial(self.polls.append, polls, commit), keep_positions])
+        def keep_positions() -> None:
+            chained = _chained(distinct_commits(all_commits), GROUP_PARTITION, "committed_at")
+            self.positions.revise(positions, chained, commit)
 
-            recent_polls = lasting(self.polls.read(reached(self.polls)), "polled_at").drop("since")
-            fresh = consumer_lag(recent_polls, current(self.positions))
-            lags = current(self.lags).where("polled_at < since").unionByName(fresh, allowMissingColumns=True)
-            lags = cut_lineage(lags.select(*GROUP, "polled_at", "lag"))
-            self.lags.revise(current(self.lags), _chained(lags, GROUP, "polled_at"), commit)
+        def keep_lags(revised: DataFrame) -> None:
+            self.lags.revise(lags, _chained(revised, GROUP, "polled_at"), commit)
 
-        own = alerts.rows(reached(alerts), F.col("rule") == self.rule.name)
-        before = lasting(own.withColumn("site_id", F.col("labels")["site_id"].try_cast("long")), "ended_at")
-        return before.select(*alerts.columns), cut_lineage(self._runs(current(self.lags), before))
+        def judge() -> DataFrame:
+            earlier, fresh = lags.where("polled_at < since"), consumer_lag(all_polls, all_commits)
+            revised = cut_lineage(earlier.select(*_LAG).union(fresh.select(*_LAG)))
+            steps = partial(self._runs, revised, before), partial(keep_lags, revised)
+            return run_together(self.spark, steps)[0]
+
+        runs, *_ = run_together(self.spark, [judge, keep_positions, partial(self.polls.append, polls, commit)])
+        return before.select(*alerts.columns), runs
 
     def _runs(self, lags: DataFrame, alerts: DataFrame) -> DataFrame:
         """The runs of breaching polls. Of one that was under way, its first and its firing poll stand for the past."""
@@ -93,7 +101,7 @@ class LagAlerts:
         due = F.col("run_first") + self.rule.hold_s * SECOND_US
         breaching = in_runs.where(breach).select("label_set", "calm_at", "t").distinct()
         fired = asof_join(runs.dropna(subset="run_first"), breaching, ["label_set", "calm_at"], due, t, HOUR_US, True)
-        return fired.select(
+        timed = fired.select(
             F.lit(self.rule.name).alias("rule"),
             "label_set",
             "run_first",
@@ -102,6 +110,7 @@ class LagAlerts:
             F.timestamp_micros(t).alias("fired_at"),
             "ended_at",
         )
+        return cut_lineage(timed)
 
 
 def _chained(rows: DataFrame, keys: tuple[str, ...], time: str) -> DataFrame:
