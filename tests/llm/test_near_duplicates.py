@@ -1,5 +1,6 @@
 import random
 import re
+from contextlib import nullcontext
 from itertools import combinations
 
 import numpy as np
@@ -89,11 +90,13 @@ def test_crowded_buckets_lose_no_link_without_broadcasts(spark, monkeypatch):
         assert tuples(find_groups(table(spark, rows), Similarity(76, shingle_words=1, band_size=2))) == expected
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("joins", [nullcontext, without_broadcasts])
+def test_one_row_of_each_group_stays(spark, joins):
     stay = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (7, prose(4, 200)), (8, None), (8, None), (9, "")]
     leave = [(1, prose(1)), (2, prose(1).replace(" ", "\n")), (None, prose(2)), (None, prose(3)), (30, prose(4, 190))]
     documents = with_extras(table(spark, leave + stay), "row_key", "is_first")
-    kept = drop_near_duplicates(documents)
+    with joins(spark):
+        kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert tuples(kept) == in_order((*row, "row_key", "is_first", "odd.name") for row in stay)
 

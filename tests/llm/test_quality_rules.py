@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -57,10 +58,12 @@ def test_a_large_failing_host_is_rejected_and_a_tiny_one_spared(spark):
         assert tuples(judge_by_host(measured), "doc_id", "source", "kept", "host_key") == judged
 
 
-def test_filtering_leaves_kept_rows_as_they_are(spark):
+@pytest.mark.parametrize("joins", [nullcontext, without_broadcasts])
+def test_filtering_leaves_kept_rows_as_they_are(spark, joins):
     good = [(1, prose(1), "a"), (1, prose(1), "a"), (None, prose(2), None), (5, prose(3), "a")]
     documents = with_extras(table(spark, [*good, (2, None, "a"), (3, "w " * 50, None)], SOURCED), "kept", "document")
-    kept = apply_rules(documents)
+    with joins(spark):
+        kept = apply_rules(documents)
     assert kept.columns == documents.columns
     assert tuples(kept) == in_order((*row, "kept", "document", "odd.name") for row in good)
     assert apply_rules(table(spark, [], SOURCED)).isEmpty()

@@ -85,7 +85,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     key, first = unused_name(documents, "row_key"), unused_name(documents, "is_first")
     grouped = _grouped_rows(documents, similarity).where(F.col("first_key").isNotNull())
     roles = grouped.select(F.col("row_key").alias(key), (F.col("row_key") == F.col("first_key")).alias(first))
-    marked = look_up(documents.withColumn(key, _row_key()), cut_lineage(roles.distinct()), [key], spread=["doc_id"])
+    marked = look_up(documents.withColumn(key, _row_key()), cut_lineage(roles.distinct()), [key])
     return marked.where(F.col(first).isNull()).unionByName(marked.where(first).dropDuplicates([key])).drop(key, first)
 
 
@@ -115,7 +115,7 @@ def _groups(documents: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
 
     roots = component_roots(_links(documents, nodes, similarity))
     linked = roots.select(F.explode(F.array("node", "parent")).alias("node"), "parent").distinct()
-    grouped = look_up(nodes, linked, ["node"], spread=["node"]).where("parent IS NOT NULL OR copies > 1")
+    grouped = look_up(nodes, linked, ["node"]).where("parent IS NOT NULL OR copies > 1")
     members = cut_lineage(grouped.selectExpr("fingerprint", "doc_id", "row_key", "coalesce(parent, node) AS root"))
     firsts = members.groupBy("root").agg(_first())
     firsts = firsts.selectExpr("root", "first.doc_id AS component_id", "first.row_key AS first_key")
@@ -146,7 +146,7 @@ def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 def _full_sets(documents: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the candidates again; the sets of all documents would be larger than the corpus."""
     texts = documents.select(_row_key().alias("row_key"), "doc_id", "text")
-    found = look_up(texts, candidates.select("row_key", "node"), ["row_key"], spread=["doc_id"], how="inner")
+    found = look_up(texts, candidates.select("row_key", "node"), ["row_key"], how="inner")
     shingles = map_texts(documents.sparkSession, similarity.full_sets, "array<long>", "text")
     return cut_lineage(found.select("node", "text").dropDuplicates(["node"]).select("node", shingles.alias("shingles")))
 
@@ -176,7 +176,7 @@ def _with_components(followers: DataFrame, links: DataFrame, candidates: DataFra
     pivots = candidates.select("node", "centrality")
     to_pivots = look_up(links.withColumnRenamed("probe", "node"), pivots, ["node"], spread=["other"])
     known = to_pivots.groupBy(F.col("other").alias("node")).agg(_most_central()["node"].alias("component"))
-    placed = look_up(followers, known, ["node"], spread=["node"])
+    placed = look_up(followers, known, ["node"])
     return placed.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -196,13 +196,13 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     A set's intersection with any such partner is at most its number of shingles that other components have too.
     """
-    owned = look_up(sets, members.select("node", "component").distinct(), ["node"], spread=["node"], how="inner")
+    owned = look_up(sets, members.select("node", "component").distinct(), ["node"], how="inner")
     elements = cut_lineage(owned).select("node", "component", F.explode("shingles").alias("shingle"))
     crossing = cut_lineage(elements.groupBy("shingle").agg(_spans_components()).where("is_mixed").select("shingle"))
     shared = look_up(elements, crossing, ["shingle"], spread=["node"], how="left_semi").groupBy("node").count()
 
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
-    return look_up(members, shared, ["node"], spread=["node"]).where(100 * F.col("count") >= percent * least_union)
+    return look_up(members, shared, ["node"]).where(100 * F.col("count") >= percent * least_union)
 
 
 def _bucket_tiles(members: DataFrame) -> DataFrame:

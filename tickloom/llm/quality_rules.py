@@ -101,7 +101,7 @@ def apply_rules(
     measured = measure(documents.select(identity.alias(key), "doc_id", "text", F.col(host).alias("host")), rules)
     verdicts = judge_by_host(measured.select(key, "doc_id", "host", "base_failed"), "host", max_failure_rate)
     rejected = verdicts.where("NOT kept").select(key).distinct()
-    return look_up(documents.withColumn(key, identity), rejected, [key], spread=["doc_id"], how="left_anti").drop(key)
+    return look_up(documents.withColumn(key, identity), rejected, [key], how="left_anti").drop(key)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:

@@ -31,7 +31,7 @@ def verified_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     has ``node`` and ``shingles``. A task holds one tile's probes and streams the rest past them. The result has
     the components ``probe`` and ``other``: just enough links to connect whatever is ``percent`` similar or more.
     """
-    placed = look_up(sets, tiles, ["node"], spread=["node"], how="inner")
+    placed = look_up(sets, tiles, ["node"], how="inner")
     filled = placed.select("tile", "is_probe", "component", "shingles")
     ordered = filled.repartition("tile").sortWithinPartitions("tile", F.desc("is_probe"))
     return ordered.mapInArrow(partial(_link_tiles, percent=percent), "probe long, other long")

@@ -176,5 +176,5 @@ def _with_slots(rows: DataFrame, groups: int) -> DataFrame:
     counts = grouped.groupBy("shard", group).count()
     starts = cut_lineage(counts.select("shard", group, (running - F.col("count")).alias(before)))
     place = F.row_number().over(Window.partitionBy("shard", group).orderBy(draw, "doc_id"))
-    numbered = look_up(grouped, starts, ["shard", group], spread=[F.lit(0)])
+    numbered = look_up(grouped, starts, ["shard", group])
     return numbered.withColumn("slot", F.col(before) + place - 1).drop(group, before)
