@@ -38,6 +38,12 @@ def test_fragments_give_the_ids_of_whole_texts(both, batch):
     assert encoded(encoder, batch) == [library.encode(text, add_special_tokens=False).ids for text in batch]
 
 
+def test_new_fragments_that_fill_many_calls_keep_their_order(both):
+    library, encoder = both
+    batch = [prose(1, 3000), f"a~b  {prose(2, 900)} ~", "", prose(3, 256)]
+    assert encoded(encoder, batch) == [library.encode(text, add_special_tokens=False).ids for text in batch]
+
+
 def test_a_tokenizer_that_may_merge_across_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
     definition["pre_tokenizer"] |= {"add_prefix_space": True, "use_regex": False}

@@ -27,11 +27,12 @@ CHECKPOINT = np.dtype([("size", "<u4"), ("payload_crc32", "<u4"), ("ids_crc32",
 _PREAMBLE = struct.Struct("<8s5I")
 _CHECKSUM = struct.Struct("<I")
 _BLOCKS_AT_ONCE = 128
+_COUNTED_AT_ONCE = 1 << 17
 
 
 def write_file(output: BinaryIO, documents: np.ndarray, ids: np.ndarray, block_tokens: int) -> None:
     """Write ``DOCUMENT`` entries and their ids, which are unsigned 32-bit numbers."""
-    table = FrequencyTable.from_counts(np.bincount(ids))
+    table = FrequencyTable.from_counts(_counts(ids))
     payloads, checkpoints = [], []
     for first, count, size in _equal_blocks(0, -(-len(ids) // block_tokens), len(ids), block_tokens):
         blocks = ids[first * block_tokens :][: count * size].reshape(count, size)
@@ -84,6 +85,12 @@ class TokenFile:
         return blocks
 
 
+def _counts(ids: np.ndarray) -> np.ndarray:
+    """How often each id occurs, counted in parts because NumPy first copies what it counts to 64 bits."""
+    symbols, parts = int(ids.max()) + 1, np.split(ids, range(_COUNTED_AT_ONCE, len(ids), _COUNTED_AT_ONCE))
+    return sum(np.bincount(part, minlength=symbols) for part in parts)
+
+
 def _equal_blocks(first: int, last: int, tokens: int, block_tokens: int) -> Iterator[tuple[int, int, int]]:
     """The blocks from ``first`` up to ``last`` as (first, count, ids in each); only a file's last can be short."""
     full = min(last, tokens // block_tokens)

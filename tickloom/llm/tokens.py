@@ -8,8 +8,7 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -124,27 +123,27 @@ class FragmentEncoder:
 
     def _encode_new(self, fragments: pa.Array) -> pa.Array:
         """A call costs the library more than a word does, so fragments that stay apart are sent as one text."""
-        separated = pc.binary_join_element_wise(_SEPARATOR, fragments, b"")
-        ends = np.cumsum(pc.binary_length(separated).to_numpy())
-        is_cut = _safe_cuts(np.frombuffer(b"".join([*separated.to_pylist(), _SEPARATOR]), np.uint8))
-        stays_apart = is_cut[ends] & is_cut[ends - pc.binary_length(fragments).to_numpy()] & self._cuttable
+        sizes = pc.binary_length(fragments).to_numpy()
+        ends = np.cumsum(sizes + len(_SEPARATOR))
+        is_cut = _safe_cuts(np.frombuffer(b"".join([_SEPARATOR, *_joined(fragments)]), np.uint8))
+        stays_apart = is_cut[ends] & is_cut[ends - sizes] & self._cuttable
         stays_apart &= ~pc.match_substring(fragments, _SEPARATOR.strip()).to_numpy(zero_copy_only=False)
 
-        joinable, single = fragments.filter(stays_apart).to_pylist(), fragments.filter(~stays_apart).to_pylist()
-        parts = [*map(self._encode_joined, _in_calls(joinable)), *map(self._encode_each, _in_calls(single))]
-        return pa.concat_arrays([self._ids[:0], *parts]).take(np.argsort(np.argsort(~stays_apart, kind="stable")))
+        joinable, single = fragments.filter(stays_apart), fragments.filter(~stays_apart)
+        ids = pa.concat_arrays([self._encode_joined(joinable), self._encode_each(single.to_pylist())])
+        return ids.take(np.argsort(np.argsort(~stays_apart, kind="stable"), kind="stable"))
 
-    def _encode_joined(self, fragments: list[bytes]) -> pa.Array:
-        ids = self._encode_each([_SEPARATOR.join([*fragments, b""])]).values.to_numpy()
+    def _encode_joined(self, fragments: pa.Array) -> pa.Array:
+        ids = self._encode_each(_joined(fragments)).values.to_numpy()
         separators = np.flatnonzero(np.isin(ids, self._separator_ids))
         if len(separators) != len(fragments):
-            return self._encode_each(fragments)
+            return self._encode_each(fragments.to_pylist())
         return ragged.to_lists(np.delete(ids, separators), np.append(0, separators - np.arange(len(separators))))
 
-    def _encode_each(self, fragments: list[bytes]) -> pa.Array:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return ragged.to_lists(np.fromiter(chain.from_iterable(ids), TOKEN_ID), ragged.bounds_of(list(map(len, ids))))
+    def _encode_each(self, texts: list[bytes]) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.decode(errors="replace")])[0].ids, TOKEN_ID) for text in texts]
+        return ragged.to_lists(np.concatenate([np.zeros(0, TOKEN_ID), *ids]), ragged.bounds_of(list(map(len, ids))))
 
     def _forget_rare_half(self) -> None:
         kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
@@ -158,8 +157,11 @@ def _encoder(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 
 
-def _in_calls(fragments: list[bytes]) -> list[list[bytes]]:
-    return [fragments[first : first + _FRAGMENTS_PER_CALL] for first in range(0, len(fragments), _FRAGMENTS_PER_CALL)]
+def _joined(fragments: pa.Array) -> list[bytes]:
+    """Texts of up to ``_FRAGMENTS_PER_CALL`` fragments, with the separator after each fragment."""
+    calls = np.append(np.arange(0, len(fragments), _FRAGMENTS_PER_CALL), len(fragments))
+    separated = pc.binary_join_element_wise(fragments, _SEPARATOR, b"")
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(calls, pa.int32()), separated), b"").to_pylist()
 
 
 def _is_cuttable(definition: dict) -> bool:
