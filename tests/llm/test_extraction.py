@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import in_order, prose, table, tuples, with_extras, without_broadcasts
 from tickloom.llm.extraction import extract_text, induce_templates
 from tickloom.llm.outlines import article_text, outline, page_wrapper
-from tickloom.llm.wrappers import MAX_NODES, Template, Wrapper, match_trees
+from tickloom.llm.wrappers import Template, Wrapper, match_trees
 
 PAGES = "page_id long, url string, html string"
 NOTICE, ABOUT = prose(9001, 150), prose(9002, 90)
@@ -106,12 +106,12 @@ def test_any_markup_is_taken(soups):
     assert all(len(article_text(outline(html), template)) <= len(html) for html in pages)
 
 
-def test_a_wrapper_stays_bounded_and_keeps_what_is_common():
+def test_a_wrapper_keeps_what_is_common_and_what_is_rare_so_far():
     wrapper = Wrapper("body", pages=0)
-    for number in range(2 * MAX_NODES):
+    for number in range(1200):
         wrapper.merge(Wrapper("body", children=[Wrapper("common"), Wrapper(f"rare{number}")]))
-    assert len(wrapper.children) < MAX_NODES
-    assert wrapper.children[0] == Wrapper("common", pages=2 * MAX_NODES)
+    assert len(wrapper.children) == 1201
+    assert wrapper.children[0] == Wrapper("common", pages=1200)
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +145,34 @@ def test_odd_rows_and_copies(spark):
     extracted = tuples(extract_text(pages), "page_id", "text", "n_chars", "page_host")
     assert extracted == in_order((page_id, text, len(text), "page_host") for page_id, *_, text in cases)
     assert extract_text(table(spark, [], PAGES)).isEmpty()
+
+
+def name(number: int) -> str:
+    """A class name of letters, as digits do not tell elements apart."""
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def hosted(spark, **hosts: list[tuple[str, str]]):
+    rows = [(n, f"http://{host}.example/{n}", *both) for host, made in hosts.items() for n, both in enumerate(made)]
+    return table(spark, rows, f"{PAGES}, article string")
+
+
+def wrongly_extracted(spark, **hosts: list[tuple[str, str]]) -> list[tuple]:
+    return tuples(extract_text(hosted(spark, **hosts)).where("NOT text <=> article"), "url")
+
+
+def test_large_pages_and_hosts_of_many_layouts_keep_their_template(spark):
+    def padded(layout: int, boxes: int, seed: int) -> tuple[str, str]:
+        html, text = page("nameless", seed)
+        padding = "".join(f"<div class='{name(n)}'>box {n}</div>" for n in range(boxes))
+        return f"<div class='{name(layout)}'>{html}{padding}</div>", text
+
+    large = [padded(0, 700, seed) for seed in range(1, 5)]
+    many = [padded(layout, 10, seed) for layout in range(60) for seed in (1, 2, 3)]
+    assert wrongly_extracted(spark, large=large, many=many) == []
+
+
+def test_a_template_does_not_grow_with_nodes_that_no_pages_share(spark):
+    made = [(f"<div class='common'>all</div><div class='{name(n)}'>page {n}</div>", "") for n in range(1200)]
+    template = Template.from_json(induce_templates(hosted(spark, site=made * 2), part_pages=100).first().template)
+    assert [child.label for child in template.children] == ["div.common"]

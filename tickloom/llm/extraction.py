@@ -1,8 +1,8 @@
 """The main text of web pages, by wrapper induction.
 
 A first scan aligns the pages of each host into one wrapper, which tells the constant template from the slots that
-vary. A second aligns each page with its host's template and keeps the slots that carry the article. Only wrappers
-of bounded size are shuffled to learn them, and a large host is learnt in many parts at once.
+vary. A second aligns each page with its host's template and keeps the slots that carry the article. Only outlines
+and hashes are shuffled to learn them, and a large host is learnt in many parts at once.
 """
 
 from collections.abc import Iterator
@@ -14,16 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.outlines import article_text, outline, page_wrapper
+from tickloom.llm.outlines import article_text, outline, page_witness, page_wrapper
 from tickloom.llm.tasks import map_texts, prepare_workers, text_slices, utf8
 from tickloom.llm.urls import url_host
 from tickloom.llm.wrappers import Template, Wrapper
 from tickloom.operators.lookups import look_up, unused_name
-from tickloom.session import cut_lineage
+from tickloom.session import cut_lineage, stored_result
 
 PART_PAGES = 20_000
 _COMBINED_BYTES = 8 << 20
 _WRAPPERS_PER_BATCH = 256
+_OUTLINE = "host string, witness long, shape long, wrapper string, paths array<long>"
 
 
 def induce_templates(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
@@ -31,19 +32,12 @@ def induce_templates(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFram
 
     Pages of equal shape are combined before the shuffle. Shapes are aligned in a fixed order, in parts of about
     ``part_pages`` pages and then across those, so the result does not depend on the order or partitioning of the
-    rows. Pages without a host have no template.
+    rows. A template has every node that different pages share, however many. Pages without a host have no template.
     """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(url_host("url").alias("host"), utf8("html").alias("html")).where("host != ''")
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / part_pages).alias("parts"))
-    dealt = look_up(hosted, cut_lineage(sizes.where("parts > 1")), ["host"], spread=["html"])
-    part = F.pmod(F.xxhash64("html"), F.coalesce("parts", F.lit(1)))
-
-    partial = "host string, part long, shape long, wrapper string"
-    shapes = dealt.select("host", part.alias("part"), "html").mapInArrow(_wrappers_by_shape, partial)
-    by_part = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
-    by_host = by_part.mapInArrow(_merge_shapes, partial).repartition("host").sortWithinPartitions("host", "part")
-    return by_host.mapInArrow(_merge_parts, "host string, template string")
+    outlines = cut_lineage(hosted.mapInArrow(_outlines, _OUTLINE).distinct())
+    return _host_wrappers(outlines, part_pages).mapInArrow(_templates, "host string, template string")
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -54,7 +48,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     left out, since those vary too. A page that is alone on its host, has only copies there or has no host is judged
     by its own outline. Null or empty ``html`` gives an empty text. Every row is returned, repeated ones too.
     """
-    templates = cut_lineage(induce_templates(pages)) if templates is None else templates
+    templates = stored_result(lambda: induce_templates(pages)) if templates is None else templates
     host, template = unused_name(pages, "page_host"), unused_name(pages, "host_template")
     facts = templates.select(F.col("host").alias(host), F.col("template").alias(template))
     joined = look_up(pages.withColumn(host, url_host("url")), facts, [host], spread=["url"])
@@ -62,13 +56,52 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     return extracted.withColumn("n_chars", F.length("text").cast("long")).drop(host, template)
 
 
+def _host_wrappers(outlines: DataFrame, part_pages: int) -> DataFrame:
+    sizes = outlines.groupBy("host").agg(F.ceil(F.count("*") / part_pages).alias("parts"))
+    dealt = look_up(outlines, cut_lineage(sizes.where("parts > 1")), ["host"], spread=["witness"])
+    marked = dealt.join(cut_lineage(_unshared_paths(outlines)), ["host", "witness"], "left")
+    part = F.pmod("witness", F.coalesce("parts", F.lit(1))).alias("part")
+
+    partial = "host string, part long, shape long, wrapper string"
+    shapes = marked.select("host", part, "shape", "wrapper", "unshared").mapInArrow(_wrappers_by_shape, partial)
+    by_part = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
+    by_host = by_part.mapInArrow(_merge_shapes, partial).repartition("host").sortWithinPartitions("host", "part")
+    return by_host.mapInArrow(_merge_parts, "host string, wrapper string")
+
+
+def _unshared_paths(outlines: DataFrame) -> DataFrame:
+    """The paths that a page shares with no other on its host. Nothing can be learnt of them."""
+    found = outlines.select("host", "witness", F.explode("paths").alias("path"))
+    ends = found.groupBy("host", "path").agg(F.min("witness").alias("witness"), F.max("witness").alias("other"))
+    return ends.where("witness = other").groupBy("host", "witness").agg(F.collect_list("path").alias("unshared"))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described() -> Iterator[dict]:
+        for row in _rows(batches, "html"):
+            page = outline(row["html"].decode(errors="replace"))
+            if any(node.blocks for node in page.walk()):
+                shape, wrapper = page_wrapper(page)
+                yield {
+                    "host": row["host"],
+                    "witness": page_witness(page),
+                    "shape": shape,
+                    "wrapper": wrapper.to_json(),
+                    "paths": sorted(set(wrapper.paths())),
+                }
+
+    return _batched(described())
+
+
 def _wrappers_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_slices(batch["html"], _COMBINED_BYTES):
+        for rows in text_slices(batch["wrapper"], _COMBINED_BYTES):
             alike: dict[tuple, Wrapper] = {}
             for row in batch[rows].to_pylist():
-                shape, wrapper = page_wrapper(outline(row["html"].decode(errors="replace")))
-                known = alike.setdefault((row["host"], row["part"], shape), wrapper)
+                wrapper = Wrapper.from_json(row["wrapper"])
+                if row["unshared"]:
+                    wrapper.drop(set(row["unshared"]))
+                known = alike.setdefault((row["host"], row["part"], row["shape"]), wrapper)
                 if known is not wrapper:
                     known.add_alike(wrapper)
             yield from _batched(_partial_row(*key, wrapper) for key, wrapper in alike.items())
@@ -89,11 +122,18 @@ def _merge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batched(
-        {"host": host, "template": _merged(Wrapper.from_json(row["wrapper"]) for row in rows).template().to_json()}
+        {"host": host, "wrapper": _merged(Wrapper.from_json(row["wrapper"]) for row in rows).to_json()}
         for host, rows in groupby(_rows(batches), itemgetter("host"))
     )
 
 
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def template(row: dict) -> Template:
+        return Wrapper.from_json(row["wrapper"]).template()
+
+    return _batched({"host": row["host"], "template": template(row).to_json()} for row in _rows(batches))
+
+
 def _merged(wrappers: Iterator[Wrapper]) -> Wrapper:
     merged = Wrapper("body", pages=0)
     for wrapper in wrappers:
@@ -105,8 +145,8 @@ def _partial_row(host: str, part: int, shape: int, wrapper: Wrapper) -> dict:
     return {"host": host, "part": part, "shape": shape, "wrapper": wrapper.to_json()}
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for rows in text_slices(batch["wrapper"]) for row in batch[rows].to_pylist())
+def _rows(batches: Iterator[pa.RecordBatch], text: str = "wrapper") -> Iterator[dict]:
+    return (row for batch in batches for rows in text_slices(batch[text]) for row in batch[rows].to_pylist())
 
 
 def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:

@@ -62,19 +62,22 @@ def outline(html: str) -> Node:
     return root
 
 
+def page_witness(page: Node) -> int:
+    """A hash of all the page's texts, which its copies share."""
+    return _hash(str([node.value() for node in page.walk() if node.blocks]))
+
+
 def page_wrapper(page: Node) -> tuple[int, Wrapper]:
     """A hash of the page's shape, and the wrapper that knows only this page."""
-    nodes = list(page.walk())
-    values = {node: node.value() for node in nodes if node.blocks}
-    witness = _hash(str(list(values.values())))
+    witness = page_witness(page)
 
     def wrap(node: Node) -> Wrapper:
         if node.blocks:
             edges = {_hash(block.text) for block in (*node.blocks[:_EDGE_BLOCKS], *node.blocks[-_EDGE_BLOCKS:])}
-            return Wrapper(node.label, 1, node.chars, [values[node]], [witness], sorted(edges))
+            return Wrapper(node.label, 1, node.chars, [node.value()], [witness], sorted(edges))
         return Wrapper(node.label, children=[wrap(child) for child in node.children])
 
-    return _hash("".join(f"{node.label}/{len(node.children)}" for node in nodes)), wrap(page)
+    return _hash("".join(f"{node.label}/{len(node.children)}" for node in page.walk())), wrap(page)
 
 
 def article_text(page: Node, template: Template | None) -> str:

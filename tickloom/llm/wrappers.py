@@ -5,11 +5,14 @@ partial ones can be built in parallel.
 """
 
 import json
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
-MAX_NODES = 600
+from xxhash import xxh3_64_intdigest
+
 _WITNESSES = 16
 _PAGES_PER_CONSTANT = 4
 _PAGES_FOR_REFRAINS = 6
@@ -28,30 +31,31 @@ class Match(NamedTuple):
 
 
 def match_trees(left: Tree, right: Tree) -> Match:
-    """The largest top-down matching of equally labelled nodes below two roots that keeps the order of siblings."""
+    """The largest top-down matching of equally labelled nodes below two roots that keeps the order of siblings.
+
+    Only children of equal label are compared, so wide trees stay cheap.
+    """
     if not (left.children and right.children):
         return Match(1, [])
-    matches, best = {}, [[0] * (len(right.children) + 1)]
+    labelled = defaultdict(list)
+    for j, theirs in enumerate(right.children):
+        labelled[theirs.label].append(j)
+
+    # The best matchings so far by their last right child, each larger than the one before, as linked pairs.
+    ends, sizes, chains = [-1], [0], [None]
     for i, ours in enumerate(left.children):
-        above, row = best[-1], [0]
-        for j, theirs in enumerate(right.children):
-            size = max(row[j], above[j + 1])
-            if ours.label == theirs.label:
-                matches[i, j] = match_trees(ours, theirs)
-                size = max(size, above[j] + matches[i, j].size)
-            row.append(size)
-        best.append(row)
-
-    pairs, i, j = [], len(left.children), len(right.children)
-    while i and j:
-        if best[i][j] == best[i][j - 1]:
-            j -= 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j, matches[i, j]))
-    return Match(1 + best[-1][-1], pairs[::-1])
+        for j in reversed(labelled.get(ours.label, ())):
+            below, at = match_trees(ours, right.children[j]), bisect_left(ends, j)
+            size = sizes[at - 1] + below.size
+            if size > sizes[bisect_right(ends, j) - 1]:
+                beaten = slice(at, bisect_right(sizes, size))
+                ends[beaten], sizes[beaten], chains[beaten] = [j], [size], [((i, j, below), chains[at - 1])]
+
+    pairs, chain = [], chains[-1]
+    while chain:
+        pair, chain = chain
+        pairs.append(pair)
+    return Match(1 + sizes[-1], pairs[::-1])
 
 
 @dataclass(slots=True)
@@ -93,12 +97,20 @@ class Wrapper:
             ours.add_alike(theirs)
 
     def merge(self, other: "Wrapper") -> None:
-        """Take in any wrapper. Beyond ``MAX_NODES``, the nodes on the fewest pages are forgotten."""
+        """Take in any wrapper, with all its nodes."""
         self._merge(other, match_trees(self, other))
-        pages = sorted((node.pages for node in self._nodes()), reverse=True)
-        if len(pages) > MAX_NODES:
-            for node in self._nodes():
-                node.children = [child for child in node.children if child.pages > pages[MAX_NODES]]
+
+    def paths(self, path: int = 0) -> Iterator[int]:
+        """For each node below this one, a hash of the labels that lead to it. Only nodes of equal path can match."""
+        for child in self.children:
+            yield (below := _step(path, child.label))
+            yield from child.paths(below)
+
+    def drop(self, paths: Container[int], path: int = 0) -> None:
+        """Leave out the nodes at ``paths``."""
+        self.children = [child for child in self.children if _step(path, child.label) not in paths]
+        for child in self.children:
+            child.drop(paths, _step(path, child.label))
 
     def template(self) -> "Template":
         children = [child.template() for child in self.children]
@@ -106,13 +118,6 @@ class Wrapper:
         refrains = self.refrains if len(self.witnesses) >= _PAGES_FOR_REFRAINS else []
         return Template(self.label, constants, refrains, self.chars // max(self.pages, 1), children)
 
-    def _nodes(self) -> Iterator["Wrapper"]:
-        waiting = [self]
-        while waiting:
-            node = waiting.pop()
-            yield node
-            waiting.extend(node.children)
-
     def _add_counts(self, other: "Wrapper") -> None:
         self.pages += other.pages
         if other.values:
@@ -151,5 +156,9 @@ class Template(NamedTuple):
         return _compact_json(self)
 
 
+def _step(route: int, turn: str | int) -> int:
+    return xxh3_64_intdigest(f"{route}/{turn}".encode()) >> 1
+
+
 def _compact_json(tree, as_list=None) -> str:
     return json.dumps(tree, default=as_list, separators=(",", ":"))
