@@ -176,3 +176,14 @@ def test_a_template_does_not_grow_with_nodes_that_no_pages_share(spark):
     made = [(f"<div class='common'>all</div><div class='{name(n)}'>page {n}</div>", "") for n in range(1200)]
     template = Template.from_json(induce_templates(hosted(spark, site=made * 2), part_pages=100).first().template)
     assert [child.label for child in template.children] == ["div.common"]
+
+
+def test_texts_are_judged_by_their_counts_over_all_pages(spark):
+    def changed(seed: int, old: str, new: str) -> tuple[str, str]:
+        html, text = page("nameless", seed)
+        return html.replace(old, new), text
+
+    exceptions = [changed(seed, NOTICE, prose(8000 + seed, 150) if seed < 5 else NOTICE) for seed in range(1, 41)]
+    languages = [changed(seed, NOTICE, prose(8000 + seed % 5, 150)) for seed in range(1, 41)]
+    refetched = [changed(seed, prose(-seed, 6), prose(7000 + n, 6)) for seed in range(1, 41) for n in range(5)]
+    assert wrongly_extracted(spark, exceptions=exceptions, languages=languages, refetched=refetched) == []

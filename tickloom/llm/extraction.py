@@ -1,8 +1,9 @@
 """The main text of web pages, by wrapper induction.
 
-A first scan aligns the pages of each host into one wrapper, which tells the constant template from the slots that
-vary. A second aligns each page with its host's template and keeps the slots that carry the article. Only outlines
-and hashes are shuffled to learn them, and a large host is learnt in many parts at once.
+A first scan outlines the pages. The outlines of each host are aligned into one wrapper, and counting the pages that
+show each text at each of its nodes tells the constant template from the slots that vary. A second scan aligns each
+page with its host's template and keeps the slots that carry the article. Only outlines and hashes are shuffled to
+learn the templates, and a large host is learnt in many parts at once.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,8 @@ from tickloom.session import cut_lineage, stored_result
 PART_PAGES = 20_000
 _COMBINED_BYTES = 8 << 20
 _WRAPPERS_PER_BATCH = 256
-_OUTLINE = "host string, witness long, shape long, wrapper string, paths array<long>"
+_PAGES_PER_CONSTANT = 4
+_OUTLINE = "host string, witness long, shape long, wrapper string, paths array<long>, texts array<long>"
 
 
 def induce_templates(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
@@ -37,7 +39,9 @@ def induce_templates(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFram
     prepare_workers(pages.sparkSession)
     hosted = pages.select(url_host("url").alias("host"), utf8("html").alias("html")).where("host != ''")
     outlines = cut_lineage(hosted.mapInArrow(_outlines, _OUTLINE).distinct())
-    return _host_wrappers(outlines, part_pages).mapInArrow(_templates, "host string, template string")
+    wrappers = cut_lineage(_host_wrappers(outlines, part_pages))
+    texts = _template_texts(_aligned_leaves(outlines, wrappers))
+    return wrappers.join(texts, "host", "left").mapInArrow(_templates, "host string, template string")
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -76,11 +80,38 @@ def _unshared_paths(outlines: DataFrame) -> DataFrame:
     return ends.where("witness = other").groupBy("host", "witness").agg(F.collect_list("path").alias("unshared"))
 
 
+def _aligned_leaves(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The text leaves of all pages, each with its ``place`` in its host's wrapper."""
+    joined = look_up(outlines, wrappers.withColumnRenamed("wrapper", "host_wrapper"), ["host"], spread=["witness"])
+    places = map_texts(outlines.sparkSession, _leaf_places, "array<long>", "wrapper", "host_wrapper")
+    placed = cut_lineage(joined.select("host", "witness", places.alias("place"), F.col("texts").alias("text")))
+    return placed.select("host", "witness", F.inline(F.arrays_zip("place", "text"))).dropna(subset="place")
+
+
+def _template_texts(leaves: DataFrame) -> DataFrame:
+    """Each host's ``texts`` that are template, by exact counts of different pages. Copies of a page prove nothing.
+
+    A text is constant if all pages show it at its place, or if it or the average text there recurs often. The more
+    texts a place has, the more often that must be, so that articles stay articles when each is fetched a few times.
+    """
+    place, pages = ["host", "place"], F.count_distinct("witness").alias("pages")
+    counts = cut_lineage(leaves.groupBy(*place, "text").agg(pages))
+    totals = cut_lineage(counts.groupBy(*place).agg(F.count("*").alias("variants"), F.sum("pages").alias("total")))
+
+    variants, total = F.col("variants"), F.col("total")
+    recurrences = F.greatest("pages", total / variants)
+    rotates = (recurrences >= _PAGES_PER_CONSTANT) & (recurrences * _PAGES_PER_CONSTANT >= variants)
+    constants = look_up(counts, totals, place, spread=["text"]).where(((variants == 1) & (total > 1)) | rotates)
+
+    by_place = constants.groupBy(*place).agg(F.sort_array(F.collect_list("text")).alias("constants"))
+    return by_place.groupBy("host").agg(F.collect_list(F.struct("place", "constants")).alias("texts"))
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def described() -> Iterator[dict]:
         for row in _rows(batches, "html"):
             page = outline(row["html"].decode(errors="replace"))
-            if any(node.blocks for node in page.walk()):
+            if leaves := [node for node in page.walk() if node.blocks]:
                 shape, wrapper = page_wrapper(page)
                 yield {
                     "host": row["host"],
@@ -88,6 +119,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "shape": shape,
                     "wrapper": wrapper.to_json(),
                     "paths": sorted(set(wrapper.paths())),
+                    "texts": [leaf.value() for leaf in leaves],
                 }
 
     return _batched(described())
@@ -129,7 +161,8 @@ def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def template(row: dict) -> Template:
-        return Wrapper.from_json(row["wrapper"]).template()
+        texts = {found["place"]: found["constants"] for found in row["texts"] or ()}
+        return Wrapper.from_json(row["wrapper"]).template(texts)
 
     return _batched({"host": row["host"], "template": template(row).to_json()} for row in _rows(batches))
 
@@ -155,6 +188,15 @@ def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 
 _template = lru_cache(maxsize=256)(Template.from_json)
+_host_wrapper = lru_cache(maxsize=256)(Wrapper.from_json)
+
+
+def _leaf_places(pages: list[bytes], wrappers: pa.Array) -> pa.Array:
+    places = (
+        _host_wrapper(wrapper.as_py()).leaf_places(Wrapper.from_json(page.decode()))
+        for page, wrapper in zip(pages, wrappers)
+    )
+    return pa.array(places, pa.list_(pa.int64()))
 
 
 def _articles(pages: list[bytes], templates: pa.Array) -> pa.Array:

@@ -12,9 +12,8 @@ from dataclasses import dataclass, field
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.dom import PROSE_TAGS, Block, Element, parse
-from tickloom.llm.wrappers import Match, Template, Wrapper, match_trees
+from tickloom.llm.wrappers import TEXT, Match, Template, Wrapper, match_trees
 
-TEXT = "#text"
 _UNFOLDED_SIBLINGS = 8
 _LINK_LIST_SHARE = 0.8
 _MINOR_SHARE = 0.2
@@ -74,7 +73,7 @@ def page_wrapper(page: Node) -> tuple[int, Wrapper]:
     def wrap(node: Node) -> Wrapper:
         if node.blocks:
             edges = {_hash(block.text) for block in (*node.blocks[:_EDGE_BLOCKS], *node.blocks[-_EDGE_BLOCKS:])}
-            return Wrapper(node.label, 1, node.chars, [node.value()], [witness], sorted(edges))
+            return Wrapper(node.label, 1, node.chars, [witness], sorted(edges))
         return Wrapper(node.label, children=[wrap(child) for child in node.children])
 
     return _hash("".join(f"{node.label}/{len(node.children)}" for node in page.walk())), wrap(page)

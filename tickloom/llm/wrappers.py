@@ -1,4 +1,4 @@
-"""Wrappers: the tree that the pages of a host have in common, and how much the text at each leaf varies.
+"""Wrappers: the tree that the pages of a host have in common, and templates, which add its constant texts.
 
 Trees are aligned by simple tree matching (Yang, 1991). One page is a wrapper too, and wrappers merge, so that
 partial ones can be built in parallel.
@@ -7,14 +7,14 @@ partial ones can be built in parallel.
 import json
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 from xxhash import xxh3_64_intdigest
 
+TEXT = "#text"
 _WITNESSES = 16
-_PAGES_PER_CONSTANT = 4
 _PAGES_FOR_REFRAINS = 6
 
 
@@ -62,15 +62,14 @@ def match_trees(left: Tree, right: Tree) -> Match:
 class Wrapper:
     """A node that ``pages`` pages have.
 
-    A leaf also has the total ``chars`` of its texts outside links. ``values`` are the least hashes of those texts and
-    ``witnesses`` those of the whole pages, which count the different ones exactly while they are few.
+    A leaf also has the total ``chars`` of its texts outside links. ``witnesses`` are the least hashes of the
+    whole pages, which count the different ones exactly while they are few.
     ``refrains`` are the hashes of the single blocks that every one of the pages has there.
     """
 
     label: str
     pages: int = 1
     chars: int = 0
-    values: list[int] = field(default_factory=list)
     witnesses: list[int] = field(default_factory=list)
     refrains: list[int] = field(default_factory=list)
     children: list["Wrapper"] = field(default_factory=list)
@@ -85,11 +84,6 @@ class Wrapper:
     def to_json(self) -> str:
         return _compact_json(self, lambda node: [getattr(node, name) for name in Wrapper.__slots__])
 
-    def is_constant(self) -> bool:
-        """Whether different pages show the same text here, or rotate through a few. Copies of a page prove nothing."""
-        values, witnesses = len(self.values), len(self.witnesses)
-        return values == 1 < witnesses or values * _PAGES_PER_CONSTANT <= witnesses
-
     def add_alike(self, other: "Wrapper") -> None:
         """Take in a wrapper of exactly the same shape."""
         self._add_counts(other)
@@ -112,18 +106,30 @@ class Wrapper:
         for child in self.children:
             child.drop(paths, _step(path, child.label))
 
-    def template(self) -> "Template":
-        children = [child.template() for child in self.children]
-        constants = self.values if self.is_constant() else []
+    def leaf_places(self, page: "Wrapper") -> list[int | None]:
+        """For each text leaf of a page, in order, the place of the node here that it is aligned with, if any."""
+
+        def places(node: Wrapper, match: Match | None, place: int | None) -> Iterator[int | None]:
+            if node.label == TEXT:
+                yield place
+            aligned = {i: (below, _step(place, j)) for i, j, below in match.pairs} if match else {}
+            for number, child in enumerate(node.children):
+                yield from places(child, *aligned.get(number, (None, None)))
+
+        return list(places(page, match_trees(page, self), 0))
+
+    def template(self, texts: Mapping[int, list[int]] | None = None, place: int = 0) -> "Template":
+        """The template that has, at each place in ``texts``, those constants."""
+        children = [child.template(texts, _step(place, number)) for number, child in enumerate(self.children)]
+        constants = (texts or {}).get(place, [])
         refrains = self.refrains if len(self.witnesses) >= _PAGES_FOR_REFRAINS else []
         return Template(self.label, constants, refrains, self.chars // max(self.pages, 1), children)
 
     def _add_counts(self, other: "Wrapper") -> None:
         self.pages += other.pages
-        if other.values:
+        if other.witnesses:
             self.chars += other.chars
             self.refrains = [block for block in self.refrains if block in other.refrains]
-            self.values = sorted({*self.values, *other.values})[: _WITNESSES // _PAGES_PER_CONSTANT + 1]
             self.witnesses = sorted({*self.witnesses, *other.witnesses})[:_WITNESSES]
 
     def _merge(self, other: "Wrapper", match: Match) -> None:
