@@ -187,3 +187,14 @@ def test_texts_are_judged_by_their_counts_over_all_pages(spark):
     languages = [changed(seed, NOTICE, prose(8000 + seed % 5, 150)) for seed in range(1, 41)]
     refetched = [changed(seed, prose(-seed, 6), prose(7000 + n, 6)) for seed in range(1, 41) for n in range(5)]
     assert wrongly_extracted(spark, exceptions=exceptions, languages=languages, refetched=refetched) == []
+
+
+def test_a_constant_block_is_found_wherever_it_stands(spark):
+    def interrupted(seed: int, length: int, line: str = "Story continues below") -> tuple[str, str]:
+        title, *body = (prose(100 * seed + n, 20) for n in range(1 + length))
+        return "<p>".join([f"<h1>{title}</h1>", *body[:5], line, *body[5:]]), "\n".join([title, *body])
+
+    notice = "<p>".join(prose(8000 + n, 20) for n in range(12))
+    notices = [(html.replace(NOTICE, notice), text) for html, text in (page("bare", seed) for seed in range(1, 13))]
+    lines = [interrupted(seed, 3) for seed in range(1, 12)] + [interrupted(12, 14)]
+    assert wrongly_extracted(spark, notices=notices, lines=lines, lapse=[*lines, interrupted(13, 3, "")]) == []

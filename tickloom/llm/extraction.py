@@ -26,7 +26,12 @@ PART_PAGES = 20_000
 _COMBINED_BYTES = 8 << 20
 _WRAPPERS_PER_BATCH = 256
 _PAGES_PER_CONSTANT = 4
-_OUTLINE = "host string, witness long, shape long, wrapper string, paths array<long>, texts array<long>"
+_PAGES_FOR_REFRAINS = 6
+_REFRAIN_SHARE = 0.9
+_OUTLINE = (
+    "host string, witness long, shape long, wrapper string, paths array<long>, "
+    "texts array<long>, blocks array<array<long>>"
+)
 
 
 def induce_templates(pages: DataFrame, part_pages: int = PART_PAGES) -> DataFrame:
@@ -84,8 +89,9 @@ def _aligned_leaves(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
     """The text leaves of all pages, each with its ``place`` in its host's wrapper."""
     joined = look_up(outlines, wrappers.withColumnRenamed("wrapper", "host_wrapper"), ["host"], spread=["witness"])
     places = map_texts(outlines.sparkSession, _leaf_places, "array<long>", "wrapper", "host_wrapper")
-    placed = cut_lineage(joined.select("host", "witness", places.alias("place"), F.col("texts").alias("text")))
-    return placed.select("host", "witness", F.inline(F.arrays_zip("place", "text"))).dropna(subset="place")
+    placed = cut_lineage(joined.select("host", "witness", places.alias("places"), "texts", "blocks"))
+    leaves = F.inline(F.arrays_zip("places", "texts", "blocks")).alias("place", "text", "blocks")
+    return placed.select("host", "witness", leaves).dropna(subset="place")
 
 
 def _template_texts(leaves: DataFrame) -> DataFrame:
@@ -93,6 +99,7 @@ def _template_texts(leaves: DataFrame) -> DataFrame:
 
     A text is constant if all pages show it at its place, or if it or the average text there recurs often. The more
     texts a place has, the more often that must be, so that articles stay articles when each is fetched a few times.
+    A single block is a refrain if nearly all pages have it at its place, wherever among the other blocks there.
     """
     place, pages = ["host", "place"], F.count_distinct("witness").alias("pages")
     counts = cut_lineage(leaves.groupBy(*place, "text").agg(pages))
@@ -103,8 +110,13 @@ def _template_texts(leaves: DataFrame) -> DataFrame:
     rotates = (recurrences >= _PAGES_PER_CONSTANT) & (recurrences * _PAGES_PER_CONSTANT >= variants)
     constants = look_up(counts, totals, place, spread=["text"]).where(((variants == 1) & (total > 1)) | rotates)
 
-    by_place = constants.groupBy(*place).agg(F.sort_array(F.collect_list("text")).alias("constants"))
-    return by_place.groupBy("host").agg(F.collect_list(F.struct("place", "constants")).alias("texts"))
+    blocks = leaves.withColumn("block", F.explode("blocks")).groupBy(*place, "block").agg(pages)
+    recurring = cut_lineage(blocks.where(F.col("pages") >= _PAGES_FOR_REFRAINS))
+    refrains = look_up(recurring, totals, place, spread=["block"]).where(F.col("pages") / total >= _REFRAIN_SHARE)
+
+    lists = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("text", "block"))
+    by_place = constants.unionByName(refrains, allowMissingColumns=True).groupBy(*place).agg(*lists)
+    return by_place.groupBy("host").agg(F.collect_list(F.struct("place", "texts", "blocks")).alias("texts"))
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +132,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "wrapper": wrapper.to_json(),
                     "paths": sorted(set(wrapper.paths())),
                     "texts": [leaf.value() for leaf in leaves],
+                    "blocks": [leaf.block_values() for leaf in leaves],
                 }
 
     return _batched(described())
@@ -161,7 +174,7 @@ def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def template(row: dict) -> Template:
-        texts = {found["place"]: found["constants"] for found in row["texts"] or ()}
+        texts = {found["place"]: (found["texts"], found["blocks"]) for found in row["texts"] or ()}
         return Wrapper.from_json(row["wrapper"]).template(texts)
 
     return _batched({"host": row["host"], "template": template(row).to_json()} for row in _rows(batches))

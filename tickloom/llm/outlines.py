@@ -18,7 +18,6 @@ _UNFOLDED_SIBLINGS = 8
 _LINK_LIST_SHARE = 0.8
 _MINOR_SHARE = 0.2
 _LAYOUT_CHARS = 500
-_EDGE_BLOCKS = 4
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 
@@ -50,6 +49,9 @@ class Node:
     def value(self) -> int:
         return _hash("\n".join(block.text for block in self.blocks))
 
+    def block_values(self) -> list[int]:
+        return sorted({_hash(block.text) for block in self.blocks})
+
     def is_prose(self) -> bool:
         return self.tag == TEXT or self.tag in PROSE_TAGS
 
@@ -68,12 +70,10 @@ def page_witness(page: Node) -> int:
 
 def page_wrapper(page: Node) -> tuple[int, Wrapper]:
     """A hash of the page's shape, and the wrapper that knows only this page."""
-    witness = page_witness(page)
 
     def wrap(node: Node) -> Wrapper:
         if node.blocks:
-            edges = {_hash(block.text) for block in (*node.blocks[:_EDGE_BLOCKS], *node.blocks[-_EDGE_BLOCKS:])}
-            return Wrapper(node.label, 1, node.chars, [witness], sorted(edges))
+            return Wrapper(node.label, chars=node.chars)
         return Wrapper(node.label, children=[wrap(child) for child in node.children])
 
     return _hash("".join(f"{node.label}/{len(node.children)}" for node in page.walk())), wrap(page)

@@ -14,8 +14,6 @@ from typing import NamedTuple, Protocol
 from xxhash import xxh3_64_intdigest
 
 TEXT = "#text"
-_WITNESSES = 16
-_PAGES_FOR_REFRAINS = 6
 
 
 class Tree(Protocol):
@@ -60,18 +58,11 @@ def match_trees(left: Tree, right: Tree) -> Match:
 
 @dataclass(slots=True)
 class Wrapper:
-    """A node that ``pages`` pages have.
-
-    A leaf also has the total ``chars`` of its texts outside links. ``witnesses`` are the least hashes of the
-    whole pages, which count the different ones exactly while they are few.
-    ``refrains`` are the hashes of the single blocks that every one of the pages has there.
-    """
+    """A node that ``pages`` pages have. A leaf also has the total ``chars`` of its texts outside links."""
 
     label: str
     pages: int = 1
     chars: int = 0
-    witnesses: list[int] = field(default_factory=list)
-    refrains: list[int] = field(default_factory=list)
     children: list["Wrapper"] = field(default_factory=list)
 
     @classmethod
@@ -118,19 +109,15 @@ class Wrapper:
 
         return list(places(page, match_trees(page, self), 0))
 
-    def template(self, texts: Mapping[int, list[int]] | None = None, place: int = 0) -> "Template":
-        """The template that has, at each place in ``texts``, those constants."""
+    def template(self, texts: Mapping[int, tuple[list[int], list[int]]] | None = None, place: int = 0) -> "Template":
+        """The template that has, at each place in ``texts``, those constants and refrains."""
         children = [child.template(texts, _step(place, number)) for number, child in enumerate(self.children)]
-        constants = (texts or {}).get(place, [])
-        refrains = self.refrains if len(self.witnesses) >= _PAGES_FOR_REFRAINS else []
+        constants, refrains = (texts or {}).get(place, ([], []))
         return Template(self.label, constants, refrains, self.chars // max(self.pages, 1), children)
 
     def _add_counts(self, other: "Wrapper") -> None:
         self.pages += other.pages
-        if other.witnesses:
-            self.chars += other.chars
-            self.refrains = [block for block in self.refrains if block in other.refrains]
-            self.witnesses = sorted({*self.witnesses, *other.witnesses})[:_WITNESSES]
+        self.chars += other.chars
 
     def _merge(self, other: "Wrapper", match: Match) -> None:
         self._add_counts(other)
@@ -143,7 +130,10 @@ class Wrapper:
 
 
 class Template(NamedTuple):
-    """What extraction needs of a finished wrapper: a leaf has the hashes of its ``constants``, or is a slot."""
+    """What extraction needs of a finished wrapper: a leaf has the hashes of its ``constants``, or is a slot.
+
+    ``refrains`` are the hashes of the single blocks that nearly all pages have somewhere in that leaf.
+    """
 
     label: str
     constants: list[int]
