@@ -198,3 +198,9 @@ def test_a_constant_block_is_found_wherever_it_stands(spark):
     notices = [(html.replace(NOTICE, notice), text) for html, text in (page("bare", seed) for seed in range(1, 13))]
     lines = [interrupted(seed, 3) for seed in range(1, 12)] + [interrupted(12, 14)]
     assert wrongly_extracted(spark, notices=notices, lines=lines, lapse=[*lines, interrupted(13, 3, "")]) == []
+
+
+@pytest.mark.parametrize("attribute", ["class", "id", "role"])
+def test_furniture_is_recognised_at_the_end_of_a_long_attribute(attribute):
+    html = f"<article><h1>Title</h1><p>story<div {attribute}='{'flex wide ' * 30}ad'>buy</div></article>"
+    assert article_text(outline(html), None) == "Title\nstory"

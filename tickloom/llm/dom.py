@@ -40,7 +40,6 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 )
 
 MAX_DEPTH = 120
-_MAX_LABEL = 80
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
       | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
@@ -153,7 +152,7 @@ class _Builder:
 def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words that name an element, without the digits that vary from page to page, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "")[:_MAX_LABEL] for name in ("class", "id", "role"))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))), hidden
 
