@@ -204,3 +204,18 @@ def test_a_constant_block_is_found_wherever_it_stands(spark):
 def test_furniture_is_recognised_at_the_end_of_a_long_attribute(attribute):
     html = f"<article><h1>Title</h1><p>story<div {attribute}='{'flex wide ' * 30}ad'>buy</div></article>"
     assert article_text(outline(html), None) == "Title\nstory"
+
+
+@pytest.mark.parametrize("depth", [100, 118, 119, 120, 121, 3000])
+def test_markup_keeps_its_meaning_at_any_depth(depth):
+    paragraphs = [prose(n, 8) for n in range(depth)]
+    furniture = (
+        "<div class='ad'><div class='ad'><p>buy</div>now</div><div hidden><div><p>unseen</div>too</div>"
+        "<div class='comments'><article><p>remark</article></div><footer><div>legal</div></footer>"
+    )
+    unclosed = f"<article><h1>Title</h1><div>{'<div>'.join(paragraphs)}{furniture}"
+    assert article_text(outline(unclosed), None) == "\n".join(["Title", *paragraphs])
+    closed = f"<article><p>the whole story<div class='ad'>{'<div>' * depth}buy{'</div>' * depth}now</div><p>end"
+    assert article_text(outline(closed), None) == "the whole story\nend"
+    wrapped = f"{'<div>' * depth}<form><h1>Title</h1><p>{prose(1)}{furniture}</form>"
+    assert article_text(outline(wrapped), None) == f"Title\n{prose(1)}"

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text: running prose, boxes, bare breaks, and those that show no prose.
@@ -76,7 +77,7 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page's body. Elements nested deeper than ``MAX_DEPTH`` hand their text to their ancestor at that depth."""
+    """The page's body. Below ``MAX_DEPTH`` all elements are kept too, but those of one kind no longer nest."""
     builder, position, never_closed = _Builder(), 0, set()
     while match := _MARKUP.search(html, position):
         if match.start() > position:
@@ -112,6 +113,7 @@ class _Builder:
         self.stack = [Element("body")]
         self.in_link = False
         self._open = Counter()
+        self._deep_holders: list[dict[str, Element]] = []
         self._runs: list[str] = []
         self._link_chars = self._blocks = 0
 
@@ -131,10 +133,10 @@ class _Builder:
     def open(self, element: Element) -> None:
         while self.stack[-1].tag in _PARAGRAPH or self.stack[-1].tag in _ENDS.get(element.tag, ()):
             self._pop()
-        if len(self.stack) <= MAX_DEPTH:
-            self.stack[-1].children.append(element)
-            self.stack.append(element)
-            self._open[element.tag] += 1
+        parent = self.stack[-1] if len(self.stack) <= MAX_DEPTH else self._open_deep(element)
+        parent.children.append(element)
+        self.stack.append(element)
+        self._open[element.tag] += 1
 
     def close(self, tag: str) -> None:
         self.in_link = False
@@ -142,7 +144,24 @@ class _Builder:
             while self._pop() != tag:
                 pass
 
+    def _open_deep(self, element: Element) -> Element:
+        """The parent for an element below ``MAX_DEPTH``, where one open element of each kind holds others.
+
+        That keeps the tree shallow enough for recursion. Furniture always holds its content, so it goes beside
+        an open element of its kind.
+        """
+        element.hidden |= self.stack[-1].hidden
+        holders = self._deep_holders[-1] if self._deep_holders else {"": self.stack[-1]}
+        declared = element.declared_furniture()
+        kind = min(declared, default=element.tag)
+        if declared:
+            holders = dict(takewhile(lambda holder: holder[0] != kind, holders.items()))
+        self._deep_holders.append(holders if kind in holders else holders | {kind: element})
+        return next(reversed(holders.values()))
+
     def _pop(self) -> str:
+        if self._deep_holders:
+            self._deep_holders.pop()
         tag = self.stack.pop().tag
         self._open[tag] -= 1
         return tag
