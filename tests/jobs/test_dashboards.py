@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MIDNIGHT_MS, assert_same, moment, physical_plan, run_sql, tuples
+from tests.support import MIDNIGHT_MS, assert_same, frame, moment, physical_plan, run_sql, tuples
 from tickloom import metrics
 from tickloom.functions.clock import MINUTE_MS
 from tickloom.jobs import dashboards
 from tickloom.operators.indicators import RSI_WINDOWS, SMA_WINDOWS
 from tickloom.plans.registry import all_plans
 from tickloom.plans.sql import load_sql
+from tickloom.schemas import METRIC_SAMPLE
 from tickloom.sources.tables import read_table, table_path
 from tickloom.sources.topics import FolderTopic
 
@@ -88,6 +89,15 @@ def test_indicators_of_topics_that_ended_long_ago_are_stale(served):
     assert stale["sma_5m"] and stale["rsi_14"] and not stale["price_trend"]
 
 
+def test_a_source_that_fell_silent_long_ago_keeps_its_time(spark):
+    month = 30 * 24 * 3600
+    times = [(metrics.BATCHES, 0), *((metrics.SOCKET_ERRORS, second) for second in (-2 * month, -month, 60))]
+    rows = [{"metric": metric, "labels": {}, "ts": moment(second), "value": 1.0} for metric, second in times]
+    shown = dashboards.refresh_infrastructure(frame(spark, METRIC_SAMPLE, rows), moment(0))
+    status = shown.dropna(subset="as_of").select("panel", F.unix_millis("as_of") - MIDNIGHT_MS, "stale")
+    assert sorted(tuples(status)) == [("batches_total", 0, False), ("socket_errors", -1000 * month, True)]
+
+
 def test_every_scan_of_a_refresh_is_bounded_in_time(spark, rough_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")

@@ -7,9 +7,10 @@ a single-value panel each series' last point there, and an empty panel one row w
 """
 
 import datetime
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tickloom.session import few_rows, run_together
 from tickloom.sources.topics import Topic
 
 STATUS = ("panel_id", "range_end", "num_samples", "as_of", "stale")
-_SOUGHT_BACK_S = 24 * 3600
+_SOUGHT_FIRST_S = 24 * 3600
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,15 @@ class Dashboard:
         overall, *own = samples.select(F.max(at), *(F.max(F.when(p.sources, at)) for p in self.panels())).first()
         return overall, {panel.name: time for panel, time in zip(self.panels(), own)}
 
+    def as_of(self, samples: DataFrame, span: Span, skipped: Container[str] = ()) -> dict[str, int | None]:
+        """The time of each panel's newest sample. Those before the last day are read only for panels silent since."""
+        times = self.newest(span.samples(samples, _SOUGHT_FIRST_S))[1]
+        if silent := [p for p in self.panels() if times[p.name] is None and p.name not in skipped]:
+            is_sought = reduce(or_, (panel.sources for panel in silent))
+            older = self.newest(samples.where(is_sought & (F.col("ts") <= span.now)))[1]
+            times |= {panel.name: older[panel.name] for panel in silent}
+        return times
+
     def draw(
         self,
         samples: DataFrame,
@@ -108,8 +118,8 @@ class Dashboard:
         as_of_us: Mapping[str, int | None] | None = None,
         elsewhere: Mapping[str, tuple[DataFrame, Freshness]] | None = None,
     ) -> DataFrame:
-        """The serving table. ``as_of_us`` is sought in the last day unless given; ``elsewhere`` replaces panels."""
-        shown, as_of_us = self.panels(), as_of_us or self.newest(span.samples(samples, _SOUGHT_BACK_S))[1]
+        """The serving table. ``as_of_us`` is sought in ``samples`` unless given; ``elsewhere`` replaces panels."""
+        shown, as_of_us = self.panels(), as_of_us or self.as_of(samples, span, elsewhere or ())
         names = F.array_compact(F.array(*(F.when(panel.sources, panel.name) for panel in shown)))
         in_span = span.samples(samples).select("metric", "labels", "ts", F.explode(names).alias("panel"))
         counts = dict(in_span.withColumn("labels", label_set()).distinct().groupBy("panel").count().collect())
