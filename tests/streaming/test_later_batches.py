@@ -5,9 +5,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MIDNIGHT_MS, candle, frame, moment, scraped, sorted_tuples, tick, tuples
+from tests.support import MIDNIGHT_MS, candle, frame, moment, physical_plan, scraped, sorted_tuples, tick, tuples
 from tickloom import metrics
 from tickloom.functions.labels import label, selector
+from tickloom.jobs.dashboards import INFRASTRUCTURE
 from tickloom.sinks.tables import read_stored
 from tickloom.sources.tables import TABLES, stream_parquet
 from tickloom.sources.topics import FolderTopic
@@ -19,6 +20,7 @@ from tickloom.streaming.finalized import FinalizedAverages
 from tickloom.streaming.first_copies import ClosedCandles
 from tickloom.streaming.gauges import IndicatorGauges, IndicatorPanels
 from tickloom.streaming.ingest import IngestSettings, TickerIngest, run_ingest_service
+from tickloom.streaming.live_dashboards import LiveDashboard
 from tickloom.streaming.progress import BatchLog
 from tickloom.streaming.range_check import RangeCheck
 from tickloom.streaming.silence import PairSilences
@@ -155,3 +157,20 @@ def test_the_batch_log_keeps_up_with_more_batches_than_spark_remembers(spark, fe
     run_ingest_service(session, settings, BatchLog(session, str(tmp_path / "log"), site_id=1))
     logged = spark.read.parquet(str(tmp_path / "log")).where(F.col("query_name") == "kline")
     assert sorted_tuples(logged.select("batch_id")) == [(number,) for number in range(10)]
+
+
+def test_a_live_dashboard_takes_in_a_backlog_without_caching_its_samples(spark, deliver, monkeypatch):
+    job, plans = LiveDashboard.in_workspace(spark, dashboard=INFRASTRUCTURE), []
+
+    def noting_plan(write):
+        return lambda rows, *rest: plans.append(physical_plan(rows)) or write(rows, *rest)
+
+    monkeypatch.setattr(job.samples, "append", noting_plan(job.samples.append))
+    monkeypatch.setattr(job.serving, "replace", noting_plan(job.serving.replace))
+    backlog = scraped(metrics.BATCHES, dict.fromkeys(range(-DAY_S, 1, 60), 1.0), instance="a")
+    deliver(job, metric_samples=backlog + scraped(metrics.SOCKET_ERRORS, {-DAY_S: 1.0}, instance="a"))
+
+    status = job.status().dropna(subset="as_of").select("num_samples", F.unix_millis("as_of") - MIDNIGHT_MS, "stale")
+    assert sorted_tuples(status) == [(0, -1000 * DAY_S, True), (61, 0, False)]
+    assert job.samples.read().count() == 66
+    assert ["InMemoryRelation" in plan for plan in plans] == [False, False]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE_MS
 from tickloom.jobs.dashboards import INFRASTRUCTURE, STATUS, Dashboard, Span, market_dashboard, usable_samples
 from tickloom.schemas import METRIC_SAMPLE
-from tickloom.session import cached
 from tickloom.sinks.append import Commit
 from tickloom.sinks.folders import ReplaceableFolder
 from tickloom.sinks.tables import SlicedTable
@@ -39,13 +38,13 @@ class LiveDashboard(StreamJob):
         return with_heartbeat(metric_samples) if self.follow_clock else metric_samples
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
+        """Samples are scanned anew by each action: a cache would spell out their labels, at many times their size."""
         if not self.samples.has_applied(commit):
-            with cached(usable_samples(batch)) as arrived:
-                self._keep(arrived, commit)
+            self._keep(usable_samples(batch), commit)
         notes = self.samples.manifest().notes
         span = Span(time.time_ns() // 1000 if self.follow_clock else notes["newest_us"], self.dashboard.span_s)
-        with cached(self.samples.read(self.samples.slices_in(span.needed()))) as recent:
-            self.serving.replace(self.dashboard.draw(recent, span, notes["as_of_us"]), ["panel"])
+        recent = self.samples.read(self.samples.slices_in(span.needed()))
+        self.serving.replace(self.dashboard.draw(recent, span, notes["as_of_us"]), ["panel"])
 
     def status(self) -> DataFrame:
         """Each panel's status as last refreshed."""
